@@ -556,3 +556,153 @@ def tracked_projection(spark: SparkSession, root: str) -> DataFrame:
     from .operators import payloads as P
 
     return P.tracked_projection(Tables(spark, root)["catalog_products"])
+
+
+# ------------------------------------------------------------ full sync and payloads
+
+
+def _full(spark: SparkSession, root: str):
+    from .plans import full as FU
+
+    inp = _inputs(spark, root)
+    frame, grown = FU.full_frame(inp)
+    return inp, frame, grown
+
+
+def sync_full(spark: SparkSession, root: str) -> DataFrame:
+    """Full sync of all ready rows: outcomes, full update payloads, missing rows and the grown tree."""
+    from .plans import full as FU
+
+    inp = _inputs(spark, root)
+    folder = new_run_dir(spark, "sync_full")
+    FU.run_full_sync(inp, folder)
+    out = spark.read.parquet(path_join(folder, "outcomes"))
+    upd = spark.read.parquet(path_join(folder, "updates"))
+    return out.join(upd, ["file_key", "row_index"], "left").select(*S.OUTCOME_COLUMNS, F.to_json("payload").alias("payload"))
+
+
+def field_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Changed fields of each validated match under the full update rules."""
+    from .plans import full as FU
+
+    _, frame, _ = _full(spark, root)
+    return FU.field_diff(frame)
+
+
+def update_meta(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered meta entries of a full update for every ready row."""
+    from .operators import payloads as P
+
+    rows = H.apply_update_aliases(FD.read_feed(spark, root))
+    return rows.select("file_key", "row_index", P.update_meta(F.col("attrs")).alias("meta_data"))
+
+
+def additional_info(spark: SparkSession, root: str) -> DataFrame:
+    """Additional-information block of every ready row in the update and create dialects."""
+    from .operators import payloads as P
+
+    rows = FD.read_feed(spark, root)
+    upd = H.apply_update_aliases(rows).select("file_key", "row_index", P.additional_info_update(F.col("attrs")).alias("update_info"))
+    crt = H.clean_create_rows(rows).select("file_key", "row_index", P.additional_info_create(F.col("attrs")).alias("create_info"))
+    return upd.join(crt, ["file_key", "row_index"])
+
+
+def full_update_payload(spark: SparkSession, root: str) -> DataFrame:
+    """Full update payload of every validated match (guarded entries removed)."""
+    _, frame, _ = _full(spark, root)
+    ok = frame.where(F.col("identity_ok"))
+    p = F.col("payload")
+    return ok.select(
+        "file_key", "row_index", p["id"].alias("id"), p["part_number"].alias("part_number"), p["sku"].alias("sku"),
+        p["description"].alias("description"), p["meta_data"].alias("meta_data"), p["categories"].alias("categories"),
+    )
+
+
+def _missing(inp: S.SyncInputs) -> DataFrame:
+    return S.missing_rows(inp, S.quantity_frame(inp))
+
+
+def create_meta(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered create meta entries of every ready row."""
+    from .operators import payloads as P
+
+    inp = _inputs(spark, root)
+    rows = H.clean_create_rows(inp.feed.rows)
+    r = M.resolve_column(rows.withColumn("_m", F.coalesce(P.get(F.col("attrs"), "manufacturer"), F.lit(""))), "_m", inp.makers, prefix="m_")
+    pn = F.coalesce(P.get(F.col("attrs"), "part_number"), F.lit(""))
+    mfr = F.coalesce(F.col("m_canonical"), F.col("_m"))
+    return r.select("file_key", "row_index", P.create_meta(F.col("attrs"), pn, mfr).alias("meta_data"))
+
+
+def create_payload(spark: SparkSession, root: str) -> DataFrame:
+    """Create request of each missing row."""
+    from .plans import create as CR
+
+    inp = _inputs(spark, root)
+    plan = CR.plan_creates(inp, _missing(inp))
+    p = F.col("payload")
+    return plan.creates.select(
+        "file_key", "row_index", p["name"].alias("name"), p["sku"].alias("sku"), p["description"].alias("description"),
+        p["short_description"].alias("short_description"), F.transform(p["categories"], lambda c: c["id"]).alias("categories"), p["meta_data"].alias("meta_data"),
+    )
+
+
+def proposed_category_meta(spark: SparkSession, root: str) -> DataFrame:
+    """Proposed category entries appended to each create payload whose category resolved."""
+    from .plans import create as CR
+
+    inp = _inputs(spark, root)
+    plan = CR.plan_creates(inp, _missing(inp))
+    prop = F.filter(F.col("payload.meta_data"), lambda e: e["key"].startswith("proposed_category_"))
+    return plan.creates.select("file_key", "row_index", "category_tier", prop.alias("proposed"))
+
+
+def insert_products(spark: SparkSession, root: str) -> DataFrame:
+    """New products from missing rows appended to the catalog; taken SKUs rejected."""
+    from .plans import create as CR
+
+    inp = _inputs(spark, root)
+    plan = CR.plan_creates(inp, _missing(inp))
+    folder = new_run_dir(spark, "insert_products")
+    grown = inp.products.unionByName(CR.catalog_rows(plan.inserted))
+    sinks.write_snapshot(grown, path_join(folder, "catalog_products"))
+    sinks.write_snapshot(plan.rejected.drop("payload"), path_join(folder, "rejects"))
+    snap = spark.read.parquet(path_join(folder, "catalog_products"))
+    base = inp.products.select("id")
+    return snap.join(base, "id", "left_anti").select("id", "name", "sku", F.transform("categories", lambda c: c["id"]).alias("categories"))
+
+
+def create_missing(spark: SparkSession, root: str) -> DataFrame:
+    """Missing rows turned into new products, categories created and manufacturers learned."""
+    from .plans import create as CR
+
+    inp = _inputs(spark, root)
+    plan = CR.plan_creates(inp, _missing(inp))
+    folder = new_run_dir(spark, "create_missing")
+    sinks.write_snapshot(CR.create_results(plan), path_join(folder, "results"))
+    sinks.write_snapshot(inp.products.unionByName(CR.catalog_rows(plan.inserted)), path_join(folder, "catalog_products"))
+    sinks.write_snapshot(plan.tree, path_join(folder, "store_categories"))
+    sinks.write_snapshot(plan.makers, path_join(folder, "maker_names"))
+    return spark.read.parquet(path_join(folder, "results"))
+
+
+def deliver_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk quantity requests of the catalog sent with retries; one receipt per request.
+
+    The catalog's own quantities are sent back in id order, batches of 20, as
+    a dry run through the acknowledging sender; real callers pass their own
+    ``send`` to ``plans.delivery.deliver_requests``.
+    """
+    from .plans import delivery as D
+
+    p = Tables(spark, root)["catalog_products"]
+    q = p.select(
+        F.lit("catalog").alias("file_key"), F.col("id").alias("row_index"), F.col("id").alias("product_id"),
+        T.meta_value("meta_data", "quantity", "0").alias("quantity"), F.lit("changed").alias("reason"),
+    )
+    req = D.bulk_update_requests(q).select(
+        D.request_id("file_key", "batch_start").alias("request_id"), F.lit("bulk_update").alias("kind"), "body"
+    )
+    folder = path_join(new_run_dir(spark, "deliver_requests"), "receipts")
+    sinks.write_snapshot(D.deliver_requests(req, backoff_s=0.0), folder)
+    return spark.read.parquet(folder)

@@ -33,18 +33,23 @@ def row_quantity(attrs: Column | str = "attrs") -> Column:
     return F.coalesce(F.when(v != "", v), F.lit("0"))
 
 
-def product_keys(products: DataFrame, dic: MakerDictionary) -> DataFrame:
-    """Catalog identity keys: ``read_catalog`` columns plus canonical manufacturer and its key."""
-    cat = read_catalog(products)
-    return resolve_column(cat, "manufacturer", dic).select(
-        "id", "part_number", "part_key", "manufacturer", "quantity", "canonical", "maker_key"
-    )
+def product_keys(products: DataFrame, dic: MakerDictionary, carry: list[str] | None = None) -> DataFrame:
+    """Catalog identity keys: ``read_catalog`` columns plus canonical manufacturer and its key.
+
+    ``carry`` names product columns (for example ``meta_data``) kept beside
+    the keys for later comparison, so no second join to the catalog is needed.
+    """
+    carry = list(carry or [])
+    cat = read_catalog(products, carry)
+    cols = ["id", "part_number", "part_key", "manufacturer", "quantity", "canonical", "maker_key"]
+    return resolve_column(cat, "manufacturer", dic).select(*cols, *[f"p_{c}" for c in carry])
 
 
 def best_products(keys: DataFrame) -> DataFrame:
     """One product per ``(part_key, maker_key)``: the lowest id, with the fields matching needs."""
+    carried = [c for c in keys.columns if c.startswith("p_")]
     best = keys.groupBy("part_key", "maker_key").agg(
-        F.min(F.struct("id", "part_number", "quantity", "canonical")).alias("b")
+        F.min(F.struct("id", "part_number", "quantity", "canonical", *carried)).alias("b")
     )
     return best.select(
         F.col("part_key").alias("p_part_key"),
@@ -53,6 +58,7 @@ def best_products(keys: DataFrame) -> DataFrame:
         F.col("b.part_number").alias("p_part_number"),
         F.col("b.quantity").alias("p_quantity"),
         F.col("b.canonical").alias("p_canonical"),
+        *[F.col(f"b.{c}").alias(c) for c in carried],
     )
 
 

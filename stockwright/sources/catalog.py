@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from ..functions.text import category_name_store, category_name_taxonomy, is_blank, kv_first, trim_ws
 
 
-def read_catalog(products: DataFrame) -> DataFrame:
+def read_catalog(products: DataFrame, carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Products with the identity keys used for matching.
 
     ``part_number`` is the first meta entry keyed part_number in any case,
     trimmed; the trimmed name when there is no such entry. ``part_key`` is it
     lower-cased. ``manufacturer`` and ``quantity`` are the first entries with
-    exactly those keys.
+    exactly those keys. ``carry`` columns are passed through as ``p_<name>``.
     """
     pn = kv_first("meta_data", "part_number", any_case=True)
     part_number = F.when(pn.isNotNull(), trim_ws(pn["value"])).otherwise(trim_ws(F.col("name")))
@@ -24,6 +24,7 @@ def read_catalog(products: DataFrame) -> DataFrame:
         F.lower(part_number).alias("part_key"),
         kv_first("meta_data", "manufacturer")["value"].alias("manufacturer"),
         kv_first("meta_data", "quantity")["value"].alias("quantity"),
+        *[F.col(c).alias(f"p_{c}") for c in carry],
     )
 
 
