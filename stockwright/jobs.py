@@ -706,3 +706,32 @@ def deliver_requests(spark: SparkSession, root: str) -> DataFrame:
     folder = path_join(new_run_dir(spark, "deliver_requests"), "receipts")
     sinks.write_snapshot(D.deliver_requests(req, backoff_s=0.0), folder)
     return spark.read.parquet(folder)
+
+
+# ------------------------------------------------------------ streams
+
+
+def stream_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity sync run incrementally as manifest entries turn ready, drained and read back."""
+    from .streaming.sync import stream_quantity_sync
+
+    run = new_run_dir(spark, "stream_sync")
+    return stream_quantity_sync(spark, root, path_join(run, "state"), path_join(run, "checkpoint"))
+
+
+def stream_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Per-file outcome counts kept current over the status log stream, drained and read back."""
+    from .streaming.progress import stream_progress as run_progress
+
+    run = new_run_dir(spark, "stream_progress")
+    return run_progress(spark, root, path_join(run, "state"), path_join(run, "checkpoint"))
+
+
+def stream_completions(spark: SparkSession, root: str) -> DataFrame:
+    """One completion event per file, from the status log stream, drained and read back."""
+    from .streaming.progress import stream_completions as run_completions
+
+    t = Tables(spark, root)
+    totals = FD.feed_row_counts(FD.load_feed(t).rows)
+    run = new_run_dir(spark, "stream_completions")
+    return run_completions(spark, root, totals, t.manifest_bound, path_join(run, "state"), path_join(run, "checkpoint"))

@@ -22,7 +22,7 @@ from ..functions.text import (
     store_slug,
     trim_ws,
 )
-from ..session import bounded_broadcast
+from ..session import bounded_broadcast, cut_lineage
 from .fuzzy import best_label
 from .ids import global_rank
 
@@ -195,7 +195,7 @@ def ensure_categories(paths: DataFrame, tree: DataFrame, tree_rows: int | None)
     Returns ``(ids per path, grown tree)``.
     """
     p = paths.select("main", "sub", "sub2").distinct()
-    p = p.where(nonempty(F.col("main")).isNotNull())
+    p = cut_lineage(p.where(nonempty(F.col("main")).isNotNull()))
     nodes = tree.select("id", "name", "slug", "parent")
     created_all = None
     for level, parent_col, cond in (
@@ -214,11 +214,12 @@ def ensure_categories(paths: DataFrame, tree: DataFrame, tree_rows: int | None)
         new_nodes = ranked.select(
             (F.col("rank") + top.scalar()).cast("long").alias("id"), F.col("k_name").alias("name"), F.col("k_slug").alias("slug"), F.col("k_parent").alias("parent")
         )
-        created_all = new_nodes if created_all is None else created_all.unionByName(new_nodes)
+        new_nodes = cut_lineage(new_nodes)
+        created_all = new_nodes if created_all is None else cut_lineage(created_all.unionByName(new_nodes))
         resolved = found.unionByName(new_nodes.select(F.col("parent").alias("k_parent"), F.col("slug").alias("k_slug"), F.col("id").alias("k_id")))
         p = p.withColumn("_k_parent", F.when(cond, parent)).withColumn("_k_slug", F.when(cond, store_slug(F.col(level))))
         p = p.join(resolved, (F.col("_k_parent") == F.col("k_parent")) & (F.col("_k_slug") == F.col("k_slug")), "left")
-        p = p.withColumnRenamed("k_id", f"{level}_id").drop("k_parent", "k_slug", "_k_parent", "_k_slug")
+        p = cut_lineage(p.withColumnRenamed("k_id", f"{level}_id").drop("k_parent", "k_slug", "_k_parent", "_k_slug"))
     ids = p.select("main", "sub", "sub2", "main_id", "sub_id", "sub2_id")
     grown = nodes.unionByName(created_all)
     return ids, grown

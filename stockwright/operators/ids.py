@@ -28,3 +28,15 @@ def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank", pa
     )
     out = local.join(F.broadcast(offsets), "_pid")
     return out.withColumn(rank_col, (F.col("_off") + F.col("_rn")).cast("long")).drop("_pid", "_rn", "_off")
+
+
+def rank_within(df: DataFrame, group_col: str, order_cols: list[str], seq_col: str = "seq") -> DataFrame:
+    """Add ``seq_col``: 0-based position of each row within its ``group_col`` in ``order_cols`` order.
+
+    A global rank over ``(group, order)`` less each group's first rank, so a
+    group holding a large share of the rows is still ranked by many tasks.
+    """
+    ranked = global_rank(df, [group_col, *order_cols], "_g")
+    firsts = ranked.groupBy(group_col).agg(F.min("_g").alias("_g0"))
+    out = ranked.join(firsts, group_col).withColumn(seq_col, (F.col("_g") - F.col("_g0")).cast("long"))
+    return out.drop("_g", "_g0")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dictionaries import DEFAULT_BATCH_SIZE
 from ..session import bounded_broadcast
-from .ids import global_rank
+from .ids import rank_within
 
 STATUSES = ("updated", "skipped", "failed")
 
@@ -69,9 +69,7 @@ def row_sequence(rows: DataFrame) -> DataFrame:
     Ranks come from a distributed global rank over ``(file_key, row_index)``
     less each file's first rank, so no file is sorted in a single task.
     """
-    ranked = global_rank(rows, ["file_key", "row_index"], "_g")
-    firsts = ranked.groupBy("file_key").agg(F.min("_g").alias("_g0"))
-    return ranked.join(firsts, "file_key").withColumn("seq", (F.col("_g") - F.col("_g0")).cast("long")).drop("_g", "_g0")
+    return rank_within(rows, "file_key", ["row_index"], "seq")
 
 
 def assign_batches(rows: DataFrame, size: int = DEFAULT_BATCH_SIZE) -> DataFrame:

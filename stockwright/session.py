@@ -88,6 +88,16 @@ def count_bound(df: DataFrame) -> int:
     return df.count()
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and return it without its lineage.
+
+    Used between the rounds of iterative operators, whose plans would
+    otherwise repeat every earlier round.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def checkpoint_frame(df: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     """Write ``df`` as Parquet to ``folder`` and read it back, cutting lineage."""
     df.write.mode("overwrite").parquet(folder)

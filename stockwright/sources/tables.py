@@ -28,8 +28,12 @@ TABLE_NAMES = (
 )
 
 
+def table_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(root, name))
 
 
 class Tables:
