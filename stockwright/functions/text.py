@@ -206,3 +206,23 @@ def meta_value(kv: Column | str, key: str, default: str | None = None, any_case:
 def kv_last_value(kv: Column | str, keys: list[str]) -> Column:
     """Value of the last entry whose key is one of ``keys`` (column order)."""
     return F.get(F.reverse(F.filter(col(kv), lambda e: e["key"].isin(keys))), 0)["value"]
+
+
+# Reference SQL (DuckDB, tables as views by name) used by the tests.
+CLEAN_FILE_KEY_SQL = r"""
+SELECT DISTINCT file_key, replace(regexp_replace(file_key, '(?i)\.csv$', ''), '/', '_') AS clean_file_key
+FROM feed_records
+"""
+
+QUANTITY_META_VALUE_SQL = """
+SELECT id, coalesce(nullif(list_filter(meta_data, lambda e: e.key = 'quantity')[1].value, ''), '0') AS value
+FROM catalog_products
+"""
+
+# manufacturer_key in DuckDB's dialect: lower, white-space runs to one
+# space, drop '.' and ',', trim white space.
+MANUFACTURER_KEY_SQL_EXPR = r"""
+regexp_replace(
+    regexp_replace(regexp_replace(lower({c}), '[\t\n\v\f\r \p{{Z}}\x{{FEFF}}]+', ' ', 'g'), '[.,]', '', 'g'),
+    '^[\t\n\v\f\r \p{{Z}}\x{{FEFF}}]+|[\t\n\v\f\r \p{{Z}}\x{{FEFF}}]+$', '', 'g')
+"""

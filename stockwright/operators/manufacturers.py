@@ -143,3 +143,17 @@ def _order_window(*cols: str):
 
 def maker_key_of(c: Column | str) -> Column:
     return manufacturer_key(c)
+
+
+# Reference SQL (DuckDB, tables as views by name) used by the tests.
+def _canonical_sql() -> str:
+    from ..functions.text import MANUFACTURER_KEY_SQL_EXPR
+
+    key = MANUFACTURER_KEY_SQL_EXPR.format(c="name")
+    return f"""
+SELECT key, arg_min(name, ord) AS name, min(ord) AS ord, arg_min(source, ord) AS source
+FROM (SELECT {key} AS key, name, ord, source FROM maker_names) GROUP BY key
+"""
+
+
+CANONICAL_MANUFACTURERS_SQL = _canonical_sql()

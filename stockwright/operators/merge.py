@@ -131,3 +131,15 @@ def insert_products(catalog: DataFrame, creates: DataFrame) -> tuple[DataFrame,
     ranked = global_rank(accepted, ["file_key", "row_index"])
     inserted = ranked.withColumn("id", (F.col("rank") + top).cast("long")).drop("rank")
     return inserted, rejected
+
+
+# Reference SQL (DuckDB, tables as views by name) used by the tests.
+EXCLUDE_FAILED_IDS_SQL = """
+SELECT id, title, category FROM datasheet_fixes WHERE id NOT IN (SELECT id FROM failed_updates)
+"""
+
+DATASHEET_REPAIR_SQL = f"""
+SELECT id AS Part_Id, replace(title, '/', '-') AS Part_Number,
+       '{DEFAULT_DATASHEET_BASE}' || category || '/' || replace(title, '/', '-') || '.pdf' AS Datasheet_URL
+FROM datasheet_fixes WHERE id NOT IN (SELECT id FROM failed_updates)
+"""

@@ -154,3 +154,56 @@ def conflicting_updates(changed: DataFrame) -> DataFrame:
 
 def outcome_summary(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("file_key", "status", "reason").agg(F.count(F.lit(1)).alias("n"))
+
+
+# Reference SQL (DuckDB, tables as views by name) used by the tests.
+def _progress_sql() -> str:
+    from ..sources.feed import FEED_ROW_COUNTS_SQL
+
+    return f"""
+WITH totals AS ({FEED_ROW_COUNTS_SQL}),
+ranked AS (
+    SELECT file_key, row_index, status,
+           row_number() OVER (PARTITION BY file_key, row_index ORDER BY attempt DESC, recorded_at DESC, event_id DESC) AS rn
+    FROM row_status_log
+), counts AS (
+    SELECT file_key,
+           count(*) FILTER (WHERE status = 'updated') AS updated,
+           count(*) FILTER (WHERE status = 'skipped') AS skipped,
+           count(*) FILTER (WHERE status = 'failed') AS failed
+    FROM ranked WHERE rn = 1 GROUP BY file_key
+), joined AS (
+    SELECT coalesce(c.file_key, t.file_key) AS file_key, coalesce(t.total, 0) AS total,
+           coalesce(c.updated, 0) AS updated, coalesce(c.skipped, 0) AS skipped, coalesce(c.failed, 0) AS failed
+    FROM counts c FULL OUTER JOIN totals t ON c.file_key = t.file_key
+)
+SELECT file_key, total, updated, skipped, failed, updated + skipped + failed AS completed,
+       greatest(0, total - (updated + skipped + failed)) AS remaining,
+       CASE WHEN total = 0 THEN 0
+            ELSE CAST(floor(100.0::DOUBLE * (updated + skipped + failed) / total + 0.5) AS BIGINT) END AS percentage
+FROM joined
+"""
+
+
+FILE_PROGRESS_SQL = _progress_sql()
+
+FILE_COMPLETION_SQL = f"""
+WITH p AS ({FILE_PROGRESS_SQL}),
+d AS (SELECT file_key, total > 0 AND completed >= total AS done FROM p)
+SELECT file_key, done, (SELECT count(*) > 0 AND coalesce(bool_and(done), false) FROM d) AS run_done FROM d
+"""
+
+MANIFEST_STATUS_COUNTS_SQL = """
+SELECT count(*) FILTER (WHERE status = 'ready') AS ready,
+       count(*) FILTER (WHERE status = 'processing') AS processing,
+       count(*) FILTER (WHERE status = 'completed') AS completed,
+       count(*) AS total
+FROM feed_manifest
+"""
+
+STATUS_LISTS_SQL = """
+WITH firsts AS (
+    SELECT file_key, status, note, min((row_index, event_id)) AS f FROM row_status_log GROUP BY file_key, status, note
+)
+SELECT file_key, status, list(note ORDER BY f) AS notes FROM firsts GROUP BY file_key, status
+"""

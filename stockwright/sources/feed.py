@@ -194,3 +194,23 @@ def latest_folder_files(file_keys: DataFrame, name_filter: str | None = None) ->
     if name_filter:
         out = out.where(F.col("name").startswith(name_filter))
     return out.select("file_key")
+
+
+# Reference SQL (DuckDB, tables as views by name) used by the tests: the
+# data rows of ready files, as (file_key, row_index), and their counts.
+READY_FEED_ROWS_SQL = r"""
+WITH ready AS (
+    SELECT file_key, header_row FROM feed_manifest WHERE status = 'ready'
+), hdr AS (
+    SELECT r.file_key, r.record_no AS hno
+    FROM feed_records r JOIN ready m ON r.file_key = m.file_key AND r.record_no = m.header_row - 1
+)
+SELECT r.file_key, r.record_no - h.hno - 1 AS row_index
+FROM feed_records r JOIN hdr h ON r.file_key = h.file_key
+WHERE r.record_no > h.hno
+  AND NOT regexp_full_match(array_to_string(r.cells, ''), '[\t\n\v\f\r \p{Z}\x{FEFF}]*')
+"""
+
+FEED_ROW_COUNTS_SQL = f"""
+SELECT file_key, count(*) AS total FROM ({READY_FEED_ROWS_SQL}) GROUP BY file_key
+"""
