@@ -38,8 +38,7 @@ def is_blank(c: Column | str) -> Column:
 
 def nonempty(c: Column | str) -> Column:
     """Null for null or '' (no trimming), else the value."""
-    c = col(c)
-    return F.when(c != "", c)
+    return F.nullif(col(c), F.lit(""))
 
 
 # ---------------------------------------------------------------- header keys

@@ -21,7 +21,7 @@ from .operators import matching as X
 from .operators import merge as G
 from .operators import reports as R
 from .plans import sync as S
-from .session import new_run_dir, path_join
+from .session import cut_lineage, new_run_dir, path_join
 from .sources import catalog as K
 from .sources import feed as FD
 from .sources import sinks
@@ -46,7 +46,7 @@ def _spellings(inp: S.SyncInputs) -> DataFrame:
 
 def _vendor_texts(rows: DataFrame) -> DataFrame:
     v = rows.select(C.vendor_category(rows).alias("raw"))
-    return v.where(T.nonempty(F.col("raw")).isNotNull()).distinct()
+    return cut_lineage(v.where(T.nonempty(F.col("raw")).isNotNull()).distinct())
 
 
 def _tree(t: Tables) -> tuple[DataFrame, int]:
@@ -593,8 +593,8 @@ def update_meta(spark: SparkSession, root: str) -> DataFrame:
     """Ordered meta entries of a full update for every ready row."""
     from .operators import payloads as P
 
-    rows = H.apply_update_aliases(FD.read_feed(spark, root))
-    return rows.select("file_key", "row_index", P.update_meta(F.col("attrs")).alias("meta_data"))
+    rows = H.apply_update_aliases(FD.read_feed(spark, root)).withColumn("_am", P.attr_map("attrs"))
+    return rows.select("file_key", "row_index", P.update_meta(F.col("_am")).alias("meta_data"))
 
 
 def additional_info(spark: SparkSession, root: str) -> DataFrame:
@@ -602,7 +602,8 @@ def additional_info(spark: SparkSession, root: str) -> DataFrame:
     from .operators import payloads as P
 
     rows = FD.read_feed(spark, root)
-    upd = H.apply_update_aliases(rows).select("file_key", "row_index", P.additional_info_update(F.col("attrs")).alias("update_info"))
+    upd = H.apply_update_aliases(rows).withColumn("_am", P.attr_map("attrs"))
+    upd = upd.select("file_key", "row_index", P.additional_info_update(F.col("attrs"), F.col("_am")).alias("update_info"))
     crt = H.clean_create_rows(rows).select("file_key", "row_index", P.additional_info_create(F.col("attrs")).alias("create_info"))
     return upd.join(crt, ["file_key", "row_index"])
 
@@ -627,11 +628,11 @@ def create_meta(spark: SparkSession, root: str) -> DataFrame:
     from .operators import payloads as P
 
     inp = _inputs(spark, root)
-    rows = H.clean_create_rows(inp.feed.rows)
-    r = M.resolve_column(rows.withColumn("_m", F.coalesce(P.get(F.col("attrs"), "manufacturer"), F.lit(""))), "_m", inp.makers, prefix="m_")
-    pn = F.coalesce(P.get(F.col("attrs"), "part_number"), F.lit(""))
+    rows = H.clean_create_rows(inp.feed.rows).withColumn("_am", P.attr_map("attrs"))
+    r = M.resolve_column(rows.withColumn("_m", F.coalesce(P.get(F.col("_am"), "manufacturer"), F.lit(""))), "_m", inp.makers, prefix="m_")
+    pn = F.coalesce(P.get(F.col("_am"), "part_number"), F.lit(""))
     mfr = F.coalesce(F.col("m_canonical"), F.col("_m"))
-    return r.select("file_key", "row_index", P.create_meta(F.col("attrs"), pn, mfr).alias("meta_data"))
+    return r.select("file_key", "row_index", P.create_meta(F.col("attrs"), F.col("_am"), pn, mfr).alias("meta_data"))
 
 
 def create_payload(spark: SparkSession, root: str) -> DataFrame:

@@ -26,17 +26,23 @@ from ..functions.text import field_label_create, field_label_update, join_path,
 KV = "array<struct<key:string,value:string>>"
 
 
-def has(attrs: Column, key: str) -> Column:
-    return F.exists(attrs, lambda e: e["key"] == key)
+def attr_map(attrs: Column | str) -> Column:
+    """``attrs`` as a key -> value map; keys are unique once aliases are merged."""
+    return F.map_from_entries(F.col(attrs) if isinstance(attrs, str) else attrs)
 
 
-def get(attrs: Column, key: str) -> Column:
-    """Value of ``key`` in ``attrs`` (keys unique after aliasing), null when absent."""
-    return F.get(F.filter(attrs, lambda e: e["key"] == key), 0)["value"]
+def has(amap: Column, key: str) -> Column:
+    """Whether the row has column ``key`` (``amap`` from :func:`attr_map`)."""
+    return F.map_contains_key(amap, F.lit(key))
 
 
-def first_nonempty(attrs: Column, keys: list[str], default: str = "") -> Column:
-    return F.coalesce(*[nonempty(get(attrs, k)) for k in keys], F.lit(default))
+def get(amap: Column, key: str) -> Column:
+    """Value of column ``key`` (``amap`` from :func:`attr_map`), null when absent."""
+    return F.try_element_at(amap, F.lit(key))
+
+
+def first_nonempty(amap: Column, keys: list[str], default: str = "") -> Column:
+    return F.coalesce(*[nonempty(get(amap, k)) for k in keys], F.lit(default))
 
 
 def entry(key: str | Column, value: Column) -> Column:
@@ -47,20 +53,20 @@ def entry(key: str | Column, value: Column) -> Column:
 # ------------------------------------------------------------------ update
 
 
-def update_meta(attrs: Column, mirror: str = DEFAULT_MIRROR_MARKER) -> Column:
+def update_meta(amap: Column, mirror: str = DEFAULT_MIRROR_MARKER) -> Column:
     """Meta entries of a full update: one per present known column in dictionary order, empties kept.
 
     A present ``datasheet`` adds ``datasheet`` and ``datasheet_url`` unless it
     points at the distributor mirror (any case).
     """
-    known = [F.when(has(attrs, src), entry(key, F.coalesce(get(attrs, src), F.lit("")))) for src, key in UPDATE_META_SOURCES]
-    ds = F.coalesce(get(attrs, "datasheet"), F.lit(""))
-    ok = has(attrs, "datasheet") & ~F.lower(ds).contains(mirror.lower())
+    known = [F.when(has(amap, src), entry(key, F.coalesce(get(amap, src), F.lit("")))) for src, key in UPDATE_META_SOURCES]
+    ds = F.coalesce(get(amap, "datasheet"), F.lit(""))
+    ok = has(amap, "datasheet") & ~F.lower(ds).contains(mirror.lower())
     known += [F.when(ok, entry("datasheet", ds)), F.when(ok, entry("datasheet_url", ds))]
     return F.array_compact(F.array(*known))
 
 
-def additional_info_update(attrs: Column) -> Column:
+def additional_info_update(attrs: Column, amap: Column) -> Column:
     """Leftover columns as ``<strong>Label:</strong> value<br>`` items; a non-empty additional_info wins."""
     skip = [s for s, _ in UPDATE_META_SOURCES] + UPDATE_INFO_EXCLUDED_KEYS
     kept = F.filter(
@@ -73,22 +79,20 @@ def additional_info_update(attrs: Column) -> Column:
     folded = F.array_join(
         F.transform(kept, lambda e: F.concat(F.lit("<strong>"), field_label_update(e["key"]), F.lit(":</strong> "), e["value"], F.lit("<br>"))), ""
     )
-    return F.coalesce(nonempty(get(attrs, "additional_info")), folded)
+    return F.coalesce(nonempty(get(amap, "additional_info")), folded)
 
 
-def full_update_payload(attrs: Column, product_id: Column, part_number: Column, manufacturer: Column, mirror: str = DEFAULT_MIRROR_MARKER) -> Column:
+def full_update_payload(attrs: Column, amap: Column, product_id: Column, part_number: Column, manufacturer: Column, mirror: str = DEFAULT_MIRROR_MARKER) -> Column:
     """``struct(id, part_number, sku, description, meta_data)`` of a full update.
 
     ``sku`` is the row's sku, else ``<part>_<manufacturer>`` with the raw
     manufacturer, or the bare part number when there is none.
     """
-    pn = F.coalesce(nonempty(get(attrs, "part_number")), part_number)
-    mfr = F.coalesce(get(attrs, "manufacturer"), manufacturer)
-    sku = F.coalesce(
-        nonempty(get(attrs, "sku")), F.when(nonempty(mfr).isNotNull(), F.concat(pn, F.lit("_"), mfr)), pn
-    )
-    desc = first_nonempty(attrs, ["detail_description", "short_description", "part_description"])
-    meta = F.concat(update_meta(attrs, mirror), F.array(entry("additional_key_information", additional_info_update(attrs))))
+    pn = F.coalesce(nonempty(get(amap, "part_number")), part_number)
+    mfr = F.coalesce(get(amap, "manufacturer"), manufacturer)
+    sku = F.coalesce(nonempty(get(amap, "sku")), F.concat(pn, F.lit("_"), nonempty(mfr)), pn)
+    desc = first_nonempty(amap, ["detail_description", "short_description", "part_description"])
+    meta = F.concat(update_meta(amap, mirror), F.array(entry("additional_key_information", additional_info_update(attrs, amap))))
     return F.struct(
         product_id.alias("id"), pn.alias("part_number"), sku.alias("sku"), desc.alias("description"), meta.alias("meta_data")
     )
@@ -103,9 +107,8 @@ def additional_info_create(attrs: Column) -> Column:
     return F.array_join(F.transform(kept, lambda e: F.concat(F.lit("<strong>"), field_label_create(e["key"]), F.lit(":</strong> "), e["value"])), "<br/>")
 
 
-def create_meta(attrs: Column, part_number: Column, manufacturer: Column) -> Column:
+def create_meta(attrs: Column, amap: Column, part_number: Column, manufacturer: Column) -> Column:
     """The ordered meta entries of a new product with fallbacks; empties drop except part number and manufacturer."""
-    info = additional_info_create(attrs)
     out = []
     for key, sources, default in CREATE_META:
         if key == "part_number":
@@ -113,24 +116,23 @@ def create_meta(attrs: Column, part_number: Column, manufacturer: Column) -> Col
         elif key == "manufacturer":
             out.append(entry(key, F.coalesce(manufacturer, F.lit(""))))
         elif key == "additional_key_information":
-            out.append(F.when(info != "", entry(key, info)))
+            out.append(entry(key, nonempty(additional_info_create(attrs))))
         else:
-            v = first_nonempty(attrs, sources, default)
-            out.append(F.when(v != "", entry(key, v)))
-    return F.array_compact(F.array(*out))
+            out.append(entry(key, nonempty(first_nonempty(amap, sources, default))))
+    return F.filter(F.array(*out), lambda e: e["value"].isNotNull())
 
 
-def create_payload(attrs: Column, canonical: Column, category_ids: Column) -> Column:
+def create_payload(attrs: Column, amap: Column, canonical: Column, category_ids: Column) -> Column:
     """``struct(name, sku, description, short_description, categories, meta_data)`` of a create request."""
-    pn = F.coalesce(get(attrs, "part_number"), F.lit(""))
-    name = F.coalesce(nonempty(get(attrs, "part_title")), nonempty(pn), F.lit(""))
-    sku = F.coalesce(nonempty(get(attrs, "sku")), pn)
-    desc = first_nonempty(attrs, ["detail_description", "part_description"])
-    short = first_nonempty(attrs, ["short_description", "part_description"])
-    mfr = F.coalesce(canonical, get(attrs, "manufacturer"), F.lit(""))
+    pn = F.coalesce(get(amap, "part_number"), F.lit(""))
+    name = F.coalesce(nonempty(get(amap, "part_title")), nonempty(pn), F.lit(""))
+    sku = F.coalesce(nonempty(get(amap, "sku")), pn)
+    desc = first_nonempty(amap, ["detail_description", "part_description"])
+    short = first_nonempty(amap, ["short_description", "part_description"])
+    mfr = F.coalesce(canonical, get(amap, "manufacturer"), F.lit(""))
     cats = F.transform(F.coalesce(category_ids, F.array().cast("array<bigint>")), lambda i: F.struct(i.alias("id")))
     return F.struct(
-        name.alias("name"), sku.alias("sku"), desc.alias("description"), short.alias("short_description"), cats.alias("categories"), create_meta(attrs, pn, mfr).alias("meta_data")
+        name.alias("name"), sku.alias("sku"), desc.alias("description"), short.alias("short_description"), cats.alias("categories"), create_meta(attrs, amap, pn, mfr).alias("meta_data")
     )
 
 
@@ -142,7 +144,7 @@ def proposed_category_meta(meta: Column, main: Column, sub: Column, sub2: Column
         entry("proposed_category_sub2", F.coalesce(sub2, F.lit(""))),
         entry("proposed_category_path", F.coalesce(join_path(main, sub, sub2), F.lit(""))),
     )
-    return F.when(nonempty(main).isNotNull(), F.concat(meta, extra)).otherwise(meta)
+    return F.concat(meta, F.when(nonempty(main).isNotNull(), extra).otherwise(F.array().cast(KV)))
 
 
 # ------------------------------------------------------------------ guards

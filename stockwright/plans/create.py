@@ -28,6 +28,7 @@ from ..operators.categories import (
 from ..operators.harmonize import clean_create_rows
 from ..operators.manufacturers import learn_manufacturers, resolve_column
 from ..operators.merge import insert_products
+from ..session import cut_lineage
 from .sync import SyncInputs
 
 
@@ -59,25 +60,29 @@ def resolved_categories(inp: SyncInputs, texts: DataFrame) -> tuple[DataFrame, D
 def plan_creates(inp: SyncInputs, missing: DataFrame) -> CreatePlan:
     """Create payloads, inserted products, rejects, grown tree and grown maker list for ``missing`` rows."""
     rows = clean_create_rows(missing.select("file_key", "row_index", "part_number", "manufacturer", "category", "attrs"))
-    attrs = F.col("attrs")
-    rows = rows.withColumn("_mfr_raw", F.coalesce(P.get(attrs, "manufacturer"), F.lit("")))
-    rows = rows.withColumn("_cat_raw", F.coalesce(P.get(attrs, "category"), F.lit("")))
+    attrs, amap = F.col("attrs"), F.col("_am")
+    rows = rows.withColumn("_am", P.attr_map(attrs))
+    rows = rows.withColumn("_mfr_raw", F.coalesce(P.get(amap, "manufacturer"), F.lit("")))
+    rows = rows.withColumn("_cat_raw", F.coalesce(P.get(amap, "category"), F.lit("")))
     r = resolve_column(rows, "_mfr_raw", inp.makers, prefix="m_")
-    r = r.withColumn("canonical_manufacturer", F.coalesce(F.col("m_canonical"), F.col("_mfr_raw")))
-    texts = r.select(F.col("_cat_raw").alias("raw")).where(nonempty(F.col("raw")).isNotNull()).distinct()
+    r = cut_lineage(r.withColumn("canonical_manufacturer", F.coalesce(F.col("m_canonical"), F.col("_mfr_raw"))))
+    texts = cut_lineage(r.select(F.col("_cat_raw").alias("raw")).where(nonempty(F.col("raw")).isNotNull()).distinct())
     cats, grown = resolved_categories(inp, texts)
+    cats = cut_lineage(cats)
     r = r.join(cats, r["_cat_raw"] == cats["raw"], "left").drop("raw")
-    payload = P.create_payload(attrs, F.col("canonical_manufacturer"), F.col("category_ids"))
-    payload = payload.withField("meta_data", P.proposed_category_meta(payload["meta_data"], F.col("main"), F.col("sub"), F.col("sub2")))
+    r = r.withColumn("_payload", P.create_payload(attrs, amap, F.col("canonical_manufacturer"), F.col("category_ids")))
+    payload = F.col("_payload")
+    r = r.withColumn("payload", payload.withField("meta_data", P.proposed_category_meta(payload["meta_data"], F.col("main"), F.col("sub"), F.col("sub2"))))
     creates = r.select(
         "file_key",
         "row_index",
-        F.coalesce(P.get(attrs, "part_number"), F.lit("")).alias("part_number"),
+        F.coalesce(P.get(amap, "part_number"), F.lit("")).alias("part_number"),
         "canonical_manufacturer",
         F.col("tier").alias("category_tier"),
-        payload["sku"].alias("sku"),
-        payload.alias("payload"),
+        F.col("payload.sku").alias("sku"),
+        "payload",
     )
+    creates = cut_lineage(creates)
     inserted, rejected = insert_products(inp.products, creates)
     learned_rows = missing.select("file_key", "row_index", F.col("manufacturer"))
     makers = learn_manufacturers(learned_rows, inp.tables["maker_names"], inp.makers)

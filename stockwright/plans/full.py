@@ -17,7 +17,7 @@ from ..functions.text import nonempty, normalize_text
 from ..operators import payloads as P
 from ..operators.categories import ensure_categories, read_taxonomy_candidates, resolve_category_taxonomy, vendor_category
 from ..operators.harmonize import apply_update_aliases
-from ..session import checkpoint_frame, path_join
+from ..session import checkpoint_frame, cut_lineage, path_join
 from ..sources.sinks import write_missing, write_snapshot
 from .sync import FULL, OUTCOME_COLUMNS, SyncInputs, matched_frame, missing_rows, note
 
@@ -42,8 +42,9 @@ def category_chains(inp: SyncInputs, texts: DataFrame) -> tuple[DataFrame, DataF
 def with_categories(inp: SyncInputs, frame: DataFrame, keep_existing: bool = False) -> tuple[DataFrame, DataFrame]:
     """Add ``vendor_category`` and ``categories`` (null when the text does not resolve)."""
     f = frame.withColumn("vendor_category", vendor_category(frame))
-    texts = f.select(F.col("vendor_category").alias("raw")).where(nonempty(F.col("raw")).isNotNull()).distinct()
+    texts = cut_lineage(f.select(F.col("vendor_category").alias("raw")).where(nonempty(F.col("raw")).isNotNull()).distinct())
     chains, grown = category_chains(inp, texts)
+    chains = cut_lineage(chains)
     f = f.join(chains, f["vendor_category"] == chains["raw"], "left").drop("raw")
     base = _ids_array(F.col("p_categories")) if keep_existing else F.array().cast("array<bigint>")
     cats = F.when(F.col("chain").isNotNull(), F.array_distinct(F.concat(base, F.col("chain"))))
@@ -62,8 +63,9 @@ def url_guards(inp: SyncInputs, frame: DataFrame | None = None, mirror: str = DE
     """Per validated row, whether its datasheet or image change must not be sent."""
     frame = frame if frame is not None and "p_meta_data" in frame.columns else matched_frame(inp, CARRY)
     ok = apply_update_aliases(frame.where(F.col("identity_ok")))
-    new_ds, new_img = P.get(F.col("attrs"), "datasheet"), P.get(F.col("attrs"), "image_url")
-    old_ds = P.get(F.coalesce(F.col("p_meta_data"), F.array()), "datasheet")
+    ok = ok.withColumn("_am", P.attr_map("attrs")).withColumn("_cur", current_meta(F.col("p_meta_data")))
+    new_ds, new_img = P.get(F.col("_am"), "datasheet"), P.get(F.col("_am"), "image_url")
+    old_ds = P.get(F.col("_cur"), "datasheet")
     return ok.select(
         "file_key",
         "row_index",
@@ -72,29 +74,36 @@ def url_guards(inp: SyncInputs, frame: DataFrame | None = None, mirror: str = DE
     )
 
 
-def _meta_guarded(e: Column, cur: Column, mirror: str, bucket: str) -> Column:
-    ds = e["key"].isin("datasheet", "datasheet_url") & P.datasheet_blocked(e["value"], cur["value"], mirror, bucket)
+def current_meta(p_meta: Column) -> Column:
+    """A product's meta data as a key -> value map, the first entry of a repeated key winning."""
+    meta = F.coalesce(p_meta, F.array().cast("array<struct<id:bigint,key:string,value:string>>"))
+    keys = F.array_distinct(F.transform(meta, lambda m: m["key"]))
+    return F.map_from_arrays(keys, F.transform(keys, lambda k: F.get(F.filter(meta, lambda m: m["key"] == k), 0)["value"]))
+
+
+def _meta_guarded(e: Column, cur_value: Column, mirror: str, bucket: str) -> Column:
+    ds = e["key"].isin("datasheet", "datasheet_url") & P.datasheet_blocked(e["value"], cur_value, mirror, bucket)
     img = (e["key"] == "image_url") & P.image_blocked(e["value"], mirror)
     return F.coalesce(ds, F.lit(False)) | F.coalesce(img, F.lit(False))
 
 
-def _first_meta(meta: Column, key: Column) -> Column:
-    return F.get(F.filter(meta, lambda m: m["key"] == key), 0)
+def diff_payload(payload: Column, p_sku: Column, p_desc: Column, p_meta: Column, cur: Column, categories: Column, p_categories: Column, mirror: str, bucket: str) -> tuple[Column, Column]:
+    """``(payload without guarded entries, array of (field, old, new) changes)``.
 
-
-def diff_payload(payload: Column, p_sku: Column, p_desc: Column, p_meta: Column, categories: Column, p_categories: Column, mirror: str, bucket: str) -> tuple[Column, Column]:
-    """``(payload without guarded entries, array of (field, old, new) changes)``."""
-    meta = F.coalesce(p_meta, F.array().cast("array<struct<id:bigint,key:string,value:string>>"))
-    kept = F.filter(payload["meta_data"], lambda e: ~_meta_guarded(e, _first_meta(meta, e["key"]), mirror, bucket))
+    ``cur`` is :func:`current_meta` of ``p_meta``, computed once per row.
+    """
+    kept = F.filter(payload["meta_data"], lambda e: ~_meta_guarded(e, F.try_element_at(cur, e["key"]), mirror, bucket))
     changed = F.filter(
         kept,
-        lambda e: (nonempty(e["value"]).isNotNull() & _first_meta(meta, e["key"]).isNull())
-        | (normalize_text(F.coalesce(_first_meta(meta, e["key"])["value"], F.lit(""))) != normalize_text(e["value"])),
+        lambda e: F.when(
+            F.map_contains_key(cur, e["key"]),
+            normalize_text(F.try_element_at(cur, e["key"])) != normalize_text(e["value"]),
+        ).otherwise(nonempty(e["value"]).isNotNull()),
     )
     meta_diffs = F.transform(
         changed,
         lambda e: F.struct(
-            F.concat(F.lit("meta_data."), e["key"]).alias("field"), _first_meta(meta, e["key"])["value"].alias("old"), e["value"].alias("new")
+            F.concat(F.lit("meta_data."), e["key"]).alias("field"), F.try_element_at(cur, e["key"]).alias("old"), e["value"].alias("new")
         ),
     )
     meta_missing = F.when(p_meta.isNull(), F.array(F.struct(F.lit("meta_data").alias("field"), F.lit(None).cast("string").alias("old"), F.lit(None).cast("string").alias("new"))))
@@ -119,11 +128,13 @@ def full_frame(inp: SyncInputs, keep_existing: bool = False, mirror: str = DEFAU
     m = apply_update_aliases(m)
     m, grown = with_categories(inp, m.withColumn("_alias_attrs", F.col("attrs")).withColumn("attrs", F.col("raw_attrs")), keep_existing)
     m = m.withColumn("attrs", F.col("_alias_attrs")).drop("_alias_attrs")
-    payload = P.full_update_payload(F.col("attrs"), F.col("product_id"), F.col("part_number"), F.col("manufacturer"), mirror)
-    payload = payload.withField("categories", F.col("categories"))
-    m = m.withColumn("_payload", payload)
-    pl, diffs = diff_payload(F.col("_payload"), F.col("p_sku"), F.col("p_description"), F.col("p_meta_data"), F.col("categories"), F.col("p_categories"), mirror, bucket)
-    m = m.withColumn("payload", pl).withColumn("changes", diffs).drop("_payload")
+    m = m.withColumn("_am", P.attr_map("attrs")).withColumn("_cur", current_meta(F.col("p_meta_data")))
+    payload = P.full_update_payload(F.col("attrs"), F.col("_am"), F.col("product_id"), F.col("part_number"), F.col("manufacturer"), mirror)
+    m = m.withColumn("_payload", payload.withField("categories", F.col("categories")))
+    pl, diffs = diff_payload(
+        F.col("_payload"), F.col("p_sku"), F.col("p_description"), F.col("p_meta_data"), F.col("_cur"), F.col("categories"), F.col("p_categories"), mirror, bucket
+    )
+    m = m.withColumn("payload", pl).withColumn("changes", diffs).drop("_payload", "_am", "_cur")
     reason = (
         F.when((F.col("part_number").isNull()) | (F.col("part_number") == ""), F.lit("no_part_number"))
         .when(F.col("product_id").isNull(), F.lit("missing"))

@@ -35,7 +35,7 @@ from ..operators.categories import (
 )
 from ..operators.manufacturers import MakerDictionary, maker_dictionary
 from ..operators.matching import best_products, match_rows, product_keys, row_quantity, valid_part
-from ..session import checkpoint_frame, path_join
+from ..session import checkpoint_frame, cut_lineage, path_join
 from ..sources.feed import Feed, load_feed
 from ..sources.sinks import write_missing, write_snapshot
 from ..sources.tables import Tables
@@ -129,6 +129,7 @@ def category_slugs(inp: SyncInputs, texts: DataFrame) -> DataFrame:
     t = inp.tables
     tree = t["store_categories"]
     tree_rows = t.bound("store_categories")
+    texts = cut_lineage(texts)
     non_empty = texts.where(nonempty(F.col("raw")).isNotNull())
     store = resolve_category_store(non_empty, tree, tree_rows, ancestors=category_ancestors(tree, tree_rows))
     cands, cand_rows = read_taxonomy_candidates(t)
