@@ -96,10 +96,10 @@ def file_layouts(headers: DataFrame, manifest: DataFrame, manifest_rows: int | N
     per_key = (
         cells.withColumn("key", ingest_key("raw"))
         .groupBy("file_key", "header_record_no", "key")
-        .agg(F.min("pos").alias("first"), F.sort_array(F.collect_list("pos")).alias("positions"))
+        .agg(F.min("pos").alias("first"), F.max("pos").alias("last"), F.sort_array(F.collect_list("pos")).alias("positions"))
     )
     plans = per_key.groupBy("file_key", "header_record_no").agg(
-        F.sort_array(F.collect_list(F.struct("first", "key", "positions"))).alias("plan")
+        F.sort_array(F.collect_list(F.struct("first", "key", "last", "positions"))).alias("plan")
     )
     m = manifest.select(F.col("file_key").alias("m_file_key"), "mapping")
     out = plans.join(bounded_broadcast(m, manifest_rows), F.col("file_key") == F.col("m_file_key"), "left")
@@ -112,9 +112,12 @@ def file_layouts(headers: DataFrame, manifest: DataFrame, manifest_rows: int | N
 
 
 def _pick(cells: Column, entry: Column, n: Column) -> Column:
-    # The last cell of a key's positions that the record actually has.
-    return F.when(
-        entry["first"] < n, F.get(cells, F.array_max(F.filter(entry["positions"], lambda q: q < n)))
+    # The last cell of a key's positions that the record actually has. Most
+    # records hold every column, so the last position is tried first and the
+    # search over the positions only runs for short records.
+    return (
+        F.when(entry["last"] < n, F.get(cells, entry["last"]))
+        .when(entry["first"] < n, F.get(cells, F.array_max(F.filter(entry["positions"], lambda q: q < n))))
     )
 
 

@@ -14,6 +14,11 @@ from ..functions.text import clean_file_key
 
 MISSING_PARTITIONS = ("clean_file_key", "leaf_slug")
 
+# Rows of one (file, slug) group written by one task. Larger groups are split
+# into chunks of consecutive rows, so a file holding a large share of the
+# feed is written by many tasks while small groups still give one file.
+ROWS_PER_WRITER = 500_000
+
 
 def write_snapshot(df: DataFrame, folder: str, fmt: str = "parquet") -> None:
     """Write ``df`` whole to a folder of its own (a new snapshot)."""
@@ -27,9 +32,8 @@ def write_missing(missing: DataFrame, root: str) -> None:
     file replaces its earlier save instead of appending to it.
     """
     out = missing.withColumn("clean_file_key", clean_file_key("file_key"))
-    # No repartition by the partition columns: one file or slug may hold a
-    # large share of the rows, and each task writing its own slice keeps the
-    # write spread over all tasks.
+    chunk = F.floor(F.col("row_index") / F.lit(ROWS_PER_WRITER))
+    out = out.repartition(*[F.col(c) for c in MISSING_PARTITIONS], chunk)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
