@@ -225,3 +225,19 @@ regexp_replace(
     regexp_replace(regexp_replace(lower({c}), '[\t\n\v\f\r \p{{Z}}\x{{FEFF}}]+', ' ', 'g'), '[.,]', '', 'g'),
     '^[\t\n\v\f\r \p{{Z}}\x{{FEFF}}]+|[\t\n\v\f\r \p{{Z}}\x{{FEFF}}]+$', '', 'g')
 """
+
+# The same cleaning steps as SQL expressions in DuckDB's dialect, used to
+# state reference SQL for the tests.
+SQL_WS = r"[\t\n\v\f\r \p{Z}\x{FEFF}]"
+
+
+def sql_trim_ws(c: str) -> str:
+    return f"regexp_replace({c}, '^{SQL_WS}+|{SQL_WS}+$', '', 'g')"
+
+
+def sql_ingest_key(c: str) -> str:
+    return f"regexp_replace(lower({sql_trim_ws(c)}), '{SQL_WS}+', '_', 'g')"
+
+
+def sql_manufacturer_key(c: str) -> str:
+    return sql_trim_ws(f"regexp_replace(regexp_replace(lower({c}), '{SQL_WS}+', ' ', 'g'), '[.,]', '', 'g')")

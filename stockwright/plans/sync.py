@@ -170,3 +170,99 @@ def run_quantity_sync(inp: SyncInputs, folder: str, missing_root: str | None = N
     outcomes = spark.read.parquet(path_join(folder, "outcomes"))
     updates = spark.read.parquet(path_join(folder, "updates"))
     return SyncRun(folder, frame, outcomes, updates, missing_root)
+
+
+def _sync_quantities_sql() -> str:
+    from ..functions.text import SQL_WS, sql_ingest_key, sql_manufacturer_key, sql_trim_ws
+
+    def resolved(raw: str, a: str, c: str) -> str:
+        return f"CASE WHEN {raw} IS NULL OR {sql_trim_ws(raw)} = '' THEN NULL ELSE coalesce({a}.canonical, {c}.name, {sql_trim_ws(raw)}) END"
+
+    return f"""
+WITH ready AS (
+    SELECT file_key, header_row, mapping FROM feed_manifest WHERE status = 'ready'
+), hdr AS (
+    SELECT r.file_key, r.record_no AS hno, r.cells AS header, m.mapping
+    FROM feed_records r JOIN ready m ON r.file_key = m.file_key AND r.record_no = m.header_row - 1
+), hcols AS (
+    SELECT file_key, {sql_ingest_key('cell')} AS key, pos
+    FROM (SELECT file_key, unnest(header) AS cell, generate_subscripts(header, 1) AS pos FROM hdr)
+), srcs AS (
+    SELECT file_key,
+           CASE WHEN mapping IS NULL THEN 'part_number' ELSE {sql_ingest_key('mapping.part_number')} END AS pn_src,
+           CASE WHEN mapping IS NULL THEN 'manufacturer' ELSE {sql_ingest_key('mapping.manufacturer')} END AS mf_src
+    FROM hdr
+), rows AS (
+    SELECT r.file_key, r.record_no - h.hno - 1 AS row_index, r.cells, len(r.cells) AS n
+    FROM feed_records r JOIN hdr h ON r.file_key = h.file_key
+    WHERE r.record_no > h.hno AND NOT regexp_full_match(array_to_string(r.cells, ''), '{SQL_WS}*')
+), vals AS (
+    SELECT w.file_key, w.row_index, c.key, min(c.pos) AS first_pos, arg_max(w.cells[c.pos], c.pos) AS val
+    FROM rows w JOIN hcols c ON w.file_key = c.file_key AND c.pos <= w.n
+    GROUP BY w.file_key, w.row_index, c.key
+), feed AS (
+    SELECT w.file_key, w.row_index,
+           max(v.val) FILTER (WHERE v.key = s.pn_src) AS part_number,
+           max(v.val) FILTER (WHERE v.key = s.mf_src) AS manufacturer,
+           coalesce(nullif(arg_max(v.val, v.first_pos) FILTER (WHERE v.key IN ('quantity', 'stock_quantity', 'quantity_available')), ''), '0') AS quantity
+    FROM rows w JOIN srcs s ON w.file_key = s.file_key
+    LEFT JOIN vals v ON v.file_key = w.file_key AND v.row_index = w.row_index
+    GROUP BY w.file_key, w.row_index
+), aliases AS (
+    SELECT {sql_manufacturer_key('alias')} AS key, arg_min(canonical, alias) AS canonical FROM maker_aliases GROUP BY 1
+), canon AS (
+    SELECT {sql_manufacturer_key('name')} AS key, arg_min(name, ord) AS name FROM maker_names GROUP BY 1
+), feed_keys AS (
+    SELECT f.*, lower({sql_trim_ws('f.part_number')}) AS part_key,
+           {sql_manufacturer_key(resolved('f.manufacturer', 'a', 'c'))} AS maker_key
+    FROM feed f
+    LEFT JOIN aliases a ON a.key = {sql_manufacturer_key('f.manufacturer')}
+    LEFT JOIN canon c ON c.key = {sql_manufacturer_key('f.manufacturer')}
+), prod AS (
+    SELECT id, name,
+           list_filter(meta_data, lambda e: lower(e.key) = 'part_number') AS pnl,
+           list_filter(meta_data, lambda e: e.key = 'manufacturer')[1].value AS manufacturer,
+           list_filter(meta_data, lambda e: e.key = 'quantity')[1].value AS quantity
+    FROM catalog_products
+), prod_keys AS (
+    SELECT p.id, p.quantity,
+           CASE WHEN len(p.pnl) > 0 THEN {sql_trim_ws('p.pnl[1].value')} ELSE {sql_trim_ws('p.name')} END AS part_number,
+           {sql_manufacturer_key(resolved('p.manufacturer', 'a', 'c'))} AS maker_key
+    FROM prod p
+    LEFT JOIN aliases a ON a.key = {sql_manufacturer_key('p.manufacturer')}
+    LEFT JOIN canon c ON c.key = {sql_manufacturer_key('p.manufacturer')}
+), best AS (
+    SELECT lower(part_number) AS part_key, maker_key, min(id) AS id FROM prod_keys GROUP BY 1, 2
+), matched AS (
+    SELECT f.file_key, f.row_index, f.part_number, f.quantity, b.id AS product_id,
+           pk.part_number AS p_part_number, coalesce(nullif(pk.quantity, ''), '0') AS p_quantity
+    FROM feed_keys f
+    LEFT JOIN best b ON f.part_number IS NOT NULL AND f.part_number <> ''
+                    AND f.part_key = b.part_key AND f.maker_key IS NOT DISTINCT FROM b.maker_key
+    LEFT JOIN prod_keys pk ON pk.id = b.id
+), decided AS (
+    SELECT *, CASE WHEN part_number IS NULL OR part_number = '' THEN 'no_part_number'
+                   WHEN product_id IS NULL THEN 'missing'
+                   WHEN part_number IS DISTINCT FROM p_part_number THEN 'mismatch'
+                   WHEN quantity <> p_quantity THEN 'changed'
+                   ELSE 'unchanged' END AS reason
+    FROM matched
+)
+SELECT file_key, row_index, part_number, product_id,
+       CASE reason WHEN 'no_part_number' THEN 'failed' WHEN 'changed' THEN 'updated' ELSE 'skipped' END AS status,
+       reason
+FROM decided
+"""
+
+
+# Reference SQL (DuckDB, tables as views by name) of the quantity sync's outcomes, used by the tests.
+SYNC_QUANTITIES_SQL = _sync_quantities_sql()
+
+# Reference SQL of the match of every valid row and of the outcome counts, from the same outcomes.
+MATCH_PRODUCTS_SQL = f"""
+SELECT file_key, row_index, product_id FROM ({SYNC_QUANTITIES_SQL}) WHERE reason <> 'no_part_number'
+"""
+
+OUTCOME_SUMMARY_SQL = f"""
+SELECT file_key, status, reason, count(*) AS n FROM ({SYNC_QUANTITIES_SQL}) GROUP BY file_key, status, reason
+"""

@@ -9,6 +9,7 @@ from stockwright.functions.text import CLEAN_FILE_KEY_SQL, QUANTITY_META_VALUE_S
 from stockwright.operators.manufacturers import CANONICAL_MANUFACTURERS_SQL
 from stockwright.operators.merge import DATASHEET_REPAIR_SQL, EXCLUDE_FAILED_IDS_SQL
 from stockwright.operators.reports import FILE_COMPLETION_SQL, FILE_PROGRESS_SQL, MANIFEST_STATUS_COUNTS_SQL, STATUS_LISTS_SQL
+from stockwright.plans.sync import MATCH_PRODUCTS_SQL, OUTCOME_SUMMARY_SQL
 from stockwright.sources.feed import FEED_ROW_COUNTS_SQL
 
 from .conftest import data_dir, duck_rows, rows_of_spark
@@ -24,6 +25,8 @@ CASES = [
     (jobs.exclude_failed_ids, EXCLUDE_FAILED_IDS_SQL),
     (jobs.datasheet_repair, DATASHEET_REPAIR_SQL),
     (jobs.canonical_manufacturers, CANONICAL_MANUFACTURERS_SQL),
+    (jobs.match_products, MATCH_PRODUCTS_SQL),
+    (jobs.outcome_summary, OUTCOME_SUMMARY_SQL),
 ]
 
 
@@ -35,3 +38,23 @@ def test_matches_reference_sql(spark, job, sql, folder):
     got = rows_of_spark(df)
     want = duck_rows(sql, root, df.columns)
     assert got == want, f"only in Spark: {list((got - want).items())[:5]} only in SQL: {list((want - got).items())[:5]}"
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_sync_quantities_matches_reference_sql(spark, folder):
+    from stockwright.plans.sync import SYNC_QUANTITIES_SQL
+
+    root = f"{data_dir()}/{folder}"
+    df = jobs.sync_quantities(spark, root)
+    got = rows_of_spark(df)
+    want = duck_rows(SYNC_QUANTITIES_SQL, root, df.columns)
+    assert sum(got.values()) == sum(want.values())
+    assert got == want, f"only in Spark: {list((got - want).items())[:5]} only in SQL: {list((want - got).items())[:5]}"
+
+
+def test_stream_sync_equals_batch_sync(spark):
+    from stockwright.plans.sync import SYNC_QUANTITIES_SQL
+
+    root = f"{data_dir()}/sf0.01"
+    df = jobs.stream_sync(spark, root)
+    assert rows_of_spark(df) == duck_rows(SYNC_QUANTITIES_SQL, root, df.columns)
