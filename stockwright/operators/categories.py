@@ -194,8 +194,8 @@ def ensure_categories(paths: DataFrame, tree: DataFrame, tree_rows: int | None)
     missing ones are created once per key with ids above the greatest id.
     Returns ``(ids per path, grown tree)``.
     """
-    p = paths.select("main", "sub", "sub2").distinct()
-    p = cut_lineage(p.where(nonempty(F.col("main")).isNotNull()))
+    all_paths = cut_lineage(paths.select("main", "sub", "sub2").distinct())
+    p = all_paths.where(nonempty(F.col("main")).isNotNull())
     nodes = tree.select("id", "name", "slug", "parent")
     created_all = None
     for level, parent_col, cond in (
@@ -220,7 +220,12 @@ def ensure_categories(paths: DataFrame, tree: DataFrame, tree_rows: int | None)
         p = p.withColumn("_k_parent", F.when(cond, parent)).withColumn("_k_slug", F.when(cond, store_slug(F.col(level))))
         p = p.join(resolved, (F.col("_k_parent") == F.col("k_parent")) & (F.col("_k_slug") == F.col("k_slug")), "left")
         p = cut_lineage(p.withColumnRenamed("k_id", f"{level}_id").drop("k_parent", "k_slug", "_k_parent", "_k_slug"))
-    ids = p.select("main", "sub", "sub2", "main_id", "sub_id", "sub2_id")
+    found_ids = p.select(
+        F.col("main").alias("_m"), F.col("sub").alias("_s"), F.col("sub2").alias("_s2"), "main_id", "sub_id", "sub2_id"
+    )
+    # Paths without a main level get no ids but keep their row.
+    key = F.col("main").eqNullSafe(F.col("_m")) & F.col("sub").eqNullSafe(F.col("_s")) & F.col("sub2").eqNullSafe(F.col("_s2"))
+    ids = all_paths.join(found_ids, key, "left").select("main", "sub", "sub2", "main_id", "sub_id", "sub2_id")
     grown = nodes.unionByName(created_all)
     return ids, grown
 
@@ -230,3 +235,21 @@ def read_taxonomy_candidates(tables) -> tuple[DataFrame, int]:
     from ..sources.catalog import read_taxonomy
 
     return taxonomy_candidates(read_taxonomy(tables["taxonomy_rows"])), 3 * tables.bound("taxonomy_rows")
+
+
+# Reference SQL (DuckDB, tables as views by name) used by the tests: the
+# walk up the tree as a recursive query.
+CATEGORY_ANCESTORS_SQL = """
+WITH RECURSIVE walk(leaf_id, leaf_slug, node_id, parent, names, visited, steps) AS (
+    SELECT id, slug, id, parent, [name], [id], 0 FROM store_categories
+    UNION ALL
+    SELECT w.leaf_id, w.leaf_slug, c.id, c.parent, list_append(w.names, c.name), list_append(w.visited, c.id), w.steps + 1
+    FROM walk w JOIN store_categories c ON c.id = w.parent
+    WHERE w.parent <> 0 AND NOT list_contains(w.visited, c.id) AND w.steps < 10
+), last AS (
+    SELECT leaf_id, leaf_slug, arg_max(names, steps) AS names FROM walk GROUP BY leaf_id, leaf_slug
+)
+SELECT leaf_id, leaf_slug, list_reverse(names)[1] AS main, list_reverse(names)[2] AS sub, list_reverse(names)[3] AS sub2,
+       CAST(len(names) AS INTEGER) AS depth
+FROM last
+"""

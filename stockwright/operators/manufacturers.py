@@ -18,6 +18,7 @@ from ..functions.dictionaries import MANUFACTURER_FLOOR
 from ..functions.text import is_blank, manufacturer_key, trim_ws
 from ..session import bounded_broadcast
 from .fuzzy import best_label
+from .ids import global_rank
 
 
 def canonical_manufacturers(names: DataFrame) -> DataFrame:
@@ -124,23 +125,13 @@ def learn_manufacturers(rows: DataFrame, names: DataFrame, dic: MakerDictionary)
     r = resolve_column(rows.select("file_key", "row_index", "manufacturer"), "manufacturer", dic)
     new = r.where(F.col("is_new"))
     first = new.groupBy("maker_key").agg(F.min(F.struct("file_key", "row_index", "canonical")).alias("f"))
-    base = names.agg(F.coalesce(F.max("ord"), F.lit(0)).alias("base"))
     ranked = first.select(F.col("f.file_key").alias("fk"), F.col("f.row_index").alias("ri"), F.col("f.canonical").alias("name"))
-    # New names are few (bounded by the spelling vocabulary, not by rows), so
-    # a single ordered window over them is cheap.
-    w = ranked.withColumn("rank", F.row_number().over(_order_window("fk", "ri")))
-    learned = w.crossJoin(F.broadcast(base)).select(
-        (F.col("base") + F.col("rank")).cast("long").alias("ord"), "name", F.lit("learned").alias("source")
-    )
+    ranked = global_rank(ranked, ["fk", "ri"], "rank")
+    base = names.agg(F.coalesce(F.max("ord"), F.lit(0))).scalar()
+    learned = ranked.select((base + F.col("rank")).cast("long").alias("ord"), "name", F.lit("learned").alias("source"))
     return names.select("ord", "name", "source").unionByName(learned)
 
 
-def _order_window(*cols: str):
-    from pyspark.sql import Window
-
-    return Window.orderBy(*cols)
-
-
 def maker_key_of(c: Column | str) -> Column:
     return manufacturer_key(c)
 

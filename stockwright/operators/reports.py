@@ -207,3 +207,49 @@ WITH firsts AS (
 )
 SELECT file_key, status, list(note ORDER BY f) AS notes FROM firsts GROUP BY file_key, status
 """
+
+
+def _sequenced_sql() -> str:
+    from ..sources.feed import READY_FEED_ROWS_SQL
+
+    return f"""
+SELECT file_key, row_index, row_number() OVER (PARTITION BY file_key ORDER BY row_index) - 1 AS seq
+FROM ({READY_FEED_ROWS_SQL})
+"""
+
+
+ASSIGN_BATCHES_SQL = f"""
+WITH s AS ({_sequenced_sql()}),
+b AS (SELECT file_key, row_index, seq, 20 * (seq // 20) AS batch_start FROM s)
+SELECT file_key, row_index, seq, batch_start,
+       CAST(count(*) OVER (PARTITION BY file_key, batch_start) AS INTEGER) AS batch_size
+FROM b
+"""
+
+HIGH_WATER_MARK_SQL = f"""
+WITH p AS ({FILE_PROGRESS_SQL}),
+e AS (SELECT file_key, max(batch_start) + 20 AS end_row FROM row_status_log GROUP BY file_key),
+m AS (SELECT p.file_key, coalesce(least(p.total, e.end_row), 0) AS mark FROM p LEFT JOIN e ON p.file_key = e.file_key),
+s AS ({_sequenced_sql()}),
+g AS (
+    SELECT s.file_key, count(*) AS gaps FROM s JOIN m ON s.file_key = m.file_key
+    WHERE s.seq < m.mark AND NOT EXISTS (
+        SELECT 1 FROM row_status_log l WHERE l.file_key = s.file_key AND l.row_index = s.row_index)
+    GROUP BY s.file_key
+)
+SELECT m.file_key, m.mark, coalesce(g.gaps, 0) AS gaps FROM m LEFT JOIN g ON m.file_key = g.file_key
+"""
+
+
+def _pending_sql() -> str:
+    from ..sources.feed import READY_FEED_ROWS_SQL
+
+    return f"""
+WITH c AS ({FILE_COMPLETION_SQL})
+SELECT r.file_key, r.row_index FROM ({READY_FEED_ROWS_SQL}) r
+WHERE r.file_key NOT IN (SELECT file_key FROM c WHERE done)
+  AND NOT EXISTS (SELECT 1 FROM row_status_log l WHERE l.file_key = r.file_key AND l.row_index = r.row_index)
+"""
+
+
+PENDING_ROWS_SQL = _pending_sql()

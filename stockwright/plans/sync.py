@@ -172,7 +172,7 @@ def run_quantity_sync(inp: SyncInputs, folder: str, missing_root: str | None = N
     return SyncRun(folder, frame, outcomes, updates, missing_root)
 
 
-def _sync_quantities_sql() -> str:
+def _sync_rows_sql() -> str:
     from ..functions.text import SQL_WS, sql_ingest_key, sql_manufacturer_key, sql_trim_ws
 
     def resolved(raw: str, a: str, c: str) -> str:
@@ -234,7 +234,7 @@ WITH ready AS (
 ), best AS (
     SELECT lower(part_number) AS part_key, maker_key, min(id) AS id FROM prod_keys GROUP BY 1, 2
 ), matched AS (
-    SELECT f.file_key, f.row_index, f.part_number, f.quantity, b.id AS product_id,
+    SELECT f.file_key, f.row_index, f.part_number, f.manufacturer, f.quantity, b.id AS product_id,
            pk.part_number AS p_part_number, coalesce(nullif(pk.quantity, ''), '0') AS p_quantity
     FROM feed_keys f
     LEFT JOIN best b ON f.part_number IS NOT NULL AND f.part_number <> ''
@@ -248,15 +248,53 @@ WITH ready AS (
                    ELSE 'unchanged' END AS reason
     FROM matched
 )
-SELECT file_key, row_index, part_number, product_id,
-       CASE reason WHEN 'no_part_number' THEN 'failed' WHEN 'changed' THEN 'updated' ELSE 'skipped' END AS status,
-       reason
+SELECT *, CASE reason WHEN 'no_part_number' THEN 'failed' WHEN 'changed' THEN 'updated' ELSE 'skipped' END AS status
 FROM decided
 """
 
 
-# Reference SQL (DuckDB, tables as views by name) of the quantity sync's outcomes, used by the tests.
-SYNC_QUANTITIES_SQL = _sync_quantities_sql()
+# Reference SQL (DuckDB, tables as views by name) used by the tests: every
+# feed row with its match and outcome, and the outputs derived from it.
+SYNC_ROWS_SQL = _sync_rows_sql()
+
+SYNC_QUANTITIES_SQL = f"""
+SELECT file_key, row_index, part_number, product_id, status, reason FROM ({SYNC_ROWS_SQL})
+"""
+
+VALIDATE_IDENTITY_SQL = f"""
+SELECT file_key, row_index, product_id, reason <> 'mismatch' AS identity_ok
+FROM ({SYNC_ROWS_SQL}) WHERE product_id IS NOT NULL
+"""
+
+QUANTITY_DIFF_SQL = f"""
+SELECT file_key, row_index, product_id AS id, manufacturer, quantity, p_quantity AS old_quantity
+FROM ({SYNC_ROWS_SQL}) WHERE reason = 'changed'
+"""
+
+QUANTITY_PAYLOAD_SQL = f"""
+SELECT file_key, row_index, product_id AS id, part_number, manufacturer, quantity
+FROM ({SYNC_ROWS_SQL}) WHERE product_id IS NOT NULL
+"""
+
+CONFLICTING_UPDATES_SQL = f"""
+SELECT product_id, count(*) AS n_rows, count(DISTINCT quantity) AS n_values,
+       arg_max(file_key, (file_key, row_index)) AS winner_file_key, arg_max(row_index, (file_key, row_index)) AS winner_row_index
+FROM ({SYNC_ROWS_SQL}) WHERE reason = 'changed' GROUP BY product_id HAVING count(*) >= 2
+"""
+
+APPLY_UPDATES_SQL = f"""
+WITH w AS (
+    SELECT product_id, arg_max(quantity, (file_key, row_index)) AS q FROM ({SYNC_ROWS_SQL}) WHERE reason = 'changed' GROUP BY product_id
+)
+SELECT p.id, coalesce(w.q, list_filter(p.meta_data, lambda e: e.key = 'quantity')[1].value) AS quantity
+FROM catalog_products p LEFT JOIN w ON w.product_id = p.id
+"""
+
+REJECT_INVALID_ROWS_SQL = f"""
+SELECT file_key, row_index, part_number IS NOT NULL AND part_number <> '' AS valid,
+       CASE WHEN part_number IS NULL OR part_number = '' THEN 'Row ' || (row_index + 1) || ': Missing part_number - skipped' END AS note
+FROM ({SYNC_ROWS_SQL})
+"""
 
 # Reference SQL of the match of every valid row and of the outcome counts, from the same outcomes.
 MATCH_PRODUCTS_SQL = f"""

@@ -44,3 +44,29 @@ def read_taxonomy(rows: DataFrame) -> DataFrame:
     return out.select(
         "ord", "main", "sub", "sub2", *[category_name_taxonomy(c).alias(f"{c}_norm") for c in cells]
     )
+
+
+# Reference SQL (DuckDB, tables as views by name) used by the tests.
+def _taxonomy_sql() -> str:
+    from ..functions.text import SQL_WS, sql_trim_ws
+
+    def norm(c: str) -> str:
+        return f"regexp_replace(lower({sql_trim_ws(f'replace({c}, chr(160), {chr(39)} {chr(39)})')}), '{SQL_WS}+', ' ', 'g')"
+
+    cells = {"main": "main_category", "sub": "sub_category", "sub2": "sub2_category"}
+    trimmed = ", ".join(f"coalesce({sql_trim_ws(c)}, '') AS {k}" for k, c in cells.items())
+    return f"""
+WITH t AS (SELECT ord, {trimmed} FROM taxonomy_rows)
+SELECT ord, main, sub, sub2, {norm('main')} AS main_norm, {norm('sub')} AS sub_norm, {norm('sub2')} AS sub2_norm
+FROM t WHERE NOT (main = '' AND sub = '' AND sub2 = '')
+"""
+
+
+READ_TAXONOMY_SQL = _taxonomy_sql()
+
+TAXONOMY_CANDIDATES_SQL = f"""
+WITH t AS ({READ_TAXONOMY_SQL})
+SELECT ord, 'main' AS level, main_norm AS label, main, sub, sub2 FROM t WHERE main <> ''
+UNION ALL SELECT ord, 'sub', sub_norm, main, sub, sub2 FROM t WHERE sub <> ''
+UNION ALL SELECT ord, 'sub2', sub2_norm, main, sub, sub2 FROM t WHERE sub2 <> ''
+"""

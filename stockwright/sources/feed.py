@@ -217,3 +217,27 @@ WHERE r.record_no > h.hno
 FEED_ROW_COUNTS_SQL = f"""
 SELECT file_key, count(*) AS total FROM ({READY_FEED_ROWS_SQL}) GROUP BY file_key
 """
+
+READY_FILES_SQL = """
+SELECT file_key, header_row, mapping.part_number AS part_column, mapping.category AS category_column,
+       mapping.manufacturer AS manufacturer_column
+FROM feed_manifest WHERE status = 'ready'
+"""
+
+DISCOVER_HEADERS_SQL = """
+WITH hdr AS (
+    SELECT r.file_key, r.cells FROM feed_records r JOIN feed_manifest m
+    ON r.file_key = m.file_key AND r.record_no = m.header_row - 1
+)
+SELECT file_key, CAST(pos - 1 AS INTEGER) AS position, cells[pos] AS header
+FROM (SELECT file_key, cells, generate_subscripts(cells, 1) AS pos FROM hdr)
+"""
+
+LATEST_FOLDER_FILES_SQL = r"""
+WITH keys AS (SELECT DISTINCT file_key FROM feed_records),
+foldered AS (
+    SELECT file_key, split_part(file_key, '/', 2) AS folder FROM keys WHERE len(string_split(file_key, '/')) >= 3
+)
+SELECT file_key FROM foldered
+WHERE folder = (SELECT max(folder COLLATE "binary") FROM foldered) AND lower(file_key) LIKE '%.csv'
+"""

@@ -9,8 +9,20 @@ from stockwright.functions.text import CLEAN_FILE_KEY_SQL, QUANTITY_META_VALUE_S
 from stockwright.operators.manufacturers import CANONICAL_MANUFACTURERS_SQL
 from stockwright.operators.merge import DATASHEET_REPAIR_SQL, EXCLUDE_FAILED_IDS_SQL
 from stockwright.operators.reports import FILE_COMPLETION_SQL, FILE_PROGRESS_SQL, MANIFEST_STATUS_COUNTS_SQL, STATUS_LISTS_SQL
-from stockwright.plans.sync import MATCH_PRODUCTS_SQL, OUTCOME_SUMMARY_SQL
-from stockwright.sources.feed import FEED_ROW_COUNTS_SQL
+from stockwright.operators.categories import CATEGORY_ANCESTORS_SQL
+from stockwright.operators.reports import ASSIGN_BATCHES_SQL, HIGH_WATER_MARK_SQL, PENDING_ROWS_SQL
+from stockwright.plans.sync import (
+    APPLY_UPDATES_SQL,
+    CONFLICTING_UPDATES_SQL,
+    MATCH_PRODUCTS_SQL,
+    OUTCOME_SUMMARY_SQL,
+    QUANTITY_DIFF_SQL,
+    QUANTITY_PAYLOAD_SQL,
+    REJECT_INVALID_ROWS_SQL,
+    VALIDATE_IDENTITY_SQL,
+)
+from stockwright.sources.catalog import READ_TAXONOMY_SQL, TAXONOMY_CANDIDATES_SQL
+from stockwright.sources.feed import DISCOVER_HEADERS_SQL, FEED_ROW_COUNTS_SQL, LATEST_FOLDER_FILES_SQL, READY_FILES_SQL
 
 from .conftest import data_dir, duck_rows, rows_of_spark
 
@@ -27,6 +39,21 @@ CASES = [
     (jobs.canonical_manufacturers, CANONICAL_MANUFACTURERS_SQL),
     (jobs.match_products, MATCH_PRODUCTS_SQL),
     (jobs.outcome_summary, OUTCOME_SUMMARY_SQL),
+    (jobs.validate_identity, VALIDATE_IDENTITY_SQL),
+    (jobs.quantity_diff, QUANTITY_DIFF_SQL),
+    (jobs.quantity_payload, QUANTITY_PAYLOAD_SQL),
+    (jobs.conflicting_updates, CONFLICTING_UPDATES_SQL),
+    (jobs.apply_updates, APPLY_UPDATES_SQL),
+    (jobs.reject_invalid_rows, REJECT_INVALID_ROWS_SQL),
+    (jobs.ready_files, READY_FILES_SQL),
+    (jobs.discover_headers, DISCOVER_HEADERS_SQL),
+    (jobs.latest_folder_files, LATEST_FOLDER_FILES_SQL),
+    (jobs.assign_batches, ASSIGN_BATCHES_SQL),
+    (jobs.high_water_mark, HIGH_WATER_MARK_SQL),
+    (jobs.pending_rows, PENDING_ROWS_SQL),
+    (jobs.read_taxonomy, READ_TAXONOMY_SQL),
+    (jobs.taxonomy_candidates, TAXONOMY_CANDIDATES_SQL),
+    (jobs.category_ancestors, CATEGORY_ANCESTORS_SQL),
 ]
 
 
