@@ -241,3 +241,21 @@ def sql_ingest_key(c: str) -> str:
 
 def sql_manufacturer_key(c: str) -> str:
     return sql_trim_ws(f"regexp_replace(regexp_replace(lower({c}), '{SQL_WS}+', ' ', 'g'), '[.,]', '', 'g')")
+
+
+def sql_category_name_taxonomy(c: str) -> str:
+    return f"regexp_replace(lower({sql_trim_ws(f'replace({c}, chr(160), chr(32))')}), '{SQL_WS}+', ' ', 'g')"
+
+
+def sql_category_name_store(c: str) -> str:
+    return sql_trim_ws(f"regexp_replace({sql_category_name_taxonomy(c)}, '[^\\p{{L}}\\p{{N}}]+', ' ', 'g')")
+
+
+def sql_update_key(c: str) -> str:
+    return f"regexp_replace({sql_ingest_key(c)}, '[^a-z0-9_]', '', 'g')"
+
+
+def sql_create_key(c: str) -> str:
+    k = sql_ingest_key(f"replace({c}, '*', '')")
+    k = f"replace(regexp_replace({k}, '[()]', '', 'g'), '-', '_')"
+    return f"regexp_replace({k}, '_{{2,}}', '_', 'g')"

@@ -122,3 +122,17 @@ def vendor_category_column(rows: DataFrame) -> Column:
 
 def attr_value(key: str) -> Column:
     return attr("attrs", key)
+
+
+def _normalize_headers_sql() -> str:
+    from ..functions.text import sql_create_key, sql_ingest_key, sql_update_key
+    from ..sources.feed import DISCOVER_HEADERS_SQL
+
+    return f"""
+SELECT header, {sql_ingest_key('header')} AS ingest, {sql_update_key('header')} AS update, {sql_create_key('header')} AS "create"
+FROM (SELECT DISTINCT header FROM ({DISCOVER_HEADERS_SQL}))
+"""
+
+
+# Reference SQL (DuckDB, tables as views by name) used by the tests.
+NORMALIZE_HEADERS_SQL = _normalize_headers_sql()

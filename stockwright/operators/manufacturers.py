@@ -148,3 +148,77 @@ FROM (SELECT {key} AS key, name, ord, source FROM maker_names) GROUP BY key
 
 
 CANONICAL_MANUFACTURERS_SQL = _canonical_sql()
+
+
+def resolve_spellings_sql(raws_sql: str) -> str:
+    """Reference SQL resolving the ``raw`` column of ``raws_sql`` by alias, then exact key, else as new."""
+    from ..functions.text import sql_manufacturer_key, sql_trim_ws
+
+    blank = f"(r.raw IS NULL OR {sql_trim_ws('r.raw')} = '')"
+    return f"""
+WITH aliases AS (
+    SELECT {sql_manufacturer_key('alias')} AS key, arg_min(canonical, alias) AS canonical FROM maker_aliases GROUP BY 1
+), canon AS (
+    SELECT {sql_manufacturer_key('name')} AS key, arg_min(name, ord) AS name FROM maker_names GROUP BY 1
+), r AS ({raws_sql})
+SELECT r.raw,
+       CASE WHEN {blank} THEN NULL ELSE coalesce(a.canonical, c.name, {sql_trim_ws('r.raw')}) END AS canonical,
+       CASE WHEN {blank} THEN NULL WHEN a.canonical IS NOT NULL OR c.name IS NOT NULL THEN 1.0 ELSE 0.0 END AS score,
+       CASE WHEN {blank} THEN NULL WHEN a.canonical IS NOT NULL THEN 'alias' WHEN c.name IS NOT NULL THEN 'exact' ELSE 'new' END AS matched_on,
+       NOT {blank} AND a.canonical IS NULL AND c.name IS NULL AS is_new
+FROM r
+LEFT JOIN aliases a ON a.key = {sql_manufacturer_key('r.raw')}
+LEFT JOIN canon c ON c.key = {sql_manufacturer_key('r.raw')}
+"""
+
+
+def _spellings_sql() -> str:
+    from ..plans.sync import SYNC_ROWS_SQL
+    from ..sources.catalog import READ_CATALOG_SQL
+
+    return f"""
+SELECT manufacturer AS raw FROM ({SYNC_ROWS_SQL}) WHERE manufacturer IS NOT NULL
+UNION SELECT manufacturer FROM ({READ_CATALOG_SQL}) WHERE manufacturer IS NOT NULL
+"""
+
+
+RESOLVE_MANUFACTURER_SQL = resolve_spellings_sql(_spellings_sql())
+
+
+def _manufacturer_key_sql() -> str:
+    from ..functions.text import sql_manufacturer_key
+
+    return f"""
+WITH raws AS (
+    {_spellings_sql()}
+    UNION SELECT name FROM maker_names UNION SELECT alias FROM maker_aliases UNION SELECT canonical FROM maker_aliases
+)
+SELECT raw, {sql_manufacturer_key('raw')} AS key FROM raws WHERE raw IS NOT NULL
+"""
+
+
+MANUFACTURER_KEY_SQL = _manufacturer_key_sql()
+
+
+def _learn_sql() -> str:
+    from ..functions.text import sql_manufacturer_key
+    from ..plans.sync import SYNC_ROWS_SQL
+
+    rows = f"SELECT file_key, row_index, manufacturer AS raw FROM ({SYNC_ROWS_SQL})"
+    res = resolve_spellings_sql(f"SELECT DISTINCT raw FROM ({rows})")
+    return f"""
+WITH res AS ({res}),
+rows AS ({rows}),
+new AS (
+    SELECT {sql_manufacturer_key('res.canonical')} AS key, rows.file_key, rows.row_index, res.canonical
+    FROM rows JOIN res ON rows.raw = res.raw WHERE res.is_new
+), firsts AS (
+    SELECT key, arg_min(canonical, (file_key, row_index)) AS name, min((file_key, row_index)) AS f FROM new GROUP BY key
+)
+SELECT ord, name, source FROM maker_names
+UNION ALL
+SELECT (SELECT coalesce(max(ord), 0) FROM maker_names) + row_number() OVER (ORDER BY f) AS ord, name, 'learned' FROM firsts
+"""
+
+
+LEARN_MANUFACTURERS_SQL = _learn_sql()

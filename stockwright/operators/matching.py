@@ -85,3 +85,24 @@ def match_rows(rows: DataFrame, best: DataFrame, dic: MakerDictionary) -> DataFr
     )
     ok = F.when(F.col("product_id").isNotNull(), F.coalesce(F.col("part_number") == F.col("p_part_number"), F.lit(False)))
     return j.drop("p_part_key", "p_maker_key").withColumn("identity_ok", ok)
+
+
+def _catalog_duplicates_sql() -> str:
+    from ..functions.text import sql_manufacturer_key
+    from ..sources.catalog import READ_CATALOG_SQL
+    from .manufacturers import resolve_spellings_sql
+
+    res = resolve_spellings_sql(f"SELECT DISTINCT manufacturer AS raw FROM ({READ_CATALOG_SQL})")
+    return f"""
+WITH c AS ({READ_CATALOG_SQL}), res AS ({res}),
+k AS (
+    SELECT c.id, c.part_key, {sql_manufacturer_key('res.canonical')} AS maker_key
+    FROM c LEFT JOIN res ON c.manufacturer IS NOT DISTINCT FROM res.raw
+)
+SELECT part_key, maker_key, list(id ORDER BY id) AS ids, min(id) AS kept_id
+FROM k GROUP BY part_key, maker_key HAVING count(*) >= 2
+"""
+
+
+# Reference SQL (DuckDB, tables as views by name) used by the tests.
+CATALOG_DUPLICATES_SQL = _catalog_duplicates_sql()

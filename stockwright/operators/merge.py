@@ -143,3 +143,8 @@ SELECT id AS Part_Id, replace(title, '/', '-') AS Part_Number,
        '{DEFAULT_DATASHEET_BASE}' || category || '/' || replace(title, '/', '-') || '.pdf' AS Datasheet_URL
 FROM datasheet_fixes WHERE id NOT IN (SELECT id FROM failed_updates)
 """
+
+RESET_FILES_SQL = """
+SELECT event_id, file_key, row_index, status FROM row_status_log
+WHERE file_key NOT IN (SELECT file_key FROM feed_manifest WHERE status = 'processing')
+"""

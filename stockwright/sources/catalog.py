@@ -70,3 +70,42 @@ SELECT ord, 'main' AS level, main_norm AS label, main, sub, sub2 FROM t WHERE ma
 UNION ALL SELECT ord, 'sub', sub_norm, main, sub, sub2 FROM t WHERE sub <> ''
 UNION ALL SELECT ord, 'sub2', sub2_norm, main, sub, sub2 FROM t WHERE sub2 <> ''
 """
+
+
+def _read_catalog_sql() -> str:
+    from ..functions.text import sql_trim_ws
+
+    return f"""
+WITH p AS (
+    SELECT id, name, list_filter(meta_data, lambda e: lower(e.key) = 'part_number') AS pnl,
+           list_filter(meta_data, lambda e: e.key = 'manufacturer')[1].value AS manufacturer,
+           list_filter(meta_data, lambda e: e.key = 'quantity')[1].value AS quantity
+    FROM catalog_products
+), k AS (
+    SELECT id, CASE WHEN len(pnl) > 0 THEN {sql_trim_ws('pnl[1].value')} ELSE {sql_trim_ws('name')} END AS part_number,
+           manufacturer, quantity
+    FROM p
+)
+SELECT id, part_number, lower(part_number) AS part_key, manufacturer, quantity FROM k
+"""
+
+
+READ_CATALOG_SQL = _read_catalog_sql()
+
+
+def _category_names_sql() -> tuple[str, str]:
+    from ..functions.text import sql_category_name_store, sql_category_name_taxonomy
+
+    tree = f"SELECT id, name, slug, parent, {sql_category_name_store('name')} AS label FROM store_categories"
+    names = f"""
+WITH raws AS (
+    SELECT main_category AS raw FROM taxonomy_rows UNION SELECT sub_category FROM taxonomy_rows
+    UNION SELECT sub2_category FROM taxonomy_rows UNION SELECT name FROM store_categories
+)
+SELECT raw, {sql_category_name_taxonomy('raw')} AS taxonomy, {sql_category_name_store('raw')} AS store
+FROM raws WHERE raw IS NOT NULL
+"""
+    return tree, names
+
+
+READ_CATEGORY_TREE_SQL, NORMALIZE_CATEGORY_NAME_SQL = _category_names_sql()

@@ -10,6 +10,10 @@ from stockwright.operators.manufacturers import CANONICAL_MANUFACTURERS_SQL
 from stockwright.operators.merge import DATASHEET_REPAIR_SQL, EXCLUDE_FAILED_IDS_SQL
 from stockwright.operators.reports import FILE_COMPLETION_SQL, FILE_PROGRESS_SQL, MANIFEST_STATUS_COUNTS_SQL, STATUS_LISTS_SQL
 from stockwright.operators.categories import CATEGORY_ANCESTORS_SQL
+from stockwright.operators.harmonize import NORMALIZE_HEADERS_SQL
+from stockwright.operators.manufacturers import LEARN_MANUFACTURERS_SQL, MANUFACTURER_KEY_SQL, RESOLVE_MANUFACTURER_SQL
+from stockwright.operators.matching import CATALOG_DUPLICATES_SQL
+from stockwright.operators.merge import RESET_FILES_SQL
 from stockwright.operators.reports import ASSIGN_BATCHES_SQL, HIGH_WATER_MARK_SQL, PENDING_ROWS_SQL
 from stockwright.plans.sync import (
     APPLY_UPDATES_SQL,
@@ -21,7 +25,13 @@ from stockwright.plans.sync import (
     REJECT_INVALID_ROWS_SQL,
     VALIDATE_IDENTITY_SQL,
 )
-from stockwright.sources.catalog import READ_TAXONOMY_SQL, TAXONOMY_CANDIDATES_SQL
+from stockwright.sources.catalog import (
+    NORMALIZE_CATEGORY_NAME_SQL,
+    READ_CATALOG_SQL,
+    READ_CATEGORY_TREE_SQL,
+    READ_TAXONOMY_SQL,
+    TAXONOMY_CANDIDATES_SQL,
+)
 from stockwright.sources.feed import DISCOVER_HEADERS_SQL, FEED_ROW_COUNTS_SQL, LATEST_FOLDER_FILES_SQL, READY_FILES_SQL
 
 from .conftest import data_dir, duck_rows, rows_of_spark
@@ -54,6 +64,15 @@ CASES = [
     (jobs.read_taxonomy, READ_TAXONOMY_SQL),
     (jobs.taxonomy_candidates, TAXONOMY_CANDIDATES_SQL),
     (jobs.category_ancestors, CATEGORY_ANCESTORS_SQL),
+    (jobs.read_catalog, READ_CATALOG_SQL),
+    (jobs.read_category_tree, READ_CATEGORY_TREE_SQL),
+    (jobs.normalize_category_name, NORMALIZE_CATEGORY_NAME_SQL),
+    (jobs.normalize_headers, NORMALIZE_HEADERS_SQL),
+    (jobs.resolve_manufacturer, RESOLVE_MANUFACTURER_SQL),
+    (jobs.manufacturer_key, MANUFACTURER_KEY_SQL),
+    (jobs.learn_manufacturers, LEARN_MANUFACTURERS_SQL),
+    (jobs.catalog_duplicates, CATALOG_DUPLICATES_SQL),
+    (jobs.reset_files, RESET_FILES_SQL),
 ]
 
 
