@@ -253,3 +253,124 @@ SELECT leaf_id, leaf_slug, list_reverse(names)[1] AS main, list_reverse(names)[2
        CAST(len(names) AS INTEGER) AS depth
 FROM last
 """
+
+
+def _best_sql(probes_sql: str, labels_sql: str, floor: float, order: str) -> str:
+    """Best label per ``raw``: highest score, later probe, then ``order`` of the labels; kept at ``floor``."""
+    return f"""
+WITH p AS ({probes_sql}), l AS ({labels_sql}),
+scored AS (
+    SELECT p.raw, p.probe_rank, l.*, 1.0 - levenshtein(p.probe, l.label) / greatest(length(p.probe), length(l.label)) AS score
+    FROM p, l WHERE p.probe <> '' AND l.label <> ''
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY raw ORDER BY score DESC, probe_rank DESC, {order}) AS rn FROM scored
+)
+SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1 AND score >= {floor} - 1e-12
+"""
+
+
+def _probes_sql(texts_sql: str, normalize) -> str:
+    return f"""
+WITH t AS ({texts_sql}),
+segs AS (SELECT raw, unnest(string_split(raw, '>')) AS seg, generate_subscripts(string_split(raw, '>'), 1) - 1 AS probe_rank FROM t)
+SELECT raw, probe_rank, {normalize('seg')} AS probe FROM segs
+UNION ALL SELECT raw, len(string_split(raw, '>')) AS probe_rank, {normalize('raw')} AS probe FROM t
+"""
+
+
+def taxonomy_resolution_sql(texts_sql: str) -> str:
+    """Reference SQL of the taxonomy match of each ``raw`` text of ``texts_sql``."""
+    from ..functions.dictionaries import TAXONOMY_FLOOR
+    from ..functions.text import sql_category_name_taxonomy
+    from ..sources.catalog import TAXONOMY_CANDIDATES_SQL
+
+    labels = f"SELECT *, CASE level WHEN 'main' THEN 0 WHEN 'sub' THEN 1 ELSE 2 END AS level_rank FROM ({TAXONOMY_CANDIDATES_SQL})"
+    best = _best_sql(_probes_sql(texts_sql, sql_category_name_taxonomy), labels, TAXONOMY_FLOOR, "ord, level_rank")
+    return f"SELECT raw, main, sub, sub2, score, level AS matched_on FROM ({best})"
+
+
+def store_resolution_sql(texts_sql: str) -> str:
+    """Reference SQL of the store category match of each ``raw`` text of ``texts_sql``."""
+    from ..functions.dictionaries import STORE_FLOOR
+    from ..functions.text import sql_category_name_store
+
+    labels = f"SELECT id AS cat_id, {sql_category_name_store('name')} AS label FROM store_categories"
+    best = _best_sql(_probes_sql(texts_sql, sql_category_name_store), labels, STORE_FLOOR, "cat_id")
+    return f"""
+SELECT b.raw, a.main, a.sub, a.sub2, b.score, a.leaf_id, a.leaf_slug
+FROM ({best}) b LEFT JOIN ({CATEGORY_ANCESTORS_SQL}) a ON a.leaf_id = b.cat_id
+"""
+
+
+def _vendor_texts_sql() -> str:
+    from ..sources.feed import VENDOR_CATEGORY_SQL
+
+    return f"SELECT DISTINCT vendor_category AS raw FROM ({VENDOR_CATEGORY_SQL}) WHERE vendor_category <> ''"
+
+
+def _literal_sql(texts_sql: str) -> str:
+    from ..functions.text import sql_trim_ws
+
+    return f"""
+WITH t AS ({texts_sql}),
+parts AS (SELECT raw, list_filter(list_transform(string_split(raw, '>'), lambda x: {sql_trim_ws('x')}), lambda x: x <> '') AS p FROM t)
+SELECT raw, p[1] AS main, p[2] AS sub, p[3] AS sub2, CASE WHEN len(p) > 0 THEN 1.0 END AS score,
+       CASE WHEN len(p) = 1 THEN 'main' WHEN len(p) = 2 THEN 'sub' WHEN len(p) >= 3 THEN 'sub2' END AS matched_on,
+       CASE WHEN len(p) > 0 THEN array_to_string(p[1:3], ' > ') END AS formatted
+FROM parts
+"""
+
+
+def _resolve_category_sql() -> str:
+    texts = _vendor_texts_sql()
+    return f"""
+WITH t AS ({texts}), s AS ({store_resolution_sql(texts)}), x AS ({taxonomy_resolution_sql(texts)}), l AS ({_literal_sql(texts)})
+SELECT t.raw,
+       CASE WHEN s.raw IS NOT NULL THEN 'store' WHEN x.raw IS NOT NULL THEN 'taxonomy' ELSE 'literal' END AS tier,
+       CASE WHEN s.raw IS NOT NULL THEN s.main WHEN x.raw IS NOT NULL THEN x.main ELSE l.main END AS main,
+       CASE WHEN s.raw IS NOT NULL THEN s.sub WHEN x.raw IS NOT NULL THEN x.sub ELSE l.sub END AS sub,
+       CASE WHEN s.raw IS NOT NULL THEN s.sub2 WHEN x.raw IS NOT NULL THEN x.sub2 ELSE l.sub2 END AS sub2,
+       CASE WHEN s.raw IS NOT NULL THEN s.score WHEN x.raw IS NOT NULL THEN x.score ELSE l.score END AS score,
+       CASE WHEN s.raw IS NOT NULL THEN s.leaf_id END AS leaf_id
+FROM t LEFT JOIN s ON s.raw = t.raw LEFT JOIN x ON x.raw = t.raw LEFT JOIN l ON l.raw = t.raw
+WHERE s.raw IS NOT NULL OR x.raw IS NOT NULL OR l.main IS NOT NULL
+"""
+
+
+def leaf_slug_sql(texts_sql: str) -> str:
+    """Reference SQL of the leaf slug of each ``raw`` text (null included)."""
+    from ..functions.text import sql_trim_ws
+
+    def slug(c: str) -> str:
+        return f"nullif(regexp_replace(regexp_replace(lower({c}), '[^a-z0-9]+', '-', 'g'), '^-+|-+$', '', 'g'), '')"
+
+    nonempty = f"SELECT raw FROM ({texts_sql}) WHERE raw <> ''"
+    last = f"list_last(string_split({sql_trim_ws('coalesce(t.raw, chr(0))')}, '>'))".replace("chr(0)", "''")
+    return f"""
+WITH t AS ({texts_sql}), s AS ({store_resolution_sql(nonempty)}), x AS ({taxonomy_resolution_sql(nonempty)})
+SELECT t.raw,
+       coalesce(nullif(s.leaf_slug, ''), {slug("coalesce(nullif(x.sub2, ''), nullif(x.sub, ''), nullif(x.main, ''))")}, {slug(last)}, 'unknown') AS leaf_slug
+FROM t LEFT JOIN s ON s.raw = t.raw LEFT JOIN x ON x.raw = t.raw
+"""
+
+
+# Reference SQL (DuckDB, tables as views by name) of the category resolvers, used by the tests.
+RESOLVE_CATEGORY_TAXONOMY_SQL = taxonomy_resolution_sql(_vendor_texts_sql())
+RESOLVE_CATEGORY_STORE_SQL = store_resolution_sql(_vendor_texts_sql())
+RESOLVE_CATEGORY_SQL = _resolve_category_sql()
+
+
+def _category_path_sql() -> str:
+    from ..sources.feed import VENDOR_CATEGORY_SQL
+
+    return _literal_sql(f"SELECT DISTINCT vendor_category AS raw FROM ({VENDOR_CATEGORY_SQL}) WHERE vendor_category IS NOT NULL")
+
+
+def _leaf_slug_sql() -> str:
+    from ..sources.feed import READY_FEED_FIELDS_SQL
+
+    return leaf_slug_sql(f"SELECT DISTINCT category AS raw FROM ({READY_FEED_FIELDS_SQL})")
+
+
+CATEGORY_PATH_SQL = _category_path_sql()
+LEAF_SLUG_SQL = _leaf_slug_sql()

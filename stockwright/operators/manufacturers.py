@@ -173,11 +173,11 @@ LEFT JOIN canon c ON c.key = {sql_manufacturer_key('r.raw')}
 
 
 def _spellings_sql() -> str:
-    from ..plans.sync import SYNC_ROWS_SQL
     from ..sources.catalog import READ_CATALOG_SQL
+    from ..sources.feed import READY_FEED_FIELDS_SQL
 
     return f"""
-SELECT manufacturer AS raw FROM ({SYNC_ROWS_SQL}) WHERE manufacturer IS NOT NULL
+SELECT manufacturer AS raw FROM ({READY_FEED_FIELDS_SQL}) WHERE manufacturer IS NOT NULL
 UNION SELECT manufacturer FROM ({READ_CATALOG_SQL}) WHERE manufacturer IS NOT NULL
 """
 
@@ -202,9 +202,9 @@ MANUFACTURER_KEY_SQL = _manufacturer_key_sql()
 
 def _learn_sql() -> str:
     from ..functions.text import sql_manufacturer_key
-    from ..plans.sync import SYNC_ROWS_SQL
+    from ..sources.feed import READY_FEED_FIELDS_SQL
 
-    rows = f"SELECT file_key, row_index, manufacturer AS raw FROM ({SYNC_ROWS_SQL})"
+    rows = f"SELECT file_key, row_index, manufacturer AS raw FROM ({READY_FEED_FIELDS_SQL})"
     res = resolve_spellings_sql(f"SELECT DISTINCT raw FROM ({rows})")
     return f"""
 WITH res AS ({res}),

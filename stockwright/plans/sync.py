@@ -173,42 +173,14 @@ def run_quantity_sync(inp: SyncInputs, folder: str, missing_root: str | None = N
 
 
 def _sync_rows_sql() -> str:
-    from ..functions.text import SQL_WS, sql_ingest_key, sql_manufacturer_key, sql_trim_ws
+    from ..functions.text import sql_manufacturer_key, sql_trim_ws
+    from ..sources.feed import READY_FEED_FIELDS_SQL
 
     def resolved(raw: str, a: str, c: str) -> str:
         return f"CASE WHEN {raw} IS NULL OR {sql_trim_ws(raw)} = '' THEN NULL ELSE coalesce({a}.canonical, {c}.name, {sql_trim_ws(raw)}) END"
 
     return f"""
-WITH ready AS (
-    SELECT file_key, header_row, mapping FROM feed_manifest WHERE status = 'ready'
-), hdr AS (
-    SELECT r.file_key, r.record_no AS hno, r.cells AS header, m.mapping
-    FROM feed_records r JOIN ready m ON r.file_key = m.file_key AND r.record_no = m.header_row - 1
-), hcols AS (
-    SELECT file_key, {sql_ingest_key('cell')} AS key, pos
-    FROM (SELECT file_key, unnest(header) AS cell, generate_subscripts(header, 1) AS pos FROM hdr)
-), srcs AS (
-    SELECT file_key,
-           CASE WHEN mapping IS NULL THEN 'part_number' ELSE {sql_ingest_key('mapping.part_number')} END AS pn_src,
-           CASE WHEN mapping IS NULL THEN 'manufacturer' ELSE {sql_ingest_key('mapping.manufacturer')} END AS mf_src
-    FROM hdr
-), rows AS (
-    SELECT r.file_key, r.record_no - h.hno - 1 AS row_index, r.cells, len(r.cells) AS n
-    FROM feed_records r JOIN hdr h ON r.file_key = h.file_key
-    WHERE r.record_no > h.hno AND NOT regexp_full_match(array_to_string(r.cells, ''), '{SQL_WS}*')
-), vals AS (
-    SELECT w.file_key, w.row_index, c.key, min(c.pos) AS first_pos, arg_max(w.cells[c.pos], c.pos) AS val
-    FROM rows w JOIN hcols c ON w.file_key = c.file_key AND c.pos <= w.n
-    GROUP BY w.file_key, w.row_index, c.key
-), feed AS (
-    SELECT w.file_key, w.row_index,
-           max(v.val) FILTER (WHERE v.key = s.pn_src) AS part_number,
-           max(v.val) FILTER (WHERE v.key = s.mf_src) AS manufacturer,
-           coalesce(nullif(arg_max(v.val, v.first_pos) FILTER (WHERE v.key IN ('quantity', 'stock_quantity', 'quantity_available')), ''), '0') AS quantity
-    FROM rows w JOIN srcs s ON w.file_key = s.file_key
-    LEFT JOIN vals v ON v.file_key = w.file_key AND v.row_index = w.row_index
-    GROUP BY w.file_key, w.row_index
-), aliases AS (
+WITH feed AS ({READY_FEED_FIELDS_SQL}), aliases AS (
     SELECT {sql_manufacturer_key('alias')} AS key, arg_min(canonical, alias) AS canonical FROM maker_aliases GROUP BY 1
 ), canon AS (
     SELECT {sql_manufacturer_key('name')} AS key, arg_min(name, ord) AS name FROM maker_names GROUP BY 1
@@ -234,7 +206,7 @@ WITH ready AS (
 ), best AS (
     SELECT lower(part_number) AS part_key, maker_key, min(id) AS id FROM prod_keys GROUP BY 1, 2
 ), matched AS (
-    SELECT f.file_key, f.row_index, f.part_number, f.manufacturer, f.quantity, b.id AS product_id,
+    SELECT f.file_key, f.row_index, f.part_number, f.manufacturer, f.category, f.quantity, b.id AS product_id, f.vendor_category,
            pk.part_number AS p_part_number, coalesce(nullif(pk.quantity, ''), '0') AS p_quantity
     FROM feed_keys f
     LEFT JOIN best b ON f.part_number IS NOT NULL AND f.part_number <> ''
@@ -304,3 +276,34 @@ SELECT file_key, row_index, product_id FROM ({SYNC_QUANTITIES_SQL}) WHERE reason
 OUTCOME_SUMMARY_SQL = f"""
 SELECT file_key, status, reason, count(*) AS n FROM ({SYNC_QUANTITIES_SQL}) GROUP BY file_key, status, reason
 """
+
+
+
+def _missing_rows_sql() -> str:
+    from ..operators.categories import leaf_slug_sql
+
+    slugs = leaf_slug_sql(f"SELECT DISTINCT category AS raw FROM ({SYNC_ROWS_SQL}) WHERE reason = 'missing'")
+    return f"""
+WITH m AS (SELECT * FROM ({SYNC_ROWS_SQL}) WHERE reason = 'missing'), s AS ({slugs})
+SELECT m.file_key, m.row_index, m.part_number, m.manufacturer, m.category, s.leaf_slug
+FROM m LEFT JOIN s ON m.category IS NOT DISTINCT FROM s.raw
+"""
+
+
+MISSING_ROWS_SQL = _missing_rows_sql()
+
+MISSING_SUMMARY_SQL = f"""
+SELECT file_key, count(*) AS n_missing, list(DISTINCT leaf_slug ORDER BY leaf_slug) AS slugs
+FROM ({MISSING_ROWS_SQL}) GROUP BY file_key
+"""
+
+WRITE_MISSING_SQL = rf"""
+SELECT file_key, row_index, part_number, replace(regexp_replace(file_key, '(?i)\.csv$', ''), '/', '_') AS clean_file_key, leaf_slug
+FROM ({MISSING_ROWS_SQL})
+"""
+
+READ_MISSING_SQL = f"""
+WITH w AS ({WRITE_MISSING_SQL}),
+g AS (SELECT clean_file_key, leaf_slug, count(*) AS n FROM w GROUP BY ALL ORDER BY n DESC, clean_file_key, leaf_slug LIMIT 1)
+SELECT w.file_key, w.row_index, w.part_number FROM w JOIN g USING (clean_file_key, leaf_slug)
+"""

@@ -241,3 +241,59 @@ foldered AS (
 SELECT file_key FROM foldered
 WHERE folder = (SELECT max(folder COLLATE "binary") FROM foldered) AND lower(file_key) LIKE '%.csv'
 """
+
+
+def _ready_feed_fields_sql() -> str:
+    from ..functions.text import SQL_WS, sql_ingest_key
+
+    return f"""
+WITH ready AS (
+    SELECT file_key, header_row, mapping FROM feed_manifest WHERE status = 'ready'
+), hdr AS (
+    SELECT r.file_key, r.record_no AS hno, r.cells AS header, m.mapping
+    FROM feed_records r JOIN ready m ON r.file_key = m.file_key AND r.record_no = m.header_row - 1
+), hcols AS (
+    SELECT file_key, {sql_ingest_key('cell')} AS key, pos
+    FROM (SELECT file_key, unnest(header) AS cell, generate_subscripts(header, 1) AS pos FROM hdr)
+), srcs AS (
+    SELECT file_key,
+           CASE WHEN mapping IS NULL THEN 'part_number' ELSE {sql_ingest_key('mapping.part_number')} END AS pn_src,
+           CASE WHEN mapping IS NULL THEN 'manufacturer' ELSE {sql_ingest_key('mapping.manufacturer')} END AS mf_src,
+           CASE WHEN mapping IS NULL THEN 'category' ELSE {sql_ingest_key('mapping.category')} END AS cat_src
+    FROM hdr
+), rows AS (
+    SELECT r.file_key, r.record_no - h.hno - 1 AS row_index, r.cells, len(r.cells) AS n
+    FROM feed_records r JOIN hdr h ON r.file_key = h.file_key
+    WHERE r.record_no > h.hno AND NOT regexp_full_match(array_to_string(r.cells, ''), '{SQL_WS}*')
+), vals AS (
+    SELECT w.file_key, w.row_index, c.key, min(c.pos) AS first_pos, arg_max(w.cells[c.pos], c.pos) AS val
+    FROM rows w JOIN hcols c ON w.file_key = c.file_key AND c.pos <= w.n
+    GROUP BY w.file_key, w.row_index, c.key
+), fields AS (
+    SELECT w.file_key, w.row_index,
+           max(v.val) FILTER (WHERE v.key = s.pn_src) AS part_number,
+           max(v.val) FILTER (WHERE v.key = s.mf_src) AS manufacturer,
+           max(v.val) FILTER (WHERE v.key = s.cat_src) AS category,
+           max(v.val) FILTER (WHERE v.key = 'main_category') AS main_category,
+           max(v.val) FILTER (WHERE v.key = 'sub_category') AS sub_category,
+           max(v.val) FILTER (WHERE v.key = '2nd_sub_category') AS sub2_category,
+           max(v.val) FILTER (WHERE v.key = 'product_category') AS product_category,
+           coalesce(nullif(arg_max(v.val, v.first_pos) FILTER (WHERE v.key IN ('quantity', 'stock_quantity', 'quantity_available')), ''), '0') AS quantity
+    FROM rows w JOIN srcs s ON w.file_key = s.file_key
+    LEFT JOIN vals v ON v.file_key = w.file_key AND v.row_index = w.row_index
+    GROUP BY w.file_key, w.row_index
+)
+SELECT *, CASE WHEN concat_ws(' > ', nullif(main_category, ''), nullif(sub_category, ''), nullif(sub2_category, '')) <> ''
+            THEN concat_ws(' > ', nullif(main_category, ''), nullif(sub_category, ''), nullif(sub2_category, ''))
+            WHEN category <> '' THEN category
+            ELSE nullif(product_category, '') END AS vendor_category FROM fields
+"""
+
+
+# Reference SQL of every data row of ready files with its mapped fields,
+# hierarchy columns, quantity text and vendor category text.
+READY_FEED_FIELDS_SQL = _ready_feed_fields_sql()
+
+VENDOR_CATEGORY_SQL = f"""
+SELECT file_key, row_index, vendor_category FROM ({READY_FEED_FIELDS_SQL})
+"""

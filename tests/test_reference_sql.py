@@ -9,7 +9,14 @@ from stockwright.functions.text import CLEAN_FILE_KEY_SQL, QUANTITY_META_VALUE_S
 from stockwright.operators.manufacturers import CANONICAL_MANUFACTURERS_SQL
 from stockwright.operators.merge import DATASHEET_REPAIR_SQL, EXCLUDE_FAILED_IDS_SQL
 from stockwright.operators.reports import FILE_COMPLETION_SQL, FILE_PROGRESS_SQL, MANIFEST_STATUS_COUNTS_SQL, STATUS_LISTS_SQL
-from stockwright.operators.categories import CATEGORY_ANCESTORS_SQL
+from stockwright.operators.categories import (
+    CATEGORY_ANCESTORS_SQL,
+    CATEGORY_PATH_SQL,
+    LEAF_SLUG_SQL,
+    RESOLVE_CATEGORY_SQL,
+    RESOLVE_CATEGORY_STORE_SQL,
+    RESOLVE_CATEGORY_TAXONOMY_SQL,
+)
 from stockwright.operators.harmonize import NORMALIZE_HEADERS_SQL
 from stockwright.operators.manufacturers import LEARN_MANUFACTURERS_SQL, MANUFACTURER_KEY_SQL, RESOLVE_MANUFACTURER_SQL
 from stockwright.operators.matching import CATALOG_DUPLICATES_SQL
@@ -19,6 +26,10 @@ from stockwright.plans.sync import (
     APPLY_UPDATES_SQL,
     CONFLICTING_UPDATES_SQL,
     MATCH_PRODUCTS_SQL,
+    MISSING_ROWS_SQL,
+    MISSING_SUMMARY_SQL,
+    READ_MISSING_SQL,
+    WRITE_MISSING_SQL,
     OUTCOME_SUMMARY_SQL,
     QUANTITY_DIFF_SQL,
     QUANTITY_PAYLOAD_SQL,
@@ -32,7 +43,13 @@ from stockwright.sources.catalog import (
     READ_TAXONOMY_SQL,
     TAXONOMY_CANDIDATES_SQL,
 )
-from stockwright.sources.feed import DISCOVER_HEADERS_SQL, FEED_ROW_COUNTS_SQL, LATEST_FOLDER_FILES_SQL, READY_FILES_SQL
+from stockwright.sources.feed import (
+    DISCOVER_HEADERS_SQL,
+    FEED_ROW_COUNTS_SQL,
+    LATEST_FOLDER_FILES_SQL,
+    READY_FILES_SQL,
+    VENDOR_CATEGORY_SQL,
+)
 
 from .conftest import data_dir, duck_rows, rows_of_spark
 
@@ -73,6 +90,16 @@ CASES = [
     (jobs.learn_manufacturers, LEARN_MANUFACTURERS_SQL),
     (jobs.catalog_duplicates, CATALOG_DUPLICATES_SQL),
     (jobs.reset_files, RESET_FILES_SQL),
+    (jobs.vendor_category, VENDOR_CATEGORY_SQL),
+    (jobs.category_path, CATEGORY_PATH_SQL),
+    (jobs.resolve_category_taxonomy, RESOLVE_CATEGORY_TAXONOMY_SQL),
+    (jobs.resolve_category_store, RESOLVE_CATEGORY_STORE_SQL),
+    (jobs.resolve_category, RESOLVE_CATEGORY_SQL),
+    (jobs.leaf_slug, LEAF_SLUG_SQL),
+    (jobs.missing_rows, MISSING_ROWS_SQL),
+    (jobs.missing_summary, MISSING_SUMMARY_SQL),
+    (jobs.write_missing, WRITE_MISSING_SQL),
+    (jobs.read_missing, READ_MISSING_SQL),
 ]
 
 
