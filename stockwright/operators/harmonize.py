@@ -136,3 +136,39 @@ FROM (SELECT DISTINCT header FROM ({DISCOVER_HEADERS_SQL}))
 
 # Reference SQL (DuckDB, tables as views by name) used by the tests.
 NORMALIZE_HEADERS_SQL = _normalize_headers_sql()
+
+
+def _header_sql() -> tuple[str, str]:
+    from ..functions.text import sql_ingest_key
+
+    drift = f"""
+WITH h AS (
+    SELECT r.file_key, r.cells FROM feed_records r JOIN feed_manifest m ON r.file_key = m.file_key AND r.record_no = m.header_row - 1
+)
+SELECT m.file_key, CASE WHEN h.cells IS NULL THEN NULL ELSE m.headers = h.cells END AS same,
+       coalesce(list_contains(list_transform(h.cells, lambda c: {sql_ingest_key('c')}),
+                CASE WHEN m.mapping IS NULL THEN 'part_number' ELSE {sql_ingest_key('m.mapping.part_number')} END), false) AS part_column_ok
+FROM feed_manifest m LEFT JOIN h ON h.file_key = m.file_key
+"""
+
+    def src(field: str) -> str:
+        return f"CASE WHEN m.mapping IS NULL THEN '{field}' ELSE {sql_ingest_key(f'm.mapping.{field}')} END"
+
+    cols = []
+    for field, short in (("part_number", "part"), ("category", "category"), ("manufacturer", "manufacturer")):
+        cols.append(f"{src(field)} AS {short}_source")
+        cols.append(f"coalesce(list_contains(k.keys, {src(field)}), false) AS {short}_present")
+    mapping = f"""
+WITH h AS (
+    SELECT r.file_key, list_transform(r.cells, lambda c: {sql_ingest_key('c')}) AS keys
+    FROM feed_records r JOIN feed_manifest m ON r.file_key = m.file_key AND r.record_no = m.header_row - 1
+    WHERE m.status = 'ready'
+)
+SELECT m.file_key, {", ".join(cols)}
+FROM feed_manifest m JOIN h k ON k.file_key = m.file_key
+"""
+    return drift, mapping
+
+
+# Reference SQL (DuckDB, tables as views by name) used by the tests.
+HEADER_DRIFT_SQL, APPLY_COLUMN_MAPPING_SQL = _header_sql()

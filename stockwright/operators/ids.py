@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 
 def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add ``rank_col``: 1-based position of each row in ``order_cols`` order.
@@ -18,7 +20,10 @@ def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank", pa
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_cols).withColumn("_pid", F.spark_partition_id())
+    # Range bounds come from a sample, so the partitioning is materialised once
+    # and both the per-range counts and the row numbers read that one copy.
     local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)))
+    local = cut_lineage(local)
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
     offsets = counts.select(
         "_pid",

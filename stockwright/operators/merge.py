@@ -148,3 +148,22 @@ RESET_FILES_SQL = """
 SELECT event_id, file_key, row_index, status FROM row_status_log
 WHERE file_key NOT IN (SELECT file_key FROM feed_manifest WHERE status = 'processing')
 """
+
+
+def _merge_manifest_sql() -> str:
+    from .reports import FILE_COMPLETION_SQL
+
+    return f"""
+WITH c AS ({FILE_COMPLETION_SQL}),
+new AS (
+    SELECT file_key, arg_min(cells, record_no) AS headers FROM feed_records
+    WHERE file_key NOT IN (SELECT file_key FROM feed_manifest) GROUP BY file_key
+)
+SELECT m.file_key, CASE WHEN m.status = 'ready' AND coalesce(c.done, false) THEN 'completed' ELSE m.status END AS status,
+       m.header_row, m.headers
+FROM feed_manifest m LEFT JOIN c ON c.file_key = m.file_key
+UNION ALL SELECT file_key, 'pending', 1, headers FROM new
+"""
+
+
+MERGE_MANIFEST_SQL = _merge_manifest_sql()

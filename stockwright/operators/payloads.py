@@ -170,3 +170,16 @@ def tracked_projection(products: DataFrame) -> DataFrame:
     entries = [entry(c, F.coalesce(F.col(c), F.lit(""))) for c in TRACKED_COLUMNS]
     entries += [entry(k, F.coalesce(kv_first("meta_data", k)["value"], F.lit(""))) for k in TRACKED_META_KEYS]
     return products.select("id", F.inline(F.array(*entries))).select("id", F.col("key").alias("field"), "value")
+
+
+# Reference SQL (DuckDB, tables as views by name) used by the tests.
+def _tracked_sql() -> str:
+    parts = [f"SELECT id, '{c}' AS field, coalesce({c}, '') AS value FROM catalog_products" for c in TRACKED_COLUMNS]
+    parts += [
+        f"SELECT id, '{k}', coalesce(list_filter(meta_data, lambda e: e.key = '{k}')[1].value, '') FROM catalog_products"
+        for k in TRACKED_META_KEYS
+    ]
+    return "\nUNION ALL ".join(parts)
+
+
+TRACKED_PROJECTION_SQL = _tracked_sql()

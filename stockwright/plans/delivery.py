@@ -112,3 +112,19 @@ def deliver_requests(
     return requests.select("request_id", "kind", "body").repartition(partitions, "request_id").mapInPandas(
         _deliver(send, attempts, backoff_s), RECEIPT_SCHEMA
     )
+
+
+def _bulk_sql() -> str:
+    from .sync import SYNC_ROWS_SQL
+
+    return f"""
+WITH s AS (SELECT *, row_number() OVER (PARTITION BY file_key ORDER BY row_index) - 1 AS seq FROM ({SYNC_ROWS_SQL})),
+c AS (SELECT file_key, 20 * (seq // 20) AS batch_start, row_index, product_id, quantity FROM s WHERE reason = 'changed')
+SELECT file_key, batch_start, count(*) AS n_updates,
+       CAST(to_json({{'update': list({{'id': product_id, 'meta_data': [{{'key': 'quantity', 'value': quantity}}]}} ORDER BY row_index)}}) AS VARCHAR) AS body
+FROM c GROUP BY file_key, batch_start
+"""
+
+
+# Reference SQL (DuckDB, tables as views by name) used by the tests.
+BULK_UPDATE_REQUESTS_SQL = _bulk_sql()

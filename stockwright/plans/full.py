@@ -167,3 +167,33 @@ def run_full_sync(inp: SyncInputs, folder: str, keep_existing: bool = False) ->
     write_snapshot(grown, path_join(folder, "store_categories"))
     write_missing(missing_rows(inp, frame), path_join(folder, "missing"))
     return spark.read.parquet(path_join(folder, "updates"))
+
+
+def _url_guards_sql() -> str:
+    from ..functions.text import sql_update_key
+    from ..sources.feed import READY_FEED_CELLS_SQL
+    from .sync import SYNC_ROWS_SQL
+
+    # A row's datasheet and image after the update aliases: the last column landing on the field.
+    def field(name: str, sources: tuple[str, ...]) -> str:
+        keys = ", ".join(f"'{k}'" for k in sources)
+        return f"arg_max(val, first_pos) FILTER (WHERE {sql_update_key('key')} IN ({keys})) AS {name}"
+
+    return f"""
+WITH ok AS (SELECT file_key, row_index, product_id FROM ({SYNC_ROWS_SQL}) WHERE product_id IS NOT NULL AND reason <> 'mismatch'),
+c AS (
+    SELECT file_key, row_index, {field('new_ds', ('datasheet', 'datasheet_url'))}, {field('new_img', ('image_url', 'image_attachment_url'))}
+    FROM ({READY_FEED_CELLS_SQL}) GROUP BY file_key, row_index
+), p AS (
+    SELECT id, list_filter(meta_data, lambda e: e.key = 'datasheet')[1].value AS old_ds FROM catalog_products
+)
+SELECT ok.file_key, ok.row_index,
+       coalesce(c.new_ds IS NOT NULL AND (contains(lower(c.new_ds), '{DEFAULT_MIRROR_MARKER}')
+           OR coalesce(contains(lower(p.old_ds), '{DEFAULT_BUCKET_MARKER}') AND p.old_ds IS DISTINCT FROM c.new_ds, false)), false) AS datasheet_blocked,
+       coalesce(c.new_img IS NOT NULL AND contains(c.new_img, '{DEFAULT_MIRROR_MARKER}.test'), false) AS image_blocked
+FROM ok LEFT JOIN c ON c.file_key = ok.file_key AND c.row_index = ok.row_index LEFT JOIN p ON p.id = ok.product_id
+"""
+
+
+# Reference SQL (DuckDB, tables as views by name) used by the tests.
+URL_GUARDS_SQL = _url_guards_sql()

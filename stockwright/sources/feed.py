@@ -243,7 +243,7 @@ WHERE folder = (SELECT max(folder COLLATE "binary") FROM foldered) AND lower(fil
 """
 
 
-def _ready_feed_fields_sql() -> str:
+def _ready_feed_sql(final: str) -> str:
     from ..functions.text import SQL_WS, sql_ingest_key
 
     return f"""
@@ -283,11 +283,20 @@ WITH ready AS (
     LEFT JOIN vals v ON v.file_key = w.file_key AND v.row_index = w.row_index
     GROUP BY w.file_key, w.row_index
 )
-SELECT *, CASE WHEN concat_ws(' > ', nullif(main_category, ''), nullif(sub_category, ''), nullif(sub2_category, '')) <> ''
+{final}
+"""
+
+
+def _ready_feed_fields_sql() -> str:
+    return _ready_feed_sql("""SELECT *, CASE WHEN concat_ws(' > ', nullif(main_category, ''), nullif(sub_category, ''), nullif(sub2_category, '')) <> ''
             THEN concat_ws(' > ', nullif(main_category, ''), nullif(sub_category, ''), nullif(sub2_category, ''))
             WHEN category <> '' THEN category
-            ELSE nullif(product_category, '') END AS vendor_category FROM fields
-"""
+            ELSE nullif(product_category, '') END AS vendor_category FROM fields""")
+
+
+# Reference SQL of every present cell of ready rows: (file_key, row_index,
+# ingest key, first position, value of the last position).
+READY_FEED_CELLS_SQL = _ready_feed_sql("SELECT file_key, row_index, key, first_pos, val FROM vals")
 
 
 # Reference SQL of every data row of ready files with its mapped fields,

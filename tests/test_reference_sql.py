@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from stockwright import jobs
-from stockwright.functions.text import CLEAN_FILE_KEY_SQL, QUANTITY_META_VALUE_SQL
+from stockwright.functions.text import CLEAN_FILE_KEY_SQL, FIELD_LABEL_SQL, NORMALIZE_TEXT_SQL, QUANTITY_META_VALUE_SQL, SLUGIFY_SQL
 from stockwright.operators.manufacturers import CANONICAL_MANUFACTURERS_SQL
 from stockwright.operators.merge import DATASHEET_REPAIR_SQL, EXCLUDE_FAILED_IDS_SQL
 from stockwright.operators.reports import FILE_COMPLETION_SQL, FILE_PROGRESS_SQL, MANIFEST_STATUS_COUNTS_SQL, STATUS_LISTS_SQL
@@ -17,10 +17,13 @@ from stockwright.operators.categories import (
     RESOLVE_CATEGORY_STORE_SQL,
     RESOLVE_CATEGORY_TAXONOMY_SQL,
 )
-from stockwright.operators.harmonize import NORMALIZE_HEADERS_SQL
+from stockwright.operators.harmonize import APPLY_COLUMN_MAPPING_SQL, HEADER_DRIFT_SQL, NORMALIZE_HEADERS_SQL
 from stockwright.operators.manufacturers import LEARN_MANUFACTURERS_SQL, MANUFACTURER_KEY_SQL, RESOLVE_MANUFACTURER_SQL
 from stockwright.operators.matching import CATALOG_DUPLICATES_SQL
-from stockwright.operators.merge import RESET_FILES_SQL
+from stockwright.operators.merge import MERGE_MANIFEST_SQL, RESET_FILES_SQL
+from stockwright.operators.payloads import TRACKED_PROJECTION_SQL
+from stockwright.plans.delivery import BULK_UPDATE_REQUESTS_SQL
+from stockwright.plans.full import URL_GUARDS_SQL
 from stockwright.operators.reports import ASSIGN_BATCHES_SQL, HIGH_WATER_MARK_SQL, PENDING_ROWS_SQL
 from stockwright.plans.sync import (
     APPLY_UPDATES_SQL,
@@ -100,6 +103,15 @@ CASES = [
     (jobs.missing_summary, MISSING_SUMMARY_SQL),
     (jobs.write_missing, WRITE_MISSING_SQL),
     (jobs.read_missing, READ_MISSING_SQL),
+    (jobs.tracked_projection, TRACKED_PROJECTION_SQL),
+    (jobs.url_guards, URL_GUARDS_SQL),
+    (jobs.header_drift, HEADER_DRIFT_SQL),
+    (jobs.apply_column_mapping, APPLY_COLUMN_MAPPING_SQL),
+    (jobs.merge_manifest, MERGE_MANIFEST_SQL),
+    (jobs.slugify, SLUGIFY_SQL),
+    (jobs.field_label, FIELD_LABEL_SQL),
+    (jobs.normalize_text, NORMALIZE_TEXT_SQL),
+    (jobs.bulk_update_requests, BULK_UPDATE_REQUESTS_SQL),
 ]
 
 
