@@ -172,3 +172,24 @@ FROM feed_manifest m JOIN h k ON k.file_key = m.file_key
 
 # Reference SQL (DuckDB, tables as views by name) used by the tests.
 HEADER_DRIFT_SQL, APPLY_COLUMN_MAPPING_SQL = _header_sql()
+
+
+def _apply_aliases_sql() -> str:
+    from ..functions.dictionaries import UPDATE_ALIASES
+    from ..functions.text import sql_update_key
+    from ..sources.feed import READY_FEED_CELLS_SQL
+
+    pairs = ", ".join(f"'{k}': '{v}'" for k, v in UPDATE_ALIASES.items())
+    uk = sql_update_key("key")
+    return f"""
+WITH c AS (
+    SELECT file_key, row_index, first_pos, val, coalesce(MAP {{{pairs}}}[{uk}], {uk}) AS field
+    FROM ({READY_FEED_CELLS_SQL})
+), m AS (
+    SELECT file_key, row_index, field, min(first_pos) AS pos, arg_max(val, first_pos) AS val FROM c GROUP BY ALL
+)
+SELECT file_key, row_index, list({{'key': field, 'value': val}} ORDER BY pos) AS attrs FROM m GROUP BY file_key, row_index
+"""
+
+
+APPLY_ALIASES_SQL = _apply_aliases_sql()

@@ -222,3 +222,23 @@ SELECT (SELECT coalesce(max(ord), 0) FROM maker_names) + row_number() OVER (ORDE
 
 
 LEARN_MANUFACTURERS_SQL = _learn_sql()
+
+
+def _fuzzy_sql() -> str:
+    from ..functions.dictionaries import MANUFACTURER_FLOOR
+    from ..functions.text import sql_manufacturer_key
+
+    res = resolve_spellings_sql(_spellings_sql())
+    return f"""
+WITH probes AS (SELECT DISTINCT {sql_manufacturer_key('raw')} AS probe FROM ({res}) WHERE matched_on = 'new'),
+labels AS (
+    SELECT {sql_manufacturer_key('name')} AS label, min(ord) AS ord, arg_min(name, ord) AS name FROM maker_names GROUP BY 1
+), scored AS (
+    SELECT p.probe, l.name, l.ord, 1.0 - levenshtein(p.probe, l.label) / greatest(length(p.probe), length(l.label)) AS score
+    FROM probes p, labels l WHERE p.probe <> '' AND l.label <> ''
+), ranked AS (SELECT *, row_number() OVER (PARTITION BY probe ORDER BY score DESC, ord) AS rn FROM scored)
+SELECT probe, name, score FROM ranked WHERE rn = 1 AND score >= {MANUFACTURER_FLOOR} - 1e-12
+"""
+
+
+FUZZY_MATCH_SQL = _fuzzy_sql()

@@ -253,3 +253,19 @@ WHERE r.file_key NOT IN (SELECT file_key FROM c WHERE done)
 
 
 PENDING_ROWS_SQL = _pending_sql()
+
+LOG_TAIL_SQL = r"""
+WITH p AS (
+    SELECT line_id, text FROM app_log_lines
+    WHERE log_name = 'info' AND trim(text) <> ''
+      AND regexp_full_match(text, '\[\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\] \[[^\]]*\] .*')
+), parsed AS (
+    SELECT line_id,
+           strptime(regexp_extract(text, '^\[([^\]]*)\]', 1), '%Y-%m-%d %H:%M:%S') AS ts,
+           regexp_extract(text, '^\[[^\]]*\] \[([^\]]*)\] ', 1) AS env,
+           regexp_extract(text, '^\[[^\]]*\] \[[^\]]*\] (.*)$', 1) AS message
+    FROM p
+)
+SELECT line_id, ts, env, message, (SELECT count(*) FROM parsed) AS total
+FROM parsed ORDER BY line_id DESC LIMIT 50
+"""

@@ -306,3 +306,13 @@ READY_FEED_FIELDS_SQL = _ready_feed_fields_sql()
 VENDOR_CATEGORY_SQL = f"""
 SELECT file_key, row_index, vendor_category FROM ({READY_FEED_FIELDS_SQL})
 """
+
+READ_FEED_SQL = f"""
+WITH f AS ({READY_FEED_FIELDS_SQL}),
+a AS (
+    SELECT file_key, row_index, list({{'key': key, 'value': val}} ORDER BY first_pos) AS attrs
+    FROM ({READY_FEED_CELLS_SQL}) GROUP BY file_key, row_index
+)
+SELECT f.file_key, f.row_index, f.part_number, f.category, f.manufacturer, a.attrs
+FROM f LEFT JOIN a ON a.file_key = f.file_key AND a.row_index = f.row_index
+"""

@@ -123,3 +123,46 @@ def stream_completions(
     q.awaitTermination()
     totals.unpersist()
     return read_all(spark, state, "completions", COMPLETION_SCHEMA).drop("batch_id")
+
+
+# Reference SQL (DuckDB, tables as views by name) of the drained streams, used by the tests.
+STREAM_PROGRESS_SQL = """
+WITH ranked AS (
+    SELECT file_key, row_index, status,
+           row_number() OVER (PARTITION BY file_key, row_index ORDER BY attempt DESC, recorded_at DESC, event_id DESC) AS rn
+    FROM row_status_log
+)
+SELECT file_key,
+       count(*) FILTER (WHERE status = 'updated') AS updated,
+       count(*) FILTER (WHERE status = 'skipped') AS skipped,
+       count(*) FILTER (WHERE status = 'failed') AS failed,
+       count(*) FILTER (WHERE status IN ('updated', 'skipped', 'failed')) AS completed
+FROM ranked WHERE rn = 1 GROUP BY file_key
+"""
+
+
+def _completions_sql() -> str:
+    from ..sources.feed import FEED_ROW_COUNTS_SQL
+
+    return f"""
+WITH totals AS ({FEED_ROW_COUNTS_SQL}),
+firsts AS (SELECT file_key, row_index, min(event_id) AS first_eid FROM row_status_log GROUP BY ALL),
+seqd AS (SELECT *, row_number() OVER (PARTITION BY file_key ORDER BY first_eid, row_index) AS n FROM firsts),
+points AS (
+    SELECT s.file_key, s.first_eid AS completed_event_id FROM seqd s JOIN totals t ON t.file_key = s.file_key
+    WHERE t.total > 0 AND s.n = t.total
+), upto AS (
+    SELECT l.file_key, l.row_index, l.status,
+           row_number() OVER (PARTITION BY l.file_key, l.row_index ORDER BY l.attempt DESC, l.recorded_at DESC, l.event_id DESC) AS rn
+    FROM row_status_log l JOIN points p ON p.file_key = l.file_key WHERE l.event_id <= p.completed_event_id
+)
+SELECT p.file_key, p.completed_event_id,
+       count(*) FILTER (WHERE u.status = 'updated') AS updated,
+       count(*) FILTER (WHERE u.status = 'skipped') AS skipped,
+       count(*) FILTER (WHERE u.status = 'failed') AS failed
+FROM points p LEFT JOIN upto u ON u.file_key = p.file_key AND u.rn = 1
+GROUP BY p.file_key, p.completed_event_id
+"""
+
+
+STREAM_COMPLETIONS_SQL = _completions_sql()

@@ -17,14 +17,14 @@ from stockwright.operators.categories import (
     RESOLVE_CATEGORY_STORE_SQL,
     RESOLVE_CATEGORY_TAXONOMY_SQL,
 )
-from stockwright.operators.harmonize import APPLY_COLUMN_MAPPING_SQL, HEADER_DRIFT_SQL, NORMALIZE_HEADERS_SQL
-from stockwright.operators.manufacturers import LEARN_MANUFACTURERS_SQL, MANUFACTURER_KEY_SQL, RESOLVE_MANUFACTURER_SQL
+from stockwright.operators.harmonize import APPLY_ALIASES_SQL, APPLY_COLUMN_MAPPING_SQL, HEADER_DRIFT_SQL, NORMALIZE_HEADERS_SQL
+from stockwright.operators.manufacturers import FUZZY_MATCH_SQL, LEARN_MANUFACTURERS_SQL, MANUFACTURER_KEY_SQL, RESOLVE_MANUFACTURER_SQL
 from stockwright.operators.matching import CATALOG_DUPLICATES_SQL
 from stockwright.operators.merge import MERGE_MANIFEST_SQL, RESET_FILES_SQL
 from stockwright.operators.payloads import TRACKED_PROJECTION_SQL
 from stockwright.plans.delivery import BULK_UPDATE_REQUESTS_SQL
 from stockwright.plans.full import URL_GUARDS_SQL
-from stockwright.operators.reports import ASSIGN_BATCHES_SQL, HIGH_WATER_MARK_SQL, PENDING_ROWS_SQL
+from stockwright.operators.reports import ASSIGN_BATCHES_SQL, HIGH_WATER_MARK_SQL, LOG_TAIL_SQL, PENDING_ROWS_SQL
 from stockwright.plans.sync import (
     APPLY_UPDATES_SQL,
     CONFLICTING_UPDATES_SQL,
@@ -50,10 +50,13 @@ from stockwright.sources.feed import (
     DISCOVER_HEADERS_SQL,
     FEED_ROW_COUNTS_SQL,
     LATEST_FOLDER_FILES_SQL,
+    READ_FEED_SQL,
     READY_FILES_SQL,
     VENDOR_CATEGORY_SQL,
 )
 
+from stockwright.streaming.progress import STREAM_COMPLETIONS_SQL, STREAM_PROGRESS_SQL
+
 from .conftest import data_dir, duck_rows, rows_of_spark
 
 CASES = [
@@ -112,6 +115,12 @@ CASES = [
     (jobs.field_label, FIELD_LABEL_SQL),
     (jobs.normalize_text, NORMALIZE_TEXT_SQL),
     (jobs.bulk_update_requests, BULK_UPDATE_REQUESTS_SQL),
+    (jobs.read_feed, READ_FEED_SQL),
+    (jobs.apply_aliases, APPLY_ALIASES_SQL),
+    (jobs.fuzzy_match, FUZZY_MATCH_SQL),
+    (jobs.log_tail, LOG_TAIL_SQL),
+    (jobs.stream_progress, STREAM_PROGRESS_SQL),
+    (jobs.stream_completions, STREAM_COMPLETIONS_SQL),
 ]
 
 
