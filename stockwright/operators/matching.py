@@ -19,6 +19,10 @@ from .manufacturers import MakerDictionary, resolve_column
 
 ROW_QUANTITY_KEYS = ["quantity", "stock_quantity", "quantity_available"]
 
+# Start of the join key of rows that cannot match: a control character no
+# trimmed, lower-cased part number begins with.
+NO_MATCH_PREFIX = "\u0001"
+
 
 def valid_part(c: Column | str = "part_number") -> Column:
     """A row can be matched when its part number is neither null nor ''; ' ' is valid."""
@@ -71,20 +75,24 @@ def catalog_duplicates(keys: DataFrame) -> DataFrame:
 
 
 def match_rows(rows: DataFrame, best: DataFrame, dic: MakerDictionary) -> DataFrame:
-    """Valid rows with their match (``product_id`` null when none) and identity check.
+    """Rows with their match (``product_id`` null when none or without a part number) and identity check.
 
     Adds ``canonical``, ``maker_key``, ``part_key``, ``product_id``,
     ``p_part_number``, ``p_quantity`` and ``identity_ok`` (null without match).
     """
     r = resolve_column(rows, "manufacturer", dic)
     r = r.withColumn("part_key", F.lower(trim_ws("part_number")))
+    # Rows without a part number take a key of their own that no product
+    # holds, so they pass through the same join without gathering on one key.
+    own = F.concat(F.lit(NO_MATCH_PREFIX), F.col("file_key"), F.lit("/"), F.col("row_index").cast("string"))
+    r = r.withColumn("_join_key", F.when(valid_part(), F.col("part_key")).otherwise(own))
     j = r.join(
         best,
-        (F.col("part_key") == F.col("p_part_key")) & F.col("maker_key").eqNullSafe(F.col("p_maker_key")),
+        (F.col("_join_key") == F.col("p_part_key")) & F.col("maker_key").eqNullSafe(F.col("p_maker_key")),
         "left",
     )
     ok = F.when(F.col("product_id").isNotNull(), F.coalesce(F.col("part_number") == F.col("p_part_number"), F.lit(False)))
-    return j.drop("p_part_key", "p_maker_key").withColumn("identity_ok", ok)
+    return j.drop("p_part_key", "p_maker_key", "_join_key").withColumn("identity_ok", ok)
 
 
 def _catalog_duplicates_sql() -> str:

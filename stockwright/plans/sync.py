@@ -90,15 +90,13 @@ def note(reason: Column, mode: str) -> Column:
 
 
 def matched_frame(inp: SyncInputs, carry: list[str] | None = None) -> DataFrame:
-    """Feed rows with their match: valid rows joined to the catalog, invalid rows passed through.
+    """Feed rows with their match in one pass over the feed; rows without a part number match nothing.
 
     ``carry`` product columns come along as ``p_<name>``.
     """
     rows = inp.feed.rows.withColumn("quantity", row_quantity())
     best = best_products(product_keys(inp.products, inp.makers, carry))
-    valid = match_rows(rows.where(valid_part()), best, inp.makers)
-    invalid = rows.where(~valid_part())
-    return valid.unionByName(invalid, allowMissingColumns=True)
+    return match_rows(rows, best, inp.makers)
 
 
 def quantity_frame(inp: SyncInputs) -> DataFrame:
