@@ -261,47 +261,19 @@ def sql_create_key(c: str) -> str:
     return f"regexp_replace({k}, '_{{2,}}', '_', 'g')"
 
 
-def _scalar_views_sql() -> tuple[str, str, str]:
-    from ..sources.feed import VENDOR_CATEGORY_SQL
-
-    slugs = f"""
-WITH raws AS (
-    SELECT vendor_category AS raw FROM ({VENDOR_CATEGORY_SQL}) UNION SELECT name FROM store_categories
-), s AS (
-    SELECT raw, regexp_replace(regexp_replace(lower(raw), '[^a-z0-9]+', '-', 'g'), '^-+|-+$', '', 'g') AS f,
-           regexp_replace(regexp_replace(replace(lower({sql_trim_ws('raw')}), '/', ' '), '[^a-z0-9\\t\\n\\v\\f\\r \\p{{Z}}\\x{{FEFF}}-]', '', 'g'), '{SQL_WS}+', '-', 'g') AS st
-    FROM raws WHERE raw IS NOT NULL
-)
-SELECT raw, CASE WHEN f = '' THEN 'unknown' ELSE f END AS file_slug, st AS store_slug FROM s
-"""
-
-    def cap(c: str) -> str:
-        return (
-            f"array_to_string(list_transform(regexp_extract_all({c}, '([A-Za-z0-9_]+|[^A-Za-z0-9_]+)'), "
-            "lambda t: CASE WHEN regexp_matches(t, '^[A-Za-z0-9_]') THEN upper(t[1]) || t[2:] ELSE t END), '')"
-        )
-
-    labels = f"""
-WITH h AS (
-    SELECT DISTINCT {sql_update_key('cell')} AS key
-    FROM (SELECT unnest(r.cells) AS cell FROM feed_records r JOIN feed_manifest m
-          ON r.file_key = m.file_key AND r.record_no = m.header_row - 1 WHERE m.status = 'ready')
-)
-SELECT key, {cap("translate(key, '_-', '  ')")} AS update_label, {cap("replace(key, '_', ' ')")} AS create_label FROM h
-"""
+def _normalize_text_sql() -> str:
     raw = "coalesce(raw, '')"
     stripped = sql_trim_ws(f"regexp_replace({raw}, '<[^>]*>', '', 'g')")
     t = f"CASE WHEN {stripped} <> '' THEN {stripped} ELSE {sql_trim_ws(raw)} END"
     for old, new in (("¬Æ", "®"), ("&deg;", "°"), ("&nbsp;", " "), ("&amp;", "&"), ("&lt;", "<"), ("&gt;", ">")):
         t = f"replace({t}, '{old}', '{new}')"
-    text = f"""
+    return f"""
 WITH raws AS (
     SELECT name AS raw FROM catalog_products UNION SELECT description FROM catalog_products
     UNION SELECT short_description FROM catalog_products
 )
 SELECT raw, {sql_trim_ws(f"regexp_replace({t}, '{SQL_WS}+', ' ', 'g')")} AS normalized FROM raws
 """
-    return slugs, labels, text
 
 
-SLUGIFY_SQL, FIELD_LABEL_SQL, NORMALIZE_TEXT_SQL = _scalar_views_sql()
+NORMALIZE_TEXT_SQL = _normalize_text_sql()

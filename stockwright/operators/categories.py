@@ -374,3 +374,22 @@ def _leaf_slug_sql() -> str:
 
 CATEGORY_PATH_SQL = _category_path_sql()
 LEAF_SLUG_SQL = _leaf_slug_sql()
+
+
+def _slugify_sql() -> str:
+    from ..functions.text import SQL_WS, sql_trim_ws
+    from ..sources.feed import VENDOR_CATEGORY_SQL
+
+    return f"""
+WITH raws AS (
+    SELECT vendor_category AS raw FROM ({VENDOR_CATEGORY_SQL}) UNION SELECT name FROM store_categories
+), s AS (
+    SELECT raw, regexp_replace(regexp_replace(lower(raw), '[^a-z0-9]+', '-', 'g'), '^-+|-+$', '', 'g') AS f,
+           regexp_replace(regexp_replace(replace(lower({sql_trim_ws('raw')}), '/', ' '), '[^a-z0-9\\t\\n\\v\\f\\r \\p{{Z}}\\x{{FEFF}}-]', '', 'g'), '{SQL_WS}+', '-', 'g') AS st
+    FROM raws WHERE raw IS NOT NULL
+)
+SELECT raw, CASE WHEN f = '' THEN 'unknown' ELSE f END AS file_slug, st AS store_slug FROM s
+"""
+
+
+SLUGIFY_SQL = _slugify_sql()

@@ -183,3 +183,25 @@ def _tracked_sql() -> str:
 
 
 TRACKED_PROJECTION_SQL = _tracked_sql()
+
+
+def _field_label_sql() -> str:
+    from ..functions.text import sql_update_key
+
+    def cap(c: str) -> str:
+        return (
+            f"array_to_string(list_transform(regexp_extract_all({c}, '([A-Za-z0-9_]+|[^A-Za-z0-9_]+)'), "
+            "lambda t: CASE WHEN regexp_matches(t, '^[A-Za-z0-9_]') THEN upper(t[1]) || t[2:] ELSE t END), '')"
+        )
+
+    return f"""
+WITH h AS (
+    SELECT DISTINCT {sql_update_key('cell')} AS key
+    FROM (SELECT unnest(r.cells) AS cell FROM feed_records r JOIN feed_manifest m
+          ON r.file_key = m.file_key AND r.record_no = m.header_row - 1 WHERE m.status = 'ready')
+)
+SELECT key, {cap("translate(key, '_-', '  ')")} AS update_label, {cap("replace(key, '_', ' ')")} AS create_label FROM h
+"""
+
+
+FIELD_LABEL_SQL = _field_label_sql()
