@@ -581,6 +581,19 @@ def sync_full(spark: SparkSession, root: str) -> DataFrame:
     return out.join(upd, ["file_key", "row_index"], "left").select(*S.OUTCOME_COLUMNS, F.to_json("payload").alias("payload"))
 
 
+def apply_full_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog snapshot after applying a full sync's update payloads, with the grown category tree beside it."""
+    from .plans import full as FU
+
+    inp = _inputs(spark, root)
+    folder = new_run_dir(spark, "apply_full_updates")
+    updates = FU.run_full_sync(inp, path_join(folder, "sync"))
+    nxt = G.apply_full_updates(inp.products, updates.select("file_key", "row_index", F.col("payload.id").alias("product_id"), "payload"))
+    sinks.write_snapshot(nxt, path_join(folder, "catalog_products"))
+    snap = spark.read.parquet(path_join(folder, "catalog_products"))
+    return snap.select("id", "sku", "description", F.transform("categories", lambda c: c["id"]).alias("categories"), "meta_data")
+
+
 def field_diff(spark: SparkSession, root: str) -> DataFrame:
     """Changed fields of each validated match under the full update rules."""
     from .plans import full as FU

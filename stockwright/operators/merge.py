@@ -167,3 +167,40 @@ UNION ALL SELECT file_key, 'pending', 1, headers FROM new
 
 
 MERGE_MANIFEST_SQL = _merge_manifest_sql()
+
+
+def upsert_meta_entries(meta: Column, entries: Column) -> Column:
+    """``meta`` with every entry whose key ``entries`` holds set to that value; new keys appended in order.
+
+    ``entries`` is an ``array<struct<key, value>>`` with unique keys; repeated
+    keys of ``meta`` all take the new value, so the first one still reads it.
+    """
+    m = F.coalesce(meta, F.array().cast("array<struct<id:bigint,key:string,value:string>>"))
+    new = F.map_from_entries(F.coalesce(entries, F.array().cast("array<struct<key:string,value:string>>")))
+    replaced = F.transform(m, lambda e: F.when(F.map_contains_key(new, e["key"]), e.withField("value", F.try_element_at(new, e["key"]))).otherwise(e))
+    fresh = F.filter(F.coalesce(entries, F.array().cast("array<struct<key:string,value:string>>")), lambda p: ~F.exists(m, lambda e: e["key"] == p["key"]))
+    appended = F.transform(fresh, lambda p: F.struct(F.lit(None).cast("bigint").alias("id"), p["key"].alias("key"), p["value"].alias("value")))
+    return F.when(entries.isNull(), meta).otherwise(F.concat(replaced, appended))
+
+
+def apply_full_updates(products: DataFrame, changed: DataFrame) -> DataFrame:
+    """Next catalog snapshot from full update payloads (column ``payload``); per product the greatest row wins.
+
+    SKU and description are overwritten when the payload gives them, meta
+    entries are upserted by key and the category list is replaced when the
+    payload carries one. Products without an update are unchanged.
+    """
+    w = changed.groupBy(F.col("product_id").alias("id")).agg(F.max_by("payload", F.struct("file_key", "row_index")).alias("_p"))
+    j = products.join(w, "id", "left")
+    p = F.col("_p")
+    cats = F.transform(p["categories"], lambda i: F.struct(i.alias("id")))
+    return j.select(
+        "id",
+        "name",
+        F.coalesce(p["sku"], F.col("sku")).alias("sku"),
+        F.coalesce(p["description"], F.col("description")).alias("description"),
+        "short_description",
+        F.when(p["categories"].isNotNull(), cats).otherwise(F.col("categories")).alias("categories"),
+        upsert_meta_entries(F.col("meta_data"), p["meta_data"]).alias("meta_data"),
+        F.when(p.isNotNull(), F.current_timestamp()).otherwise(F.col("date_modified")).alias("date_modified"),
+    )

@@ -112,3 +112,35 @@ def test_resync_after_applying_updates_changes_only_products_several_rows_match(
     assert nxt.select(meta_value("meta_data", "quantity").alias("q")).where(F.col("q").isNull()).count() <= inp.products.where(
         meta_value("meta_data", "quantity").isNull()
     ).count()
+
+
+def test_apply_full_updates_upserts_meta_and_replaces_fields(spark):
+    from stockwright.operators.merge import apply_full_updates
+
+    products = spark.createDataFrame(
+        [
+            (1, "n1", "s1", "d1", "sd1", [(10,)], [(1, "quantity", "5"), (2, "series", "A"), (3, "quantity", "6")], None),
+            (2, "n2", "s2", "d2", "sd2", [(11,)], None, None),
+            (3, "n3", "s3", "d3", "sd3", [], [(4, "series", "B")], None),
+        ],
+        "id long, name string, sku string, description string, short_description string, categories array<struct<id:long>>,"
+        " meta_data array<struct<id:long,key:string,value:string>>, date_modified timestamp",
+    )
+    pay = "struct<id:long,part_number:string,sku:string,description:string,meta_data:array<struct<key:string,value:string>>,categories:array<long>>"
+    changed = spark.createDataFrame(
+        [
+            ("f", 1, 1, (1, "P1", "S1-new", None, [("quantity", "9"), ("voltage", "5V")], [20, 21])),
+            ("f", 0, 1, (1, "P1", "older", "old", [("quantity", "1")], None)),
+            ("g", 3, 2, (2, "P2", None, "D2-new", [("series", "C")], None)),
+        ],
+        f"file_key string, row_index long, product_id long, payload {pay}",
+    )
+    got = {r["id"]: r for r in apply_full_updates(products, changed).collect()}
+    one = got[1]
+    assert (one["sku"], one["description"], [c["id"] for c in one["categories"]]) == ("S1-new", "d1", [20, 21])
+    assert [(m["key"], m["value"]) for m in one["meta_data"]] == [("quantity", "9"), ("series", "A"), ("quantity", "9"), ("voltage", "5V")]
+    two = got[2]
+    assert (two["sku"], two["description"], [c["id"] for c in two["categories"]]) == ("s2", "D2-new", [11])
+    assert [(m["key"], m["value"]) for m in two["meta_data"]] == [("series", "C")]
+    three = got[3]
+    assert (three["sku"], [(m["key"], m["value"]) for m in three["meta_data"]], three["date_modified"]) == ("s3", [("series", "B")], None)
