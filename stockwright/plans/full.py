@@ -41,7 +41,7 @@ def category_chains(inp: SyncInputs, texts: DataFrame) -> tuple[DataFrame, DataF
 
 def with_categories(inp: SyncInputs, frame: DataFrame, keep_existing: bool = False) -> tuple[DataFrame, DataFrame]:
     """Add ``vendor_category`` and ``categories`` (null when the text does not resolve)."""
-    f = frame.withColumn("vendor_category", vendor_category(frame))
+    f = frame if "vendor_category" in frame.columns else frame.withColumn("vendor_category", vendor_category(frame))
     texts = cut_lineage(f.select(F.col("vendor_category").alias("raw")).where(nonempty(F.col("raw")).isNotNull()).distinct())
     chains, grown = category_chains(inp, texts)
     chains = cut_lineage(chains)
@@ -124,10 +124,12 @@ def diff_payload(payload: Column, p_sku: Column, p_desc: Column, p_meta: Column,
 def full_frame(inp: SyncInputs, keep_existing: bool = False, mirror: str = DEFAULT_MIRROR_MARKER, bucket: str = DEFAULT_BUCKET_MARKER) -> tuple[DataFrame, DataFrame]:
     """One row per feed row with its full-mode outcome, payload and changes; and the grown store tree."""
     m = matched_frame(inp, CARRY)
-    m = m.withColumn("raw_attrs", F.col("attrs"))
-    m = apply_update_aliases(m)
-    m, grown = with_categories(inp, m.withColumn("_alias_attrs", F.col("attrs")).withColumn("attrs", F.col("raw_attrs")), keep_existing)
-    m = m.withColumn("attrs", F.col("_alias_attrs")).drop("_alias_attrs")
+    # The vendor category reads the columns as read; payloads read them aliased.
+    m = m.withColumn("vendor_category", vendor_category(m))
+    # Materialised once: the distinct category texts and the payloads both
+    # read this frame, so the feed scan and catalog join run a single time.
+    m = cut_lineage(apply_update_aliases(m))
+    m, grown = with_categories(inp, m, keep_existing)
     m = m.withColumn("_am", P.attr_map("attrs")).withColumn("_cur", current_meta(F.col("p_meta_data")))
     payload = P.full_update_payload(F.col("attrs"), F.col("_am"), F.col("product_id"), F.col("part_number"), F.col("manufacturer"), mirror)
     m = m.withColumn("_payload", payload.withField("categories", F.col("categories")))
@@ -160,7 +162,7 @@ def run_full_sync(inp: SyncInputs, folder: str, keep_existing: bool = False) ->
     """Materialise the full sync; write outcomes, update payloads, missing rows and the grown tree."""
     spark = inp.tables.spark
     frame, grown = full_frame(inp, keep_existing)
-    frame = checkpoint_frame(frame.drop("raw_attrs"), spark, path_join(folder, "rows"))
+    frame = checkpoint_frame(frame, spark, path_join(folder, "rows"))
     write_snapshot(frame.select(*OUTCOME_COLUMNS, "note"), path_join(folder, "outcomes"))
     updates = frame.where(F.col("reason") == "changed").select("file_key", "row_index", "payload")
     write_snapshot(updates, path_join(folder, "updates"))

@@ -126,9 +126,23 @@ def blank_record(cells: Column) -> Column:
     return F.concat_ws("", cells).rlike(rf"^{WS}*$")
 
 
+def spread_records(records: DataFrame) -> DataFrame:
+    """Records spread over the cluster when the scan yields fewer splits than it has cores.
+
+    Feeds stored as a few large files give a few scan tasks, and all row
+    building would run in them. Hashing on ``(file_key, record_no)`` spreads
+    every file, the largest included, over all tasks. Scans that already
+    have enough splits are left as they are, so large inputs pay no shuffle.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores, "file_key", "record_no")
+
+
 def feed_rows(records: DataFrame, layouts: DataFrame, layout_rows: int | None) -> DataFrame:
     """Data rows of the files in ``layouts``: one per non-blank record after the header."""
-    r = records.join(bounded_broadcast(layouts, layout_rows), "file_key")
+    r = spread_records(records).join(bounded_broadcast(layouts, layout_rows), "file_key")
     r = r.where((F.col("record_no") > F.col("header_record_no")) & ~blank_record(F.col("cells")))
     n = F.size("cells")
     cells = F.col("cells")
