@@ -88,6 +88,19 @@ def count_bound(df: DataFrame) -> int:
     return df.count()
 
 
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """``df`` hash-partitioned on ``cols`` when its scan yields fewer splits than the cluster has cores.
+
+    Tables stored as a few large files give a few scan tasks, and all the
+    per-row work after the scan would run in them. Scans that already have
+    enough splits are left as they are, so large inputs pay no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *cols)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return it without its lineage.
 

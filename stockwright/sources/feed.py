@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import WS, ingest_key
-from ..session import bounded_broadcast
+from ..session import bounded_broadcast, spread
 from .tables import Tables
 
 KEY_FIELDS = ("part_number", "category", "manufacturer")
@@ -127,17 +127,9 @@ def blank_record(cells: Column) -> Column:
 
 
 def spread_records(records: DataFrame) -> DataFrame:
-    """Records spread over the cluster when the scan yields fewer splits than it has cores.
-
-    Feeds stored as a few large files give a few scan tasks, and all row
-    building would run in them. Hashing on ``(file_key, record_no)`` spreads
-    every file, the largest included, over all tasks. Scans that already
-    have enough splits are left as they are, so large inputs pay no shuffle.
-    """
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= cores:
-        return records
-    return records.repartition(cores, "file_key", "record_no")
+    """Records spread over all cores, hashed on ``(file_key, record_no)`` so every file,
+    the largest included, lands in many tasks (see ``session.spread``)."""
+    return spread(records, "file_key", "record_no")
 
 
 def feed_rows(records: DataFrame, layouts: DataFrame, layout_rows: int | None) -> DataFrame:
