@@ -193,3 +193,39 @@ SELECT file_key, row_index, list({{'key': field, 'value': val}} ORDER BY pos) AS
 
 
 APPLY_ALIASES_SQL = _apply_aliases_sql()
+
+
+def _field_mapping_report_sql() -> str:
+    from ..functions.dictionaries import UPDATE_ALIASES, UPDATE_FIELDS
+    from ..functions.text import SQL_WS, sql_update_key
+
+    pairs = ", ".join(f"'{k}': '{v}'" for k, v in UPDATE_ALIASES.items())
+    canonical = ", ".join(f"'{f}'" for f in sorted(set(UPDATE_FIELDS) | set(UPDATE_ALIASES.values())))
+    return f"""
+WITH hdr AS (
+    SELECT r.file_key, r.record_no AS hno, r.cells AS header
+    FROM feed_records r JOIN feed_manifest m ON r.file_key = m.file_key AND r.record_no = m.header_row - 1
+    WHERE m.status = 'ready'
+), cols AS (
+    SELECT file_key, hno, CAST(pos - 1 AS INTEGER) AS position, header[pos] AS header
+    FROM (SELECT file_key, hno, header, generate_subscripts(header, 1) AS pos FROM hdr)
+), rows AS (
+    SELECT r.file_key, r.record_no - h.hno - 1 AS row_index, r.cells
+    FROM feed_records r JOIN hdr h ON r.file_key = h.file_key
+    WHERE r.record_no > h.hno AND NOT regexp_full_match(array_to_string(r.cells, ''), '{SQL_WS}*')
+), firsts AS (
+    SELECT c.file_key, c.position, arg_min(w.cells[c.position + 1], w.row_index) AS v
+    FROM cols c JOIN rows w ON w.file_key = c.file_key
+    WHERE len(w.cells) > c.position AND w.cells[c.position + 1] <> ''
+    GROUP BY c.file_key, c.position
+), keyed AS (
+    SELECT c.*, {sql_update_key('c.header')} AS key FROM cols c
+)
+SELECT k.file_key, k.position, k.header, k.key, coalesce(MAP {{{pairs}}}[k.key], k.key) AS field,
+       coalesce(MAP {{{pairs}}}[k.key], k.key) <> k.key OR coalesce(MAP {{{pairs}}}[k.key], k.key) IN ({canonical}) AS mapped,
+       substr(f.v, 1, 50) AS sample
+FROM keyed k LEFT JOIN firsts f ON f.file_key = k.file_key AND f.position = k.position
+"""
+
+
+FIELD_MAPPING_REPORT_SQL = _field_mapping_report_sql()

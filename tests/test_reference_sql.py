@@ -18,7 +18,13 @@ from stockwright.operators.categories import (
     RESOLVE_CATEGORY_TAXONOMY_SQL,
     SLUGIFY_SQL,
 )
-from stockwright.operators.harmonize import APPLY_ALIASES_SQL, APPLY_COLUMN_MAPPING_SQL, HEADER_DRIFT_SQL, NORMALIZE_HEADERS_SQL
+from stockwright.operators.harmonize import (
+    APPLY_ALIASES_SQL,
+    APPLY_COLUMN_MAPPING_SQL,
+    FIELD_MAPPING_REPORT_SQL,
+    HEADER_DRIFT_SQL,
+    NORMALIZE_HEADERS_SQL,
+)
 from stockwright.operators.manufacturers import FUZZY_MATCH_SQL, LEARN_MANUFACTURERS_SQL, MANUFACTURER_KEY_SQL, RESOLVE_MANUFACTURER_SQL
 from stockwright.operators.matching import CATALOG_DUPLICATES_SQL
 from stockwright.operators.merge import MERGE_MANIFEST_SQL, RESET_FILES_SQL
@@ -122,6 +128,7 @@ CASES = [
     (jobs.log_tail, LOG_TAIL_SQL),
     (jobs.stream_progress, STREAM_PROGRESS_SQL),
     (jobs.stream_completions, STREAM_COMPLETIONS_SQL),
+    (jobs.field_mapping_report, FIELD_MAPPING_REPORT_SQL),
 ]
 
 
