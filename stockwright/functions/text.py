@@ -277,3 +277,9 @@ SELECT raw, {sql_trim_ws(f"regexp_replace({t}, '{SQL_WS}+', ' ', 'g')")} AS norm
 
 
 NORMALIZE_TEXT_SQL = _normalize_text_sql()
+
+
+def sql_store_slug(c: str) -> str:
+    s = f"replace(lower({sql_trim_ws(c)}), '/', ' ')"
+    s = f"regexp_replace({s}, '[^a-z0-9\\t\\n\\v\\f\\r \\p{{Z}}\\x{{FEFF}}-]', '', 'g')"
+    return f"regexp_replace({s}, '{SQL_WS}+', '-', 'g')"

@@ -393,3 +393,43 @@ SELECT raw, CASE WHEN f = '' THEN 'unknown' ELSE f END AS file_slug, st AS store
 
 
 SLUGIFY_SQL = _slugify_sql()
+
+
+def _ensure_categories_sql() -> str:
+    from ..functions.text import sql_store_slug
+
+    def level(n: int, prev_tree: str, want: str) -> str:
+        return f"""
+w{n} AS ({want}),
+f{n} AS (SELECT parent, slug, min(id) AS id FROM {prev_tree} GROUP BY parent, slug),
+n{n} AS (
+    SELECT w.parent, w.slug, (SELECT coalesce(max(id), 0) FROM {prev_tree}) + row_number() OVER (ORDER BY w.parent, w.slug) AS id
+    FROM (SELECT DISTINCT parent, slug FROM w{n}) w LEFT JOIN f{n} f ON f.parent = w.parent AND f.slug = w.slug WHERE f.id IS NULL
+),
+r{n} AS (SELECT parent, slug, id FROM f{n} UNION ALL SELECT parent, slug, id FROM n{n}),
+t{n} AS (SELECT id, slug, parent FROM {prev_tree} UNION ALL SELECT id, slug, parent FROM n{n})"""
+
+    return f"""
+WITH paths AS (SELECT DISTINCT main, sub, sub2 FROM ({RESOLVE_CATEGORY_TAXONOMY_SQL})),
+p AS (SELECT * FROM paths WHERE main IS NOT NULL AND main <> ''),
+tree AS (SELECT id, slug, parent FROM store_categories),
+{level(1, "tree", f"SELECT CAST(0 AS BIGINT) AS parent, {sql_store_slug('main')} AS slug FROM p")},
+p1 AS (SELECT p.*, r1.id AS main_id FROM p LEFT JOIN r1 ON r1.parent = 0 AND r1.slug = {sql_store_slug('p.main')}),
+{level(2, "t1", f"SELECT main_id AS parent, {sql_store_slug('sub')} AS slug FROM p1 WHERE sub <> ''")},
+p2 AS (
+    SELECT p1.*, r2.id AS sub_id FROM p1 LEFT JOIN r2
+    ON p1.sub <> '' AND r2.parent = p1.main_id AND r2.slug = {sql_store_slug('p1.sub')}
+),
+{level(3, "t2", f"SELECT sub_id AS parent, {sql_store_slug('sub2')} AS slug FROM p2 WHERE sub <> '' AND sub2 <> ''")},
+p3 AS (
+    SELECT p2.*, r3.id AS sub2_id FROM p2 LEFT JOIN r3
+    ON p2.sub <> '' AND p2.sub2 <> '' AND r3.parent = p2.sub_id AND r3.slug = {sql_store_slug('p2.sub2')}
+)
+SELECT a.main, a.sub, a.sub2, p3.main_id, p3.sub_id, p3.sub2_id
+FROM paths a LEFT JOIN p3
+ON a.main IS NOT DISTINCT FROM p3.main AND a.sub IS NOT DISTINCT FROM p3.sub AND a.sub2 IS NOT DISTINCT FROM p3.sub2
+"""
+
+
+# Reference SQL of the id chain of each taxonomy path, new ids numbered in (parent, slug) order per level.
+ENSURE_CATEGORIES_SQL = _ensure_categories_sql()

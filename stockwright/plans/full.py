@@ -54,9 +54,10 @@ def with_categories(inp: SyncInputs, frame: DataFrame, keep_existing: bool = Fal
 def assign_categories(inp: SyncInputs, frame: DataFrame | None = None, keep_existing: bool = False) -> DataFrame:
     """Validated rows whose vendor category resolves, with the category id list of their update."""
     frame = frame if frame is not None and "p_categories" in frame.columns else matched_frame(inp, CARRY)
-    ok = frame.where(F.col("identity_ok"))
-    f, _ = with_categories(inp, ok, keep_existing)
-    return f.where(F.col("categories").isNotNull())
+    # Ids come from the paths of all rows, as the category creation itself does,
+    # so a row's chain does not depend on which other rows validated.
+    f, _ = with_categories(inp, frame, keep_existing)
+    return f.where(F.col("identity_ok") & F.col("categories").isNotNull())
 
 
 def url_guards(inp: SyncInputs, frame: DataFrame | None = None, mirror: str = DEFAULT_MIRROR_MARKER, bucket: str = DEFAULT_BUCKET_MARKER) -> DataFrame:
@@ -199,3 +200,20 @@ FROM ok LEFT JOIN c ON c.file_key = ok.file_key AND c.row_index = ok.row_index L
 
 # Reference SQL (DuckDB, tables as views by name) used by the tests.
 URL_GUARDS_SQL = _url_guards_sql()
+
+
+def _assign_categories_sql() -> str:
+    from ..operators.categories import ENSURE_CATEGORIES_SQL, RESOLVE_CATEGORY_TAXONOMY_SQL
+    from .sync import SYNC_ROWS_SQL
+
+    return f"""
+WITH ok AS (SELECT file_key, row_index, vendor_category FROM ({SYNC_ROWS_SQL}) WHERE product_id IS NOT NULL AND reason <> 'mismatch'),
+res AS ({RESOLVE_CATEGORY_TAXONOMY_SQL}),
+ids AS ({ENSURE_CATEGORIES_SQL})
+SELECT ok.file_key, ok.row_index, list_filter([ids.main_id, ids.sub_id, ids.sub2_id], lambda x: x IS NOT NULL) AS categories
+FROM ok JOIN res ON res.raw = ok.vendor_category
+LEFT JOIN ids ON ids.main = res.main AND ids.sub = res.sub AND ids.sub2 = res.sub2
+"""
+
+
+ASSIGN_CATEGORIES_SQL = _assign_categories_sql()

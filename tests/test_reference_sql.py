@@ -12,6 +12,7 @@ from stockwright.operators.reports import FILE_COMPLETION_SQL, FILE_PROGRESS_SQL
 from stockwright.operators.categories import (
     CATEGORY_ANCESTORS_SQL,
     CATEGORY_PATH_SQL,
+    ENSURE_CATEGORIES_SQL,
     LEAF_SLUG_SQL,
     RESOLVE_CATEGORY_SQL,
     RESOLVE_CATEGORY_STORE_SQL,
@@ -30,7 +31,7 @@ from stockwright.operators.matching import CATALOG_DUPLICATES_SQL
 from stockwright.operators.merge import MERGE_MANIFEST_SQL, RESET_FILES_SQL
 from stockwright.operators.payloads import FIELD_LABEL_SQL, TRACKED_PROJECTION_SQL
 from stockwright.plans.delivery import BULK_UPDATE_REQUESTS_SQL
-from stockwright.plans.full import URL_GUARDS_SQL
+from stockwright.plans.full import ASSIGN_CATEGORIES_SQL, URL_GUARDS_SQL
 from stockwright.operators.reports import ASSIGN_BATCHES_SQL, HIGH_WATER_MARK_SQL, LOG_TAIL_SQL, PENDING_ROWS_SQL
 from stockwright.plans.sync import (
     APPLY_UPDATES_SQL,
@@ -129,6 +130,8 @@ CASES = [
     (jobs.stream_progress, STREAM_PROGRESS_SQL),
     (jobs.stream_completions, STREAM_COMPLETIONS_SQL),
     (jobs.field_mapping_report, FIELD_MAPPING_REPORT_SQL),
+    (jobs.ensure_categories, ENSURE_CATEGORIES_SQL),
+    (jobs.assign_categories, ASSIGN_CATEGORIES_SQL),
 ]
 
 
