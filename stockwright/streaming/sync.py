@@ -1,13 +1,13 @@
-"""Incremental quantity sync: files are reconciled as their manifest entries turn ready.
-
-The manifest table is read as a stream. Each micro-batch takes the entries
-that are ready and were not reconciled by an earlier batch, reads their
-records (the record table is append-only, so a file's records are read as
-they stand when its entry arrives) and runs the batch quantity sync on just
-those files. Outcomes and updates are written to the batch's own partition,
-so a restart from the stream checkpoint neither repeats nor drops rows. A
-file whose header record has not arrived yet gives no rows and is taken
-again when its entry is next updated.
+"""Incremental quantity sync: files are reconciled once they are ready and their records arrived.
+
+The manifest and the record table are both read as streams; each micro-batch
+names the files whose entries or records arrived. Those files are looked up
+in the manifest as it stands (latest entry per file), and the ready ones not
+reconciled by an earlier batch are synced with the batch quantity sync on
+just those files. A file whose header record has not arrived gives no rows
+and is taken again when more of its records arrive. Outcomes and updates are
+written to the batch's own partition, so a restart from the stream
+checkpoint neither repeats nor drops rows.
 """
 
 from __future__ import annotations
@@ -24,14 +24,20 @@ from .state import read_all, read_before, read_stream, write_batch
 OUTCOME_SCHEMA = "file_key string, row_index bigint, part_number string, product_id bigint, status string, reason string"
 
 
+def _latest_entries(manifest: DataFrame) -> DataFrame:
+    """The latest entry per file (entries carry updated_at, else uploaded_at)."""
+    order = F.struct(F.coalesce("updated_at", "uploaded_at"), "uploaded_at")
+    return manifest.groupBy("file_key").agg(F.max_by(F.struct(*manifest.columns), order).alias("m")).select("m.*")
+
+
 def _sync_batch(spark: SparkSession, root: str, state: str, manifest_rows: int):
     def run(batch: DataFrame, batch_id: int) -> None:
-        ready = batch.where(F.col("status") == READY)
-        # The latest entry per file in this batch (entries carry updated_at).
-        order = F.struct(F.coalesce("updated_at", "uploaded_at"), "uploaded_at")
-        latest = ready.groupBy("file_key").agg(F.max_by(F.struct(*ready.columns), order).alias("m")).select("m.*")
+        touched = batch.select("file_key").distinct()
+        manifest = spark.read.parquet(table_path(root, "feed_manifest"))
+        latest = _latest_entries(manifest.join(bounded_broadcast(touched, manifest_rows), "file_key", "left_semi"))
+        ready = latest.where(F.col("status") == READY)
         done = read_before(spark, state, "outcomes", batch_id, OUTCOME_SCHEMA).select("file_key").distinct()
-        todo = latest.join(bounded_broadcast(done, manifest_rows), "file_key", "left_anti")
+        todo = ready.join(bounded_broadcast(done, manifest_rows), "file_key", "left_anti")
         inp = sync_inputs(Tables(spark, root), manifest=todo)
         frame = quantity_frame(inp).select(*OUTCOME_COLUMNS, "quantity", "manufacturer")
         frame = frame.persist()
@@ -43,14 +49,15 @@ def _sync_batch(spark: SparkSession, root: str, state: str, manifest_rows: int):
 
 
 def stream_quantity_sync(spark: SparkSession, root: str, state: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
-    """Drain the manifest stream under ``root`` and return all outcomes written so far.
+    """Drain the manifest and record streams under ``root`` and return all outcomes written so far.
 
     ``state`` holds the per-batch outcome and update tables; ``checkpoint`` the
     stream's offsets. Calling again with the same folders resumes.
     """
     tables = Tables(spark, root)
-    manifest_path = table_path(root, "feed_manifest")
-    stream = read_stream(spark, manifest_path, files_per_trigger)
+    entries = read_stream(spark, table_path(root, "feed_manifest"), files_per_trigger).select("file_key")
+    records = read_stream(spark, table_path(root, "feed_records"), files_per_trigger).select("file_key")
+    stream = entries.unionByName(records)
     q = (
         stream.writeStream.foreachBatch(_sync_batch(spark, root, state, max(tables.manifest_bound, 1)))
         .option("checkpointLocation", checkpoint)

@@ -77,3 +77,16 @@ def test_sync_stream_resumes_without_repeats(spark):
 
 def test_batch_and_stream_sync_agree(spark, tables):
     assert rows_of_spark(jobs.stream_sync(spark, tables)) == rows_of_spark(jobs.sync_quantities(spark, tables))
+
+
+def test_sync_stream_waits_for_records_that_arrive_after_the_entry(spark):
+    from stockwright.plans.sync import SYNC_QUANTITIES_SQL
+
+    root, later = _split_copy("feed_records", "file_key")
+    state, ckpt = f"{root}/_state", f"{root}/_checkpoint"
+    first = stream_quantity_sync(spark, root, state, ckpt)
+    _arrive(root, "feed_records", later)
+    got = stream_quantity_sync(spark, root, state, ckpt)
+    want = duck_rows(SYNC_QUANTITIES_SQL, tables_dir("sf0.001"), got.columns)
+    assert sum(rows_of_spark(first).values()) < sum(want.values())
+    assert rows_of_spark(got) == want
