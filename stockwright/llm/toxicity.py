@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from .textbytes import LOWER, buffer_of, hash_spans, mix, spans, text_slices
 
 # Labelled documents of each class that the field is fitted on, at most.
-FIT_DOCUMENTS = 1000
+FIT_DOCUMENTS = 800
 
-FEATURE_BITS = 22
+FEATURE_BITS = 21
 BEGINNINGS = (4, 5, 6)  # bytes
 # A feature is typical of toxic texts if it stands in so many settings per text, and in so many times as many as elsewhere.
 MIN_SETTINGS = 0.03
@@ -110,7 +110,7 @@ class ChainField:
             own, before, after = self.messages(tokens)
             odds = before * after
             miss = tags - odds / (1 + odds)
-            slope = np.bincount(tokens.features.ravel(), np.repeat(miss, tokens.features.shape[1]), len(self.weights))
+            slope = sum(np.bincount(column, miss, len(self.weights)) for column in tokens.features.T)
             slope -= 0.05 * self.weights
             slope[-1] = 0.0  # stays at the share of toxic tokens, which unseen words then get
             squares += slope**2
@@ -143,17 +143,15 @@ def derive_tags(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
     return (typical[tokens.features].any(axis=1) & (toxic[tokens.rows] == 1)).astype(np.int64)
 
 
-def fit_field(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> ChainField:
-    """Learn from ``labelled`` (``doc_id``, ``text``, ``toxic``), at most ``fit_documents`` rows of each class.
+def fit_field(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> ChainField:
+    """Learn from ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``toxic``), at most ``fit_documents`` ids of each class.
 
-    The rows are those whose ids hash lowest. Null labels are left out;
-    without any labelled row every token is as likely toxic as not.
+    The ids are those that hash lowest. Null labels are left out; without any
+    labelled document every token is as likely toxic as not.
     """
-    order = F.xxhash64("doc_id", "text")
-    sample = [
-        labelled.filter(F.col("toxic") == label).orderBy(order).limit(fit_documents).select("text", "toxic").toPandas()
-        for label in (0, 1)
-    ]
+    chosen = [labels.filter(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_documents) for t in (0, 1)]
+    # A few thousand ids at most.
+    sample = [docs.join(F.broadcast(ids.select("doc_id", "toxic")), "doc_id").select("text", "toxic").toPandas() for ids in chosen]
     texts = pa.array([x for part in sample for x in part["text"]], pa.string())
     toxic = np.array([x for part in sample for x in part["toxic"]], np.int64)
     field = ChainField(np.zeros((1 << FEATURE_BITS) + 1), np.zeros((2, 2)))
@@ -197,7 +195,7 @@ def learn_toxicity(spark: SparkSession, tables: str) -> ChainField:
     """The field learned from ``labels``, leaving out the fifth of the documents kept for testing."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
-    return fit_field(docs.filter(_fifth() != 0).join(labels, "doc_id"))
+    return fit_field(docs, labels.filter(_fifth() != 0))
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
