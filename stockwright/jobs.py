@@ -41,7 +41,7 @@ def _makers(t: Tables, fuzzy: bool = False) -> M.MakerDictionary:
 def _spellings(inp: S.SyncInputs) -> DataFrame:
     feed = inp.feed.rows.select(F.col("manufacturer").alias("raw"))
     cat = K.read_catalog(inp.products).select(F.col("manufacturer").alias("raw"))
-    return feed.unionByName(cat).where(F.col("raw").isNotNull()).distinct()
+    return feed.unionByName(cat).distinct()
 
 
 def _vendor_texts(rows: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def manufacturer_key(spark: SparkSession, root: str) -> DataFrame:
     """Comparison key of every manufacturer spelling in feeds, catalog and dictionaries."""
     inp = _inputs(spark, root)
     t = inp.tables
-    raws = _spellings(inp).unionByName(t["maker_names"].select(F.col("name").alias("raw")))
+    raws = _spellings(inp).where(F.col("raw").isNotNull()).unionByName(t["maker_names"].select(F.col("name").alias("raw")))
     raws = raws.unionByName(t["maker_aliases"].select(F.col("alias").alias("raw")))
     raws = raws.unionByName(t["maker_aliases"].select(F.col("canonical").alias("raw")))
     return M.manufacturer_key_report(raws.where(F.col("raw").isNotNull()))
@@ -180,7 +180,7 @@ def resolve_manufacturer(spark: SparkSession, root: str, fuzzy: bool = False) ->
 def fuzzy_match(spark: SparkSession, root: str) -> DataFrame:
     """Closest canonical manufacturer for spellings no alias or exact key resolves."""
     inp = _inputs(spark, root)
-    r = M.resolve_column(_spellings(inp), "raw", inp.makers)
+    r = M.resolve_column(_spellings(inp).where(F.col("raw").isNotNull()), "raw", inp.makers)
     probes = r.where(F.col("matched_on") == "new").select(T.manufacturer_key("raw").alias("probe")).distinct()
     return M.fuzzy_manufacturers(probes, inp.makers)
 
@@ -471,15 +471,20 @@ def merge_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reset_files(spark: SparkSession, root: str) -> DataFrame:
-    """Files stuck in processing set ready again; their logged outcomes and saved missing rows dropped."""
+    """Files stuck in processing set ready again; their logged outcomes and saved missing rows dropped.
+
+    The saved missing rows are those of every file that has been worked on.
+    """
     t = Tables(spark, root)
     m = t["feed_manifest"]
     stuck = G.stuck_files(m)
     folder = new_run_dir(spark, "reset_files")
     sinks.write_snapshot(G.set_status(m, stuck, "ready", t.manifest_bound), path_join(folder, "feed_manifest"))
-    inp = _inputs(spark, root)
-    saved = S.missing_rows(inp, S.quantity_frame(inp))
-    sinks.write_missing(G.drop_files(saved, stuck, t.manifest_bound), path_join(folder, "missing"))
+    worked_on = m.where(F.col("status").isin("ready", "processing")).withColumn("status", F.lit("ready"))
+    inp = S.sync_inputs(t, manifest=worked_on)
+    store = path_join(folder, "missing")
+    sinks.write_missing(S.missing_rows(inp, S.quantity_frame(inp)), store)
+    sinks.forget_missing(spark, store, stuck)
     log = G.drop_files(_log(t), stuck, t.manifest_bound)
     sinks.write_snapshot(log, path_join(folder, "row_status_log"))
     return spark.read.parquet(path_join(folder, "row_status_log")).select("event_id", "file_key", "row_index", "status")
@@ -499,7 +504,7 @@ def datasheet_repair(spark: SparkSession, root: str) -> DataFrame:
     urls = G.datasheet_urls(exclude_failed_ids(spark, root))
     folder = path_join(new_run_dir(spark, "datasheet_repair"), "datasheet_urls")
     sinks.write_csv_export(urls, folder)
-    back = spark.read.option("header", True).schema("Part_Id bigint, Part_Number string, Datasheet_URL string").csv(folder)
+    back = spark.read.option("header", True).options(**sinks.CSV_OPTIONS).schema("Part_Id bigint, Part_Number string, Datasheet_URL string").csv(folder)
     return back
 
 
@@ -606,7 +611,7 @@ def update_meta(spark: SparkSession, root: str) -> DataFrame:
     """Ordered meta entries of a full update for every ready row."""
     from .operators import payloads as P
 
-    rows = H.apply_update_aliases(FD.read_feed(spark, root)).withColumn("_am", P.attr_map("attrs"))
+    rows = H.set_key_fields(H.apply_update_aliases(FD.read_feed(spark, root))).withColumn("_am", P.attr_map("attrs"))
     return rows.select("file_key", "row_index", P.update_meta(F.col("_am")).alias("meta_data"))
 
 

@@ -52,11 +52,22 @@ def apply_update_aliases(rows: DataFrame, aliases: dict[str, str] = UPDATE_ALIAS
     return merge_keys(r)
 
 
+def set_key_fields(rows: DataFrame) -> DataFrame:
+    """Attrs whose ``part_number`` and ``manufacturer`` are those of the row, as its file's column mapping found them."""
+    attrs = F.col("attrs")
+    for name in ("part_number", "manufacturer"):
+        value = trim_ws(F.col(name))
+        own = F.array(F.struct(F.lit(name).alias("key"), value.alias("value")))
+        others = F.filter(attrs, lambda e: e["key"] != name)
+        attrs = F.when(value != "", F.concat(others, own)).otherwise(attrs)
+    return rows.withColumn("attrs", attrs)
+
+
 def clean_create_rows(rows: DataFrame, aliases: dict[str, str] = CREATE_ALIASES) -> DataFrame:
-    """Attrs for product creation: create-dialect keys, create aliases, values trimmed, placeholders blanked."""
+    """Attrs for product creation: create-dialect keys, create aliases, values trimmed, placeholders blanked, key fields as mapped."""
     r = rekey(rows, lambda k: _aliased(create_key(k), aliases))
     r = merge_keys(r)
-    return r.withColumn(
+    cleaned = r.withColumn(
         "attrs",
         F.transform(
             "attrs",
@@ -66,6 +77,7 @@ def clean_create_rows(rows: DataFrame, aliases: dict[str, str] = CREATE_ALIASES)
             ),
         ),
     )
+    return set_key_fields(cleaned)
 
 
 def reject_invalid_rows(rows: DataFrame) -> DataFrame:

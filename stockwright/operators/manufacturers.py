@@ -177,8 +177,8 @@ def _spellings_sql() -> str:
     from ..sources.feed import READY_FEED_FIELDS_SQL
 
     return f"""
-SELECT manufacturer AS raw FROM ({READY_FEED_FIELDS_SQL}) WHERE manufacturer IS NOT NULL
-UNION SELECT manufacturer FROM ({READ_CATALOG_SQL}) WHERE manufacturer IS NOT NULL
+SELECT manufacturer AS raw FROM ({READY_FEED_FIELDS_SQL})
+UNION SELECT manufacturer FROM ({READ_CATALOG_SQL})
 """
 
 

@@ -114,10 +114,11 @@ def insert_products(catalog: DataFrame, creates: DataFrame) -> tuple[DataFrame,
 
     A SKU is taken if the catalog holds it or an earlier create (lowest
     ``(file_key, row_index)``) uses it. Returns ``(inserted, rejected)``;
-    inserted rows carry their new ``id``.
+    inserted rows carry their new ``id``. An empty SKU is never taken.
     """
     taken = catalog.where(F.col("sku").isNotNull() & (F.col("sku") != "")).select("sku").distinct()
-    first = creates.groupBy("sku").agg(F.min(F.struct("file_key", "row_index")).alias("_f"))
+    named = creates.where(F.col("sku") != "")
+    first = named.groupBy("sku").agg(F.min(F.struct("file_key", "row_index")).alias("_f"))
     c = creates.join(first, "sku", "left")
     is_first = (F.col("file_key") == F.col("_f.file_key")) & (F.col("row_index") == F.col("_f.row_index"))
     c = c.withColumn("_first", F.coalesce(is_first, F.lit(True))).drop("_f")
@@ -172,10 +173,15 @@ MERGE_MANIFEST_SQL = _merge_manifest_sql()
 def upsert_meta_entries(meta: Column, entries: Column) -> Column:
     """``meta`` with every entry whose key ``entries`` holds set to that value; new keys appended in order.
 
-    ``entries`` is an ``array<struct<key, value>>`` with unique keys; repeated
+    ``entries`` is an ``array<struct<key, value>>`` ; of a repeated key the last entry counts. Repeated
     keys of ``meta`` all take the new value, so the first one still reads it.
     """
     m = F.coalesce(meta, F.array().cast("array<struct<id:bigint,key:string,value:string>>"))
+    given = F.coalesce(entries, F.array().cast("array<struct<key:string,value:string>>"))
+    entries = F.when(
+        entries.isNotNull(),
+        F.filter(given, lambda e, i: ~F.exists(F.slice(given, i + 2, F.size(given)), lambda later: later["key"] == e["key"])),
+    )
     new = F.map_from_entries(F.coalesce(entries, F.array().cast("array<struct<key:string,value:string>>")))
     replaced = F.transform(m, lambda e: F.when(F.map_contains_key(new, e["key"]), e.withField("value", F.try_element_at(new, e["key"]))).otherwise(e))
     fresh = F.filter(F.coalesce(entries, F.array().cast("array<struct<key:string,value:string>>")), lambda p: ~F.exists(m, lambda e: e["key"] == p["key"]))

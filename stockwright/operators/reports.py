@@ -84,7 +84,7 @@ def high_water_mark(log: DataFrame, progress: DataFrame, sequenced: DataFrame, s
     """Row up to which each file has advanced, capped at its size, and the unlogged rows below it."""
     ends = log.groupBy("file_key").agg((F.max("batch_start") + size).alias("_end"))
     p = progress.select("file_key", "total").join(ends, "file_key", "left")
-    p = p.withColumn("mark", F.coalesce(F.least(F.col("total"), F.col("_end")), F.lit(0)).cast("long")).select("file_key", "mark")
+    p = p.withColumn("mark", F.when(F.col("_end").isNull(), 0).otherwise(F.least(F.col("total"), F.col("_end"))).cast("long")).select("file_key", "mark")
     logged = log.select("file_key", "row_index").distinct()
     below = sequenced.join(p, "file_key").where(F.col("seq") < F.col("mark"))
     gaps = below.join(logged, ["file_key", "row_index"], "left_anti").groupBy("file_key").agg(F.count(F.lit(1)).alias("gaps"))
@@ -110,13 +110,13 @@ LOG_LINE = r"^\[(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\] \[([^\]]*)\] (.*)$"
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """Stamped lines ``[YYYY-MM-DD HH:MM:SS] [ENV] message`` with their parts; others drop."""
+    """Stamped lines ``[YYYY-MM-DD HH:MM:SS] [ENV] message`` with their parts; others drop. A date that doesn't exist gives a null stamp."""
     t = F.col("text")
     ok = t.isNotNull() & (F.trim(t) != "") & t.rlike(LOG_LINE)
     parsed = lines.where(ok).select(
         "line_id",
         "log_name",
-        F.to_timestamp(F.regexp_extract(t, LOG_LINE, 1), "yyyy-MM-dd HH:mm:ss").alias("ts"),
+        F.try_to_timestamp(F.regexp_extract(t, LOG_LINE, 1), F.lit("yyyy-MM-dd HH:mm:ss")).alias("ts"),
         F.regexp_extract(t, LOG_LINE, 2).alias("env"),
         F.regexp_extract(t, LOG_LINE, 3).alias("message"),
     )
@@ -229,7 +229,7 @@ FROM b
 HIGH_WATER_MARK_SQL = f"""
 WITH p AS ({FILE_PROGRESS_SQL}),
 e AS (SELECT file_key, max(batch_start) + 20 AS end_row FROM row_status_log GROUP BY file_key),
-m AS (SELECT p.file_key, coalesce(least(p.total, e.end_row), 0) AS mark FROM p LEFT JOIN e ON p.file_key = e.file_key),
+m AS (SELECT p.file_key, CASE WHEN e.end_row IS NULL THEN 0 ELSE least(p.total, e.end_row) END AS mark FROM p LEFT JOIN e ON p.file_key = e.file_key),
 s AS ({_sequenced_sql()}),
 g AS (
     SELECT s.file_key, count(*) AS gaps FROM s JOIN m ON s.file_key = m.file_key

@@ -16,7 +16,7 @@ from ..functions.dictionaries import DEFAULT_BUCKET_MARKER, DEFAULT_MIRROR_MARKE
 from ..functions.text import nonempty, normalize_text
 from ..operators import payloads as P
 from ..operators.categories import ensure_categories, read_taxonomy_candidates, resolve_category_taxonomy, vendor_category
-from ..operators.harmonize import apply_update_aliases
+from ..operators.harmonize import apply_update_aliases, set_key_fields
 from ..session import checkpoint_frame, cut_lineage, path_join
 from ..sources.sinks import write_missing, write_snapshot
 from .sync import FULL, OUTCOME_COLUMNS, SyncInputs, matched_frame, missing_rows, note
@@ -129,7 +129,7 @@ def full_frame(inp: SyncInputs, keep_existing: bool = False, mirror: str = DEFAU
     m = m.withColumn("vendor_category", vendor_category(m))
     # Materialised once: the distinct category texts and the payloads both
     # read this frame, so the feed scan and catalog join run a single time.
-    m = cut_lineage(apply_update_aliases(m))
+    m = cut_lineage(set_key_fields(apply_update_aliases(m.withColumn("feed_attrs", F.col("attrs")))))
     m, grown = with_categories(inp, m, keep_existing)
     m = m.withColumn("_am", P.attr_map("attrs")).withColumn("_cur", current_meta(F.col("p_meta_data")))
     payload = P.full_update_payload(F.col("attrs"), F.col("_am"), F.col("product_id"), F.col("part_number"), F.col("manufacturer"), mirror)
@@ -168,7 +168,8 @@ def run_full_sync(inp: SyncInputs, folder: str, keep_existing: bool = False) ->
     updates = frame.where(F.col("reason") == "changed").select("file_key", "row_index", "payload")
     write_snapshot(updates, path_join(folder, "updates"))
     write_snapshot(grown, path_join(folder, "store_categories"))
-    write_missing(missing_rows(inp, frame), path_join(folder, "missing"))
+    unmatched = missing_rows(inp, frame.withColumn("attrs", F.col("feed_attrs")))
+    write_missing(unmatched, path_join(folder, "missing"))
     return spark.read.parquet(path_join(folder, "updates"))
 
 

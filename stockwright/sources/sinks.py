@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_file_key
+from ..session import cut_lineage
 
 MISSING_PARTITIONS = ("clean_file_key", "leaf_slug")
 
@@ -25,14 +26,37 @@ def write_snapshot(df: DataFrame, folder: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(folder)
 
 
-def write_missing(missing: DataFrame, root: str) -> None:
+# How saved rows are read: by name, so that an empty save has columns and a slug like "0402" stays text.
+SAVED_MISSING = (
+    "file_key string, row_index bigint, part_number string, manufacturer string, category string,"
+    " attrs array<struct<key:string,value:string>>, clean_file_key string, leaf_slug string"
+)
+
+# Keeps white space, quotes and line breaks inside cells.
+CSV_OPTIONS = {
+    "quoteAll": True, "escape": '"', "multiLine": True, "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+def write_missing(missing: DataFrame, root: str, files: DataFrame | None = None) -> None:
     """Save unmatched rows partitioned by clean file key and leaf slug.
 
-    Only the partitions present in ``missing`` are replaced, so a rerun of a
-    file replaces its earlier save instead of appending to it.
+    Every earlier group of the files in ``missing``, and of ``files``
+    (``file_key``), is replaced. A group that has no rows any more is
+    overwritten with a row without a ``row_index``, which readers skip.
     """
     out = missing.withColumn("clean_file_key", clean_file_key("file_key"))
-    chunk = F.floor(F.col("row_index") / F.lit(ROWS_PER_WRITER))
+    rerun = out.select("clean_file_key")
+    if files is not None:
+        rerun = rerun.union(files.select(clean_file_key("file_key")))
+    groups = read_saved_missing(missing.sparkSession, root).select(*MISSING_PARTITIONS).distinct()
+    gone = groups.join(rerun.distinct(), "clean_file_key", "left_semi").join(
+        out.select(*MISSING_PARTITIONS).distinct(), list(MISSING_PARTITIONS), "left_anti"
+    )
+    # Read before the partitions are overwritten.
+    out = out.unionByName(cut_lineage(gone), allowMissingColumns=True)
+    chunk = F.floor(F.coalesce("row_index", F.lit(0)) / F.lit(ROWS_PER_WRITER))
     out = out.repartition(*[F.col(c) for c in MISSING_PARTITIONS], chunk)
     (
         out.write.mode("overwrite")
@@ -42,16 +66,25 @@ def write_missing(missing: DataFrame, root: str) -> None:
     )
 
 
+def forget_missing(spark: SparkSession, root: str, files: DataFrame) -> None:
+    """Drop the saved missing rows of ``files`` (``file_key``)."""
+    write_missing(read_saved_missing(spark, root).drop("clean_file_key").limit(0), root, files)
+
+
 def read_saved_missing(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(root)
+    """All saved rows; none if nothing was saved yet."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], SAVED_MISSING)
+    return spark.read.schema(SAVED_MISSING).parquet(root).where(F.col("row_index").isNotNull())
 
 
 def read_missing(spark: SparkSession, root: str, slug: str, clean_key: str) -> DataFrame:
     """One saved group; partition filters prune the scan to that folder. An absent group is empty."""
-    df = spark.read.parquet(root)
+    df = read_saved_missing(spark, root)
     return df.where((F.col("leaf_slug") == slug) & (F.col("clean_file_key") == clean_key))
 
 
 def write_csv_export(df: DataFrame, folder: str) -> None:
     """CSV with a header line, for hand-off to tools outside Spark."""
-    df.write.mode("overwrite").option("header", True).csv(folder)
+    df.write.mode("overwrite").option("header", True).options(**CSV_OPTIONS).csv(folder)

@@ -2,10 +2,9 @@
 
 The manifest and the record table are both read as streams; each micro-batch
 names the files whose entries or records arrived. Those files are looked up
-in the manifest as it stands (latest entry per file), and the ready ones not
-reconciled by an earlier batch are synced with the batch quantity sync on
-just those files. A file whose header record has not arrived gives no rows
-and is taken again when more of its records arrive. Outcomes and updates are
+in the manifest as it stands (latest entry per file), and the ready ones are
+synced with the batch quantity sync, leaving out the rows that an earlier batch
+reconciled. A file whose records arrive in parts is taken again with each part. Outcomes and updates are
 written to the batch's own partition, so a restart from the stream
 checkpoint neither repeats nor drops rows.
 """
@@ -36,10 +35,10 @@ def _sync_batch(spark: SparkSession, root: str, state: str, manifest_rows: int):
         manifest = spark.read.parquet(table_path(root, "feed_manifest"))
         latest = _latest_entries(manifest.join(bounded_broadcast(touched, manifest_rows), "file_key", "left_semi"))
         ready = latest.where(F.col("status") == READY)
-        done = read_before(spark, state, "outcomes", batch_id, OUTCOME_SCHEMA).select("file_key").distinct()
-        todo = ready.join(bounded_broadcast(done, manifest_rows), "file_key", "left_anti")
-        inp = sync_inputs(Tables(spark, root), manifest=todo)
+        done = read_before(spark, state, "outcomes", batch_id, OUTCOME_SCHEMA).select("file_key", "row_index")
+        inp = sync_inputs(Tables(spark, root), manifest=ready)
         frame = quantity_frame(inp).select(*OUTCOME_COLUMNS, "quantity", "manufacturer")
+        frame = frame.join(done, ["file_key", "row_index"], "left_anti").select(frame.columns)
         frame = frame.persist()
         write_batch(frame.select(*OUTCOME_COLUMNS), state, "outcomes", batch_id)
         write_batch(quantity_payload(frame.where(F.col("reason") == "changed")), state, "updates", batch_id)
