@@ -88,8 +88,15 @@ def _shares(counts: Column) -> Column:
     return let(total, lambda t: F.transform(counts, lambda n: F.when(t > 0, n / t).otherwise(0.0)))
 
 
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "characters", "common_words")
+
+
 def text_measures(docs: DataFrame) -> DataFrame:
-    """``docs`` with counts of words, symbols and repetitions, and both histograms; a null text counts as empty."""
+    """``docs`` with counts of words, symbols and repetitions, and both histograms; a null text counts as empty.
+
+    Columns already named so are replaced.
+    """
+    docs = docs.drop(*MEASURES)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^ \t-\r]"))
     common = F.filter("_words", lambda w: w.isin(COMMON_WORDS))

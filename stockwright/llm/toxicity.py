@@ -149,6 +149,7 @@ def fit_field(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUM
     The ids are those that hash lowest. Null labels are left out; without any
     labelled document every token is as likely toxic as not.
     """
+    docs = docs.select("doc_id", "text")
     chosen = [labels.filter(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_documents) for t in (0, 1)]
     # A few thousand ids at most.
     sample = [docs.join(F.broadcast(ids.select("doc_id", "toxic")), "doc_id").select("text", "toxic").toPandas() for ids in chosen]
