@@ -178,3 +178,62 @@ def test_ranks_are_dense_and_grouped(spark):
     for r in seq:
         by.setdefault(r["g"], []).append(r["seq"])
     assert sorted(by["a"]) == list(range(50)) and sorted(by["b"]) == list(range(7)) and sorted(by["c"]) == [0, 1]
+
+
+MISSING = (
+    "file_key string, row_index bigint, part_number string, manufacturer string, category string,"
+    " attrs array<struct<key:string,value:string>>, leaf_slug string"
+)
+
+
+def test_saved_missing_rows_are_replaced_per_file(spark, tmp_path):
+    from stockwright.sources import sinks
+
+    def saved():
+        return sorted((r.file_key, r.row_index, r.leaf_slug) for r in sinks.read_saved_missing(spark, store).collect())
+
+    def rows(*found):
+        return spark.createDataFrame([(f, i, "p", "m", "c", [], slug) for f, i, slug in found], MISSING)
+
+    store = str(tmp_path / "missing")
+    sinks.write_missing(rows(), store)
+    assert saved() == []
+    sinks.write_missing(rows(("a", 1, "0402"), ("a", 2, "b"), ("z", 1, "b")), store)
+    sinks.write_missing(rows(("a", 1, "0402")), store)
+    assert saved() == [("a", 1, "0402"), ("z", 1, "b")]
+    sinks.forget_missing(spark, store, spark.createDataFrame([("z",)], "file_key string"))
+    assert saved() == [("a", 1, "0402")]
+
+
+def test_mapped_columns_reach_creation_and_empty_sku_keeps_the_part_number(spark):
+    from stockwright.operators.harmonize import clean_create_rows
+
+    attrs = [("part", "X-1"), ("mfr", "Acme"), ("sku", "")]
+    rows = spark.createDataFrame(
+        [("a", 0, "X-1", "Acme", None, attrs)],
+        "file_key string, row_index long, part_number string, manufacturer string, category string, attrs array<struct<key:string,value:string>>",
+    )
+    found = {e.key: e.value for e in clean_create_rows(rows).first().attrs}
+    assert (found["part_number"], found["manufacturer"]) == ("X-1", "Acme")
+
+
+def test_repeated_meta_keys_take_the_last_value(spark):
+    from pyspark.sql import functions as F
+
+    from stockwright.operators.merge import upsert_meta_entries
+
+    row = spark.createDataFrame(
+        [([(1, "a", "old")], [("a", "x"), ("b", "y"), ("a", "z")])],
+        "meta array<struct<id:bigint,key:string,value:string>>, entries array<struct<key:string,value:string>>",
+    )
+    merged = row.select(upsert_meta_entries(F.col("meta"), F.col("entries")).alias("m")).first().m
+    assert [(e.key, e.value) for e in merged] == [("a", "z"), ("b", "y")]
+
+
+def test_a_file_without_events_has_mark_zero(spark):
+    from stockwright.operators.reports import high_water_mark
+
+    log = spark.createDataFrame([("a", 0, 0)], "file_key string, row_index long, batch_start long")
+    progress = spark.createDataFrame([("a", 30), ("b", 30)], "file_key string, total long")
+    rows = spark.createDataFrame([(f, i, i) for f in "ab" for i in range(30)], "file_key string, row_index long, seq long")
+    assert {r.file_key: (r.mark, r.gaps) for r in high_water_mark(log, progress, rows).collect()} == {"a": (20, 19), "b": (0, 0)}
