@@ -8,9 +8,10 @@ linked sets, at least one piece is equal. Documents that share a piece are
 candidates, and candidates are verified on their whole sets.
 
 Documents with equal sets count as one throughout. Of the others that share a
-piece, each is first compared with the best connected one. Only those that
-remain in different components are compared with each other, so a large group
-of copies doesn't lead to all its pairs.
+piece, each is first compared with the best connected one. Those that remain in
+different components are then compared with each other. Where many documents
+share pieces without being similar enough to link, that step's work grows with
+the square of their number.
 """
 
 from __future__ import annotations
