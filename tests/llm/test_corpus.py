@@ -9,12 +9,13 @@ import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stockwright.llm import chat, decontamination, html_text, line_runs, near_duplicates, packing, quality, suffix_tree, toxicity
+from stockwright.llm import chat, decontamination, html_text, line_runs, near_duplicates, packing, quality, repeated_strings, suffix_tree, toxicity
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
@@ -87,6 +88,29 @@ def test_only_later_copies_of_long_passages_are_cut(spark, docs, texts):
     assert all(kept[i] == t for i, t in texts.items() if i not in (12, 14, 15, 16))
 
 
+def test_suffix_order_finds_every_repeated_string():
+    rng = random.Random(1)
+    for _ in range(200):
+        size, letters = rng.choice([3, 5, 8]), rng.choice([b"ab", b"abc", b"a", b"\x00a\xf4"])
+        segments = [bytes(rng.choice(letters) for _ in range(rng.randint(size, 30))) for _ in range(rng.randint(1, 6))]
+        count = Counter(s[i : i + size] for s in segments for i in range(len(s) - size + 1))
+        expected = [[count[s[i : i + size]] > 1 for i in range(len(s) - size + 1)] for s in segments]
+        assert [x.tolist() for x in repeated_strings.repeated_places(segments, size)] == expected
+
+
+def test_repeated_strings_are_cut_wherever_they_stand(spark, docs, texts):
+    size = 150
+    raw = {i: (t or "").encode() for i, t in texts.items()}
+    count = Counter(t[k : k + size] for t in raw.values() for k in range(len(t) - size + 1))
+    marked = repeated_strings.mark_repeats(docs.withColumn("removed", F.lit("replaced")), spark, size)
+    assert marked.columns == [*docs.columns, "kept", "removed"]
+    for row in marked.collect():
+        own = raw[row.doc_id]
+        covered = {k + j for k in range(len(own) - size + 1) if count[own[k : k + size]] > 1 for j in range(size)}
+        assert bytes(row.kept) == bytes(b for k, b in enumerate(own) if k not in covered)
+        assert {k for s in row.removed for k in range(s.start, s.start + s.length)} == covered
+
+
 def test_benchmark_passages_are_found(spark, docs, texts):
     item = " ".join(words(texts[3])[20:34]).upper().replace(" ", " - ")
     benchmark = spark.createDataFrame([(7, item), (8, "é"), (9, None), (10, "")], "item_id long, text string")
@@ -172,3 +196,4 @@ def test_empty_tables_give_empty_results(spark, docs):
     assert near_duplicates.near_duplicates(none, spark).count() == 0
     assert line_runs.drop_repeated_lines(none, spark).count() == 0
     assert quality.judge(none, spark).count() == 0
+    assert repeated_strings.mark_repeats(none, spark).count() == 0
