@@ -10,8 +10,8 @@ again meet in a task. There a suffix array brings equal strings together:
    order, since its successor already has its place.
 3. Neighbours with ``size`` bytes or more in common are repeated strings.
 
-Equal texts, and then equal segments, take part as at most two copies, which
-is enough to show that they repeat, and all copies share the result.
+Equal segments take part as at most two copies, which is enough to show that
+they repeat, and all copies share the result.
 """
 
 from __future__ import annotations
@@ -34,7 +34,6 @@ SORTED_TOGETHER = 200_000  # suffixes
 
 _PLACE = np.uint64((1 << 22) - 1)
 _SPAN = pa.struct({"start": pa.int64(), "length": pa.int64()})
-_SEGMENT = "key long, segment long, start long, n long"
 
 
 def piece_hashes(data: np.ndarray) -> np.ndarray:
@@ -168,11 +167,10 @@ def _segments(texts: DataFrame, size: int) -> DataFrame:
             rows = np.searchsorted(offsets, starts, "right") - 1
             hashes = hash_spans(data, starts, starts + counts + size - 1)
             at = pa.array(rows)
-            columns = [part.column("text_id").take(at), part.column("copies").take(at)]
-            columns += [pa.array(x) for x in (keys.view(np.int64), hashes.view(np.int64), starts - offsets[rows], counts)]
-            yield pa.RecordBatch.from_arrays(columns, ["text_id", "copies", "key", "segment", "start", "n"])
+            columns = [pa.array(x) for x in (keys.view(np.int64), hashes.view(np.int64), starts - offsets[rows], counts)]
+            yield pa.RecordBatch.from_arrays([part.column("row").take(at), *columns], ["row", "key", "segment", "start", "n"])
 
-    return texts.mapInArrow(cut, f"text_id binary, copies long, {_SEGMENT}")
+    return texts.mapInArrow(cut, "row long, key long, segment long, start long, n long")
 
 
 def _with_bytes(wanted: DataFrame, size: int) -> DataFrame:
@@ -231,28 +229,20 @@ def mark_repeats(docs: DataFrame, spark: SparkSession, size: int = SIZE) -> Data
     Columns of ``docs`` with the names of the two new ones are replaced.
     """
     folder = new_run_dir(spark, "repeated-strings")
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    docs = docs.drop("kept", "removed").withColumn("text", text)
-    own = docs.select(F.struct(*docs.columns).alias("doc"), "text", F.unhex(F.md5("text")).alias("text_id"))
-    long = own.filter(F.octet_length("text") >= size).select("text_id", "text", F.xxhash64("doc").alias("row"))
-    chosen = long.groupBy("text_id").agg(F.count("*").alias("copies"), F.min("row").alias("row"))
-    texts = stored(long.join(chosen, ["text_id", "row"]).drop("row"), f"{folder}/texts")
-    segments = stored(_segments(texts, size), f"{folder}/segments")
-    place = F.struct("text_id", "start", "n")
-    distinct = segments.groupBy("key", "segment").agg(F.min(place).alias("place"), F.sum("copies").alias("copies"))
-    shared = distinct.groupBy("key").agg(F.sum("copies").alias("_all")).filter("_all > 1").select("key")
-    asked = (
-        distinct.join(shared, "key")
-        .groupBy("place.text_id")
-        .agg(F.collect_list(F.struct("key", "segment", "copies", "place.start", "place.n")).alias("asked"))
-    )
-    found = _with_bytes(texts.join(asked, "text_id").select("text", "asked"), size)
+    docs = docs.drop("kept", "removed").withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), f"{folder}/docs")
+    segments = stored(_segments(numbered.select("row", "doc.text"), size), f"{folder}/segments")
+    shared = segments.groupBy("key").agg(F.count("*").alias("_all")).filter("_all > 1").select("key")
+    segments = stored(segments.join(shared, "key", "left_semi"), f"{folder}/shared")
+    distinct = segments.groupBy("key", "segment").agg(F.min(F.struct("row", "start", "n")).alias("place"), F.count("*").alias("copies"))
+    asked = distinct.groupBy("place.row").agg(F.collect_list(F.struct("key", "segment", "copies", "place.start", "place.n")).alias("asked"))
+    found = _with_bytes(numbered.select("row", "doc.text").join(asked, "row").select("text", "asked"), size)
     repeats = stored(_repeats(found.repartition("key").sortWithinPartitions("key"), size), f"{folder}/repeats")
     span = F.struct((F.col("start") + F.col("at")).alias("start"), (F.col("places") + size - 1).alias("length"))
-    spans = segments.join(repeats, ["key", "segment"]).groupBy("text_id").agg(F.collect_set(span).alias("spans"))
-    marked = own.join(spans, "text_id", "left").select("doc", "spans")
-    schema = f"struct<{docs.select(F.struct(*docs.columns).alias('d')).schema['d'].dataType.simpleString()[7:]}"
-    return marked.mapInArrow(_cut, f"doc {schema}, kept binary, removed array<struct<start:long,length:long>>").select("doc.*", "kept", "removed")
+    spans = segments.join(repeats, ["key", "segment"]).groupBy("row").agg(F.collect_list(span).alias("spans"))
+    marked = numbered.join(spans, "row", "left").select("doc", "spans")
+    doc = numbered.schema["doc"].dataType.simpleString()
+    return marked.mapInArrow(_cut, f"doc {doc}, kept binary, removed array<struct<start:long,length:long>>").select("doc.*", "kept", "removed")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
