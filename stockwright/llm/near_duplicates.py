@@ -9,9 +9,9 @@ candidates, and candidates are verified on their whole sets.
 
 Documents with equal sets count as one throughout. Of the others that share a
 piece, each is first compared with the best connected one. Those that remain in
-different components are then compared with each other. Where many documents
-share pieces without being similar enough to link, that step's work grows with
-the square of their number.
+different components are then compared with each other, first by sketches of
+their whole sets. Where many documents share pieces without being similar
+enough to link, the sketch comparisons grow with the square of their number.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from .textbytes import LOWER, SPACE, buffer_of, hash_spans, mix, spans, text_sli
 
 SHINGLE_WORDS = 3
 SIMILARITY = 0.9
+SKETCH_WORDS = 16  # of 64 bits
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -70,18 +71,26 @@ def sketch_keys(shingles: np.ndarray, similarity: float) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
+def whole_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A parity sketch of fixed length, for comparing two sets of any sizes."""
+    odd = np.bincount((shingles & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sketches(docs: DataFrame, size: int, similarity: float) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            counts, hashes, keys = [], [], []
+            counts, hashes, keys, bits = [], [], [], []
             for own in shingle_sets(part.column("text"), size):
                 counts.append(len(own))
                 hashes.append(int(mix(own).sum(dtype=np.uint64).view(np.int64)))
                 keys.append(sketch_keys(own, similarity) if len(own) else np.zeros(0, np.int64))
+                bits.append(whole_sketch(own))
             columns = [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(hashes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_hash", "keys"])
+            columns.append(pa.array(bits, pa.list_(pa.int64())))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_hash", "keys", "bits"])
 
-    return docs.mapInArrow(sketch, "doc_id long, n_shingles long, set_hash long, keys array<long>")
+    return docs.mapInArrow(sketch, "doc_id long, n_shingles long, set_hash long, keys array<long>, bits array<long>")
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
@@ -153,10 +162,16 @@ def near_duplicates(docs: DataFrame, spark: SparkSession, size: int = SHINGLE_WO
                 "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
             )
             split = known.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("z")).filter("a != z").select("key")
-            known = stored(known.join(split, "key"), f"{folder}/split")
-            other = known.select("key", F.col("doc_id").alias("_id"), F.col("component").alias("_component"))
-            pairs = known.join(other, "key").filter((F.col("doc_id") < F.col("_id")) & (F.col("component") != F.col("_component")))
-            pairs = pairs.select(F.col("doc_id").alias("a"), F.col("_id").alias("b")).join(tested, ["a", "b"], "left_anti")
+            words = [F.col("bits")[k].alias(f"bits_{k}") for k in range(SKETCH_WORDS)]
+            known = stored(known.join(split, "key").join(filled.select("doc_id", "n_shingles", *words), "doc_id"), f"{folder}/split")
+            other = known.withColumnsRenamed({c: f"_{c}" for c in known.columns if c != "key"})
+            # Whole sketches differ in no more bits than the sets in shingles, so most pairs end here.
+            differ = sum(F.bit_count(F.col(f"bits_{k}").bitwiseXOR(F.col(f"_bits_{k}"))) for k in range(SKETCH_WORDS))
+            most = (F.col("n_shingles") + F.col("_n_shingles")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+            pairs = known.join(other, "key").filter(
+                (F.col("doc_id") < F.col("_doc_id")) & (F.col("component") != F.col("_component")) & (differ <= most)
+            )
+            pairs = pairs.select(F.col("doc_id").alias("a"), F.col("_doc_id").alias("b")).join(tested, ["a", "b"], "left_anti")
         tested = stored(pairs.distinct(), f"{folder}/pairs-{step}")
         links = links.unionByName(stored(_verified(tested, sets, similarity), f"{folder}/links-{step}"))
     found = components(links, f"{folder}/components-1").withColumnRenamed("id", "doc_id")
