@@ -232,7 +232,8 @@ def mark_repeats(docs: DataFrame, spark: SparkSession, size: int = SIZE) -> Data
     docs = docs.drop("kept", "removed").withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
     numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), f"{folder}/docs")
     segments = stored(_segments(numbered.select("row", "doc.text"), size), f"{folder}/segments")
-    shared = segments.groupBy("key").agg(F.count("*").alias("_all")).filter("_all > 1").select("key")
+    # Stored, so that the join below stands alone and Spark can split a frequent key.
+    shared = stored(segments.groupBy("key").agg(F.count("*").alias("_all")).filter("_all > 1").select("key"), f"{folder}/keys")
     segments = stored(segments.join(shared, "key", "left_semi"), f"{folder}/shared")
     distinct = segments.groupBy("key", "segment").agg(F.min(F.struct("row", "start", "n")).alias("place"), F.count("*").alias("copies"))
     asked = distinct.groupBy("place.row").agg(F.collect_list(F.struct("key", "segment", "copies", "place.start", "place.n")).alias("asked"))
