@@ -19,6 +19,7 @@ from stockwright.llm.toxicity import learn_toxicity, tag_toxicity
 from stockwright.session import new_run_dir
 
 TOXIC_FROM = 0.5
+SIMILAR_FROM = 0.8
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +34,8 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares nine tenths of its five-word shingles."""
-    return keep_one_of_each(docs, spark)
+    """One document of each group that shares four fifths of its five-word shingles."""
+    return keep_one_of_each(docs, spark, similarity=SIMILAR_FROM)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

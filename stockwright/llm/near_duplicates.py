@@ -1,10 +1,12 @@
 """Near-duplicate documents by parity sketches of their word shingles.
 
-Every shingle flips one bit of a sketch, so the bits in which two sketches
-differ are at most as many as the shingles in which the sets differ. Two sets
-similar enough to be linked differ in at most ``d`` shingles, where ``d``
-follows from their size band. A sketch is cut into ``d + 1`` pieces: of two
-linked sets, at least one piece is equal. Documents that share a piece are
+Every shingle flips its own pattern of bits in one piece of a sketch, so the
+pieces in which two sketches differ are at most as many as the shingles in
+which the sets differ. Two sets similar enough to be linked differ in at most
+``d`` shingles, where ``d`` follows from their size bands. Of ``d + 1 + r``
+pieces, two linked sets have at least ``r + 1`` in common. Pieces of few
+shingles say little, so each set leaves out its ``r`` emptiest: the fullest
+piece in common is never among them. Documents that share a piece are
 candidates, and candidates are verified on their whole sets.
 
 Documents with equal sets count as one throughout. Of the others that share a
@@ -54,20 +56,23 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def sketch_keys(shingles: np.ndarray, similarity: float) -> np.ndarray:
-    """Hashes of the sketch pieces, for the set's own size band and for the next one.
+    """Hashes of the fuller sketch pieces, for the set's own size band and for the next one.
 
-    Sets similar enough lie in the same or in neighbouring bands.
+    Sets similar enough lie in the same or in neighbouring bands, so they meet
+    in the pieces for the higher band, or for the one after their own.
     """
     step = math.log(1 / similarity)
     band = int(math.log(len(shingles)) / step)
+    flipped = np.concatenate((np.zeros(1, np.uint64), np.bitwise_xor.accumulate(shingles)))
     keys = []
     for b in (band, band + 1):
-        largest = math.exp((b + 1) * step)
-        pieces = int(2 * largest * (1 - similarity) / (1 + similarity)) + 1
-        sketch = np.zeros(pieces, np.uint64)
-        bits = np.uint64(1) << (shingles >> np.uint64(58))
-        np.bitwise_xor.at(sketch, (shingles % np.uint64(pieces)).astype(np.int64), bits)
-        keys.append(mix(sketch ^ mix(np.arange(pieces, dtype=np.uint64) + np.uint64(b << 32))))
+        most = int((math.exp(b * step) + math.exp((b + 1) * step)) * (1 - similarity) / (1 + similarity))
+        spare = most // 4
+        pieces = np.arange(most + 2 + spare, dtype=np.uint64)
+        # Shingles are sorted, so each piece is a range of them.
+        bounds = np.searchsorted(shingles >> np.uint64(32), (pieces << np.uint64(32)) // pieces[-1])
+        own = mix(flipped[bounds[1:]] ^ flipped[bounds[:-1]] ^ mix(pieces[:-1] + np.uint64(b << 32)))
+        keys.append(own[np.lexsort((own, np.diff(bounds)))[spare:]])
     return np.concatenate(keys).view(np.int64)
 
 
@@ -124,8 +129,7 @@ def near_duplicates(docs: DataFrame, spark: SparkSession, size: int = SHINGLE_WO
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
 
     Two documents are linked if their sets' intersection is at least
-    ``similarity`` times their union (0.9 or more, since looser limits leave
-    too few shingles per sketch piece). The component is named by the smallest
+    ``similarity`` times their union. The component is named by the smallest
     id that links lead to. Null, empty and blank texts have no shingles and no
     links; rows with a null id stay alone, with a null component; rows that
     share an id are one document for the links.

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stockwright.llm import chat, decontamination, html_text, line_runs, near_duplicates, packing, quality, repeated_strings, suffix_tree, toxicity
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -78,6 +79,28 @@ def test_near_duplicates_match_all_pairs(spark, docs, texts):
     assert {r.doc_id for r in kept.collect()} == set(component.values())
 
 
+def test_similar_sets_share_a_sketch_key():
+    rng = np.random.default_rng(4)
+    for similarity in (0.8, 0.9):
+        for size in [*range(1, 60), *range(60, 1500, 45)]:
+            for added in {0, int(size * (1 - similarity)), int(size * (1 / similarity - 1))}:
+                # As many shingles replaced as the limit allows beside those added.
+                replaced = int((size - similarity * (size + added)) / (1 + similarity) + 1e-9)
+                x = rng.integers(0, 2**64, size + added + replaced, np.uint64)
+                a, b = np.sort(x[:size]), np.sort(x[replaced:])
+                if size - replaced >= similarity * len(x):
+                    keys = [near_duplicates.sketch_keys(s, similarity) for s in (a, b)]
+                    assert np.intersect1d(*keys).size
+
+
+def test_pipeline_drops_copies_that_share_four_fifths(spark):
+    own = [f"w{k}" for k in range(204)]
+    changed = {3: [20, 60, 100], 6: range(20, 200, 30)}  # 15 and 30 of 200 shingles differ
+    rows = [(0, own), *((n, ["x" if k in at else w for k, w in enumerate(own)]) for n, at in changed.items())]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [0, 6]
+
+
 def test_only_later_copies_of_long_passages_are_cut(spark, docs, texts):
     kept = {r.doc_id: r.text for r in line_runs.drop_repeated_lines(docs, spark).collect()}
     assert 12 not in kept  # an exact copy of document 0
