@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
+from .columns import let
 
 # Shorter repeated passages are boilerplate that readers expect, or chance.
 MIN_WORDS = 50
@@ -92,33 +93,29 @@ def repeated_runs(lines: DataFrame, folder: str) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, spark: SparkSession, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without the lines of later copies of passages of at least ``min_words`` words.
 
-    A passage is a run of whole lines; lines are compared exactly, and lines
-    without words belong to no passage. The first copy, in order of
-    ``doc_id``, stays. Documents that lose all their text are dropped; null
-    and empty texts stay as they are. All other columns are kept.
+    A passage is a run of whole lines; lines are compared exactly. Lines
+    without words don't count, so passages may differ in them; those inside a
+    deleted passage go with it. The first copy, in order of ``doc_id``, stays.
+    Documents that lose all their text are dropped; null and empty texts stay
+    as they are. All other columns are kept.
     """
     folder = new_run_dir(spark, "line-runs")
     numbered = _stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("_n")), f"{folder}/docs")
     row = F.struct(F.col("doc.doc_id").alias("doc_id"), "_n")
-    lines = (
-        numbered.select(row.alias("row"), F.posexplode(F.split("doc.text", "\n", -1)).alias("at", "line"))
-        .select("row", "at", F.xxhash64("line").alias("rank"), F.size(F.split(F.trim("line"), r"\s+")).cast("long").alias("words"), "line")
-        .filter(F.col("line").rlike(r"\S"))
-        .drop("line")
+    split = F.split("doc.text", "\n", -1)
+    # Numbered without blank lines, so that paragraphs are neighbours.
+    lines = numbered.select(row.alias("row"), F.posexplode(F.filter(split, lambda line: line.rlike(r"\S"))).alias("at", "line")).select(
+        "row", "at", F.xxhash64("line").alias("rank"), F.size(F.split(F.trim("line"), r"\s+")).cast("long").alias("words")
     )
     runs = repeated_runs(lines, folder).filter(F.col("words") >= min_words)
     cuts = runs.groupBy(F.col("row._n").alias("_n")).agg(F.collect_list(F.struct("at", "size")).alias("cuts"))
-    covered = F.array_distinct(F.flatten(F.transform("cuts", lambda c: F.sequence(c.at, c.at + c.size - 1))))
-    kept = F.array_join(
-        F.filter(
-            F.split("doc.text", "\n", -1), lambda line, i: ~F.array_contains("covered", i)
-        ),
-        "\n",
+    numbers = F.filter(F.transform(split, lambda line, i: F.when(line.rlike(r"\S"), i)), lambda i: i.isNotNull())
+    covered = let(
+        numbers, lambda n: F.array_distinct(F.flatten(F.transform("cuts", lambda c: F.sequence(n[c.at], n[c.at + c.size - 1]))))
     )
-    cut = numbered.join(cuts.select("_n", covered.alias("covered")), "_n", "left").withColumn(
-        "text", F.when(F.col("covered").isNull(), F.col("doc.text")).otherwise(kept)
-    )
-    return cut.filter(F.col("covered").isNull() | F.col("text").rlike(r"\S")).select(
+    kept = let(covered, lambda c: F.array_join(F.filter(split, lambda line, i: ~F.array_contains(c, i)), "\n"))
+    cut = numbered.join(cuts, "_n", "left").withColumn("text", F.when(F.col("cuts").isNull(), F.col("doc.text")).otherwise(kept))
+    return cut.filter(F.col("cuts").isNull() | F.col("text").rlike(r"\S")).select(
         *[F.col("text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns]
     )
 

@@ -111,6 +111,15 @@ def test_only_later_copies_of_long_passages_are_cut(spark, docs, texts):
     assert all(kept[i] == t for i, t in texts.items() if i not in (12, 14, 15, 16))
 
 
+def test_passages_may_hold_blank_lines(spark):
+    rng = random.Random(6)
+    first, second, third = (sentence(rng, 20) for _ in range(3))
+    rows = [(0, f"a\n\n{first}\n\n{second}\n\n{third}\n\nb"), (1, f"\nc\n\n{first}\n \n\n{second}\n{third}\n\nd"), (2, f"{first}\n\n{second}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in line_runs.drop_repeated_lines(docs, spark).collect()}
+    assert kept == {0: rows[0][1], 1: "\nc\n\n\nd", 2: rows[2][1]}
+
+
 def test_suffix_order_finds_every_repeated_string():
     rng = random.Random(1)
     for _ in range(200):
