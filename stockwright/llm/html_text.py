@@ -2,8 +2,9 @@
 
 Every paragraph earns points for its length and its commas, less the share of
 it that is link text. The points go to the elements above it, fewer the
-further up. The element with the most points is the article's container; its
-siblings with a good score of their own are kept with it.
+further up. The element with the most points is the article's container. What
+stands beside it is kept with it: headings, and paragraphs and sections unless
+most of their text is links.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ INLINE = frozenset(
 LEFT_OUT = frozenset(
     "aside audio button canvas dialog fieldset footer form head header iframe input menu nav noscript object script select style svg template textarea title video".split()
 )
-PARAGRAPHS = frozenset("p pre blockquote li dd dt td th h1 h2 h3 h4 h5 h6 figcaption".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | frozenset("p pre blockquote li dd dt td th figcaption".split())
 # Start tags that end an open paragraph or an open element of their own kind.
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
@@ -38,7 +40,7 @@ FURNITURE = re.compile(
     re.IGNORECASE,
 )
 
-KEEP_SIBLING = 0.2
+MAX_LINK_SHARE = 0.5  # of what stands beside the container
 
 
 class PageTree(HTMLParser):
@@ -124,13 +126,24 @@ def main_text(html: str | None) -> str:
         if page.tags[above] == "article":
             best = above
         above = page.parents[above]
+    chars, link_chars = [0] * len(scores), [0] * len(scores)
+    for at, words, links in page.blocks:
+        while at >= 0:
+            chars[at] += len(words)
+            link_chars[at] += links
+            at = page.parents[at]
+    while page.tags[best] != "article" and best > 0 and chars[page.parents[best]] == chars[best]:
+        best = page.parents[best]  # a wrapper, whose siblings are the container's
+    around = page.parents[best]
     kept = [
-        k == best or (page.parents[k] == page.parents[best] and scores[k] >= KEEP_SIBLING * scores[best] > 0)
+        k == best or (page.parents[k] == around and (page.tags[k] in HEADINGS or link_chars[k] <= MAX_LINK_SHARE * chars[k]))
         for k in range(len(scores))
     ]
     for k in range(1, len(kept)):
         kept[k] |= kept[page.parents[k]]
-    return "\n\n".join(words for at, words, _ in page.blocks if kept[at])
+    return "\n\n".join(
+        words for at, words, links in page.blocks if kept[at] or (at == around and links <= MAX_LINK_SHARE * len(words))
+    )
 
 
 def extract_text(pages: DataFrame, column: str = "html") -> DataFrame:

@@ -192,6 +192,15 @@ def test_article_text_is_kept_and_furniture_left_out():
     assert html_text.main_text(None) == html_text.main_text("<p> </p>") == ""
 
 
+def test_text_beside_the_container_is_kept():
+    body = "".join(f"<p>Paragraph {k}, one of several, has enough text to count for something.</p>" for k in range(8))
+    long = "\n\n".join(f"Paragraph {k}, one of several, has enough text to count for something." for k in range(8))
+    links = "<ul><li><a href=x>One other page</a><li><a href=y>Another page</a></ul>"
+    around = "<body><div class=menu>Menu</div><div><h1><a href=t>Head</a></h1><p>Intro</p>{}<div><p>Short end.</p></div>{}</div></body>"
+    for inner in (f"<div>{body}</div>", f"<div><div>{body}</div></div>"):
+        assert html_text.main_text(around.format(inner, links)) == f"Head\n\nIntro\n\n{long}\n\nShort end."
+
+
 def test_toxic_words_are_learned_and_found(spark):
     rng = random.Random(3)
     rows = []
