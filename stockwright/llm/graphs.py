@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     """
     both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), f"{folder}/edges")
     labels = stored(both.groupBy(F.col("a").alias("id")).agg(F.least(F.col("a"), F.min("b")).alias("component")), f"{folder}/labels-0")
-    for step in range(1, 1000):
+    for step in count(1):
         near = both.join(labels, both["b"] == labels["id"]).groupBy("a").agg(F.min("component").alias("near"))
         lower = labels.join(near, labels["id"] == near["a"]).select("id", F.col("component").alias("old"), F.least("component", "near").alias("component"))
         above = labels.select(F.col("id").alias("component"), F.col("component").alias("above"))
@@ -28,5 +30,4 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         new = stored(jumped, f"{folder}/labels-{step}")
         labels = new.select("id", "component")
         if new.filter(F.col("old") != F.col("component")).isEmpty():
-            break
-    return labels
+            return labels

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from stockwright.llm import chat, decontamination, html_text, line_runs, near_duplicates, packing, quality, repeated_strings, suffix_tree, toxicity
+from stockwright.llm import chat, decontamination, graphs, html_text, line_runs, near_duplicates, packing, quality, repeated_strings, suffix_tree, toxicity
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
@@ -101,6 +101,12 @@ def test_pipeline_drops_copies_that_share_four_fifths(spark):
     assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [0, 6]
 
 
+def test_components_are_searched_until_nothing_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(graphs, "range", lambda *_: range(1, 2), raising=False)
+    chain = spark.createDataFrame([(k, k + 1) for k in range(12)], "a long, b long")
+    assert {r.component for r in graphs.components(chain, str(tmp_path / "chain")).collect()} == {0}
+
+
 def test_only_later_copies_of_long_passages_are_cut(spark, docs, texts):
     kept = {r.doc_id: r.text for r in line_runs.drop_repeated_lines(docs, spark).collect()}
     assert 12 not in kept  # an exact copy of document 0
