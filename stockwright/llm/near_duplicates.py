@@ -185,10 +185,22 @@ def near_duplicates(docs: DataFrame, spark: SparkSession, size: int = SHINGLE_WO
 
 
 def keep_one_of_each(docs: DataFrame, spark: SparkSession, size: int = 5, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id; rows with a null id all stay."""
-    found = near_duplicates(docs, spark, size, similarity)
-    copies = found.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each near-duplicate group, one with the smallest id; rows with a null id all stay.
+
+    Rows that share an id are told apart.
+    """
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
+    numbered = stored(numbered, f"{new_run_dir(spark, 'one-of-each')}/docs")
+    named = numbered.filter(F.col("doc.doc_id").isNotNull())
+    found = near_duplicates(named.select(F.col("row").alias("doc_id"), "doc.text"), spark, size, similarity)
+    found = found.select(F.col("doc_id").alias("row"), F.col("component_id").alias("component"))
+    # Only groups of several rows: the row that names a group is in it, and others point to it.
+    others = found.filter(F.col("row") != F.col("component"))
+    members = others.unionByName(others.select(F.col("component").alias("row"), "component").distinct())
+    members = members.join(named.select("row", "doc.doc_id"), "row")
+    first = members.groupBy("component").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    copies = members.join(first, "component").filter(F.col("row") != F.col("first.row")).select("row")
+    return numbered.join(copies, "row", "left_anti").select(*[F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def duplicate_components(spark: SparkSession, tables: str) -> DataFrame:

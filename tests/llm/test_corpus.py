@@ -101,6 +101,15 @@ def test_pipeline_drops_copies_that_share_four_fifths(spark):
     assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [0, 6]
 
 
+def test_copies_are_dropped_by_row(spark):
+    rng = random.Random(9)
+    copied, unique, twice = (sentence(rng, 50) for _ in range(3))
+    rows = [(5, copied), (5, unique), (7, twice), (7, twice), (2, copied), (None, copied)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter(tuple(r) for r in near_duplicates.keep_one_of_each(docs, spark).collect())
+    assert kept == Counter([(5, unique), (7, twice), (2, copied), (None, copied)])
+
+
 def test_components_are_searched_until_nothing_changes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(graphs, "range", lambda *_: range(1, 2), raising=False)
     chain = spark.createDataFrame([(k, k + 1) for k in range(12)], "a long, b long")
