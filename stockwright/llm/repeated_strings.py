@@ -12,6 +12,9 @@ again meet in a task. There a suffix array brings equal strings together:
 
 Equal segments take part as at most two copies, which is enough to show that
 they repeat, and all copies share the result.
+
+Where many different segments hold one anchor, they are cut again at anchors of
+twice the length, which fewer of them share, and so on up to whole strings.
 """
 
 from __future__ import annotations
@@ -25,39 +28,41 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from .graphs import stored
-from .textbytes import buffer_of, hash_spans, mix, text_slices
+from .textbytes import buffer_of, hash_spans, mix, ranges, text_slices
 
 SIZE = 400
 PIECE = 128  # bytes that are hashed to choose an anchor
 BLOCK = 1 << 20  # places looked at together
 SORTED_TOGETHER = 200_000  # suffixes
+CROWDED = 2_000_000  # bytes of different segments with one anchor
 
 _PLACE = np.uint64((1 << 22) - 1)
 _SPAN = pa.struct({"start": pa.int64(), "length": pa.int64()})
 
 
-def piece_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the ``PIECE`` bytes from each place on."""
+def piece_hashes(data: np.ndarray, piece: int) -> np.ndarray:
+    """A hash of the ``piece`` bytes from each place on."""
     hashes = mix(np.ndarray((len(data) - 7,), "<u8", buffer=np.ascontiguousarray(data), strides=(1,)))
     width = 8
-    while width < PIECE:
-        hashes = hashes[:-width] * np.uint64(0x9E3779B97F4A7C15) + hashes[width:]
+    while width < piece:
+        step = min(width, piece - width)
+        hashes = hashes[:-step] * np.uint64(0x9E3779B97F4A7C15) + hashes[step:]
         hashes ^= hashes >> np.uint64(31)
-        width *= 2
+        width += step
     return hashes
 
 
-def segments_of(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def segments_of(data: np.ndarray, offsets: np.ndarray, size: int, piece: int = PIECE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor hash, first place and number of places of each run of strings with one anchor.
 
     Strings lie within one of the rows that ``offsets`` bounds.
     """
     found = []
     for at in range(0, len(data) - size + 1, BLOCK):
-        hashes = piece_hashes(data[at : at + BLOCK + size - 1])
+        hashes = piece_hashes(data[at : at + BLOCK + size - 1], piece)
         # The low bits hold the place, counted down, so that the last of equal pieces is chosen.
         least = (hashes & ~_PLACE) | (_PLACE - np.arange(len(hashes), dtype=np.uint64))
-        width, wanted = 1, size - PIECE + 1
+        width, wanted = 1, size - piece + 1
         while width < wanted:
             step = min(width, wanted - width)
             least = np.minimum(least[:-step], least[step:])
@@ -159,20 +164,44 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2] - edges[::2]
 
 
-def _segments(texts: DataFrame, size: int) -> DataFrame:
+def _segments(texts: DataFrame, size: int, piece: int = PIECE) -> DataFrame:
+    """The segments of whole texts, or of the places in the column ``asked`` if there is one."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             data, offsets = buffer_of(part.column("text"))
-            keys, starts, counts = segments_of(data, offsets, size)
-            rows = np.searchsorted(offsets, starts, "right") - 1
+            rows, before = np.arange(part.num_rows), np.zeros(part.num_rows, np.int64)
+            if "asked" in part.schema.names:
+                asked = part.column("asked")
+                rows = np.repeat(rows, asked.value_lengths().to_numpy())
+                asked = asked.flatten()
+                before, lengths = asked.field("start").to_numpy(), asked.field("n").to_numpy() + size - 1
+                data = data[ranges(offsets[rows] + before, lengths)]
+                offsets = np.concatenate(([0], np.cumsum(lengths)))
+            keys, starts, counts = segments_of(data, offsets, size, piece)
+            own = np.searchsorted(offsets, starts, "right") - 1
             hashes = hash_spans(data, starts, starts + counts + size - 1)
-            at = pa.array(rows)
-            columns = [pa.array(x) for x in (keys.view(np.int64), hashes.view(np.int64), starts - offsets[rows], counts)]
-            yield pa.RecordBatch.from_arrays([part.column("row").take(at), *columns], ["row", "key", "segment", "start", "n"])
+            columns = [pa.array(x) for x in (keys.view(np.int64), hashes.view(np.int64), starts - offsets[own] + before[own], counts)]
+            yield pa.RecordBatch.from_arrays([part.column("row").take(pa.array(rows[own])), *columns], ["row", "key", "segment", "start", "n"])
 
     return texts.mapInArrow(cut, "row long, key long, segment long, start long, n long")
 
 
+def _shared(segments: DataFrame, folder: str) -> DataFrame:
+    """The segments whose key occurs again."""
+    segments = stored(segments, f"{folder}/segments")
+    # Stored, so that the join below stands alone and Spark can split a frequent key.
+    keys = stored(segments.groupBy("key").agg(F.count("*").alias("_all")).filter("_all > 1").select("key"), f"{folder}/keys")
+    return stored(segments.join(keys, "key", "left_semi"), f"{folder}/shared")
+
+
+def _crowded(segments: DataFrame, size: int) -> DataFrame:
+    """The keys with too many different segments for one task."""
+    taken = (F.first("n") + size - 1) * F.least(F.count("*"), F.lit(2))
+    weights = segments.groupBy("key", "segment").agg(taken.alias("weight"))
+    return weights.groupBy("key").agg(F.sum("weight").alias("weight")).filter(F.col("weight") > CROWDED).select("key")
+
+
 def _with_bytes(wanted: DataFrame, size: int) -> DataFrame:
     """The bytes of the segments that each text is asked for."""
 
@@ -231,16 +260,29 @@ def mark_repeats(docs: DataFrame, spark: SparkSession, size: int = SIZE) -> Data
     folder = new_run_dir(spark, "repeated-strings")
     docs = docs.drop("kept", "removed").withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
     numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), f"{folder}/docs")
-    segments = stored(_segments(numbered.select("row", "doc.text"), size), f"{folder}/segments")
-    # Stored, so that the join below stands alone and Spark can split a frequent key.
-    shared = stored(segments.groupBy("key").agg(F.count("*").alias("_all")).filter("_all > 1").select("key"), f"{folder}/keys")
-    segments = stored(segments.join(shared, "key", "left_semi"), f"{folder}/shared")
+    texts = numbered.select("row", "doc.text")
+    piece = PIECE
+    last = _shared(_segments(texts, size), f"{folder}/{piece}")
+    segments = last.limit(0)
+    while piece < size:
+        crowded = stored(_crowded(last, size), f"{folder}/{piece}/crowded")
+        if crowded.isEmpty():
+            break
+        segments = segments.unionByName(last.join(crowded, "key", "left_anti"))
+        asked = last.join(crowded, "key", "left_semi").groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("asked"))
+        piece = min(2 * piece, size)
+        last = _shared(_segments(texts.join(asked, "row"), size, piece), f"{folder}/{piece}")
+    whole = last if piece == size else last.limit(0)  # one string each, so equal ones need no sorting
+    segments = segments if piece == size else segments.unionByName(last)
     distinct = segments.groupBy("key", "segment").agg(F.min(F.struct("row", "start", "n")).alias("place"), F.count("*").alias("copies"))
     asked = distinct.groupBy("place.row").agg(F.collect_list(F.struct("key", "segment", "copies", "place.start", "place.n")).alias("asked"))
-    found = _with_bytes(numbered.select("row", "doc.text").join(asked, "row").select("text", "asked"), size)
+    found = _with_bytes(texts.join(asked, "row").select("text", "asked"), size)
     repeats = stored(_repeats(found.repartition("key").sortWithinPartitions("key"), size), f"{folder}/repeats")
     span = F.struct((F.col("start") + F.col("at")).alias("start"), (F.col("places") + size - 1).alias("length"))
-    spans = segments.join(repeats, ["key", "segment"]).groupBy("row").agg(F.collect_list(span).alias("spans"))
+    equal = whole.groupBy("key", "segment").agg(F.count("*").alias("copies")).filter("copies > 1")
+    strings = whole.join(equal, ["key", "segment"], "left_semi").select("row", F.struct("start", F.lit(size).cast("long").alias("length")).alias("span"))
+    spans = segments.join(repeats, ["key", "segment"]).select("row", span.alias("span")).unionByName(strings)
+    spans = spans.groupBy("row").agg(F.collect_list("span").alias("spans"))
     marked = numbered.join(spans, "row", "left").select("doc", "spans")
     doc = numbered.schema["doc"].dataType.simpleString()
     return marked.mapInArrow(_cut, f"doc {doc}, kept binary, removed array<struct<start:long,length:long>>").select("doc.*", "kept", "removed")

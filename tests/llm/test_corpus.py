@@ -158,6 +158,30 @@ def test_repeated_strings_are_cut_wherever_they_stand(spark, docs, texts):
         assert {k for s in row.removed for k in range(s.start, s.start + s.length)} == covered
 
 
+def test_segments_of_a_frequent_anchor_are_spread(spark, monkeypatch):
+    rng = random.Random(7)
+    size, limit = 400, 12_000
+    short, long, cut = (sentence(rng, 200)[:n] for n in (250, 390, 450))
+    rows = [(k, sentence(rng, 60) + p + sentence(rng, 60)) for k, p in enumerate([short] * 40 + [long] * 40 + [cut] * 40)]
+    sorted_together = []
+
+    def repeats(segments, size):
+        sorted_together.extend(r.n for r in segments.groupBy("key").agg(F.sum(F.octet_length("bytes")).alias("n")).collect())
+        return solve(segments, size)
+
+    solve = repeated_strings._repeats
+    monkeypatch.setattr(repeated_strings, "_repeats", repeats)
+    monkeypatch.setattr(repeated_strings, "CROWDED", limit, raising=False)
+    marked = repeated_strings.mark_repeats(spark.createDataFrame(rows, "doc_id long, text string"), spark, size).collect()
+    assert max(sorted_together, default=0) <= limit
+    count = Counter(t[k : k + size] for _, t in rows for k in range(len(t) - size + 1))
+    for row in marked:
+        own = row.text
+        covered = {k + j for k in range(len(own) - size + 1) if count[own[k : k + size]] > 1 for j in range(size)}
+        assert bool(covered) == (row.doc_id >= 80)
+        assert {k for s in row.removed for k in range(s.start, s.start + s.length)} == covered
+
+
 def test_benchmark_passages_are_found(spark, docs, texts):
     item = " ".join(words(texts[3])[20:34]).upper().replace(" ", " - ")
     benchmark = spark.createDataFrame([(7, item), (8, "é"), (9, None), (10, "")], "item_id long, text string")
