@@ -44,21 +44,30 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.size(F.split(text, pattern, -1)) - 1
 
 
+_PLACE = (1 << 31) - 1  # no array is longer
+
+
+def with_place(hashed: Column, place: Column) -> Column:
+    """32 bits of a hash followed by 31 bits of a place in an array."""
+    return hashed.bitwiseAND(F.lit((1 << 63) - 1 - _PLACE)).bitwiseOR(place.cast("long"))
+
+
+def place_of(placed: Column) -> Column:
+    return placed.bitwiseAND(F.lit(_PLACE).cast("long")).cast("int")
+
+
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window of three words that occurs twice or more.
 
-    Windows are sorted as 39 bits of hash followed by 24 bits of position, so
-    that equal windows stand side by side. The few with a close neighbour are
-    then compared word by word.
+    Windows are sorted by hash and place, so that equal windows stand side by
+    side. The few with a close neighbour are then compared word by word.
     """
-    place = (1 << 24) - 1
-    high = (1 << 63) - 1 - place
 
     def close(ordered: Column) -> Column:
         pairs = F.zip_with(
             F.slice(ordered, 1, F.greatest(F.size(ordered) - 1, F.lit(0))),
             F.slice(ordered, 2, F.size(ordered)),
-            lambda p, q: F.when(q - p <= place, F.array(p, q)),
+            lambda p, q: F.when(q - p <= _PLACE, F.array(p, q)),
         )
         return F.array_distinct(F.flatten(F.array_compact(pairs)))
 
@@ -70,9 +79,9 @@ def _repeated_words(words: Column) -> Column:
 
     hashed = F.transform(
         F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
-        lambda w, i: F.xxhash64(w, words[i + 1], words[i + 2]).bitwiseAND(F.lit(high)).bitwiseOR(i.cast("long")),
+        lambda w, i: with_place(F.xxhash64(w, words[i + 1], words[i + 2]), i),
     )
-    places = F.transform(let(F.sort_array(hashed), close), lambda p: p.bitwiseAND(F.lit(place)).cast("int"))
+    places = F.transform(let(F.sort_array(hashed), close), place_of)
     whole = F.transform(places, lambda i: F.struct(F.slice(words, i + 1, 3).alias("window"), i.alias("place")))
     starts = F.sort_array(F.transform(let(F.sort_array(whole), equal), lambda x: x.place))
     return F.aggregate(

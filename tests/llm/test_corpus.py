@@ -203,6 +203,13 @@ def test_quality_counts(spark, docs, texts):
     assert judged[0].kept and not judged[17].kept
 
 
+def test_places_in_long_texts_stay_apart_from_hashes(spark):
+    places = [0, 1 << 24, (1 << 24) + 5, (1 << 31) - 2]
+    rows = spark.createDataFrame([(i,) for i in places], "i int").withColumn("placed", quality.with_place(F.xxhash64(F.lit("w")), F.col("i")))
+    assert [r.i for r in rows.select(quality.place_of(F.col("placed")).alias("i")).collect()] == places
+    assert rows.select(F.shiftright("placed", 31)).distinct().count() == 1
+
+
 def test_conversations_read_back(spark):
     turns = [
         (1, 0, "user", "a<|done|> b <\\|turn|>\n\\ 😀é<|"),
