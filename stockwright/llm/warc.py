@@ -1,20 +1,21 @@
 """Web archives that hold every payload once.
 
-Pages are written as WARC 1.1 records. Only their headers are shuffled by
+Pages are written as WARC 1.1 records. Their headers alone are shuffled by
 payload digest, which finds the first page of every payload. That page becomes
 a response record; the others become revisit records, which name it instead of
 holding the payload again. All headers are new, whatever archive a page came
-from. Archives are plain text files of bounded size, so that reading can give
-each task whole ones.
+from.
+
+Every record starts with the id of the run that wrote it. The id is drawn after
+the pages were, so no page holds it, and Spark's text reader can cut archives
+of any size into records at that line.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+import uuid
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
@@ -22,15 +23,10 @@ from .graphs import stored
 
 # Bytes from which a revisit record is shorter than the payload.
 MIN_BYTES = 100
-ARCHIVE_BYTES = 32 << 20
 
+BREAK = "\r\n\r\n"
+RUN_FIELD = "WARC-Warcinfo-ID: "
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORDS = pa.schema(
-    {
-        "page_id": pa.int64(), "url": pa.string(), "record_type": pa.string(), "record_id": pa.string(), "refers_to": pa.int64(),
-        "refers_to_record": pa.string(), "payload_bytes": pa.int64(), "payload_digest": pa.string(), "payload": pa.binary(),
-    }
-)
 
 
 def _fields(**values: Column) -> Column:
@@ -38,27 +34,29 @@ def _fields(**values: Column) -> Column:
     return F.concat_ws("\r\n", *[F.concat(F.lit(f"{name.replace('_', '-')}: "), value) for name, value in values.items()])
 
 
-def _record_id(row: Column, run: str) -> Column:
+def _record_id(run: str, page_id: Column, digest: Column, copy: Column) -> Column:
     """The same id each time a task writes the record."""
-    return F.regexp_replace(F.sha2(F.concat(F.lit(run), row.cast("string")), 256), "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "urn:uuid:$1-$2-$3-$4-$5")
+    name = F.sha2(F.concat_ws(" ", F.lit(run), digest, copy, page_id), 256)
+    return F.regexp_replace(name, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "urn:uuid:$1-$2-$3-$4-$5")
 
 
 def _uri(url: Column) -> Column:
     """``url`` with white space and control characters escaped, which would end the header line."""
-    escaped = F.transform(F.split(url, ""), lambda c: F.when(c.rlike(r"^[\x00-\x20\x7F]$"), F.concat(F.lit("%"), F.lpad(F.hex(F.ascii(c)), 2, "0"))).otherwise(c))
-    return F.when(url.rlike(r"[\x00-\x20\x7F]"), F.array_join(escaped, "")).otherwise(url)
+    bad = r"[\x00-\x20\x7F]"
+    escaped = F.transform(F.split(url, ""), lambda c: F.when(c.rlike(bad), F.concat(F.lit("%"), F.lpad(F.hex(F.ascii(c)), 2, "0"))).otherwise(c))
+    return F.when(url.rlike(bad), F.array_join(escaped, "")).otherwise(url)
 
 
 def _first_pages(heads: DataFrame, min_bytes: int) -> DataFrame:
-    """``row`` of each page whose payload an earlier page has, with that page as ``first``."""
+    """``page_id`` and ``digest`` of all pages that share their payload, with the ``first`` page that has it."""
     heads = heads.filter(F.col("bytes") >= min_bytes)
-    place = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "row", "url")
-    firsts = heads.groupBy("digest").agg(F.min(place).alias("first"), F.count("row").alias("n")).filter("n > 1").drop("n")
-    return heads.join(firsts, "digest").filter(F.col("row") != F.col("first.row")).select("row", "first")
+    place = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "url")
+    firsts = heads.groupBy("digest").agg(F.min(place).alias("first"), F.count("digest").alias("n")).filter("n > 1").drop("n")
+    return heads.select("page_id", "digest").distinct().join(firsts, "digest")
 
 
 def write_archives(pages: DataFrame, folder: str, spark: SparkSession, min_bytes: int = MIN_BYTES) -> None:
-    """Write ``pages`` (``page_id``, ``url``, ``html``) as archives to the new folder ``folder``.
+    """Write ``pages`` (``page_id``, ``url``, ``html``) as gzip-compressed archives to the new folder ``folder``.
 
     Of pages with equal payloads of at least ``min_bytes`` the one with the
     smallest id is written as a response, and the others as revisits of it.
@@ -67,21 +65,26 @@ def write_archives(pages: DataFrame, folder: str, spark: SparkSession, min_bytes
     no records.
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
-    numbered = pages.select(
-        F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long"), _uri(F.col("url").cast("string")).alias("url"), html.alias("html"),
+    pages = pages.select(
+        F.col("page_id").cast("long"), _uri(F.col("url").cast("string")).alias("url"), html.alias("html"),
         F.octet_length(html).cast("long").alias("bytes"), F.sha2(html.cast("binary"), 256).alias("digest"),
     )
-    run = new_run_dir(spark, "archives")
-    numbered = stored(numbered, f"{run}/pages")
-    revisits = stored(_first_pages(numbered.drop("html"), min_bytes), f"{run}/revisits")
-    size = numbered.agg(F.sum("bytes")).first()[0] or 0
-    # The payloads move once: the join uses the partitions that the archives are made of.
-    joined = numbered.repartition(size // ARCHIVE_BYTES + 1, "row").join(revisits, "row", "left")
-
-    first, is_first = F.col("first"), F.col("first").isNull()
-    record, original = _record_id(F.col("row"), run), _record_id(first["row"], run)
+    work = new_run_dir(spark, "archives")
+    heads = stored(pages.drop("html"), f"{work}/heads")
+    shared = stored(_first_pages(heads, min_bytes), f"{work}/shared").withColumnsRenamed({"page_id": "_page", "digest": "_digest"})
+    pages = pages.join(shared, F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("digest") == F.col("_digest")), "left")
+    # Only rows that repeat a page need numbers, and then the payloads have to move.
+    repeated = not heads.groupBy("page_id", "digest").count().filter("count > 1").isEmpty()
+    copies = F.row_number().over(Window.partitionBy("page_id", "digest").orderBy("url")) if repeated else F.lit(1)
+    pages = pages.withColumn("copy", copies)
+
+    run = f"urn:uuid:{uuid.uuid4()}"
+    first = F.col("first")
+    is_first = first.isNull() | (first["page_id"].eqNullSafe(F.col("page_id")) & (F.col("copy") == 1))
+    record = _record_id(run, F.col("page_id"), F.col("digest"), F.col("copy"))
+    original = F.when(~is_first, _record_id(run, first["page_id"], F.col("digest"), F.lit(1)))
     now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes"), F.lit("\r\n\r\n"))
+    http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes"), F.lit(BREAK))
     fields = _fields(
         WARC_Type=F.when(is_first, "response").otherwise("revisit"),
         WARC_Record_ID=F.concat(F.lit("<"), record, F.lit(">")),
@@ -93,56 +96,46 @@ def write_archives(pages: DataFrame, folder: str, spark: SparkSession, min_bytes
         WARC_Refers_To_Target_URI=F.when(~is_first, F.coalesce(first["url"], original)),
         WARC_Refers_To_Date=F.when(~is_first, now),
         Page_ID=F.col("page_id").cast("string"),
-        Refers_To_Page_ID=first["page_id"].cast("string"),
+        Refers_To_Page_ID=F.when(~is_first, first["page_id"]).cast("string"),
         Content_Type=F.lit("application/http; msgtype=response"),
         Content_Length=(F.octet_length(http) + F.when(is_first, F.col("bytes")).otherwise(0)).cast("string"),
     )
-    text = F.concat(F.lit("WARC/1.1\r\n"), fields, F.lit("\r\n\r\n"), http, F.when(is_first, F.col("html")).otherwise(""))
-    joined.select(text.alias("value")).write.option("lineSep", "\r\n\r\n").text(folder)
-
-
-def records_of(archive: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
-    """Header fields and content block of every record; a cut-off archive is an error."""
-    at, view = 0, memoryview(archive)
-    while at < len(archive):
-        end = archive.index(b"\r\n\r\n", at)
-        version, *lines = archive[at:end].decode().split("\r\n")
-        fields = dict(line.split(": ", 1) for line in lines)
-        at = end + 4 + int(fields["Content-Length"]) + 4
-        if not version.startswith("WARC/") or archive[at - 4 : at] != b"\r\n\r\n":
-            raise ValueError(f"damaged archive before byte {at}")
-        yield fields, view[end + 4 : at - 4]
-
-
-def _page_of(fields: dict[str, str], block: memoryview) -> tuple:
-    http, _, payload = bytes(block).partition(b"\r\n\r\n")
-    size = int(http.decode().rpartition("Content-Length: ")[2])
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
-    record, is_first = fields["WARC-Record-ID"][1:-1], fields["WARC-Type"] == "response"
-    if is_first and (len(payload), hashlib.sha256(payload).hexdigest()) != (size, digest):
-        raise ValueError(f"the payload of record {record} has changed")
-    page, other = (int(fields[f]) if f in fields else None for f in ("Page-ID", "Refers-To-Page-ID"))
-    url = fields["WARC-Target-URI"]
-    refers_to = fields["WARC-Refers-To"][1:-1] if "WARC-Refers-To" in fields else None
-    return page, None if url == record else url, fields["WARC-Type"], record, other, refers_to, size, digest, payload if is_first else None
+    start = F.lit(f"WARC/1.1\r\n{RUN_FIELD}<{run}>\r\n")
+    text = F.concat(start, fields, F.lit(BREAK), http, F.when(is_first, F.col("html")).otherwise(""))
+    pages.select(text.alias("value")).write.option("lineSep", BREAK).option("compression", "gzip").text(folder)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the archives that :func:`write_archives` wrote to ``folder``.
 
     ``payload_bytes`` and ``payload_digest`` (SHA-256) are those of the whole
-    payload, also for revisits, whose ``payload`` is null. ``refers_to`` is the
-    page that a revisit names. Payloads are checked against their digests.
+    payload: counted anew for responses, and as recorded for revisits, whose
+    ``payload`` is null. ``refers_to`` is the page that a revisit names.
     """
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for archive in batch.column("content"):
-                pages = [_page_of(*record) for record in records_of(archive.as_py())]
-                if pages:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*pages), RECORDS)], schema=RECORDS)
-
-    schema = spark.createDataFrame(RECORDS.empty_table()).schema
-    return spark.read.format("binaryFile").load(folder).select("content").mapInArrow(read, schema)
+    # Compressed files are never split, so the first such line is in the header of a file's first record.
+    line = spark.read.option("lineSep", "\r\n").text(folder).filter(F.col("value").startswith(RUN_FIELD)).first()
+    start = f"WARC/1.1\r\n{line[0] if line else RUN_FIELD}\r\n"
+    # A file's first record still has its start, and its last one the break that ends it.
+    text = F.when(F.col("value").startswith(start), F.substring("value", len(start) + 1, 2**31 - 1)).otherwise(F.col("value"))
+    records = spark.read.option("lineSep", BREAK + start).text(folder).filter("value != ''").select(text.alias("text"))
+    records = records.withColumn("head", F.substring_index("text", BREAK, 1))
+    records = records.withColumn("http", F.substring_index(F.expr("substring(text, char_length(head) + 5)"), BREAK, 1))
+    f = F.str_to_map("head", F.lit("\r\n"), F.lit(": "))
+    size = F.substring_index("http", ": ", -1).cast("int")
+    at = F.octet_length("head") + F.octet_length("http") + 2 * len(BREAK) + 1
+    payload = F.when(f["WARC-Type"] == "response", F.substring(F.col("text").cast("binary"), at, size))
+    record = F.substring_index(F.ltrim(f["WARC-Record-ID"], F.lit("<")), ">", 1)
+    return records.select(
+        f["Page-ID"].cast("long").alias("page_id"),
+        F.nullif(f["WARC-Target-URI"], record).alias("url"),
+        f["WARC-Type"].alias("record_type"),
+        record.alias("record_id"),
+        f["Refers-To-Page-ID"].cast("long").alias("refers_to"),
+        F.substring_index(F.ltrim(f["WARC-Refers-To"], F.lit("<")), ">", 1).alias("refers_to_record"),
+        F.coalesce(F.octet_length(payload), size).cast("long").alias("payload_bytes"),
+        F.coalesce(F.sha2(payload, 256), F.substring_index(f["WARC-Payload-Digest"], ":", -1)).alias("payload_digest"),
+        payload.alias("payload"),
+    )
 
 
 def whole_pages(records: DataFrame) -> DataFrame:

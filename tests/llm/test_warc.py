@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections import Counter
 
@@ -29,11 +30,10 @@ PAGES = [
 ]
 
 
-@pytest.mark.parametrize("archive_bytes", [32 << 20, 200])
-def test_pages_come_back_and_payloads_are_held_once(spark, tmp_path, monkeypatch, archive_bytes):
-    monkeypatch.setattr(warc, "ARCHIVE_BYTES", archive_bytes)
+@pytest.mark.parametrize("parts", [1, 3, 20])
+def test_pages_come_back_and_payloads_are_held_once(spark, tmp_path, parts):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string").withColumn("digest", F.lit("another column"))
-    warc.write_archives(pages.repartition(3), str(tmp_path / "new"), spark)
+    warc.write_archives(pages.repartition(parts), str(tmp_path / "new"), spark)
     records = warc.read_archives(spark, str(tmp_path / "new"))
     kinds = Counter()
     for r in records.collect():
@@ -54,8 +54,18 @@ def test_no_pages_give_no_records(spark, tmp_path):
     assert warc.read_archives(spark, str(tmp_path / "new")).count() == 0
 
 
-def test_damaged_archives_are_noticed():
-    record = b"WARC/1.1\r\nContent-Length: 2\r\n\r\nab\r\n\r\n"
-    assert [bytes(block) for _, block in warc.records_of(record * 2)] == [b"ab", b"ab"]
-    with pytest.raises(ValueError):
-        list(warc.records_of(record[:-3]))
+def test_records_are_framed_by_their_lengths(spark, tmp_path):
+    pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "new"), spark)
+    types = Counter()
+    for file in (tmp_path / "new").glob("*.gz"):
+        data = gzip.decompress(file.read_bytes())
+        while data:
+            head, _, rest = data.partition(b"\r\n\r\n")
+            version, *lines = head.decode().split("\r\n")
+            fields = dict(line.split(": ", 1) for line in lines)
+            size = int(fields["Content-Length"])
+            assert version == "WARC/1.1" and rest[size : size + 4] == b"\r\n\r\n"
+            types[fields["WARC-Type"]] += 1
+            data = rest[size + 4 :]
+    assert types == {"response": 9, "revisit": 5}
