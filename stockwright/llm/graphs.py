@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,13 @@ def stored(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def discard(spark: SparkSession, *folders: str) -> None:
+    """Delete folders that :func:`stored` wrote in this run and that no frame still in use reads."""
+    for folder in folders:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def components(links: DataFrame, folder: str) -> DataFrame:
     """``id`` and ``component`` (smallest id reachable) of every id that ``links`` (``a``, ``b``) names.
 
@@ -28,6 +35,8 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         above = labels.select(F.col("id").alias("component"), F.col("component").alias("above"))
         jumped = lower.join(above, "component", "left").select("id", "old", F.least("component", "above").alias("component"))
         new = stored(jumped, f"{folder}/labels-{step}")
+        discard(links.sparkSession, f"{folder}/labels-{step - 1}")
         labels = new.select("id", "component")
         if new.filter(F.col("old") != F.col("component")).isEmpty():
+            discard(links.sparkSession, f"{folder}/edges")
             return labels

@@ -13,21 +13,17 @@ repeated runs, and all but their first copies are deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from .columns import let
+from .graphs import discard, stored
 
 # Shorter repeated passages are boilerplate that readers expect, or chance.
 MIN_WORDS = 50
 
 
-def _stored(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
-
-
 def _firsts(suffixes: DataFrame) -> DataFrame:
     """Ranks that occur more than once, each with the place of its first suffix."""
     place = F.struct("row", "at")
@@ -49,7 +45,7 @@ def repeated_runs(lines: DataFrame, folder: str) -> DataFrame:
     levels: list[DataFrame] = []
     level = lines
     while True:
-        level = _stored(level.join(_firsts(level), "rank"), f"{folder}/level-{len(levels)}")
+        level = stored(level.join(_firsts(level), "rank"), f"{folder}/level-{len(levels)}")
         if level.isEmpty():
             break
         levels.append(level)
@@ -83,13 +79,38 @@ def repeated_runs(lines: DataFrame, folder: str) -> DataFrame:
             .select("row", "at", "size", "rank", "words", (~is_first).alias("own"))
             .distinct()
         )
-        grown = _stored(grown, f"{folder}/grown-{k}")
+        grown = stored(grown, f"{folder}/grown-{k}")
         moved = grown.filter("own").select("row", "at", "own")
         runs = runs.join(moved, ["row", "at", "own"], "left_anti").select(grown.columns).unionByName(grown)
-        runs = _stored(runs, f"{folder}/runs-{k}")
+        runs = stored(runs, f"{folder}/runs-{k}")
+        discard(lines.sparkSession, f"{folder}/grown-{k}", f"{folder}/level-{k}", f"{folder}/runs-{k + 1}")
     return runs.filter(F.col("own") & (F.col("size") > 0)).select("row", "at", "size", "words")
 
 
+def _disjoint(runs: DataFrame) -> DataFrame:
+    """The lines that ``runs`` cover, as ranges ``at`` to ``end`` (past the last line) that neither overlap nor touch."""
+    runs = runs.select("row", "at", (F.col("at") + F.col("size")).alias("end"))
+    in_order = Window.partitionBy("row").orderBy("at")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = runs.withColumn("starts", F.when(F.col("at") <= reached, 0).otherwise(1))
+    numbered = starts.withColumn("number", F.sum("starts").over(in_order))
+    return numbered.groupBy("row", "number").agg(F.min("at").alias("at"), F.max("end").alias("end")).drop("number")
+
+
+def _without(lines: Column, cuts: Column) -> Column:
+    """``lines`` without those of ``cuts``, ranges of the lines that hold words, in order."""
+    numbers = F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(r"\S"), i)), lambda i: i.isNotNull())
+    # Each kept part ends where a cut starts, and the last one after the last line.
+    cuts = let(numbers, lambda n: F.transform(cuts, lambda c: F.struct(n[c["at"]].alias("first"), (n[c["end"] - 1] + 1).alias("next"))))
+    ends = F.concat(cuts, F.array(F.struct(F.size(lines).alias("first"), F.size(lines).alias("next"))))
+    return let(
+        ends,
+        lambda e: F.flatten(
+            F.transform(e, lambda c, i: let(F.when(i == 0, 0).otherwise(F.get(e, i - 1)["next"]), lambda at: F.slice(lines, at + 1, c["first"] - at)))
+        ),
+    )
+
+
 def drop_repeated_lines(docs: DataFrame, spark: SparkSession, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without the lines of later copies of passages of at least ``min_words`` words.
 
@@ -100,7 +121,7 @@ def drop_repeated_lines(docs: DataFrame, spark: SparkSession, min_words: int = M
     as they are. All other columns are kept.
     """
     folder = new_run_dir(spark, "line-runs")
-    numbered = _stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("_n")), f"{folder}/docs")
+    numbered = stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("_n")), f"{folder}/docs")
     row = F.struct(F.col("doc.doc_id").alias("doc_id"), "_n")
     split = F.split("doc.text", "\n", -1)
     # Numbered without blank lines, so that paragraphs are neighbours.
@@ -108,12 +129,8 @@ def drop_repeated_lines(docs: DataFrame, spark: SparkSession, min_words: int = M
         "row", "at", F.xxhash64("line").alias("rank"), F.size(F.split(F.trim("line"), r"\s+")).cast("long").alias("words")
     )
     runs = repeated_runs(lines, folder).filter(F.col("words") >= min_words)
-    cuts = runs.groupBy(F.col("row._n").alias("_n")).agg(F.collect_list(F.struct("at", "size")).alias("cuts"))
-    numbers = F.filter(F.transform(split, lambda line, i: F.when(line.rlike(r"\S"), i)), lambda i: i.isNotNull())
-    covered = let(
-        numbers, lambda n: F.array_distinct(F.flatten(F.transform("cuts", lambda c: F.sequence(n[c.at], n[c.at + c.size - 1]))))
-    )
-    kept = let(covered, lambda c: F.array_join(F.filter(split, lambda line, i: ~F.array_contains(c, i)), "\n"))
+    cuts = _disjoint(runs).groupBy(F.col("row._n").alias("_n")).agg(F.sort_array(F.collect_list(F.struct("at", "end"))).alias("cuts"))
+    kept = let(split, lambda lines: F.array_join(_without(lines, F.col("cuts")), "\n"))
     cut = numbered.join(cuts, "_n", "left").withColumn("text", F.when(F.col("cuts").isNull(), F.col("doc.text")).otherwise(kept))
     return cut.filter(F.col("cuts").isNull() | F.col("text").rlike(r"\S")).select(
         *[F.col("text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns]

@@ -23,11 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from .graphs import components, stored
+from .graphs import components, discard, stored
 from .textbytes import LOWER, SPACE, buffer_of, hash_spans, mix, spans, text_slices, window_hashes
 
 SHINGLE_WORDS = 3
@@ -136,7 +136,8 @@ def near_duplicates(docs: DataFrame, spark: SparkSession, size: int = SHINGLE_WO
     """
     folder = new_run_dir(spark, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sketches = stored(_sketches(docs, size, similarity), f"{folder}/sketches")
+    keyed = stored(_sketches(docs, size, similarity), f"{folder}/keyed")
+    sketches = stored(keyed.drop("keys"), f"{folder}/sketches")
     filled = sketches.filter((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     classes = filled.groupBy("n_shingles", "set_hash").agg(F.min("doc_id").alias("rep"))
     members = stored(
@@ -144,9 +145,12 @@ def near_duplicates(docs: DataFrame, spark: SparkSession, size: int = SHINGLE_WO
         f"{folder}/members",
     )
     reps = members.filter(F.col("doc_id") == F.col("rep")).select("doc_id").distinct()
-    pieces = filled.join(reps, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    shared = pieces.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).filter("a != z").select("key")
-    shared = stored(pieces.join(shared, "key").distinct(), f"{folder}/shared")
+    pieces = keyed.filter("n_shingles > 0").join(reps, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
+    # Keys are by far the most rows here, so they are shuffled once and looked at in place.
+    same = Window.partitionBy("key")
+    shared = pieces.withColumns({"a": F.min("doc_id").over(same), "z": F.max("doc_id").over(same)}).filter("a != z")
+    shared = stored(shared.select("doc_id", "key").distinct(), f"{folder}/shared")
+    discard(spark, f"{folder}/keyed")
     weights = stored(shared.groupBy("doc_id").agg(F.count("key").alias("weight")), f"{folder}/weights")
     sets = stored(_sets(docs.join(weights, "doc_id", "left_semi"), size), f"{folder}/sets")
 

@@ -284,3 +284,13 @@ def test_empty_tables_give_empty_results(spark, docs):
     assert line_runs.drop_repeated_lines(none, spark).count() == 0
     assert quality.judge(none, spark).count() == 0
     assert repeated_strings.mark_repeats(none, spark).count() == 0
+
+
+def test_copies_of_many_lines_are_cut(spark):
+    rng = random.Random(12)
+    lines = [f"{rng.choice(WORDS)} {k}" for k in range(20_000)]
+    middle = [*lines[:100], "own line", "", *lines[200:]]
+    rows = [(0, "\n".join(lines)), (1, "\n".join(lines)), (2, "\n".join(middle)), (3, "own line\n" + "\n".join(lines[5:9]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in line_runs.drop_repeated_lines(docs, spark).collect()}
+    assert kept == {0: rows[0][1], 2: "own line\n", 3: rows[3][1]}
