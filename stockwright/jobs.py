@@ -9,6 +9,8 @@ in the shared checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,8 +59,10 @@ def _tree(t: Tables) -> tuple[DataFrame, int]:
 
 
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Every ready feed file as rows of cleaned attrs plus the three key fields."""
-    return FD.read_feed(spark, root)
+    """Every ready feed file as rows of cleaned attrs plus the three key fields; files without a header record are written out as failed."""
+    feed = FD.load_feed(Tables(spark, root))
+    sinks.write_snapshot(feed.failures, path_join(new_run_dir(spark, "read_feed"), "failures"))
+    return feed.rows
 
 
 def ready_files(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +113,8 @@ def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_column_mapping(spark: SparkSession, root: str) -> DataFrame:
     """Per ready file, the cleaned columns feeding the three key fields."""
-    return H.apply_column_mapping(FD.load_feed(Tables(spark, root)).layouts)
+    feed = FD.load_feed(Tables(spark, root))
+    return H.apply_column_mapping(FD.ready_manifest(feed.manifest), feed.layouts)
 
 
 def apply_aliases(spark: SparkSession, root: str) -> DataFrame:
@@ -124,8 +129,10 @@ def clean_create_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Ready rows split into valid rows and rows failing for a missing part number."""
-    return H.reject_invalid_rows(FD.read_feed(spark, root))
+    """Ready rows split into valid rows and rows failing for a missing part number, which are written out whole as rejects."""
+    rows = FD.read_feed(spark, root)
+    sinks.write_snapshot(rows.where(~X.valid_part()), path_join(new_run_dir(spark, "reject_invalid_rows"), "rejects"))
+    return H.reject_invalid_rows(rows)
 
 
 def vendor_category(spark: SparkSession, root: str) -> DataFrame:
@@ -136,8 +143,9 @@ def vendor_category(spark: SparkSession, root: str) -> DataFrame:
 
 def field_mapping_report(spark: SparkSession, root: str) -> DataFrame:
     """Profile of every feed column of ready files."""
-    f = FD.load_feed(Tables(spark, root))
-    return H.field_mapping_report(f.headers, f.rows)
+    t = Tables(spark, root)
+    f = FD.load_feed(t)
+    return H.field_mapping_report(f.headers, H.first_values(t["feed_records"], f.headers, f.manifest_rows))
 
 
 def assign_batches(spark: SparkSession, root: str, size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
@@ -611,7 +619,7 @@ def update_meta(spark: SparkSession, root: str) -> DataFrame:
     """Ordered meta entries of a full update for every ready row."""
     from .operators import payloads as P
 
-    rows = H.set_key_fields(H.apply_update_aliases(FD.read_feed(spark, root))).withColumn("_am", P.attr_map("attrs"))
+    rows = H.apply_update_aliases(H.set_key_fields(FD.read_feed(spark, root))).withColumn("_am", P.attr_map("attrs"))
     return rows.select("file_key", "row_index", P.update_meta(F.col("_am")).alias("meta_data"))
 
 
@@ -738,6 +746,14 @@ def stream_sync(spark: SparkSession, root: str) -> DataFrame:
     return stream_quantity_sync(spark, root, path_join(run, "state"), path_join(run, "checkpoint"))
 
 
+def stream_full_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Full sync run incrementally as manifest entries turn ready, drained and read back."""
+    from .streaming.sync import stream_full_sync as run_full
+
+    run = new_run_dir(spark, "stream_full_sync")
+    return run_full(spark, root, path_join(run, "state"), path_join(run, "checkpoint"))
+
+
 def stream_progress(spark: SparkSession, root: str) -> DataFrame:
     """Per-file outcome counts kept current over the status log stream, drained and read back."""
     from .streaming.progress import stream_progress as run_progress
@@ -754,3 +770,134 @@ def stream_completions(spark: SparkSession, root: str) -> DataFrame:
     totals = FD.feed_row_counts(FD.load_feed(t).rows)
     run = new_run_dir(spark, "stream_completions")
     return run_completions(spark, root, totals, t.manifest_bound, path_join(run, "state"), path_join(run, "checkpoint"))
+
+
+# ------------------------------------------------------------ uploads and mappings
+
+
+def import_feed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Records of the uploaded CSV files, added to a feed table; files the manifest lacks are registered as pending."""
+    from .sources import upload as U
+
+    t = Tables(spark, root)
+    folder = new_run_dir(spark, "import_feed_files")
+    records = U.import_files(t["raw_feed_files"], path_join(folder, "feed_records"))
+    sinks.write_snapshot(G.register_files(t["feed_manifest"], t["raw_feed_files"], records), path_join(folder, "feed_manifest"))
+    return records
+
+
+def apply_mapping_edits(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest after all saved and deleted column mappings, written as its next snapshot."""
+    t = Tables(spark, root)
+    folder = path_join(new_run_dir(spark, "apply_mapping_edits"), "feed_manifest")
+    sinks.write_snapshot(G.apply_mapping_edits(t["feed_manifest"], t["mapping_edits"]), folder)
+    fields = [F.col(f"mapping.{f}").alias(f"{short}_column") for f, short in (("part_number", "part"), ("category", "category"), ("manufacturer", "manufacturer"))]
+    return spark.read.parquet(folder).select("file_key", "status", *fields, "headers")
+
+
+# ------------------------------------------------------------ deliveries
+
+
+def failed_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose update the shop refused, as failed outcomes; the status log with them is written as its next snapshot."""
+    from .plans import delivery as D
+
+    inp = _inputs(spark, root)
+    failed = cut_lineage(D.failed_deliveries(S.quantity_frame(inp), inp.tables["delivery_responses"]))
+    folder = path_join(new_run_dir(spark, "failed_deliveries"), "row_status_log")
+    sinks.write_snapshot(D.log_outcomes(_log(inp.tables), failed), folder)
+    return failed.drop("batch_start")
+
+
+def deliver_creates(spark: SparkSession, root: str) -> DataFrame:
+    """A create request for every missing row, each sent once, after the categories it needs; one receipt per row.
+
+    As a dry run the requests go to ``plans.delivery.new_product``; real
+    callers pass their own ``send`` to ``plans.delivery.deliver_creates``.
+    """
+    from .plans import create as CR
+    from .plans import delivery as D
+
+    inp = _inputs(spark, root)
+    plan = CR.plan_creates(inp, _missing(inp))
+    folder = new_run_dir(spark, "deliver_creates")
+    sinks.write_snapshot(plan.tree, path_join(folder, "store_categories"))
+    sinks.write_snapshot(D.create_requests(plan.creates), path_join(folder, "outbox"))
+    top = inp.products.agg(F.max("id")).first()[0] or 0
+    receipts = D.deliver_creates(spark.read.parquet(path_join(folder, "outbox")), D.new_product(top + 1))
+    sinks.write_snapshot(receipts, path_join(folder, "receipts"))
+    return spark.read.parquet(path_join(folder, "receipts"))
+
+
+def resume_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity sync of only those ready rows that earlier runs left out, beside the logged outcomes of the others.
+
+    Writes the new outcomes, updates and missing rows, and the next snapshots
+    of the status log and the manifest.
+    """
+    from .plans import delivery as D
+
+    inp = _inputs(spark, root)
+    t, rows, log = inp.tables, inp.feed.rows, _log(inp.tables)
+    totals = FD.feed_row_counts(rows)
+    pending = cut_lineage(R.pending_rows(rows, R.file_completion(R.file_progress(log, totals)), log, 2 * t.manifest_bound))
+    left_out = rows.join(pending, ["file_key", "row_index"], "left_semi").select(rows.columns)
+    folder = new_run_dir(spark, "resume_sync")
+    run = S.run_quantity_sync(replace(inp, feed=replace(inp.feed, rows=left_out)), folder)
+
+    batches = R.assign_batches(rows).select("file_key", "row_index", "batch_start")
+    sinks.write_snapshot(D.log_outcomes(log, run.outcomes.join(batches, ["file_key", "row_index"])), path_join(folder, "row_status_log"))
+    completion = R.file_completion(R.file_progress(spark.read.parquet(path_join(folder, "row_status_log")), totals))
+    sinks.write_snapshot(G.merge_manifest(t["feed_manifest"], t["feed_records"], completion, t.manifest_bound), path_join(folder, "feed_manifest"))
+
+    last = F.max_by(F.struct("status", "product_id"), F.struct("attempt", "recorded_at", "event_id")).alias("e")
+    logged = log.groupBy("file_key", "row_index").agg(last).join(rows.select("file_key", "row_index"), ["file_key", "row_index"], "left_semi")
+    new = run.outcomes.select("file_key", "row_index", "status", "product_id", F.lit(True).alias("resumed"))
+    return logged.select("file_key", "row_index", "e.*", F.lit(False).alias("resumed")).unionByName(new)
+
+
+# ------------------------------------------------------------ history
+
+
+def stock_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's quantity over time, one row per change, from all feeds uploaded so far."""
+    from .plans import history as HI
+
+    return HI.stock_history(S.sync_inputs(Tables(spark, root), statuses=HI.OFFERED))
+
+
+def master_list(spark: SparkSession, root: str) -> DataFrame:
+    """The newest value of every field of every part in the feeds uploaded so far."""
+    from .plans import history as HI
+
+    return HI.master_list(S.sync_inputs(Tables(spark, root), statuses=HI.OFFERED))
+
+
+def missing_parts(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct parts that no product matches, for review before they are created."""
+    from .plans import history as HI
+
+    inp = _inputs(spark, root)
+    return HI.missing_parts(inp, _missing(inp))
+
+
+def stale_products(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog products that no ready feed offers any more."""
+    from .plans import history as HI
+
+    return HI.stale_products(_inputs(spark, root))
+
+
+def resync_after_apply(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that still differ from the catalog once all quantity updates are applied: their product had another row win."""
+    inp = _inputs(spark, root)
+    q = S.quantity_frame(inp)
+    folder = path_join(new_run_dir(spark, "resync_after_apply"), "catalog_products")
+    sinks.write_snapshot(G.apply_quantity_updates(inp.products, q.where(F.col("reason") == "changed")), folder)
+    again = S.quantity_frame(S.sync_inputs(inp.tables.replaced(catalog_products=spark.read.parquet(folder))))
+    return again.where(F.col("reason") == "changed").select("file_key", "row_index", "product_id", "quantity", F.col("old_quantity").alias("catalog_quantity"))
+
+
+def error_report(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of the worker's log counted per day and environment, with the stack-trace lines that belong to them."""
+    return R.error_report(Tables(spark, root)["app_log_lines"])

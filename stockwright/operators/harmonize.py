@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ..functions.dictionaries import CREATE_ALIASES, CREATE_PLACEHOLDERS, UPDATE_ALIASES, UPDATE_FIELDS
 from ..functions.text import create_key, ingest_key, trim_ws, update_key, update_key_from_ingest
+from ..session import bounded_broadcast, cut_lineage
+from ..sources.feed import KEY_FIELDS, blank_record, field_source
 from .categories import attr
 
 
@@ -53,21 +55,22 @@ def apply_update_aliases(rows: DataFrame, aliases: dict[str, str] = UPDATE_ALIAS
 
 
 def set_key_fields(rows: DataFrame) -> DataFrame:
-    """Attrs whose ``part_number`` and ``manufacturer`` are those of the row, as its file's column mapping found them."""
-    attrs = F.col("attrs")
-    for name in ("part_number", "manufacturer"):
-        value = trim_ws(F.col(name))
-        own = F.array(F.struct(F.lit(name).alias("key"), value.alias("value")))
-        others = F.filter(attrs, lambda e: e["key"] != name)
-        attrs = F.when(value != "", F.concat(others, own)).otherwise(attrs)
-    return rows.withColumn("attrs", attrs)
+    """Attrs whose key fields are those of the row, as its file's column mapping found them.
+
+    ``attrs`` still has its columns as read. A field that the mapping leaves
+    out loses the column of that name. The others come last, so that they
+    prevail over columns which aliases rename to them.
+    """
+    others = F.filter("attrs", lambda e: ~e["key"].isin(*KEY_FIELDS))
+    own = [F.struct(F.lit(name).alias("key"), F.col(name).alias("value")) for name in KEY_FIELDS]
+    return rows.withColumn("attrs", F.concat(others, F.filter(F.array(*own), lambda e: e["value"].isNotNull())))
 
 
 def clean_create_rows(rows: DataFrame, aliases: dict[str, str] = CREATE_ALIASES) -> DataFrame:
-    """Attrs for product creation: create-dialect keys, create aliases, values trimmed, placeholders blanked, key fields as mapped."""
-    r = rekey(rows, lambda k: _aliased(create_key(k), aliases))
+    """Attrs for product creation: key fields as mapped, create-dialect keys, create aliases, values trimmed, placeholders blanked."""
+    r = rekey(set_key_fields(rows), lambda k: _aliased(create_key(k), aliases))
     r = merge_keys(r)
-    cleaned = r.withColumn(
+    return r.withColumn(
         "attrs",
         F.transform(
             "attrs",
@@ -77,7 +80,6 @@ def clean_create_rows(rows: DataFrame, aliases: dict[str, str] = CREATE_ALIASES)
             ),
         ),
     )
-    return set_key_fields(cleaned)
 
 
 def reject_invalid_rows(rows: DataFrame) -> DataFrame:
@@ -88,31 +90,59 @@ def reject_invalid_rows(rows: DataFrame) -> DataFrame:
     return rows.select("file_key", "row_index", valid.alias("valid"), note.alias("note"))
 
 
-def apply_column_mapping(layouts: DataFrame) -> DataFrame:
-    """Per file, the cleaned column each key field comes from and whether the header holds it."""
+def apply_column_mapping(manifest: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Per file of ``manifest``, the cleaned column each key field comes from and whether the header holds it.
+
+    A file without a header record holds none.
+    """
     cols = [F.col("file_key")]
     for field, short in (("part_number", "part"), ("category", "category"), ("manufacturer", "manufacturer")):
-        cols.append(F.col(f"{field}_source").alias(f"{short}_source"))
-        cols.append(F.coalesce(F.col(f"{field}_entry").isNotNull(), F.lit(False)).alias(f"{short}_present"))
-    return layouts.select(*cols)
+        cols.append(field_source(F.col("mapping"), field).alias(f"{short}_source"))
+        cols.append(F.col(f"{field}_entry").isNotNull().alias(f"{short}_present"))
+    entries = layouts.select("file_key", *[f"{field}_entry" for field in KEY_FIELDS])
+    return manifest.select("file_key", "mapping").join(entries, "file_key", "left").select(*cols)
+
+
+# Records after the header in which most columns have a value.
+SAMPLE_RECORDS = 100
+
+
+def first_values(records: DataFrame, headers: DataFrame, files_bound: int | None) -> DataFrame:
+    """``file_key``, ``position`` and ``value``: the first non-empty value under each header cell.
+
+    The first records of each file settle most columns. Only the columns still
+    empty are looked up in the rest.
+    """
+
+    def firsts(files: DataFrame, within: Column) -> DataFrame:
+        r = records.join(bounded_broadcast(files, files_bound), "file_key").where((F.col("record_no") > F.col("header_record_no")) & within)
+        cells = F.transform("positions", lambda p: F.struct(p.alias("position"), F.get(F.col("cells"), p).alias("value")))
+        held = r.where(~blank_record(F.col("cells"))).select("file_key", "record_no", F.inline(F.filter(cells, lambda c: c["value"] != "")))
+        return held.groupBy("file_key", "position").agg(F.min_by("value", "record_no").alias("value"))
+
+    near = F.col("record_no") <= F.col("header_record_no") + SAMPLE_RECORDS
+    positions = F.transform("header", lambda _, i: i)
+    files = headers.select("file_key", "header_record_no", positions.alias("positions"))
+    found = cut_lineage(firsts(files, near))
+    known = found.groupBy("file_key").agg(F.collect_set("position").alias("known"))
+    left = F.array_except("positions", F.coalesce("known", F.array().cast("array<int>")))
+    rest = files.join(known, "file_key", "left").select("file_key", "header_record_no", left.alias("positions")).where(F.size("positions") > 0)
+    return found.unionByName(firsts(rest, ~near))
 
 
-def field_mapping_report(headers: DataFrame, rows: DataFrame, aliases: dict[str, str] = UPDATE_ALIASES) -> DataFrame:
+def field_mapping_report(headers: DataFrame, values: DataFrame, aliases: dict[str, str] = UPDATE_ALIASES) -> DataFrame:
     """Every feed column of ready files: raw header, update key, canonical field, mapped flag, sample.
 
-    The sample is the first 50 characters of the first non-empty value in
-    row order, found with a partial/final ``min`` per column.
+    The sample is the first 50 characters of the column's entry in ``values``
+    (see :func:`first_values`).
     """
     h = headers.select("file_key", F.posexplode("header").alias("position", "header"))
-    h = h.withColumn("ingest", ingest_key("header")).withColumn("key", update_key("header"))
+    h = h.withColumn("key", update_key("header"))
     h = h.withColumn("field", _aliased(F.col("key"), aliases))
     canonical = set(UPDATE_FIELDS) | set(aliases.values())
     h = h.withColumn("mapped", (F.col("field") != F.col("key")) | F.col("field").isin(sorted(canonical)))
-    vals = rows.select("file_key", "row_index", F.explode("attrs").alias("a")).where(F.col("a.value") != "")
-    first = vals.groupBy("file_key", F.col("a.key").alias("ingest")).agg(F.min(F.struct("row_index", F.col("a.value").alias("v"))).alias("f"))
-    out = h.join(first, ["file_key", "ingest"], "left")
-    return out.select(
-        "file_key", F.col("position").cast("int"), "header", "key", "field", "mapped", F.substring(F.col("f.v"), 1, 50).alias("sample")
+    return h.join(values, ["file_key", "position"], "left").select(
+        "file_key", F.col("position").cast("int"), "header", "key", "field", "mapped", F.substring("value", 1, 50).alias("sample")
     )
 
 
@@ -177,7 +207,7 @@ WITH h AS (
     WHERE m.status = 'ready'
 )
 SELECT m.file_key, {", ".join(cols)}
-FROM feed_manifest m JOIN h k ON k.file_key = m.file_key
+FROM feed_manifest m LEFT JOIN h k ON k.file_key = m.file_key WHERE m.status = 'ready'
 """
     return drift, mapping
 

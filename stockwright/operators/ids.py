@@ -35,6 +35,22 @@ def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank", pa
     return out.withColumn(rank_col, (F.col("_off") + F.col("_rn")).cast("long")).drop("_pid", "_rn", "_off")
 
 
+def carry_forward(df: DataFrame, order_col: str, value_col: str) -> DataFrame:
+    """Each null of ``value_col`` replaced by the last value before it in ``order_col`` order; null before the first.
+
+    Every range looks back over its own rows, and then takes what the ranges
+    before it ended with, one row per range.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(df.repartitionByRange(n, order_col).withColumn("_pid", F.spark_partition_id()))
+    ends = ranged.where(F.col(value_col).isNotNull()).groupBy("_pid").agg(F.max_by(value_col, order_col).alias("_end"))
+    ends = ranged.select("_pid").distinct().join(ends, "_pid", "left")
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select("_pid", F.last("_end", ignorenulls=True).over(before).alias("_end"))
+    own = F.last(value_col, ignorenulls=True).over(Window.partitionBy("_pid").orderBy(order_col))
+    return ranged.withColumn(value_col, own).join(F.broadcast(ends), "_pid").withColumn(value_col, F.coalesce(value_col, "_end")).drop("_pid", "_end")
+
+
 def rank_within(df: DataFrame, group_col: str, order_cols: list[str], seq_col: str = "seq") -> DataFrame:
     """Add ``seq_col``: 0-based position of each row within its ``group_col`` in ``order_cols`` order.
 

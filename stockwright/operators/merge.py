@@ -16,6 +16,59 @@ from .ids import global_rank
 MANIFEST_COLUMNS = ["file_key", "status", "header_row", "headers"]
 
 
+def new_entries(records: DataFrame, manifest: DataFrame, now: Column) -> DataFrame:
+    """A pending entry without a mapping for each file of ``records``: header row 1, the lowest record as headers."""
+    first = records.groupBy("file_key").agg(F.min_by("cells", "record_no").alias("headers"))
+    return first.select(
+        "file_key",
+        F.lit("pending").alias("status"),
+        "headers",
+        F.lit(None).cast(manifest.schema["mapping"].dataType).alias("mapping"),
+        F.lit(1).cast("int").alias("header_row"),
+        now.alias("uploaded_at"),
+        F.lit(None).cast("timestamp").alias("updated_at"),
+        F.lit(None).cast("timestamp").alias("completed_at"),
+    )
+
+
+def register_files(manifest: DataFrame, files: DataFrame, records: DataFrame, now: Column | None = None) -> DataFrame:
+    """Next manifest: ``files`` (``file_key``) that it lacks registered as pending; one without records has no headers."""
+    now = now if now is not None else F.current_timestamp()
+    unseen = files.select("file_key").distinct().join(manifest, "file_key", "left_anti")
+    found = unseen.join(records.groupBy("file_key").agg(F.min_by("cells", "record_no").alias("cells")), "file_key", "left")
+    cells = F.coalesce("cells", F.array().cast("array<string>"))
+    return manifest.unionByName(new_entries(found.select("file_key", F.lit(0).alias("record_no"), cells.alias("cells")), manifest, now))
+
+
+def apply_mapping_edits(manifest: DataFrame, edits: DataFrame) -> DataFrame:
+    """Next manifest after ``edits`` (``edit_id``, ``file_key``, ``deleted``, ``mapping``, ``status``, ``edited_at``) in ``edit_id`` order.
+
+    Only a file's last edit and whether any edit deleted its entry matter: a
+    last edit that deletes removes the entry, any other gives it its mapping
+    and status, and after a deletion the entry starts afresh. Applying the same
+    edits again changes nothing but ``updated_at``.
+    """
+    last = F.max_by(F.struct("deleted", "mapping", "status", "edited_at"), "edit_id")
+    e = edits.groupBy(F.col("file_key").alias("e_file")).agg(last.alias("e"), F.bool_or("deleted").alias("afresh"))
+    j = manifest.join(e, F.col("file_key") == F.col("e_file"), "full").where(F.col("e").isNull() | ~F.col("e.deleted"))
+    edited = F.col("e").isNotNull()
+    afresh = edited & (F.col("afresh") | F.col("file_key").isNull())
+
+    def kept(name: str, new: Column | None = None) -> Column:
+        return F.when(afresh, new if new is not None else F.lit(None)).otherwise(F.col(name)).alias(name)
+
+    return j.select(
+        F.coalesce("file_key", "e_file").alias("file_key"),
+        F.when(edited, F.col("e.status")).otherwise(F.col("status")).alias("status"),
+        kept("headers"),
+        F.when(edited, F.col("e.mapping")).otherwise(F.col("mapping")).alias("mapping"),
+        kept("header_row", F.lit(1).cast("int")),
+        kept("uploaded_at", F.col("e.edited_at")),
+        F.when(edited, F.current_timestamp()).otherwise(F.col("updated_at")).alias("updated_at"),
+        kept("completed_at"),
+    )
+
+
 def merge_manifest(manifest: DataFrame, records: DataFrame, completion: DataFrame, manifest_rows: int | None, now: Column | None = None) -> DataFrame:
     """Next manifest: unseen files registered as pending, ready files that are done marked completed.
 
@@ -28,17 +81,7 @@ def merge_manifest(manifest: DataFrame, records: DataFrame, completion: DataFram
     now = now if now is not None else F.current_timestamp()
     known = manifest.select("file_key")
     unseen = records.join(bounded_broadcast(known, manifest_rows), "file_key", "left_anti")
-    first = unseen.groupBy("file_key").agg(F.min(F.struct("record_no", "cells")).alias("f"))
-    new = first.select(
-        "file_key",
-        F.lit("pending").alias("status"),
-        F.col("f.cells").alias("headers"),
-        F.lit(None).cast(manifest.schema["mapping"].dataType).alias("mapping"),
-        F.lit(1).cast("int").alias("header_row"),
-        now.alias("uploaded_at"),
-        F.lit(None).cast("timestamp").alias("updated_at"),
-        F.lit(None).cast("timestamp").alias("completed_at"),
-    )
+    new = new_entries(unseen, manifest, now)
     done = completion.where(F.col("done")).select("file_key", F.lit(True).alias("_done"))
     m = manifest.join(done, "file_key", "left")
     flip = (F.col("status") == "ready") & F.coalesce(F.col("_done"), F.lit(False))
@@ -169,6 +212,22 @@ UNION ALL SELECT file_key, 'pending', 1, headers FROM new
 
 MERGE_MANIFEST_SQL = _merge_manifest_sql()
 
+APPLY_MAPPING_EDITS_SQL = """
+WITH e AS (
+    SELECT file_key, bool_or(deleted) AS afresh, arg_max({'deleted': deleted, 'mapping': mapping, 'status': status}, edit_id) AS e
+    FROM mapping_edits GROUP BY file_key
+), next AS (
+    SELECT file_key, e.status AS status, e.mapping AS mapping,
+           CASE WHEN NOT afresh THEN (SELECT headers FROM feed_manifest m WHERE m.file_key = e.file_key) END AS headers
+    FROM e WHERE NOT e.deleted
+    UNION ALL
+    SELECT file_key, status, mapping, headers FROM feed_manifest WHERE file_key NOT IN (SELECT file_key FROM mapping_edits)
+)
+SELECT file_key, status, mapping.part_number AS part_column, mapping.category AS category_column,
+       mapping.manufacturer AS manufacturer_column, headers
+FROM next
+"""
+
 
 def upsert_meta_entries(meta: Column, entries: Column) -> Column:
     """``meta`` with every entry whose key ``entries`` holds set to that value; new keys appended in order.

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dictionaries import DEFAULT_BATCH_SIZE
+from ..functions.text import WS
 from ..session import bounded_broadcast
-from .ids import rank_within
+from .ids import carry_forward, rank_within
 
 STATUSES = ("updated", "skipped", "failed")
 
@@ -133,6 +134,31 @@ def log_tail(lines: DataFrame, log_name: str = "info", env: str | None = None, n
     return tail.select("line_id", "ts", "env", "message", total.alias("total")).orderBy("line_id")
 
 
+ENTRY_START = r"(?s)^\[(\d{4}-\d{2}-\d{2}) \d{2}:\d{2}:\d{2}\] \[([^\]]*)\] (.*)\z"
+
+
+def error_report(lines: DataFrame, log_name: str = "error") -> DataFrame:
+    """Entries of one log counted per day, environment and message, digits in messages aside.
+
+    A stamped line starts an entry and the lines up to the next one belong to
+    it, however far apart they are stored. Lines before the first entry drop.
+    """
+    text = F.col("text")
+    is_start = text.rlike(ENTRY_START)
+    entry = F.struct(
+        F.regexp_extract(text, ENTRY_START, 1).alias("day"),
+        F.regexp_extract(text, ENTRY_START, 2).alias("env"),
+        F.regexp_replace(F.regexp_extract(text, ENTRY_START, 3), "[0-9]+", "0").alias("message"),
+    )
+    own = lines.where(F.col("log_name") == log_name).select(
+        "line_id", is_start.alias("starts"), (~is_start & ~text.rlike(rf"^{WS}*\z")).alias("traces"), F.when(is_start, entry).alias("entry")
+    )
+    start_id = F.when(F.col("starts"), F.col("line_id"))
+    return carry_forward(own, "line_id", "entry").where(F.col("entry").isNotNull()).groupBy("entry").agg(
+        F.count_if("starts").alias("n"), F.count_if("traces").alias("trace_lines"), F.min(start_id).alias("first_line_id"), F.max(start_id).alias("last_line_id")
+    ).select("entry.*", "n", "trace_lines", "first_line_id", "last_line_id")
+
+
 def pending_rows(rows: DataFrame, completion: DataFrame, log: DataFrame, files_bound: int | None) -> DataFrame:
     """Rows of files not done that no logged event covers."""
     done = completion.where(F.col("done")).select("file_key")
@@ -254,6 +280,22 @@ WHERE r.file_key NOT IN (SELECT file_key FROM c WHERE done)
 
 PENDING_ROWS_SQL = _pending_sql()
 
+ERROR_REPORT_SQL = r"""
+WITH l AS (
+    SELECT line_id, text, regexp_full_match(text, '(?s)\[\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\] \[[^\]]*\] .*') AS starts
+    FROM app_log_lines WHERE log_name = 'error'
+), g AS (
+    SELECT *, max(CASE WHEN starts THEN line_id END) OVER (ORDER BY line_id) AS start_id FROM l
+), e AS (
+    SELECT start_id, count(*) FILTER (WHERE NOT starts AND trim(text, E' \t\r\n') <> '') AS traces, arg_min(text, line_id) AS text
+    FROM g WHERE start_id IS NOT NULL GROUP BY start_id
+)
+SELECT text[2:11] AS day, regexp_extract(text, '^\[[^\]]*\] \[([^\]]*)\]', 1) AS env,
+       regexp_replace(regexp_extract(text, '(?s)^\[[^\]]*\] \[[^\]]*\] (.*)$', 1), '[0-9]+', '0', 'g') AS message,
+       count(*) AS n, sum(traces)::BIGINT AS trace_lines, min(start_id) AS first_line_id, max(start_id) AS last_line_id
+FROM e GROUP BY ALL
+"""
+
 LOG_TAIL_SQL = r"""
 WITH p AS (
     SELECT line_id, text FROM app_log_lines

@@ -129,7 +129,7 @@ def full_frame(inp: SyncInputs, keep_existing: bool = False, mirror: str = DEFAU
     m = m.withColumn("vendor_category", vendor_category(m))
     # Materialised once: the distinct category texts and the payloads both
     # read this frame, so the feed scan and catalog join run a single time.
-    m = cut_lineage(set_key_fields(apply_update_aliases(m.withColumn("feed_attrs", F.col("attrs")))))
+    m = cut_lineage(apply_update_aliases(set_key_fields(m.withColumn("feed_attrs", F.col("attrs")))))
     m, grown = with_categories(inp, m, keep_existing)
     m = m.withColumn("_am", P.attr_map("attrs")).withColumn("_cur", current_meta(F.col("p_meta_data")))
     payload = P.full_update_payload(F.col("attrs"), F.col("_am"), F.col("product_id"), F.col("part_number"), F.col("manufacturer"), mirror)

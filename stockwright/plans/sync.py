@@ -36,7 +36,7 @@ from ..operators.categories import (
 from ..operators.manufacturers import MakerDictionary, maker_dictionary
 from ..operators.matching import best_products, match_rows, product_keys, row_quantity, valid_part
 from ..session import checkpoint_frame, cut_lineage, path_join
-from ..sources.feed import Feed, load_feed
+from ..sources.feed import READY, Feed, load_feed
 from ..sources.sinks import write_missing, write_snapshot
 from ..sources.tables import Tables
 
@@ -67,8 +67,10 @@ class SyncInputs:
         return self.tables["catalog_products"]
 
 
-def sync_inputs(tables: Tables, fuzzy_manufacturers: bool = False, manifest: DataFrame | None = None) -> SyncInputs:
-    feed = load_feed(tables, manifest)
+def sync_inputs(
+    tables: Tables, fuzzy_manufacturers: bool = False, manifest: DataFrame | None = None, statuses: tuple[str, ...] = (READY,)
+) -> SyncInputs:
+    feed = load_feed(tables, manifest, statuses)
     makers = maker_dictionary(
         tables["maker_names"], tables["maker_aliases"], tables.bound("maker_names"), tables.bound("maker_aliases"), fuzzy_manufacturers
     )
@@ -260,6 +262,19 @@ SELECT p.id, coalesce(w.q, list_filter(p.meta_data, lambda e: e.key = 'quantity'
 FROM catalog_products p LEFT JOIN w ON w.product_id = p.id
 """
 
+def _resync_sql() -> str:
+    # The same rows matched again, with the winning quantities in place of the catalog's.
+    return f"""
+WITH s AS ({SYNC_ROWS_SQL}),
+w AS (SELECT product_id, arg_max(quantity, (file_key, row_index)) AS q FROM s WHERE reason = 'changed' GROUP BY product_id)
+SELECT s.file_key, s.row_index, s.product_id, s.quantity, coalesce(w.q, s.p_quantity) AS catalog_quantity
+FROM s LEFT JOIN w ON w.product_id = s.product_id
+WHERE s.reason IN ('changed', 'unchanged') AND s.quantity <> coalesce(w.q, s.p_quantity)
+"""
+
+
+RESYNC_AFTER_APPLY_SQL = _resync_sql()
+
 REJECT_INVALID_ROWS_SQL = f"""
 SELECT file_key, row_index, part_number IS NOT NULL AND part_number <> '' AS valid,
        CASE WHEN part_number IS NULL OR part_number = '' THEN 'Row ' || (row_index + 1) || ': Missing part_number - skipped' END AS note
@@ -305,3 +320,23 @@ WITH w AS ({WRITE_MISSING_SQL}),
 g AS (SELECT clean_file_key, leaf_slug, count(*) AS n FROM w GROUP BY ALL ORDER BY n DESC, clean_file_key, leaf_slug LIMIT 1)
 SELECT w.file_key, w.row_index, w.part_number FROM w JOIN g USING (clean_file_key, leaf_slug)
 """
+
+
+def _resume_sql() -> str:
+    from ..operators.reports import PENDING_ROWS_SQL
+    from ..sources.feed import READY_FEED_ROWS_SQL
+
+    return f"""
+WITH l AS (
+    SELECT file_key, row_index, arg_max({{'status': status, 'product_id': product_id}}, (attempt, recorded_at, event_id)) AS e
+    FROM row_status_log GROUP BY ALL
+)
+SELECT r.file_key, r.row_index, l.e.status AS status, l.e.product_id AS product_id, false AS resumed
+FROM ({READY_FEED_ROWS_SQL}) r JOIN l ON l.file_key = r.file_key AND l.row_index = r.row_index
+UNION ALL
+SELECT s.file_key, s.row_index, s.status, s.product_id, true
+FROM ({SYNC_QUANTITIES_SQL}) s JOIN ({PENDING_ROWS_SQL}) p ON p.file_key = s.file_key AND p.row_index = s.row_index
+"""
+
+
+RESUME_SYNC_SQL = _resume_sql()

@@ -76,9 +76,8 @@ def discover_headers(headers: DataFrame) -> DataFrame:
     ).select("file_key", F.col("position").cast("int"), "header")
 
 
-def _field_source(mapping: Column, field: str) -> Column:
-    # Without a mapping the field comes from the column of the same name;
-    # with one, from the (cleaned) column the mapping names, or nowhere.
+def field_source(mapping: Column, field: str) -> Column:
+    """The cleaned column a key field comes from: the one ``mapping`` names, if any, or without a mapping that of the same name."""
     return F.when(mapping.isNull(), F.lit(field)).otherwise(ingest_key(mapping[field]))
 
 
@@ -105,7 +104,7 @@ def file_layouts(headers: DataFrame, manifest: DataFrame, manifest_rows: int | N
     out = plans.join(bounded_broadcast(m, manifest_rows), F.col("file_key") == F.col("m_file_key"), "left")
     cols = [F.col("file_key"), F.col("header_record_no"), F.col("plan")]
     for field in KEY_FIELDS:
-        src = _field_source(F.col("mapping"), field)
+        src = field_source(F.col("mapping"), field)
         cols.append(src.alias(f"{field}_source"))
         cols.append(_plan_entry(F.col("plan"), src).alias(f"{field}_entry"))
     return out.select(*cols)

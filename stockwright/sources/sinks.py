@@ -32,9 +32,9 @@ SAVED_MISSING = (
     " attrs array<struct<key:string,value:string>>, clean_file_key string, leaf_slug string"
 )
 
-# Keeps white space, quotes and line breaks inside cells.
+# Keeps white space, quotes and line breaks inside cells, and nulls apart from empty cells.
 CSV_OPTIONS = {
-    "quoteAll": True, "escape": '"', "multiLine": True, "emptyValue": "",
+    "quoteAll": True, "escape": '"', "multiLine": True, "emptyValue": "", "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
 }
 
@@ -66,6 +66,14 @@ def write_missing(missing: DataFrame, root: str, files: DataFrame | None = None)
     )
 
 
+def add_missing(missing: DataFrame, root: str) -> None:
+    """Save unmatched rows beside those saved earlier for the same files; a row saved again is replaced."""
+    new = cut_lineage(missing)
+    saved = read_saved_missing(missing.sparkSession, root).join(new.select("file_key").distinct(), "file_key", "left_semi")
+    kept = saved.join(new.select("file_key", "row_index"), ["file_key", "row_index"], "left_anti").select(*new.columns)
+    write_missing(cut_lineage(new.unionByName(kept)), root)
+
+
 def forget_missing(spark: SparkSession, root: str, files: DataFrame) -> None:
     """Drop the saved missing rows of ``files`` (``file_key``)."""
     write_missing(read_saved_missing(spark, root).drop("clean_file_key").limit(0), root, files)

@@ -25,6 +25,9 @@ TABLE_NAMES = (
     "app_log_lines",
     "datasheet_fixes",
     "failed_updates",
+    "raw_feed_files",
+    "delivery_responses",
+    "mapping_edits",
 )
 
 
@@ -50,6 +53,12 @@ class Tables:
             self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
 
+    def replaced(self, **frames: DataFrame) -> Tables:
+        """These tables with some taken from other frames, for example a later snapshot."""
+        out = Tables(self.spark, self.root)
+        out._frames = self._frames | frames
+        return out
+
     def bound(self, name: str) -> int:
         """Row count of a small table (manifest, dictionaries, category tree)."""
         if name not in self._counts:

@@ -28,11 +28,12 @@ from stockwright.operators.harmonize import (
 )
 from stockwright.operators.manufacturers import FUZZY_MATCH_SQL, LEARN_MANUFACTURERS_SQL, MANUFACTURER_KEY_SQL, RESOLVE_MANUFACTURER_SQL
 from stockwright.operators.matching import CATALOG_DUPLICATES_SQL
-from stockwright.operators.merge import MERGE_MANIFEST_SQL, RESET_FILES_SQL
+from stockwright.operators.merge import APPLY_MAPPING_EDITS_SQL, MERGE_MANIFEST_SQL, RESET_FILES_SQL
 from stockwright.operators.payloads import FIELD_LABEL_SQL, TRACKED_PROJECTION_SQL
-from stockwright.plans.delivery import BULK_UPDATE_REQUESTS_SQL
+from stockwright.plans.delivery import BULK_UPDATE_REQUESTS_SQL, FAILED_DELIVERIES_SQL
 from stockwright.plans.full import ASSIGN_CATEGORIES_SQL, URL_GUARDS_SQL
-from stockwright.operators.reports import ASSIGN_BATCHES_SQL, HIGH_WATER_MARK_SQL, LOG_TAIL_SQL, PENDING_ROWS_SQL
+from stockwright.operators.reports import ASSIGN_BATCHES_SQL, ERROR_REPORT_SQL, HIGH_WATER_MARK_SQL, LOG_TAIL_SQL, PENDING_ROWS_SQL
+from stockwright.plans.history import MASTER_LIST_SQL, MISSING_PARTS_SQL, STALE_PRODUCTS_SQL, STOCK_HISTORY_SQL
 from stockwright.plans.sync import (
     APPLY_UPDATES_SQL,
     CONFLICTING_UPDATES_SQL,
@@ -45,6 +46,8 @@ from stockwright.plans.sync import (
     QUANTITY_DIFF_SQL,
     QUANTITY_PAYLOAD_SQL,
     REJECT_INVALID_ROWS_SQL,
+    RESUME_SYNC_SQL,
+    RESYNC_AFTER_APPLY_SQL,
     VALIDATE_IDENTITY_SQL,
 )
 from stockwright.sources.catalog import (
@@ -132,6 +135,15 @@ CASES = [
     (jobs.field_mapping_report, FIELD_MAPPING_REPORT_SQL),
     (jobs.ensure_categories, ENSURE_CATEGORIES_SQL),
     (jobs.assign_categories, ASSIGN_CATEGORIES_SQL),
+    (jobs.apply_mapping_edits, APPLY_MAPPING_EDITS_SQL),
+    (jobs.failed_deliveries, FAILED_DELIVERIES_SQL),
+    (jobs.stock_history, STOCK_HISTORY_SQL),
+    (jobs.stale_products, STALE_PRODUCTS_SQL),
+    (jobs.master_list, MASTER_LIST_SQL),
+    (jobs.missing_parts, MISSING_PARTS_SQL),
+    (jobs.resync_after_apply, RESYNC_AFTER_APPLY_SQL),
+    (jobs.resume_sync, RESUME_SYNC_SQL),
+    (jobs.error_report, ERROR_REPORT_SQL),
 ]
 
 

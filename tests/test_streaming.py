@@ -6,12 +6,15 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from stockwright import jobs
 from stockwright.sources import feed as FD
+from stockwright.sources import sinks
 from stockwright.sources.tables import TABLE_NAMES, Tables
 from stockwright.streaming.progress import STREAM_COMPLETIONS_SQL, STREAM_PROGRESS_SQL, stream_completions, stream_progress
-from stockwright.streaming.sync import stream_quantity_sync
+from stockwright.streaming.sync import stream_full_sync, stream_quantity_sync
 
 from .conftest import duck_rows, rows_of_spark, tables_dir
 
@@ -90,3 +93,24 @@ def test_sync_stream_waits_for_records_that_arrive_after_the_entry(spark):
     want = duck_rows(SYNC_QUANTITIES_SQL, tables_dir("sf0.001"), got.columns)
     assert sum(rows_of_spark(first).values()) < sum(want.values())
     assert rows_of_spark(got) == want
+
+
+@pytest.mark.parametrize("stream,batch", [(stream_quantity_sync, jobs.sync_quantities), (stream_full_sync, jobs.sync_full)])
+def test_records_may_arrive_in_parts_with_a_stop_between(spark, tables, tmp_path, stream, batch):
+    root = tmp_path / "tables"
+    root.mkdir()
+    for name in os.listdir(tables):
+        if name != "feed_records.parquet":
+            os.symlink(os.path.join(tables, name), root / name)
+    records = spark.read.parquet(f"{tables}/feed_records.parquet").withColumn("part", F.hash("file_key", "record_no") % 2 == 0)
+    for first in (True, False):
+        # The headers come with the first part.
+        arriving = records.where(F.col("part") | (F.col("record_no") < 20) if first else ~F.col("part") & (F.col("record_no") >= 20)).drop("part")
+        arriving.coalesce(1).write.mode("append").parquet(str(root / "feed_records.parquet"))
+        out = stream(spark, str(root), str(tmp_path / "state"), str(tmp_path / "checkpoint"))
+    assert rows_of_spark(out) == rows_of_spark(batch(spark, tables).select(out.columns))
+    updates = spark.read.parquet(str(tmp_path / "state" / "updates"))
+    assert updates.count() == updates.select("file_key", "row_index").distinct().count() == out.where("reason = 'changed'").count()
+    if stream is stream_full_sync:
+        saved = sinks.read_saved_missing(spark, str(tmp_path / "state" / "missing"))
+        assert rows_of_spark(saved.select("file_key", "row_index")) == rows_of_spark(out.where("reason = 'missing'").select("file_key", "row_index"))
