@@ -174,7 +174,7 @@ def tag_toxicity(docs: DataFrame, field: ChainField) -> DataFrame:
     span = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text", 8 << 20):
+        for part in text_slices(batches, "text", 2 << 20):
             tokens = tokenize(part.column("text"))
             toxic = weights.marginals(tokens)
             scores = np.zeros(part.num_rows)
