@@ -23,7 +23,7 @@ INLINE = frozenset(
 )
 # Elements that never belong to the article.
 LEFT_OUT = frozenset(
-    "aside audio button canvas dialog fieldset footer form head header iframe input menu nav noscript object script select style svg template textarea title video".split()
+    "aside audio button canvas dialog fieldset footer head header iframe input menu nav noscript object script select style svg template textarea title video".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | frozenset("p pre blockquote li dd dt td th figcaption".split())
@@ -33,12 +33,18 @@ ENDS_PARAGRAPH = frozenset(
 )
 ENDS_ITSELF = frozenset("li dd dt td th tr option".split())
 
+def _named(words: str) -> re.Pattern[str]:
+    return re.compile(rf"(^|[\s_-])({words})($|[\s_-])", re.IGNORECASE)
+
+
 # Words in class, id or role that mark page furniture.
-FURNITURE = re.compile(
-    r"(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav\w*|newsletter"
-    r"|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)($|[\s_-])",
-    re.IGNORECASE,
+FURNITURE = _named(
+    r"ads?|advert\w*|breadcrumbs?|comments?|consent|cookies?|disqus|footer|modal|nav\w*|newsletter|popup|replies|respond|sidebar|signup|subscribe|toolbar"
 )
+# These may as well name what an article is about. So do forms: some pages stand in one as a whole.
+DOUBTFUL = _named(r"banner|header|menu|notice|promo\w*|related|share|sharing|social|sponsor\w*|widget")
+# A doubtful element stays if it holds so many times the text that stands outside such elements.
+OUTWEIGHS = 3
 
 MAX_LINK_SHARE = 0.5  # of what stands beside the container
 
@@ -48,7 +54,7 @@ class PageTree(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.left_out = ["html"], [-1], [False]
+        self.tags, self.parents, self.left_out, self.doubtful = ["html"], [-1], [False], [False]
         self.open = [0]
         self.blocks: list[tuple[int, str, int]] = []
         self.text: list[str] = []
@@ -93,6 +99,7 @@ class PageTree(HTMLParser):
         self.tags.append(tag)
         self.parents.append(self.open[-1])
         self.left_out.append(out or self.left_out[self.open[-1]])
+        self.doubtful.append(tag == "form" or (tag not in ("html", "body", "article", "main") and bool(DOUBTFUL.search(named))))
         self.open.append(len(self.tags) - 1)
 
     def handle_endtag(self, tag: str) -> None:
@@ -108,9 +115,30 @@ class PageTree(HTMLParser):
                 self.link_chars += len(data)
 
 
+def drop_doubtful(page: PageTree) -> None:
+    """Leave out the blocks of doubtful elements, but for an element that holds nearly all of the page's text."""
+    while any(page.doubtful):
+        # The innermost doubtful element around each element, or 0.
+        within = [0] * len(page.tags)
+        for k in range(1, len(within)):
+            within[k] = k if page.doubtful[k] else within[page.parents[k]]
+        chars, link_chars = [0] * len(within), [0] * len(within)
+        for at, words, links in page.blocks:
+            chars[within[at]] += len(words)
+            link_chars[within[at]] += links
+        most = max(range(len(chars)), key=chars.__getitem__)
+        if most == 0 or chars[most] <= OUTWEIGHS * chars[0] or link_chars[most] > MAX_LINK_SHARE * chars[most]:
+            page.blocks = [b for b in page.blocks if not within[b[0]]]
+            return
+        while most > 0:
+            page.doubtful[most] = False
+            most = page.parents[most]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, two line feeds between them; empty if there is no text."""
     page = PageTree(html or "")
+    drop_doubtful(page)
     if not page.blocks:
         return ""
     scores = [0.0] * len(page.tags)

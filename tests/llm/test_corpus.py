@@ -247,6 +247,16 @@ def test_text_beside_the_container_is_kept():
         assert html_text.main_text(around.format(inner, links)) == f"Head\n\nIntro\n\n{long}\n\nShort end."
 
 
+@pytest.mark.parametrize("wrapper", ["<section class='social-policy'>{}</section>", "<form action=x>{}</form>", "<form><div class='header-notice'>{}</div></form>"])
+def test_doubtful_elements_around_the_article_keep_it(wrapper):
+    body = "".join(f"<p>Paragraph {k}, one of several, has enough text to count.</p>" for k in range(4))
+    around = "<body><nav>Menu</nav>" + wrapper.format("<h1>Head</h1>" + body + "<div class='share'>Tell a friend</div>") + "<p class=footer>us</p></body>"
+    assert html_text.main_text(around) == "\n\n".join(["Head", *(f"Paragraph {k}, one of several, has enough text to count." for k in range(4))])
+    notices = "<div class='cookie-notice'><p>We use cookies, as all do, and say so at length.</p></div><div class=menu><a href=x>One</a> <a href=y>Two</a></div>"
+    assert html_text.main_text(f"<body>{notices}</body>") == ""
+    assert html_text.main_text(f"<body>{notices}<article>{body}<form>Your name</form></article></body>").count("Paragraph") == 4
+
+
 def test_toxic_words_are_learned_and_found(spark):
     rng = random.Random(3)
     rows = []
