@@ -83,13 +83,18 @@ def whole_sketch(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Size, hash and sketches of every document's set; of equal sets in one task only the first has ``keys``."""
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for part in text_slices(batches, "text"):
             counts, hashes, keys, bits = [], [], [], []
             for own in shingle_sets(part.column("text"), size):
                 counts.append(len(own))
                 hashes.append(int(mix(own).sum(dtype=np.uint64).view(np.int64)))
-                keys.append(sketch_keys(own, similarity) if len(own) else np.zeros(0, np.int64))
+                new = len(own) > 0 and hashes[-1] not in seen
+                seen.add(hashes[-1])
+                keys.append(sketch_keys(own, similarity) if new else np.zeros(0, np.int64))
                 bits.append(whole_sketch(own))
             columns = [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(hashes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
             columns.append(pa.array(bits, pa.list_(pa.int64())))
@@ -98,6 +103,12 @@ def _sketches(docs: DataFrame, size: int, similarity: float) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, n_shingles long, set_hash long, keys array<long>, bits array<long>")
 
 
+def _shared_keys(pieces: DataFrame) -> DataFrame:
+    """The rows of ``pieces`` (``doc_id``, ``key``) whose key another document has too."""
+    same = Window.partitionBy("key")
+    return pieces.withColumns({"a": F.min("doc_id").over(same), "z": F.max("doc_id").over(same)}).filter("a != z").select("doc_id", "key")
+
+
 def _sets(docs: DataFrame, size: int) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
@@ -144,12 +155,10 @@ def near_duplicates(docs: DataFrame, spark: SparkSession, size: int = SHINGLE_WO
         filled.select("doc_id", "n_shingles", "set_hash").join(classes, ["n_shingles", "set_hash"]).select("doc_id", "rep"),
         f"{folder}/members",
     )
-    reps = members.filter(F.col("doc_id") == F.col("rep")).select("doc_id").distinct()
-    pieces = keyed.filter("n_shingles > 0").join(reps, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    # Keys are by far the most rows here, so they are shuffled once and looked at in place.
-    same = Window.partitionBy("key")
-    shared = pieces.withColumns({"a": F.min("doc_id").over(same), "z": F.max("doc_id").over(same)}).filter("a != z")
-    shared = stored(shared.select("doc_id", "key").distinct(), f"{folder}/shared")
+    # Keys are by far the most rows here: they are shuffled once, and only those that several documents have go on.
+    shared = _shared_keys(keyed.filter("doc_id IS NOT NULL").select("doc_id", F.explode("keys").alias("key")))
+    shared = _shared_keys(shared.join(members, "doc_id").select(F.col("rep").alias("doc_id"), "key").distinct())
+    shared = stored(shared, f"{folder}/shared")
     discard(spark, f"{folder}/keyed")
     weights = stored(shared.groupBy("doc_id").agg(F.count("key").alias("weight")), f"{folder}/weights")
     sets = stored(_sets(docs.join(weights, "doc_id", "left_semi"), size), f"{folder}/sets")
