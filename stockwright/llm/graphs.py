@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def stored(df: DataFrame, folder: str) -> DataFrame:
     """``df`` written to ``folder`` in the shared work folder and read back, which cuts its lineage."""
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.parquet(folder)
 
 
