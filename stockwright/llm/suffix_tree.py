@@ -1,225 +1,233 @@
-"""Scoring texts with a probabilistic suffix tree over letters.
+"""Scoring texts with a probabilistic suffix tree over words.
 
-A text is lower-cased and spelled as its words, a space after each and a line
-feed at the end, so the model gives every sequence of words a probability. The
-tree's states are the strings that may stand before a letter. A longer string
+The tree's states are the runs of words that may stand before a word. A run
 becomes a state if it is frequent enough and if what follows it differs enough
-from what follows the string without its first letter. A letter's probability
-comes from the longest state before it, smoothed by the shorter ones: the more
-different letters follow a state, the more the shorter ones count.
-
-The least share of the corpus that a state must have bounds the size of the
-tree, however large the corpus is, so it can be sent to every task. The counts
-behind it are taken over all training texts and summed by Spark.
+from what follows the run without its first word. A word's probability comes
+from the longest state before it, smoothed by the shorter ones: the more
+different words follow a state, the more the shorter ones count. The shortest
+state, with no words, gives each word its own frequency.
+
+The tree is as large as the corpus demands and never lies in one place. Texts
+are cut into slices. A slice sends the runs it needs, each once, to the tasks
+that sum them up over all slices, and gets back the sums. Everything a state
+needs is such a sum over the places where it occurs, so a few of these
+exchanges learn the tree and score all texts. A frequent word costs a slice no
+more than a rare one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Generator, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from .textbytes import LOWER, SPACE, buffer_of, hash_spans, ranges, spans, text_slices
+from .graphs import stored
+from .textbytes import LOWER, SPACE, buffer_of, hash_spans, mix, spans, text_slices
 
-DEPTH = 5
-MIN_SHARE = 2e-6  # so at most 500,000 states of each length
-MIN_DIVERGENCE = 0.01  # nats
+DEPTH = 2  # words in the longest state
 MIN_COUNT = 10
+MIN_DIVERGENCE = 0.01  # nats
 
-_END = ord("\n")
-_END_WORD = 0  # stands for the end of a text among word hashes
+SLICE_BYTES = 8 << 20
+BUCKET_TOKENS = 1 << 20
 
+_END = np.uint64(0)  # stands for the end of a text, and for what lies before its first word
+_ROOT, _NEXT, _GAIN, _KINDS = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5))
 
-def spell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The letters of all texts as strings of ``DEPTH + 1`` bytes ending with each letter, and the row of each letter.
+MEASURES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
-    Also the hashes of all words and their rows. Before a text stand line feeds.
-    """
-    data, offsets = buffer_of(texts)
-    data = LOWER[data]
-    starts, ends, rows = spans(data, offsets, SPACE)
-    n = len(texts)
-    sizes = ends - starts + 1
-    per_row = np.bincount(rows, weights=sizes, minlength=n).astype(np.int64)
-    # Each row: DEPTH line feeds, the words with a space after each, one line feed.
-    row_starts = np.cumsum(per_row + DEPTH + 1) - (per_row + DEPTH + 1)
-    letters = np.full(int(per_row.sum()) + n * (DEPTH + 1), _END, np.uint8)
-    before = np.cumsum(sizes) - sizes
-    first = np.cumsum(per_row) - per_row
-    at = before - first[rows] + row_starts[rows] + DEPTH
-    letters[at + sizes - 1] = ord(" ")
-    letters[ranges(at, sizes - 1)] = data[ranges(starts, sizes - 1)]
-    grams = np.zeros(len(letters), np.int64)
-    for k in range(DEPTH + 1):
-        grams[DEPTH:] |= letters[DEPTH - k : len(letters) - k].astype(np.int64) << (8 * k)
-    counted = ranges(row_starts + DEPTH, per_row + 1)
-    return grams[counted], np.repeat(np.arange(n), per_row + 1), hash_spans(data, starts, ends).view(np.int64), rows
-
-
-def tally(values: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values, sorted, and how often each occurs or the sum of its weights."""
-    if weights is None:
-        values = np.sort(values)
-    else:
-        order = np.argsort(values)
-        values, weights = values[order], weights[order]
-    first = np.flatnonzero(np.concatenate((np.ones(min(len(values), 1), bool), values[1:] != values[:-1])))
-    if weights is None:
-        return values[first], np.diff(np.append(first, len(values)))
-    return values[first], np.add.reduceat(weights, first) if len(first) else weights
-
-
-def letter_counts(docs: DataFrame) -> DataFrame:
-    """``gram`` (``DEPTH`` letters and the one that follows) and ``n``, summed over all texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for part in text_slices(batches, "text"):
-            new, n = tally(spell(part.column("text"))[0])
-            grams, counts = tally(np.concatenate((grams, new)), np.concatenate((counts, n)))
-        yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], ["gram", "n"])
-
-    return docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-@dataclass
-class SuffixTree:
-    """Letter counts of the empty state; for each length the states, their counts and how many letters may follow, and the counts of each."""
-
-    root: np.ndarray
-    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
-
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """Probability of each gram's last letter after the letters before it."""
-        p = ((self.root + 0.5) / (self.root.sum() + 128))[grams & 255]
-        for k, (states, totals, followers, pairs, counts) in enumerate(self.levels, 1):
-            own = grams & ((1 << (8 * (k + 1))) - 1)
-            total, seen = _look_up(states, totals, own >> 8), _look_up(pairs, counts, own)
-            kinds = np.maximum(_look_up(states, followers, own >> 8), 1)
-            p = np.where(total > 0, (seen + kinds * p) / (total + kinds), p)
-        return p
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The value of each wanted key, 0 if it is not there."""
+Question = tuple[np.ndarray, np.ndarray]
+
+
+def _ask(*parts: Question) -> Generator[Question, np.ndarray, list[np.ndarray]]:
+    """Ask for the sums of all values under each key; the answers are aligned with the keys of each part."""
+    keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
     if not len(keys):
-        return np.zeros(len(wanted))
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], 0)
-
-
-def learn_tree(docs: DataFrame, folder: str) -> SuffixTree:
-    """The suffix tree of the texts of ``docs``; without texts every letter is equally likely."""
-    letter_counts(docs).write.parquet(folder)
-    level = docs.sparkSession.read.parquet(folder)
-    total = level.agg(F.sum("n")).first()[0] or 0
-    by_length: list[DataFrame] = []
-    for k in range(DEPTH, -1, -1):
-        level = level.groupBy(F.col("gram").bitwiseAND(F.lit((1 << (8 * (k + 1))) - 1)).alias("gram")).agg(F.sum("n").alias("n"))
-        states = level.groupBy(F.shiftright("gram", 8).alias("state")).agg(F.sum("n").alias("total")).filter(
-            F.col("total") >= max(MIN_COUNT, MIN_SHARE * total)
-        )
-        by_length.insert(0, level.withColumn("state", F.shiftright("gram", 8)).join(states, "state"))
-    root = np.zeros(256)
-    for row in by_length[0].collect():  # one row per letter
-        root[row["gram"]] = row["n"]
-    levels = []
-    for k in range(1, DEPTH + 1):
-        shorter = by_length[k - 1].select(F.col("gram").alias("_gram"), F.log(F.col("n") / F.col("total")).alias("_log"))
-        pairs = by_length[k].join(shorter, F.col("gram").bitwiseAND(F.lit((1 << (8 * k)) - 1)) == F.col("_gram"))
-        share = F.col("n") / F.col("total")
-        different = pairs.groupBy("state").agg(F.sum(share * (F.log(share) - F.col("_log"))).alias("divergence")).filter(F.col("divergence") >= MIN_DIVERGENCE)
-        # Bounded by MIN_SHARE, with at most 256 letters after each state.
-        kept = by_length[k].join(different, "state").select("gram", "n", "state", "total").toPandas()
-        pairs = kept.sort_values("gram")
-        states = pairs.groupby("state")["total"].agg(["first", "size"])
-        levels.append(tuple(x.to_numpy() for x in (states.index, states["first"], states["size"], pairs["gram"], pairs["n"])))
-    return SuffixTree(root, levels)
-
-
-def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
-    """``docs`` with ``score``, the log10 probability of each text; a null text counts as empty."""
-    kept = docs.drop("score").withColumn("text", F.col("text").cast("string"))
-    schema = kept.selectExpr("*", "cast(0 as double) as score").schema
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
-            grams, rows, _, _ = spell(part.column("text"))
-            order = np.argsort(grams)
-            ordered = grams[order]
-            new = np.concatenate(([True], ordered[1:] != ordered[:-1]))
-            logs = np.log10(shared.value.probabilities(ordered[new]))
-            scores = np.bincount(rows[order], logs[np.cumsum(new) - 1], part.num_rows)
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores)], [*part.schema.names, "score"])
-
-    return kept.mapInArrow(score, schema)
-
-
-def word_scores(docs: DataFrame, folder: str) -> DataFrame:
-    """Per ``doc_id`` and ``text_hash``, how likely the words are if each is drawn by its own frequency.
-
-    ``docs`` has ``doc_id``, ``text``, ``text_hash`` and ``held_out``; words are
-    counted in the rows not held out. Every slice of the input sends each of
-    its words once, with the documents that hold it.
+        return [v for _, v in parts]
+    totals = yield keys, np.bincount(at, np.concatenate([v for _, v in parts]), len(keys))
+    return np.split(totals[at], np.cumsum([len(k) for k, _ in parts])[:-1])
+
+
+def score_slice(
+    words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, learn: np.ndarray, depth: int
+) -> Generator[Question, np.ndarray, list[np.ndarray]]:
+    """Learn from the texts of a slice and score them, asking for sums over all slices on the way.
+
+    ``tokens`` are indices into the hashes ``words``; each text ends with the
+    end token and has ``lengths`` tokens. ``learn`` tells which texts to learn
+    from. Yields questions and returns the columns of ``MEASURES``.
     """
-    schema = "word long, n_train long, uses array<struct<doc_id:long,text_hash:long,n:int>>"
-    uses_type = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64(), "n": pa.int32()})
-
-    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text", 8 << 20):
-            _, _, words, rows = spell(part.column("text"))
-            n = part.num_rows
-            words = np.concatenate((words, np.full(n, _END_WORD, np.int64)))
-            rows = np.concatenate((rows, np.arange(n)))
-            order = np.lexsort((rows, words))
-            words, rows = words[order], rows[order]
-            first = np.flatnonzero(np.concatenate(([True], (words[1:] != words[:-1]) | (rows[1:] != rows[:-1]))))
-            counts = np.diff(np.append(first, len(words)))
-            words, rows = words[first], rows[first]
-            starts = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1])))
-            trained = ~part.column("held_out").to_numpy(zero_copy_only=False)
-            at = pa.array(rows)
-            uses = pa.StructArray.from_arrays(
-                [part.column("doc_id").take(at), part.column("text_hash").take(at), pa.array(counts.astype(np.int32))], fields=list(uses_type)
-            )
-            lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(words)).astype(np.int32)), uses)
-            n_train = np.add.reduceat(counts * trained[rows], starts)
-            yield pa.RecordBatch.from_arrays([pa.array(words[starts]), pa.array(n_train), lists], ["word", "n_train", "uses"])
-
-    docs.select("doc_id", "text", "text_hash", "held_out").mapInArrow(words_of, schema).write.parquet(folder)
-    sent = docs.sparkSession.read.parquet(folder)
-    totals = sent.groupBy("word").agg(F.sum("n_train").alias("c"))
-    size = totals.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("train_tokens"), F.count_if(F.col("c") > 0).alias("distinct"))
-    n, v = size.first()
-    log = F.log10((F.col("c") + 0.5) / (n + 0.5 * (v + 1)))
-    uses = sent.join(totals, "word").select("word", "c", F.inline("uses"))
-    copies = F.sum(F.when(F.col("word") == _END_WORD, F.col("n")))
-    return uses.groupBy("doc_id", "text_hash").agg(
-        (F.sum("n") / copies).cast("long").alias("n_tokens"),
-        (F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)) / copies).cast("long").alias("n_known"),
-        F.lit(n).cast("long").alias("train_tokens"),
-        (F.sum(F.col("n") * log) / copies).alias("base_score"),
+    n = len(tokens)
+    stream = np.concatenate(([np.flatnonzero(words == _END)[0]], tokens))
+    room = np.concatenate(([0], np.arange(1, n + 1) - np.repeat(np.cumsum(lengths) - lengths, lengths)))
+    learned = np.concatenate(([0.0], np.repeat(learn.astype(float), lengths)))
+    spelled = mix(words + _NEXT)
+
+    def longer(runs: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Hashes of the runs that end before each place, with the place's word added."""
+        return mix(runs[at - 1] * _NEXT + words[stream[at]])
+
+    # runs[k] and counts[k]: the k words up to each place, and how often the training texts hold them.
+    root = np.array([_ROOT])
+    first = np.arange(1, n + 1)
+    runs = [None, spelled[stream], np.zeros(n + 1, np.uint64)]
+    runs[2][first] = longer(runs[1], first)
+    total, own, pairs = yield from _ask(
+        (root, np.array([learned.sum()])), (spelled, np.bincount(stream, learned, len(words))), (runs[2][first], learned[first])
+    )
+    counts = [np.full(n + 1, total[0]), own[stream], np.concatenate(([0.0], pairs))]
+    levels = []
+    for k in range(1, depth + 1):
+        at = first[(room[first] >= k) & (counts[k][first - 1] >= MIN_COUNT)]
+        state, size, after = runs[k][at - 1], counts[k][at - 1], counts[k + 1][at]
+        known = learned[at] > 0
+        gain, kind = np.zeros(len(at)), np.zeros(len(at))
+        shorter = counts[k][at[known]] / counts[k - 1][at[known] - 1]
+        gain[known] = np.log(after[known] / size[known] / shorter) / size[known]
+        kind[known] = 1 / after[known]
+        parts = [(mix(state + _GAIN), gain), (mix(state + _KINDS), kind)]
+        if k == 1:
+            seen = np.flatnonzero(learned)
+            parts.append((mix(root + _KINDS), np.array([(1 / counts[1][seen]).sum()])))
+        if k < depth:
+            grown = first[(room[first] > k) & (counts[k + 1][first - 1] >= MIN_COUNT)]
+            runs.append(np.zeros(n + 1, np.uint64))
+            runs[-1][grown] = longer(runs[k + 1], grown)
+            parts.append((runs[-1][grown], learned[grown]))
+        gains, kinds, *rest = yield from _ask(*parts)
+        if k == 1:
+            distinct = round(rest.pop(0)[0])
+        if k < depth:
+            counts.append(np.zeros(n + 1))
+            counts[-1][grown] = rest[0]
+        kept = gains >= MIN_DIVERGENCE
+        levels.append((at[kept], after[kept], size[kept], kinds[kept]))
+    p = (counts[1] + 0.5) / (total[0] + 0.5 * (distinct + 1))
+    starts = np.cumsum(lengths) - lengths
+    base = np.add.reduceat(np.log10(p[1:]), starts)
+    for at, after, size, kinds in levels:
+        p[at] = (after + kinds * p[at]) / (size + kinds)
+    known = np.add.reduceat((counts[1][1:] > 0).astype(np.int64), starts)
+    return [lengths, known, np.full(len(lengths), round(total[0])), base, np.add.reduceat(np.log10(p[1:]), starts)]
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Values compressed with the bytes of equal weight side by side."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, dtype: type, n: int) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    planes = np.frombuffer(pa.decompress(data, n * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).view(dtype)[:, 0]
+
+
+def _slices(docs: DataFrame) -> DataFrame:
+    """One row per slice: ids of its texts, whether to learn from them, their lengths, words and tokens."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"slice long, doc_id array<{id_type}>, held_out array<boolean>, lengths array<long>, words binary, tokens binary"
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for part in text_slices(batches, "text", SLICE_BYTES):
+            data, offsets = buffer_of(part.column("text"))
+            data = LOWER[data]
+            starts, ends, rows = spans(data, offsets, SPACE)
+            per_text = np.bincount(rows, minlength=part.num_rows)
+            hashes = np.insert(hash_spans(data, starts, ends), np.cumsum(per_text), _END)
+            words, tokens, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+            frequent = np.argsort(-counts, kind="stable")  # small numbers for frequent words compress well
+            rank = np.empty(len(words), np.uint32)
+            rank[frequent] = np.arange(len(words))
+            row = [number, part.column("doc_id").to_pylist(), part.column("held_out").to_pylist(), per_text + 1, words[frequent].tobytes(), _pack(rank[tokens])]
+            types = [pa.int64(), pa.list_(part.schema.field("doc_id").type), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], ["slice", "doc_id", "held_out", "lengths", "words", "tokens"])
+            number += 1
+
+    return docs.select("doc_id", "text", "held_out").mapInArrow(cut, schema)
+
+
+def _replay(rows: pa.Table, depth: int) -> tuple[dict, Question | None, list[np.ndarray] | None]:
+    """A slice, and its next question after the answers so far or, if it has none left, its measures."""
+    table = rows.to_pylist()
+    own = next(r for r in table if r["tokens"] is not None)
+    answers = sorted((r for r in table if r["tokens"] is None), key=lambda r: (r["step"], r["bucket"]))
+    lengths = np.array(own["lengths"])
+    talk = score_slice(
+        np.frombuffer(own["words"], np.uint64), _unpack(own["tokens"], np.uint32, int(lengths.sum())), lengths, ~np.array(own["held_out"], bool), depth
     )
+    question = next(talk)
+    try:
+        for step in range(answers[-1]["step"] + 1 if answers else 0):
+            question = talk.send(np.concatenate([_unpack(r["totals"], np.float64, r["n"]) for r in answers if r["step"] == step]))
+    except StopIteration as end:
+        return own, None, end.value
+    return own, question, None
+
+
+def score_texts(docs: DataFrame, folder: str, depth: int = DEPTH) -> DataFrame:
+    """``doc_id``, ``held_out`` and the measures of every text, learned from the texts not held out.
+
+    ``docs`` has ``doc_id``, ``text`` and ``held_out`` (not null); other columns
+    are ignored. Every row gives one row, also if ids are null or repeat or
+    texts are equal. A null text counts as empty: its only token is the end.
+    ``score`` is the log10 probability of the text and ``base_score`` the one
+    that single word frequencies give. Without any training text both are 0.
+    An empty table gives an empty result. ``folder`` takes the slices and sums.
+    """
+    slices = stored(_slices(docs), f"{folder}/slices")
+    size = slices.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    buckets = size // BUCKET_TOKENS + 1
+
+    def ask(rows: pa.Table) -> pa.Table:
+        own, question, _ = _replay(rows, depth)
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+        columns = ["slice", "bucket", "n", "keys", "totals"]
+        if question is None:  # no run of this length is frequent, so no longer one is
+            return pa.table([pa.array([], t) for t in types], columns)
+        keys, values = question
+        bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        cuts = np.concatenate(([0], np.flatnonzero(np.diff(bucket)) + 1, [len(keys)]))
+        parts = [(own["slice"], int(bucket[a]), int(b - a), keys[a:b].tobytes(), _pack(values[a:b])) for a, b in zip(cuts[:-1], cuts[1:])]
+        return pa.table([pa.array(x, t) for x, t in zip(zip(*parts), types)], columns)
+
+    def ask_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                yield from ask(pa.Table.from_batches([batch.slice(k, 1)])).to_batches()
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        sizes = rows.column("n").to_numpy()
+        keys = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("keys")])
+        values = np.concatenate([_unpack(x.as_buffer(), np.float64, n) for x, n in zip(rows.column("totals"), sizes)])
+        distinct, at = np.unique(keys, return_inverse=True)
+        totals = np.split(np.bincount(at, values, len(distinct))[at], np.cumsum(sizes)[:-1])
+        return rows.drop(["keys", "totals"]).append_column("totals", pa.array([_pack(x) for x in totals], pa.binary()))
+
+    def measure(rows: pa.Table) -> pa.Table:
+        own, _, measures = _replay(rows, depth)
+        ids = pa.array(own["doc_id"], rows.schema.field("doc_id").type.value_type)
+        return pa.table([ids, pa.array(own["held_out"]), *map(pa.array, measures)], names)
+
+    asked, answered = "slice long, bucket long, n long, keys binary, totals binary", "slice long, bucket long, n long, totals binary"
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    result = f"doc_id {id_type}, held_out boolean, {MEASURES}"
+    names = [part.split()[0] for part in result.split(", ")]
+    rows = slices
+    for step in range(depth + 1):
+        questions = slices.mapInArrow(ask_first, asked) if step == 0 else rows.groupBy("slice").applyInArrow(ask, asked)
+        answers = stored(questions.groupBy("bucket").applyInArrow(add_up, answered), f"{folder}/sums-{step}")
+        rows = rows.unionByName(answers.withColumn("step", F.lit(step)), allowMissingColumns=True)
+    return rows.groupBy("slice").applyInArrow(measure, result)
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     """The suffix tree's score of every document beside that of single word frequencies; a fifth is not learned from."""
-    folder = new_run_dir(spark, "suffix-tree")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
-    text = F.coalesce(F.col("text"), F.lit(""))
-    docs = spark.read.parquet(f"{tables}/documents.parquet").select(
-        "doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"), held_out.alias("held_out")
-    )
-    tree = learn_tree(docs.filter(~F.col("held_out")), f"{folder}/letters")
-    base = word_scores(docs, f"{folder}/words").withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
-    scored = score_texts(docs, tree).drop("text")
-    same = scored["doc_id"].eqNullSafe(base["_id"]) & (scored["text_hash"] == base["_hash"])
-    return scored.join(base, same).select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
-    )
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", held_out.alias("held_out"))
+    return score_texts(docs, new_run_dir(spark, "suffix-tree"))

@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -20,6 +21,7 @@ from stockwright.llm import chat, decontamination, graphs, html_text, line_runs,
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
+LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 SCHEMA = "doc_id long, text string, lang string, rank int, hub string"
 
 
@@ -273,18 +275,72 @@ def test_toxic_words_are_learned_and_found(spark):
     assert all(len(r.toxic_spans) == r.toxic for r in scored)
 
 
-def test_suffix_tree_beats_single_letters_on_new_texts(spark, docs, texts, tmp_path):
+def tree_scores(rows: list[tuple[int, str | None, bool]], depth: int) -> list[tuple]:
+    """Measures of every text by plain counting of all runs of words."""
+    spelled = [[None, *(w.translate(LOWER) for w in words(t)), None] for _, t, _ in rows]
+    runs = [Counter() for _ in range(depth + 2)]
+    for tokens, (_, _, held_out) in zip(spelled, rows):
+        for size in range(1, depth + 2):
+            for end in range(2, len(tokens) + 1):
+                if end >= size and not held_out:
+                    runs[size][tuple(tokens[end - size : end])] += 1
+    # What lies before a text counts like its end.
+    total = sum(runs[1].values())
+    after = [{} for _ in range(depth + 2)]
+    for size in range(1, depth + 2):
+        for run, n in runs[size].items():
+            after[size - 1].setdefault(run[:-1], {})[run[-1]] = n
+
+    def share(state, word):
+        return after[len(state)][state][word] / (runs[len(state)][state] if state else total)
+
+    def probability(before, word):
+        p = (runs[1][(word,)] + 0.5) / (total + 0.5 * (len(runs[1]) + 1))
+        for k in range(1, min(depth, len(before)) + 1):
+            state = tuple(before[-k:])
+            n, follow = runs[k][state], after[k].get(state, {})
+            if n >= suffix_tree.MIN_COUNT:
+                gain = sum(c / n * math.log(c / n / share(state[1:], w)) for w, c in follow.items())
+                if gain >= suffix_tree.MIN_DIVERGENCE:
+                    p = (follow.get(word, 0) + len(follow) * p) / (n + len(follow))
+        return p
+
+    out = []
+    for (i, _, held_out), tokens in zip(rows, spelled):
+        base = sum(math.log10((runs[1][(w,)] + 0.5) / (total + 0.5 * (len(runs[1]) + 1))) for w in tokens[1:])
+        score = sum(math.log10(probability(tokens[:k], tokens[k])) for k in range(1, len(tokens)))
+        out.append((i, held_out, len(tokens) - 1, sum(runs[1][(w,)] > 0 for w in tokens[1:]), total, base, score))
+    return out
+
+
+@pytest.mark.parametrize("depth", [1, 2, 3])
+def test_suffix_tree_equals_plain_counting(spark, monkeypatch, tmp_path, depth):
     rng = random.Random(8)
-    train = spark.createDataFrame([(i, sentence(rng, 80)) for i in range(60)], "doc_id long, text string")
-    tree = suffix_tree.learn_tree(train, str(tmp_path / "letters"))
-    every = np.arange(256, dtype=np.int64)
-    for history in (0x0A0A0A0A0A, int.from_bytes(b"alpha", "big"), int.from_bytes(b"zzzzz", "big")):
-        assert math.isclose(tree.probabilities((history << 8) | every).sum(), 1, rel_tol=1e-9)
-    plain = suffix_tree.SuffixTree(tree.root, [])
-    new = docs.filter(F.col("doc_id") < 6)
-    better, worse = (sum(r.score for r in suffix_tree.score_texts(new, t).collect()) for t in (tree, plain))
-    assert better > 0.5 * worse
-    assert suffix_tree.score_texts(docs, tree).count() == len(texts)
+    few = WORDS[:4]
+    rows = [(i, " ".join(rng.choice(few[:2] if k % 3 else few) for k in range(rng.randint(1, 40))).title(), i % 5 == 1) for i in range(120)]
+    rows += [(7, rows[7][1], False), (7, "another text", True), (200, None, False), (201, " \n ", True), (202, "É é 😀 alpha", True)]
+    monkeypatch.setattr(suffix_tree, "BUCKET_TOKENS", 500)
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, held_out boolean, score string, slice int")
+    found = suffix_tree.score_texts(docs.repartition(5), str(tmp_path / "tree"), depth).collect()
+    expected = sorted(tree_scores(rows, depth))
+    assert len(found) == len(expected)
+    for row, wanted in zip(sorted(tuple(r) for r in found), expected):
+        assert row[:5] == wanted[:5]
+        assert row[5:] == pytest.approx(wanted[5:], abs=1e-9)
+
+
+def test_suffix_tree_without_training_texts(spark, tmp_path):
+    docs = spark.createDataFrame([(None, "a b", True), (1, None, True)], "doc_id long, text string, held_out boolean")
+    found = suffix_tree.score_texts(docs, str(tmp_path / "untrained")).collect()
+    assert sorted((r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in found) == [(1, 0, 0, 0, 0), (3, 0, 0, 0, 0)]
+    assert suffix_tree.score_texts(docs.limit(0), str(tmp_path / "none")).count() == 0
+
+
+def test_suffix_tree_beats_single_words_on_new_texts(spark, tmp_path):
+    documents = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1).alias("held_out")
+    new = suffix_tree.score_texts(documents.select("doc_id", "text", held_out), str(tmp_path / "held-out")).filter("held_out").collect()
+    assert sum(r.score > r.base_score for r in new) > 0.7 * len(new)
 
 
 def test_empty_tables_give_empty_results(spark, docs):
