@@ -8,9 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, folder: str) -> DataFrame:
-    """``df`` written to ``folder`` in the shared work folder and read back, which cuts its lineage."""
-    df.write.option("compression", "zstd").parquet(folder)
+    """``df`` written to ``folder`` in the shared work folder and read back, which cuts its lineage.
+
+    The shuffle files behind it are freed as soon as it is written. Without
+    that they would fill the executors' disks until the driver collects garbage.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES)
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(folder)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.parquet(folder)
 
 
