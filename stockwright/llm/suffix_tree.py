@@ -33,7 +33,7 @@ DEPTH = 2  # words in the longest state
 MIN_COUNT = 10
 MIN_DIVERGENCE = 0.01  # nats
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 BUCKET_TOKENS = 1 << 20
 
 _END = np.uint64(0)  # stands for the end of a text, and for what lies before its first word
@@ -193,7 +193,7 @@ def score_texts(docs: DataFrame, folder: str, depth: int = DEPTH) -> DataFrame:
         keys, values = question
         bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
         cuts = np.concatenate(([0], np.flatnonzero(np.diff(bucket)) + 1, [len(keys)]))
-        parts = [(own["slice"], int(bucket[a]), int(b - a), keys[a:b].tobytes(), _pack(values[a:b])) for a, b in zip(cuts[:-1], cuts[1:])]
+        parts = [(own["slice"], int(bucket[a]), int(b - a), _pack(np.diff(keys[a:b], prepend=np.uint64(0))), _pack(values[a:b])) for a, b in zip(cuts[:-1], cuts[1:])]
         return pa.table([pa.array(x, t) for x, t in zip(zip(*parts), types)], columns)
 
     def ask_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +203,7 @@ def score_texts(docs: DataFrame, folder: str, depth: int = DEPTH) -> DataFrame:
 
     def add_up(rows: pa.Table) -> pa.Table:
         sizes = rows.column("n").to_numpy()
-        keys = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("keys")])
+        keys = np.concatenate([np.cumsum(_unpack(x.as_buffer(), np.uint64, n), dtype=np.uint64) for x, n in zip(rows.column("keys"), sizes)])
         values = np.concatenate([_unpack(x.as_buffer(), np.float64, n) for x, n in zip(rows.column("totals"), sizes)])
         distinct, at = np.unique(keys, return_inverse=True)
         totals = np.split(np.bincount(at, values, len(distinct))[at], np.cumsum(sizes)[:-1])
