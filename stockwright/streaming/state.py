@@ -37,9 +37,12 @@ def read_all(spark: SparkSession, root: str, table: str, schema: str) -> DataFra
     return read_before(spark, root, table, 1 << 62, schema)
 
 
-def read_stream(spark: SparkSession, path: str, files_per_trigger: int) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over a Parquet table, whether stored as a folder or as a single file.
 
+    A micro-batch takes every file that has arrived, or at most
+    ``files_per_trigger`` of them.
+
     The file source watches folders, so a single-file table is read as its
     parent folder filtered to that file name.
     """
@@ -47,7 +50,9 @@ def read_stream(spark: SparkSession, path: str, files_per_trigger: int) -> DataF
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if fs.getFileStatus(hpath).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())

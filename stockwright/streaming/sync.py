@@ -4,9 +4,11 @@ The manifest and the record table are both read as streams; each micro-batch
 names the files whose entries or records arrived. Those files are looked up
 in the manifest as it stands (latest entry per file), and the ready ones are
 synced as in the batch syncs, leaving out the rows that an earlier batch
-reconciled. A file whose records arrive in parts is taken again with each part. Outcomes and updates are
-written to the batch's own partition, so a restart from the stream
-checkpoint neither repeats nor drops rows.
+reconciled. A file whose records arrive in parts is taken again with each part.
+Each batch reads the feed and the catalog, so by default one batch takes all
+files that have arrived since the last one. Outcomes and updates are written to
+the batch's own partition, so a restart from the stream checkpoint neither
+repeats nor drops rows.
 
 The full sync may create store categories. The tree that a batch leaves behind
 is the one that the next batch starts from, so no category is created twice.
@@ -91,7 +93,7 @@ def _full_batch(spark: SparkSession, root: str, state: str, manifest_rows: int):
     return run
 
 
-def stream_full_sync(spark: SparkSession, root: str, state: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_full_sync(spark: SparkSession, root: str, state: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """The full sync run like :func:`stream_quantity_sync`; ``state`` also holds the payloads, saved missing rows and category trees."""
     return _drain(spark, root, state, checkpoint, files_per_trigger, _full_batch)
 
@@ -105,7 +107,7 @@ def stream_quantity_sync(spark: SparkSession, root: str, state: str, checkpoint:
     return _drain(spark, root, state, checkpoint, files_per_trigger, _sync_batch)
 
 
-def _drain(spark: SparkSession, root: str, state: str, checkpoint: str, files_per_trigger: int, batch: Callable) -> DataFrame:
+def _drain(spark: SparkSession, root: str, state: str, checkpoint: str, files_per_trigger: int | None, batch: Callable) -> DataFrame:
     tables = Tables(spark, root)
     entries = read_stream(spark, table_path(root, "feed_manifest"), files_per_trigger).select("file_key")
     records = read_stream(spark, table_path(root, "feed_records"), files_per_trigger).select("file_key")

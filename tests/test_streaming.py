@@ -114,3 +114,21 @@ def test_records_may_arrive_in_parts_with_a_stop_between(spark, tables, tmp_path
     if stream is stream_full_sync:
         saved = sinks.read_saved_missing(spark, str(tmp_path / "state" / "missing"))
         assert rows_of_spark(saved.select("file_key", "row_index")) == rows_of_spark(out.where("reason = 'missing'").select("file_key", "row_index"))
+
+
+@pytest.mark.parametrize(
+    "stream,table,output",
+    [
+        (stream_full_sync, "feed_records", "outcomes"),
+    ],
+    ids=["full_sync"],
+)
+def test_files_that_arrived_together_are_taken_in_one_batch(spark, tables, tmp_path, stream, table, output):
+    root = tmp_path / "tables"
+    root.mkdir()
+    for name in os.listdir(tables):
+        if name != f"{table}.parquet":
+            os.symlink(os.path.join(tables, name), root / name)
+    spark.read.parquet(f"{tables}/{table}.parquet").repartition(4).write.parquet(str(root / f"{table}.parquet"))
+    stream(spark, str(root), str(tmp_path / "state"), str(tmp_path / "checkpoint"))
+    assert [b for b in os.listdir(tmp_path / "state" / output) if b.startswith("batch_id=")] == ["batch_id=0"]
