@@ -98,7 +98,7 @@ def stream_full_sync(spark: SparkSession, root: str, state: str, checkpoint: str
     return _drain(spark, root, state, checkpoint, files_per_trigger, _full_batch)
 
 
-def stream_quantity_sync(spark: SparkSession, root: str, state: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_quantity_sync(spark: SparkSession, root: str, state: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """Drain the manifest and record streams under ``root`` and return all outcomes written so far.
 
     ``state`` holds the per-batch outcome and update tables; ``checkpoint`` the
