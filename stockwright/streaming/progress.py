@@ -14,6 +14,9 @@ Files touched by the batch and not completed before are checked: a file
 completes at the event where its number of distinct rows first reaches its
 total, found by ranking each file's rows by their first event id with a
 distributed rank. Counts are those of the file's events up to that one.
+
+Batches read what earlier ones wrote, so by default one batch takes all log
+files that have arrived since the last one.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ COMPLETION_SCHEMA = "file_key string, completed_event_id bigint, updated bigint,
 PROGRESS_COLUMNS = ["file_key", *STATUSES, "completed"]
 
 
-def _log_stream(spark: SparkSession, log_path: str, files_per_trigger: int) -> DataFrame:
+def _log_stream(spark: SparkSession, log_path: str, files_per_trigger: int | None) -> DataFrame:
     return read_stream(spark, log_path, files_per_trigger)
 
 
@@ -63,7 +66,7 @@ def _progress_batch(spark: SparkSession, state: str):
     return run
 
 
-def stream_progress(spark: SparkSession, root: str, state: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_progress(spark: SparkSession, root: str, state: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """Drain the status log stream under ``root``; return the current counts per file."""
     log = _log_stream(spark, table_path(root, "row_status_log"), files_per_trigger)
     deciding = log.groupBy("file_key", "row_index").agg(F.max(F.struct("attempt", "recorded_at", "event_id", "status")).alias("e"))

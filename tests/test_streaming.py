@@ -121,8 +121,9 @@ def test_records_may_arrive_in_parts_with_a_stop_between(spark, tables, tmp_path
     [
         (stream_full_sync, "feed_records", "outcomes"),
         (stream_quantity_sync, "feed_records", "outcomes"),
+        (stream_progress, "row_status_log", "progress"),
     ],
-    ids=["full_sync", "quantity_sync"],
+    ids=["full_sync", "quantity_sync", "progress"],
 )
 def test_files_that_arrived_together_are_taken_in_one_batch(spark, tables, tmp_path, stream, table, output):
     root = tmp_path / "tables"
