@@ -109,7 +109,7 @@ def _completion_batch(spark: SparkSession, state: str, totals: DataFrame, files_
 
 
 def stream_completions(
-    spark: SparkSession, root: str, totals: DataFrame, files_bound: int, state: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession, root: str, totals: DataFrame, files_bound: int, state: str, checkpoint: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Drain the status log stream; return one completion event per file that completed.
 

@@ -122,8 +122,9 @@ def test_records_may_arrive_in_parts_with_a_stop_between(spark, tables, tmp_path
         (stream_full_sync, "feed_records", "outcomes"),
         (stream_quantity_sync, "feed_records", "outcomes"),
         (stream_progress, "row_status_log", "progress"),
+        (lambda s, root, *to: stream_completions(s, root, FD.read_feed(s, root).groupBy("file_key").agg(F.count("*").alias("total")), 100, *to), "row_status_log", "completions"),
     ],
-    ids=["full_sync", "quantity_sync", "progress"],
+    ids=["full_sync", "quantity_sync", "progress", "completions"],
 )
 def test_files_that_arrived_together_are_taken_in_one_batch(spark, tables, tmp_path, stream, table, output):
     root = tmp_path / "tables"
