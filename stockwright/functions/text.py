@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # One white-space character: ASCII white space, Unicode separators, BOM.
 WS = r"[\s\p{Z}\x{FEFF}]"
 WS_RUN = WS + "+"
+# The same characters one by one.
+WS_CHARS = "\t\n\x0b\f\r \u00a0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000\ufeff"
 
 
 def col(c: Column | str) -> Column:
@@ -23,7 +25,7 @@ def col(c: Column | str) -> Column:
 
 def trim_ws(c: Column | str) -> Column:
     """Trim white space at both ends, BOM and no-break space included."""
-    return F.regexp_replace(col(c), rf"^{WS_RUN}|{WS_RUN}$", "")
+    return F.btrim(col(c), F.lit(WS_CHARS))
 
 
 def squeeze_ws(c: Column | str, to: str = " ") -> Column:
@@ -55,7 +57,9 @@ def update_key(c: Column | str) -> Column:
 
 
 def update_key_from_ingest(c: Column | str) -> Column:
-    return F.regexp_replace(col(c), r"[^a-z0-9_]", "")
+    """:func:`update_key` of an ingest key. Most keys hold no other characters, which trimming tells faster than a pattern."""
+    clean = F.btrim(col(c), F.lit("abcdefghijklmnopqrstuvwxyz0123456789_")) == ""
+    return F.when(clean, col(c)).otherwise(F.regexp_replace(col(c), r"[^a-z0-9_]", ""))
 
 
 def create_key(c: Column | str) -> Column:
@@ -92,7 +96,7 @@ def normalize_text(c: Column | str) -> Column:
     white-space runs squeezed to one space and the result trimmed. Case stays.
     """
     raw = F.coalesce(col(c), F.lit(""))
-    stripped = trim_ws(F.regexp_replace(raw, r"<[^>]*>", ""))
+    stripped = trim_ws(F.when(raw.contains("<"), F.regexp_replace(raw, r"<[^>]*>", "")).otherwise(raw))
     t = F.when(stripped != "", stripped).otherwise(trim_ws(raw))
     # Replacements in this order: mis-encoded registered sign, degree,
     # no-break space, ampersand, less-than, greater-than.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dictionaries import CREATE_ALIASES, CREATE_PLACEHOLDERS, UPDATE_ALIASES, UPDATE_FIELDS
 from ..functions.text import create_key, ingest_key, trim_ws, update_key, update_key_from_ingest
-from ..session import bounded_broadcast, cut_lineage
+from ..session import bounded_broadcast, computed_once, cut_lineage
 from ..sources.feed import KEY_FIELDS, blank_record, field_source
 from .categories import attr
 
@@ -22,7 +22,8 @@ def alias_map(aliases: dict[str, str]) -> Column:
 
 
 def _aliased(key: Column, aliases: dict[str, str]) -> Column:
-    return F.coalesce(F.try_element_at(alias_map(aliases), key), key)
+    # Most keys are no alias, which a set tells faster than the map.
+    return F.when(key.isin(list(aliases)), F.try_element_at(alias_map(aliases), key)).otherwise(key)
 
 
 def normalize_headers(headers: DataFrame) -> DataFrame:
@@ -33,14 +34,16 @@ def normalize_headers(headers: DataFrame) -> DataFrame:
 
 def merge_keys(df: DataFrame, col: str = "attrs") -> DataFrame:
     """Merge entries sharing a key: first key position, last value (empty values count)."""
-    keys = F.array_distinct(F.transform(F.col(col), lambda e: e["key"]))
+    df = df.withColumn("_keys", F.array_distinct(F.transform(F.col(col), lambda e: e["key"])))
     merged = F.transform(
-        keys,
+        "_keys",
         lambda k: F.struct(
             k.alias("key"), F.element_at(F.filter(F.col(col), lambda e: e["key"] == k), -1)["value"].alias("value")
         ),
     )
-    return df.withColumn(col, merged)
+    # Searching the entries of each key is only needed where a key repeats.
+    unique = F.size(F.array_compact("_keys")) == F.size(col)
+    return computed_once(df.withColumn(col, F.when(unique, F.col(col)).otherwise(merged)).drop("_keys"), col)
 
 
 def rekey(df: DataFrame, key_fn, col: str = "attrs") -> DataFrame:
@@ -69,17 +72,12 @@ def set_key_fields(rows: DataFrame) -> DataFrame:
 def clean_create_rows(rows: DataFrame, aliases: dict[str, str] = CREATE_ALIASES) -> DataFrame:
     """Attrs for product creation: key fields as mapped, create-dialect keys, create aliases, values trimmed, placeholders blanked."""
     r = rekey(set_key_fields(rows), lambda k: _aliased(create_key(k), aliases))
-    r = merge_keys(r)
-    return r.withColumn(
-        "attrs",
-        F.transform(
-            "attrs",
-            lambda e: F.struct(
-                e["key"].alias("key"),
-                F.when(trim_ws(e["value"]).isin(CREATE_PLACEHOLDERS), F.lit("")).otherwise(trim_ws(e["value"])).alias("value"),
-            ),
-        ),
+    trimmed = F.transform("attrs", lambda e: F.struct(e["key"].alias("key"), trim_ws(e["value"]).alias("value")))
+    blanked = F.transform(
+        trimmed,
+        lambda e: F.struct(e["key"].alias("key"), F.when(e["value"].isin(CREATE_PLACEHOLDERS), F.lit("")).otherwise(e["value"]).alias("value")),
     )
+    return computed_once(merge_keys(r).withColumn("attrs", blanked), "attrs")
 
 
 def reject_invalid_rows(rows: DataFrame) -> DataFrame:

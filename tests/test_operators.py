@@ -237,3 +237,14 @@ def test_a_file_without_events_has_mark_zero(spark):
     progress = spark.createDataFrame([("a", 30), ("b", 30)], "file_key string, total long")
     rows = spark.createDataFrame([(f, i, i) for f in "ab" for i in range(30)], "file_key string, row_index long, seq long")
     assert {r.file_key: (r.mark, r.gaps) for r in high_water_mark(log, progress, rows).collect()} == {"a": (20, 19), "b": (0, 0)}
+
+
+def test_a_column_computed_once_is_not_written_again_into_filters(spark):
+    from stockwright.session import computed_once
+
+    rows = spark.createDataFrame([(1, ["a", "b"]), (2, []), (3, None)], "id int, xs array<string>").repartition(2)
+    upper = computed_once(rows.withColumn("xs", F.transform("xs", lambda x: F.upper(x))), "xs")
+    found = upper.where(F.array_contains("xs", "B") | (F.size("xs") == 0))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("transform(") == 1
+    assert sorted((r["id"], r["xs"]) for r in found.collect()) == [(1, ["A", "B"]), (2, [])]
+    assert upper.count() == 3
