@@ -23,7 +23,7 @@ from .operators import matching as X
 from .operators import merge as G
 from .operators import reports as R
 from .plans import sync as S
-from .session import cut_lineage, new_run_dir, path_join
+from .session import computed_once, cut_lineage, new_run_dir, path_join
 from .sources import catalog as K
 from .sources import feed as FD
 from .sources import sinks
@@ -47,6 +47,7 @@ def _spellings(inp: S.SyncInputs) -> DataFrame:
 
 
 def _vendor_texts(rows: DataFrame) -> DataFrame:
+    rows = computed_once(rows, "attrs")
     v = rows.select(C.vendor_category(rows).alias("raw"))
     return cut_lineage(v.where(T.nonempty(F.col("raw")).isNotNull()).distinct())
 
