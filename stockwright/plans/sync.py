@@ -139,7 +139,8 @@ def category_slugs(inp: SyncInputs, texts: DataFrame) -> DataFrame:
 
 def missing_rows(inp: SyncInputs, frame: DataFrame) -> DataFrame:
     """Valid rows without a product, tagged with the leaf slug of their category field."""
-    miss = frame.where(F.col("reason") == "missing")
+    # Kept, because the texts, the rows and the writers after them each read it.
+    miss = cut_lineage(frame.where(F.col("reason") == "missing").select("file_key", "row_index", "part_number", "manufacturer", "category", "attrs"))
     texts = miss.select(F.col("category").alias("raw")).distinct()
     slugs = category_slugs(inp, texts)
     out = miss.join(slugs, miss["category"].eqNullSafe(slugs["raw"]), "left").drop("raw")

@@ -248,3 +248,12 @@ def test_a_column_computed_once_is_not_written_again_into_filters(spark):
     assert found._jdf.queryExecution().optimizedPlan().toString().count("transform(") == 1
     assert sorted((r["id"], r["xs"]) for r in found.collect()) == [(1, ["A", "B"]), (2, [])]
     assert upper.count() == 3
+
+
+def test_saving_missing_rows_reads_the_feed_once(spark, tables):
+    from stockwright.plans import sync as S
+    from stockwright.sources.tables import Tables
+
+    inp = S.sync_inputs(Tables(spark, tables))
+    missing = S.missing_rows(inp, S.quantity_frame(inp))
+    assert "feed_records" not in str(missing.inputFiles()) and missing.count() > 0
