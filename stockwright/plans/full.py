@@ -17,7 +17,7 @@ from ..functions.text import nonempty, normalize_text
 from ..operators import payloads as P
 from ..operators.categories import ensure_categories, read_taxonomy_candidates, resolve_category_taxonomy, vendor_category
 from ..operators.harmonize import apply_update_aliases, set_key_fields
-from ..session import checkpoint_frame, cut_lineage, path_join
+from ..session import checkpoint_frame, computed_once, cut_lineage, path_join
 from ..sources.sinks import write_missing, write_snapshot
 from .sync import FULL, OUTCOME_COLUMNS, SyncInputs, matched_frame, missing_rows, note
 
@@ -98,7 +98,8 @@ def diff_payload(payload: Column, p_sku: Column, p_desc: Column, p_meta: Column,
         kept,
         lambda e: F.when(
             F.map_contains_key(cur, e["key"]),
-            normalize_text(F.try_element_at(cur, e["key"])) != normalize_text(e["value"]),
+            # Equal texts need no normalising.
+            ~F.try_element_at(cur, e["key"]).eqNullSafe(e["value"]) & (normalize_text(F.try_element_at(cur, e["key"])) != normalize_text(e["value"])),
         ).otherwise(nonempty(e["value"]).isNotNull()),
     )
     meta_diffs = F.transform(
@@ -137,7 +138,7 @@ def full_frame(inp: SyncInputs, keep_existing: bool = False, mirror: str = DEFAU
     pl, diffs = diff_payload(
         F.col("_payload"), F.col("p_sku"), F.col("p_description"), F.col("p_meta_data"), F.col("_cur"), F.col("categories"), F.col("p_categories"), mirror, bucket
     )
-    m = m.withColumn("payload", pl).withColumn("changes", diffs).drop("_payload", "_am", "_cur")
+    m = computed_once(m.withColumn("payload", pl).withColumn("changes", diffs).drop("_payload", "_am", "_cur"), "changes")
     reason = (
         F.when((F.col("part_number").isNull()) | (F.col("part_number") == ""), F.lit("no_part_number"))
         .when(F.col("product_id").isNull(), F.lit("missing"))
