@@ -47,11 +47,16 @@ def _spellings(inp: S.SyncInputs) -> DataFrame:
 
 
 def _vendor_texts(rows: DataFrame) -> DataFrame:
-    rows = computed_once(rows, "attrs")
     v = rows.select(C.vendor_category(rows).alias("raw"))
+    if not set(FD.CATEGORY_COLUMNS) <= set(rows.columns):
+        v = computed_once(rows, "attrs").select(C.vendor_category(rows).alias("raw"))
     return cut_lineage(v.where(T.nonempty(F.col("raw")).isNotNull()).distinct())
 
 
+def _category_rows(t: Tables) -> DataFrame:
+    return FD.load_feed(t, columns=FD.CATEGORY_COLUMNS).rows
+
+
 def _tree(t: Tables) -> tuple[DataFrame, int]:
     return t["store_categories"], t.bound("store_categories")
 
@@ -138,7 +143,7 @@ def reject_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def vendor_category(spark: SparkSession, root: str) -> DataFrame:
     """Vendor category text of every ready row."""
-    rows = FD.read_feed(spark, root)
+    rows = _category_rows(Tables(spark, root))
     return rows.select("file_key", "row_index", C.vendor_category(rows).alias("vendor_category"))
 
 
@@ -355,7 +360,7 @@ def resolve_category_taxonomy(spark: SparkSession, root: str) -> DataFrame:
     """Vendor category texts fuzzy-matched to the taxonomy."""
     t = Tables(spark, root)
     cands, n = C.read_taxonomy_candidates(t)
-    return C.resolve_category_taxonomy(_vendor_texts(FD.load_feed(t).rows), cands, n)
+    return C.resolve_category_taxonomy(_vendor_texts(_category_rows(t)), cands, n)
 
 
 def category_ancestors(spark: SparkSession, root: str) -> DataFrame:
@@ -368,12 +373,12 @@ def resolve_category_store(spark: SparkSession, root: str) -> DataFrame:
     """Vendor category texts fuzzy-matched to store categories."""
     t = Tables(spark, root)
     tree, n = _tree(t)
-    return C.resolve_category_store(_vendor_texts(FD.load_feed(t).rows), tree, n)
+    return C.resolve_category_store(_vendor_texts(_category_rows(t)), tree, n)
 
 
 def category_path(spark: SparkSession, root: str) -> DataFrame:
     """Literal parse and format of vendor category texts."""
-    rows = FD.read_feed(spark, root)
+    rows = _category_rows(Tables(spark, root))
     v = rows.select(C.vendor_category(rows).alias("raw")).where(F.col("raw").isNotNull()).distinct()
     return C.category_path(v)
 
@@ -381,7 +386,7 @@ def category_path(spark: SparkSession, root: str) -> DataFrame:
 def resolve_category(spark: SparkSession, root: str) -> DataFrame:
     """Vendor categories resolved by cascade: store, taxonomy, literal."""
     t = Tables(spark, root)
-    texts = _vendor_texts(FD.load_feed(t).rows)
+    texts = _vendor_texts(_category_rows(t))
     tree, n = _tree(t)
     cands, cn = C.read_taxonomy_candidates(t)
     return C.resolve_category(texts, C.resolve_category_store(texts, tree, n), C.resolve_category_taxonomy(texts, cands, cn), C.category_path(texts))
@@ -398,7 +403,7 @@ def ensure_categories(spark: SparkSession, root: str) -> DataFrame:
     """Store category ids of each resolved taxonomy path, creating missing ones; the grown tree is written."""
     t = Tables(spark, root)
     cands, cn = C.read_taxonomy_candidates(t)
-    paths = C.resolve_category_taxonomy(_vendor_texts(FD.load_feed(t).rows), cands, cn)
+    paths = C.resolve_category_taxonomy(_vendor_texts(_category_rows(t)), cands, cn)
     tree, n = _tree(t)
     ids, grown = C.ensure_categories(paths, tree, n)
     folder = new_run_dir(spark, "ensure_categories")
@@ -531,7 +536,7 @@ def normalize_text(spark: SparkSession, root: str) -> DataFrame:
 def slugify(spark: SparkSession, root: str) -> DataFrame:
     """File and store slugs of vendor category texts and store names."""
     t = Tables(spark, root)
-    rows = FD.load_feed(t).rows
+    rows = _category_rows(t)
     v = rows.select(C.vendor_category(rows).alias("raw"))
     raws = v.unionByName(t["store_categories"].select(F.col("name").alias("raw"))).where(F.col("raw").isNotNull()).distinct()
     return raws.select("raw", T.file_slug("raw").alias("file_slug"), T.store_slug("raw").alias("store_slug"))

@@ -23,6 +23,7 @@ from ..functions.text import (
     trim_ws,
 )
 from ..session import bounded_broadcast, cut_lineage
+from ..sources.feed import CATEGORY_COLUMNS
 from .fuzzy import best_label
 from .ids import global_rank
 
@@ -40,14 +41,16 @@ def vendor_category(rows: DataFrame) -> Column:
     """Category text of a feed row.
 
     The non-empty hierarchy columns joined by ' > ', else the category field,
-    else the product_category column; values untrimmed, null when none.
+    else the product_category column; values untrimmed, null when none. Columns
+    that ``rows`` has beside ``attrs`` are read there.
     """
-    levels = [nonempty(attr("attrs", k)) for k in ("main_category", "sub_category", "2nd_sub_category")]
+    main, sub, sub2, product = (F.col(k) if k in rows.columns else attr("attrs", k) for k in CATEGORY_COLUMNS)
+    levels = [nonempty(c) for c in (main, sub, sub2)]
     joined = F.concat_ws(" > ", *levels)
     return (
         F.when(joined != "", joined)
         .when(nonempty(F.col("category")).isNotNull(), F.col("category"))
-        .otherwise(nonempty(attr("attrs", "product_category")))
+        .otherwise(nonempty(product))
     )
 
 

@@ -21,6 +21,8 @@ from ..session import bounded_broadcast, spread
 from .tables import Tables
 
 KEY_FIELDS = ("part_number", "category", "manufacturer")
+# Columns that a row's category text is made of, besides the category field.
+CATEGORY_COLUMNS = ("main_category", "sub_category", "2nd_sub_category", "product_category")
 READY = "ready"
 
 
@@ -107,6 +109,7 @@ def file_layouts(headers: DataFrame, manifest: DataFrame, manifest_rows: int | N
         src = field_source(F.col("mapping"), field)
         cols.append(src.alias(f"{field}_source"))
         cols.append(_plan_entry(F.col("plan"), src).alias(f"{field}_entry"))
+    cols += [_plan_entry(F.col("plan"), F.lit(name)).alias(f"{name}_entry") for name in CATEGORY_COLUMNS]
     return out.select(*cols)
 
 
@@ -122,7 +125,9 @@ def _pick(cells: Column, entry: Column, n: Column) -> Column:
 
 def blank_record(cells: Column) -> Column:
     """True when every cell is empty after trimming white space."""
-    return F.concat_ws("", cells).rlike(rf"^{WS}*$")
+    # Most records start with a visible ASCII character, which needs no search of the other cells.
+    first = F.get(cells, 0)
+    return F.when((first >= "!") & (first < "\x7f"), F.lit(False)).otherwise(F.concat_ws("", cells).rlike(rf"^{WS}*$"))
 
 
 def spread_records(records: DataFrame) -> DataFrame:
@@ -131,8 +136,12 @@ def spread_records(records: DataFrame) -> DataFrame:
     return spread(records, "file_key", "record_no")
 
 
-def feed_rows(records: DataFrame, layouts: DataFrame, layout_rows: int | None) -> DataFrame:
-    """Data rows of the files in ``layouts``: one per non-blank record after the header."""
+def feed_rows(records: DataFrame, layouts: DataFrame, layout_rows: int | None, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Data rows of the files in ``layouts``: one per non-blank record after the header.
+
+    ``columns``, some of ``CATEGORY_COLUMNS``, are given beside ``attrs`` too,
+    so that readers of these alone need not build the whole row.
+    """
     r = spread_records(records).join(bounded_broadcast(layouts, layout_rows), "file_key")
     r = r.where((F.col("record_no") > F.col("header_record_no")) & ~blank_record(F.col("cells")))
     n = F.size("cells")
@@ -144,7 +153,7 @@ def feed_rows(records: DataFrame, layouts: DataFrame, layout_rows: int | None) -
     return r.select(
         "file_key",
         (F.col("record_no") - F.col("header_record_no") - 1).alias("row_index"),
-        *[_pick(cells, F.col(f"{f}_entry"), n).alias(f) for f in KEY_FIELDS],
+        *[_pick(cells, F.col(f"{f}_entry"), n).alias(f) for f in (*KEY_FIELDS, *columns)],
         attrs.alias("attrs"),
     )
 
@@ -161,15 +170,15 @@ class Feed:
     manifest_rows: int
 
 
-def load_feed(tables: Tables, manifest: DataFrame | None = None, statuses: tuple[str, ...] = (READY,)) -> Feed:
-    """Read the feed files whose manifest status is one of ``statuses``."""
+def load_feed(tables: Tables, manifest: DataFrame | None = None, statuses: tuple[str, ...] = (READY,), columns: tuple[str, ...] = ()) -> Feed:
+    """Read the feed files whose manifest status is one of ``statuses``; ``columns`` as in :func:`feed_rows`."""
     manifest = tables["feed_manifest"] if manifest is None else manifest
     bound = tables.manifest_bound
     chosen = manifest.where(F.col("status").isin(list(statuses)))
     cap = max_header_row(chosen)
     headers = header_records(tables["feed_records"], chosen, bound, cap)
     layouts = file_layouts(headers, chosen, bound)
-    rows = feed_rows(tables["feed_records"], layouts, bound)
+    rows = feed_rows(tables["feed_records"], layouts, bound, columns)
     failures = chosen.select("file_key").join(headers.select("file_key"), "file_key", "left_anti").select(
         "file_key", F.lit("header_record_missing").alias("reason")
     )

@@ -257,3 +257,28 @@ def test_saving_missing_rows_reads_the_feed_once(spark, tables):
     inp = S.sync_inputs(Tables(spark, tables))
     missing = S.missing_rows(inp, S.quantity_frame(inp))
     assert "feed_records" not in str(missing.inputFiles()) and missing.count() > 0
+
+
+def test_a_table_of_one_file_is_spread_however_many_splits_it_has(spark, tmp_path):
+    from stockwright.session import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    path = str(tmp_path / "one")
+    spark.range(100_000).coalesce(1).write.parquet(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        table = spark.read.parquet(path)
+        # One row group, so one split holds all rows.
+        assert table.rdd.getNumPartitions() >= cores
+        assert table.groupBy(F.spark_partition_id()).count().count() == 1
+        assert "Exchange" in spread(table, "id")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_category_texts_are_read_without_building_whole_rows(spark, tables):
+    from stockwright import jobs
+
+    plan = jobs.vendor_category(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "transform(" not in plan.split("Join")[0]
