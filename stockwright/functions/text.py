@@ -57,9 +57,8 @@ def update_key(c: Column | str) -> Column:
 
 
 def update_key_from_ingest(c: Column | str) -> Column:
-    """:func:`update_key` of an ingest key. Most keys hold no other characters, which trimming tells faster than a pattern."""
-    clean = F.btrim(col(c), F.lit("abcdefghijklmnopqrstuvwxyz0123456789_")) == ""
-    return F.when(clean, col(c)).otherwise(F.regexp_replace(col(c), r"[^a-z0-9_]", ""))
+    """:func:`update_key` of an ingest key. Most keys hold no other characters, which a search tells faster than a replacement."""
+    return F.when(col(c).rlike(r"^[a-z0-9_]*+\z"), col(c)).otherwise(F.regexp_replace(col(c), r"[^a-z0-9_]", ""))
 
 
 def create_key(c: Column | str) -> Column:
@@ -70,6 +69,11 @@ def create_key(c: Column | str) -> Column:
     return F.regexp_replace(k, "_{2,}", "_")
 
 
+def create_key_from_ingest(c: Column | str) -> Column:
+    """:func:`create_key` of an ingest key. Most keys hold nothing that it changes."""
+    return F.when(col(c).rlike(r"^_?+(?:[!-'+,./0-9:-@\[-^`a-z{-~]++_?+)*+\z"), col(c)).otherwise(create_key(c))
+
+
 # -------------------------------------------------------------- manufacturers
 
 
@@ -96,6 +100,14 @@ def normalize_text(c: Column | str) -> Column:
     white-space runs squeezed to one space and the result trimmed. Case stays.
     """
     raw = F.coalesce(col(c), F.lit(""))
+    return F.when(raw.rlike(PLAIN_TEXT), raw).otherwise(_normalize_marked_text(raw))
+
+
+# Words of ASCII characters with single spaces between them, without markup or entities: normalising changes nothing.
+PLAIN_TEXT = r"^[!-%'-;=-~]++(?: [!-%'-;=-~]++)*+\z"
+
+
+def _normalize_marked_text(raw: Column) -> Column:
     stripped = trim_ws(F.when(raw.contains("<"), F.regexp_replace(raw, r"<[^>]*>", "")).otherwise(raw))
     t = F.when(stripped != "", stripped).otherwise(trim_ws(raw))
     # Replacements in this order: mis-encoded registered sign, degree,
@@ -159,6 +171,10 @@ def join_path(main: Column, sub: Column, sub2: Column) -> Column:
 
 
 def _capitalize_words(c: Column) -> Column:
+    return F.when(c.rlike(r"^[a-z0-9 ]*\z"), F.initcap(c)).otherwise(_capitalize_any_words(c))
+
+
+def _capitalize_any_words(c: Column) -> Column:
     # Upper-case the first character of every run of word characters, the
     # positions a regular-expression word boundary marks before a word char.
     tokens = F.regexp_extract_all(c, F.lit(r"([A-Za-z0-9_]+|[^A-Za-z0-9_]+)"), 1)

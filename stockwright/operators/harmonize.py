@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dictionaries import CREATE_ALIASES, CREATE_PLACEHOLDERS, UPDATE_ALIASES, UPDATE_FIELDS
-from ..functions.text import create_key, ingest_key, trim_ws, update_key, update_key_from_ingest
+from ..functions.text import create_key, create_key_from_ingest, ingest_key, trim_ws, update_key, update_key_from_ingest
 from ..session import bounded_broadcast, computed_once, cut_lineage
 from ..sources.feed import KEY_FIELDS, blank_record, field_source
 from .categories import attr
@@ -34,7 +34,7 @@ def normalize_headers(headers: DataFrame) -> DataFrame:
 
 def merge_keys(df: DataFrame, col: str = "attrs") -> DataFrame:
     """Merge entries sharing a key: first key position, last value (empty values count)."""
-    df = df.withColumn("_keys", F.array_distinct(F.transform(F.col(col), lambda e: e["key"])))
+    df = df.withColumn("_keys", F.array_distinct(F.col(col)["key"]))
     merged = F.transform(
         "_keys",
         lambda k: F.struct(
@@ -53,8 +53,12 @@ def rekey(df: DataFrame, key_fn, col: str = "attrs") -> DataFrame:
 
 def apply_update_aliases(rows: DataFrame, aliases: dict[str, str] = UPDATE_ALIASES) -> DataFrame:
     """Attrs in the update dialect, renamed to canonical fields; colliding keys merged."""
-    r = rekey(rows, lambda k: _aliased(update_key_from_ingest(k), aliases))
-    return merge_keys(r)
+    return merge_keys(rename_keys(rows, update_key_from_ingest, aliases))
+
+
+def rename_keys(rows: DataFrame, clean, aliases: dict[str, str]) -> DataFrame:
+    """Keys of ``attrs`` rewritten with ``clean``, then renamed by ``aliases``; in two steps, so that each key is cleaned once."""
+    return rekey(rekey(rows, clean), lambda k: _aliased(k, aliases))
 
 
 def set_key_fields(rows: DataFrame) -> DataFrame:
@@ -71,7 +75,7 @@ def set_key_fields(rows: DataFrame) -> DataFrame:
 
 def clean_create_rows(rows: DataFrame, aliases: dict[str, str] = CREATE_ALIASES) -> DataFrame:
     """Attrs for product creation: key fields as mapped, create-dialect keys, create aliases, values trimmed, placeholders blanked."""
-    r = rekey(set_key_fields(rows), lambda k: _aliased(create_key(k), aliases))
+    r = rename_keys(set_key_fields(rows), create_key_from_ingest, aliases)
     trimmed = F.transform("attrs", lambda e: F.struct(e["key"].alias("key"), trim_ws(e["value"]).alias("value")))
     blanked = F.transform(
         trimmed,

@@ -282,3 +282,13 @@ def test_category_texts_are_read_without_building_whole_rows(spark, tables):
 
     plan = jobs.vendor_category(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
     assert "transform(" not in plan.split("Join")[0]
+
+
+def test_keys_and_texts_that_need_no_cleaning_stay_as_full_cleaning_leaves_them(spark):
+    keys = ["part_number", "a__b", "_a_", "package_/_case", "datasheet_url*", "lead-time_(weeks)", "size_/_dimension", "part_#", "µ_x", "", "__", "a^b", "x[1]"]
+    rows = spark.createDataFrame([(k,) for k in keys], "k string")
+    found = rows.select(T.create_key_from_ingest("k"), T.create_key("k"), T.update_key_from_ingest("k"), T.update_key("k")).collect()
+    assert all(r[0] == r[1] and r[2] == r[3] for r in found)
+    texts = ["Surface Mount", " a", "a ", "a  b", "a&amp;b", "<b>a</b>", "a\n", "", "3.3 V °", "a\u00a0b"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert all(r[0] == r[1] for r in rows.select(T.normalize_text("t"), T._normalize_marked_text(F.col("t"))).collect())
