@@ -50,6 +50,15 @@ def entry(key: str | Column, value: Column) -> Column:
     return F.struct(k.alias("key"), value.alias("value"))
 
 
+def entries(*found: tuple[Column, Column]) -> Column:
+    """The entries of ``(condition, entry)`` pairs whose condition holds, in order.
+
+    Joined from arrays of one entry, because Spark compiles that, while it
+    interprets everything inside ``filter`` and ``array_compact``.
+    """
+    return F.concat(*[F.when(held, F.array(e)).otherwise(F.array().cast(KV)) for held, e in found])
+
+
 # ------------------------------------------------------------------ update
 
 
@@ -59,11 +68,10 @@ def update_meta(amap: Column, mirror: str = DEFAULT_MIRROR_MARKER) -> Column:
     A present ``datasheet`` adds ``datasheet`` and ``datasheet_url`` unless it
     points at the distributor mirror (any case).
     """
-    known = [F.when(has(amap, src), entry(key, F.coalesce(get(amap, src), F.lit("")))) for src, key in UPDATE_META_SOURCES]
+    known = [(has(amap, src), entry(key, F.coalesce(get(amap, src), F.lit("")))) for src, key in UPDATE_META_SOURCES]
     ds = F.coalesce(get(amap, "datasheet"), F.lit(""))
     ok = has(amap, "datasheet") & ~F.lower(ds).contains(mirror.lower())
-    known += [F.when(ok, entry("datasheet", ds)), F.when(ok, entry("datasheet_url", ds))]
-    return F.array_compact(F.array(*known))
+    return entries(*known, (ok, entry("datasheet", ds)), (ok, entry("datasheet_url", ds)))
 
 
 def additional_info_update(attrs: Column, amap: Column) -> Column:
@@ -73,12 +81,11 @@ def additional_info_update(attrs: Column, amap: Column) -> Column:
         attrs,
         lambda e: ~e["key"].isin(skip)
         & (F.coalesce(e["value"], F.lit("")) != "")
-        & (e["value"] != "NaN")
-        & ~field_label_update(e["key"]).isin(UPDATE_INFO_EXCLUDED_LABELS),
-    )
-    folded = F.array_join(
-        F.transform(kept, lambda e: F.concat(F.lit("<strong>"), field_label_update(e["key"]), F.lit(":</strong> "), e["value"], F.lit("<br>"))), ""
+        & (e["value"] != "NaN"),
     )
+    labelled = F.transform(kept, lambda e: F.struct(field_label_update(e["key"]).alias("label"), e["value"].alias("value")))
+    shown = F.filter(labelled, lambda e: ~e["label"].isin(UPDATE_INFO_EXCLUDED_LABELS))
+    folded = F.array_join(F.transform(shown, lambda e: F.concat(F.lit("<strong>"), e["label"], F.lit(":</strong> "), e["value"], F.lit("<br>"))), "")
     return F.coalesce(nonempty(get(amap, "additional_info")), folded)
 
 
@@ -112,14 +119,16 @@ def create_meta(attrs: Column, amap: Column, part_number: Column, manufacturer:
     out = []
     for key, sources, default in CREATE_META:
         if key == "part_number":
-            out.append(entry(key, F.coalesce(part_number, F.lit(""))))
+            out.append(F.array(entry(key, F.coalesce(part_number, F.lit("")))))
         elif key == "manufacturer":
-            out.append(entry(key, F.coalesce(manufacturer, F.lit(""))))
+            out.append(F.array(entry(key, F.coalesce(manufacturer, F.lit("")))))
         elif key == "additional_key_information":
-            out.append(entry(key, nonempty(additional_info_create(attrs))))
+            # Filtered, so that the block is built once and not for a condition as well.
+            out.append(F.filter(F.array(entry(key, additional_info_create(attrs))), lambda e: e["value"] != ""))
         else:
-            out.append(entry(key, nonempty(first_nonempty(amap, sources, default))))
-    return F.filter(F.array(*out), lambda e: e["value"].isNotNull())
+            value = first_nonempty(amap, sources, default)
+            out.append(entries((value != "", entry(key, value))))
+    return F.concat(*out)
 
 
 def create_payload(attrs: Column, amap: Column, canonical: Column, category_ids: Column) -> Column:

@@ -28,7 +28,7 @@ from ..operators.categories import (
 from ..operators.harmonize import clean_create_rows
 from ..operators.manufacturers import learn_manufacturers, resolve_column
 from ..operators.merge import insert_products
-from ..session import cut_lineage
+from ..session import bounded_broadcast, count_bound, cut_lineage
 from .sync import SyncInputs
 
 
@@ -69,7 +69,7 @@ def plan_creates(inp: SyncInputs, missing: DataFrame) -> CreatePlan:
     texts = cut_lineage(r.select(F.col("_cat_raw").alias("raw")).where(nonempty(F.col("raw")).isNotNull()).distinct())
     cats, grown = resolved_categories(inp, texts)
     cats = cut_lineage(cats)
-    r = r.join(cats, r["_cat_raw"] == cats["raw"], "left").drop("raw")
+    r = r.join(bounded_broadcast(cats, count_bound(cats)), r["_cat_raw"] == cats["raw"], "left").drop("raw")
     r = r.withColumn("_payload", P.create_payload(attrs, amap, F.col("canonical_manufacturer"), F.col("category_ids")))
     payload = F.col("_payload")
     r = r.withColumn("payload", payload.withField("meta_data", P.proposed_category_meta(payload["meta_data"], F.col("main"), F.col("sub"), F.col("sub2"))))

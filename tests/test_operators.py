@@ -292,3 +292,11 @@ def test_keys_and_texts_that_need_no_cleaning_stay_as_full_cleaning_leaves_them(
     texts = ["Surface Mount", " a", "a ", "a  b", "a&amp;b", "<b>a</b>", "a\n", "", "3.3 V °", "a\u00a0b"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
     assert all(r[0] == r[1] for r in rows.select(T.normalize_text("t"), T._normalize_marked_text(F.col("t"))).collect())
+
+
+def test_payload_entries_keep_their_order_and_drop_those_that_do_not_hold(spark):
+    from stockwright.operators import payloads as P
+
+    rows = spark.createDataFrame([("x", ""), ("", "y"), (None, "z")], "a string, b string")
+    found = rows.select(P.entries((F.col("a") != "", P.entry("a", F.col("a"))), (F.col("b") != "", P.entry("b", F.col("b")))).alias("e")).collect()
+    assert [[tuple(e) for e in r.e] for r in found] == [[("a", "x")], [("b", "y")], [("b", "z")]]
