@@ -115,8 +115,18 @@ def create_requests(creates: DataFrame) -> DataFrame:
     return numbered.select("file_key", "row_index", request_id("file_key", "row_index").alias("request_id"), F.lit("create").alias("kind"), body.alias("body"))
 
 
-def deliver_creates(requests: DataFrame, send: Callable[[str, str], dict], partitions: int = 2) -> DataFrame:
-    """Send each of ``requests`` (see :func:`create_requests`) once; its receipt has the new id or the shop's message."""
+# Create requests that one task sends, unless the caller names the number of partitions.
+REQUESTS_PER_TASK = 20_000
+
+
+def deliver_creates(requests: DataFrame, send: Callable[[str, str], dict], partitions: int | None = None) -> DataFrame:
+    """Send each of ``requests`` (see :func:`create_requests`) once; its receipt has the new id or the shop's message.
+
+    The tasks grow in number with the requests, so that none reads a large
+    share of them. ``partitions`` bounds how many requests are under way at once.
+    """
+    if partitions is None:
+        partitions = max(2, -(-requests.count() // REQUESTS_PER_TASK))
     receipts = deliver_requests(requests, send, partitions, create_attempts=1)
     return requests.select("file_key", "row_index", "request_id").join(receipts, "request_id").select(
         "file_key", "row_index", "attempts", F.when(F.col("ok"), "created").otherwise("failed").alias("status"), F.col("new_id").alias("product_id"), "error"

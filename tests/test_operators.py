@@ -300,3 +300,15 @@ def test_payload_entries_keep_their_order_and_drop_those_that_do_not_hold(spark)
     rows = spark.createDataFrame([("x", ""), ("", "y"), (None, "z")], "a string, b string")
     found = rows.select(P.entries((F.col("a") != "", P.entry("a", F.col("a"))), (F.col("b") != "", P.entry("b", F.col("b")))).alias("e")).collect()
     assert [[tuple(e) for e in r.e] for r in found] == [[("a", "x")], [("b", "y")], [("b", "z")]]
+
+
+def test_create_requests_are_sent_by_more_tasks_when_there_are_more_of_them(spark, monkeypatch):
+    from stockwright.plans import delivery as D
+
+    monkeypatch.setattr(D, "REQUESTS_PER_TASK", 10)
+    # Made-up request bodies for the test.
+    rows = [("f", i, f"r{i}", "create", '{"name": "n", "request_no": %d}' % i) for i in range(45)]
+    requests = spark.createDataFrame(rows, "file_key string, row_index long, request_id string, kind string, body string")
+    receipts = D.deliver_creates(requests, D.new_product(100))
+    assert "hashpartitioning(request_id" in (plan := receipts._jdf.queryExecution().executedPlan().toString()) and ", 5), REPARTITION_BY_NUM" in plan
+    assert sorted(r.product_id for r in receipts.collect()) == list(range(100, 145))
