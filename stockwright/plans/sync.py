@@ -35,7 +35,7 @@ from ..operators.categories import (
 )
 from ..operators.manufacturers import MakerDictionary, maker_dictionary
 from ..operators.matching import best_products, match_rows, product_keys, row_quantity, valid_part
-from ..session import checkpoint_frame, cut_lineage, path_join
+from ..session import bounded_broadcast, checkpoint_frame, count_bound, cut_lineage, path_join
 from ..sources.feed import READY, Feed, load_feed
 from ..sources.sinks import write_missing, write_snapshot
 from ..sources.tables import Tables
@@ -68,9 +68,9 @@ class SyncInputs:
 
 
 def sync_inputs(
-    tables: Tables, fuzzy_manufacturers: bool = False, manifest: DataFrame | None = None, statuses: tuple[str, ...] = (READY,)
+    tables: Tables, fuzzy_manufacturers: bool = False, manifest: DataFrame | None = None, statuses: tuple[str, ...] = (READY,), columns: tuple[str, ...] = ()
 ) -> SyncInputs:
-    feed = load_feed(tables, manifest, statuses)
+    feed = load_feed(tables, manifest, statuses, columns)
     makers = maker_dictionary(
         tables["maker_names"], tables["maker_aliases"], tables.bound("maker_names"), tables.bound("maker_aliases"), fuzzy_manufacturers
     )
@@ -142,8 +142,8 @@ def missing_rows(inp: SyncInputs, frame: DataFrame) -> DataFrame:
     # Kept, because the texts, the rows and the writers after them each read it.
     miss = cut_lineage(frame.where(F.col("reason") == "missing").select("file_key", "row_index", "part_number", "manufacturer", "category", "attrs"))
     texts = miss.select(F.col("category").alias("raw")).distinct()
-    slugs = category_slugs(inp, texts)
-    out = miss.join(slugs, miss["category"].eqNullSafe(slugs["raw"]), "left").drop("raw")
+    slugs = cut_lineage(category_slugs(inp, texts))
+    out = miss.join(bounded_broadcast(slugs, count_bound(slugs)), miss["category"].eqNullSafe(slugs["raw"]), "left").drop("raw")
     return out.select("file_key", "row_index", "part_number", "manufacturer", "category", "attrs", "leaf_slug")
 
 

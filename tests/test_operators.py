@@ -312,3 +312,12 @@ def test_create_requests_are_sent_by_more_tasks_when_there_are_more_of_them(spar
     receipts = D.deliver_creates(requests, D.new_product(100))
     assert "hashpartitioning(request_id" in (plan := receipts._jdf.queryExecution().executedPlan().toString()) and ", 5), REPARTITION_BY_NUM" in plan
     assert sorted(r.product_id for r in receipts.collect()) == list(range(100, 145))
+
+
+def test_missing_rows_are_not_shuffled_by_their_category(spark, tables):
+    from stockwright.plans import sync as S
+    from stockwright.sources.tables import Tables
+
+    inp = S.sync_inputs(Tables(spark, tables))
+    plan = S.missing_rows(inp, S.quantity_frame(inp))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
