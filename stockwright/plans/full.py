@@ -17,7 +17,7 @@ from ..functions.text import nonempty, normalize_text
 from ..operators import payloads as P
 from ..operators.categories import ensure_categories, read_taxonomy_candidates, resolve_category_taxonomy, vendor_category
 from ..operators.harmonize import apply_update_aliases, set_key_fields
-from ..session import checkpoint_frame, computed_once, cut_lineage, path_join
+from ..session import bounded_broadcast, checkpoint_frame, computed_once, count_bound, cut_lineage, path_join
 from ..sources.sinks import write_missing, write_snapshot
 from .sync import FULL, OUTCOME_COLUMNS, SyncInputs, matched_frame, missing_rows, note
 
@@ -45,7 +45,7 @@ def with_categories(inp: SyncInputs, frame: DataFrame, keep_existing: bool = Fal
     texts = cut_lineage(f.select(F.col("vendor_category").alias("raw")).where(nonempty(F.col("raw")).isNotNull()).distinct())
     chains, grown = category_chains(inp, texts)
     chains = cut_lineage(chains)
-    f = f.join(chains, f["vendor_category"] == chains["raw"], "left").drop("raw")
+    f = f.join(bounded_broadcast(chains, count_bound(chains)), f["vendor_category"] == chains["raw"], "left").drop("raw")
     base = _ids_array(F.col("p_categories")) if keep_existing else F.array().cast("array<bigint>")
     cats = F.when(F.col("chain").isNotNull(), F.array_distinct(F.concat(base, F.col("chain"))))
     return f.withColumn("categories", cats).drop("chain"), grown
@@ -78,36 +78,38 @@ def url_guards(inp: SyncInputs, frame: DataFrame | None = None, mirror: str = DE
 def current_meta(p_meta: Column) -> Column:
     """A product's meta data as a key -> value map, the first entry of a repeated key winning."""
     meta = F.coalesce(p_meta, F.array().cast("array<struct<id:bigint,key:string,value:string>>"))
-    keys = F.array_distinct(F.transform(meta, lambda m: m["key"]))
-    return F.map_from_arrays(keys, F.transform(keys, lambda k: F.get(F.filter(meta, lambda m: m["key"] == k), 0)["value"]))
+    keys = F.array_distinct(meta["key"])
+    firsts = F.transform(keys, lambda k: F.get(F.filter(meta, lambda m: m["key"] == k), 0)["value"])
+    # Searching the entries of each key is only needed where a key repeats.
+    return F.map_from_arrays(keys, F.when(F.size(keys) == F.size(meta), meta["value"]).otherwise(firsts))
 
 
-def _meta_guarded(e: Column, cur_value: Column, mirror: str, bucket: str) -> Column:
-    ds = e["key"].isin("datasheet", "datasheet_url") & P.datasheet_blocked(e["value"], cur_value, mirror, bucket)
-    img = (e["key"] == "image_url") & P.image_blocked(e["value"], mirror)
-    return F.coalesce(ds, F.lit(False)) | F.coalesce(img, F.lit(False))
+def guarded_payload(payload: Column, cur: Column, mirror: str, bucket: str) -> Column:
+    """``payload`` without the datasheet and image entries that must not be sent; ``cur`` is the product's :func:`current_meta`."""
 
+    def sent(e: Column) -> Column:
+        ds = ~P.datasheet_blocked(e["value"], F.try_element_at(cur, e["key"]), mirror, bucket)
+        return F.when(e["key"].isin("datasheet", "datasheet_url"), ds).when(e["key"] == "image_url", ~P.image_blocked(e["value"], mirror)).otherwise(F.lit(True))
 
-def diff_payload(payload: Column, p_sku: Column, p_desc: Column, p_meta: Column, cur: Column, categories: Column, p_categories: Column, mirror: str, bucket: str) -> tuple[Column, Column]:
-    """``(payload without guarded entries, array of (field, old, new) changes)``.
+    return payload.withField("meta_data", F.filter(payload["meta_data"], sent))
+
+
+def payload_changes(payload: Column, p_sku: Column, p_desc: Column, p_meta: Column, cur: Column, p_categories: Column) -> Column:
+    """Array of the ``(field, old, new)`` changes that ``payload`` makes to its product.
 
     ``cur`` is :func:`current_meta` of ``p_meta``, computed once per row.
     """
-    kept = F.filter(payload["meta_data"], lambda e: ~_meta_guarded(e, F.try_element_at(cur, e["key"]), mirror, bucket))
+    categories = payload["categories"]
+    # The current value is looked up once per entry.
+    beside = F.transform(payload["meta_data"], lambda e: F.struct(e["key"].alias("field"), F.try_element_at(cur, e["key"]).alias("old"), e["value"].alias("new")))
+    # Equal texts need no normalising. Without a current value, null in the catalog or absent from it, any text is a change.
     changed = F.filter(
-        kept,
-        lambda e: F.when(
-            F.map_contains_key(cur, e["key"]),
-            # Equal texts need no normalising.
-            ~F.try_element_at(cur, e["key"]).eqNullSafe(e["value"]) & (normalize_text(F.try_element_at(cur, e["key"])) != normalize_text(e["value"])),
-        ).otherwise(nonempty(e["value"]).isNotNull()),
-    )
-    meta_diffs = F.transform(
-        changed,
-        lambda e: F.struct(
-            F.concat(F.lit("meta_data."), e["key"]).alias("field"), F.try_element_at(cur, e["key"]).alias("old"), e["value"].alias("new")
-        ),
+        beside,
+        lambda e: F.when(e["old"].isNull(), F.when(F.map_contains_key(cur, e["field"]), normalize_text(e["new"]) != "").otherwise(nonempty(e["new"]).isNotNull()))
+        .when(e["old"] == e["new"], F.lit(False))
+        .otherwise(normalize_text(e["old"]) != normalize_text(e["new"])),
     )
+    meta_diffs = F.transform(changed, lambda e: F.struct(F.concat(F.lit("meta_data."), e["field"]).alias("field"), e["old"].alias("old"), e["new"].alias("new")))
     meta_missing = F.when(p_meta.isNull(), F.array(F.struct(F.lit("meta_data").alias("field"), F.lit(None).cast("string").alias("old"), F.lit(None).cast("string").alias("new"))))
     sku = F.when(normalize_text(payload["sku"]) != normalize_text(p_sku), F.struct(F.lit("sku").alias("field"), p_sku.alias("old"), payload["sku"].alias("new")))
     desc = F.when(
@@ -119,8 +121,7 @@ def diff_payload(payload: Column, p_sku: Column, p_desc: Column, p_meta: Column,
         categories.isNotNull() & (old_ids != new_ids),
         F.struct(F.lit("categories").alias("field"), F.array_join(old_ids, ",").alias("old"), F.array_join(new_ids, ",").alias("new")),
     )
-    diffs = F.concat(F.array_compact(F.array(sku, desc, cat)), F.coalesce(meta_missing, meta_diffs))
-    return payload.withField("meta_data", kept), diffs
+    return F.concat(F.array_compact(F.array(sku, desc, cat)), F.coalesce(meta_missing, meta_diffs))
 
 
 def full_frame(inp: SyncInputs, keep_existing: bool = False, mirror: str = DEFAULT_MIRROR_MARKER, bucket: str = DEFAULT_BUCKET_MARKER) -> tuple[DataFrame, DataFrame]:
@@ -130,15 +131,17 @@ def full_frame(inp: SyncInputs, keep_existing: bool = False, mirror: str = DEFAU
     m = m.withColumn("vendor_category", vendor_category(m))
     # Materialised once: the distinct category texts and the payloads both
     # read this frame, so the feed scan and catalog join run a single time.
-    m = cut_lineage(apply_update_aliases(set_key_fields(m.withColumn("feed_attrs", F.col("attrs")))))
+    # Only rows with a validated product get a payload, and only rows without a
+    # product are saved as they were read.
+    m = m.withColumn("feed_attrs", F.when(F.col("product_id").isNull(), F.col("attrs"))).withColumn("attrs", F.when(F.col("identity_ok"), F.col("attrs")))
+    m = cut_lineage(apply_update_aliases(set_key_fields(m)))
     m, grown = with_categories(inp, m, keep_existing)
     m = m.withColumn("_am", P.attr_map("attrs")).withColumn("_cur", current_meta(F.col("p_meta_data")))
     payload = P.full_update_payload(F.col("attrs"), F.col("_am"), F.col("product_id"), F.col("part_number"), F.col("manufacturer"), mirror)
     m = m.withColumn("_payload", payload.withField("categories", F.col("categories")))
-    pl, diffs = diff_payload(
-        F.col("_payload"), F.col("p_sku"), F.col("p_description"), F.col("p_meta_data"), F.col("_cur"), F.col("categories"), F.col("p_categories"), mirror, bucket
-    )
-    m = computed_once(m.withColumn("payload", pl).withColumn("changes", diffs).drop("_payload", "_am", "_cur"), "changes")
+    m = m.withColumn("payload", guarded_payload(F.col("_payload"), F.col("_cur"), mirror, bucket)).drop("_payload", "_am")
+    diffs = payload_changes(F.col("payload"), F.col("p_sku"), F.col("p_description"), F.col("p_meta_data"), F.col("_cur"), F.col("p_categories"))
+    m = computed_once(m.withColumn("changes", diffs).drop("_cur"), "changes")
     reason = (
         F.when((F.col("part_number").isNull()) | (F.col("part_number") == ""), F.lit("no_part_number"))
         .when(F.col("product_id").isNull(), F.lit("missing"))
@@ -164,12 +167,13 @@ def run_full_sync(inp: SyncInputs, folder: str, keep_existing: bool = False) ->
     """Materialise the full sync; write outcomes, update payloads, missing rows and the grown tree."""
     spark = inp.tables.spark
     frame, grown = full_frame(inp, keep_existing)
-    frame = checkpoint_frame(frame, spark, path_join(folder, "rows"))
+    kept = [F.when(F.col("reason") == "changed", F.col("payload")).alias("payload"), F.col("feed_attrs").alias("attrs")]
+    frame = checkpoint_frame(frame.select(*OUTCOME_COLUMNS, "note", "manufacturer", "category", *kept), spark, path_join(folder, "rows"))
     write_snapshot(frame.select(*OUTCOME_COLUMNS, "note"), path_join(folder, "outcomes"))
     updates = frame.where(F.col("reason") == "changed").select("file_key", "row_index", "payload")
     write_snapshot(updates, path_join(folder, "updates"))
     write_snapshot(grown, path_join(folder, "store_categories"))
-    unmatched = missing_rows(inp, frame.withColumn("attrs", F.col("feed_attrs")))
+    unmatched = missing_rows(inp, frame)
     write_missing(unmatched, path_join(folder, "missing"))
     return spark.read.parquet(path_join(folder, "updates"))
 

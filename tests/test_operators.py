@@ -321,3 +321,17 @@ def test_missing_rows_are_not_shuffled_by_their_category(spark, tables):
     inp = S.sync_inputs(Tables(spark, tables))
     plan = S.missing_rows(inp, S.quantity_frame(inp))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_changes_of_a_payload_against_its_product(spark):
+    from stockwright.plans import full as FU
+
+    kv, meta = "array<struct<key:string,value:string>>", "array<struct<id:bigint,key:string,value:string>>"
+    new = [("same", "a b"), ("spaced", "a b"), ("changed", "y"), ("absent", "n"), ("absent_empty", ""), ("null_before", " ")]
+    old = [(1, "same", "a b"), (2, "spaced", " a  b"), (3, "changed", "x"), (4, "null_before", None), (5, "changed", "later")]
+    row = spark.createDataFrame(
+        [(("s", "d", new, [2, 1]), "s", "d", old, [(1,), (2,)])],
+        f"payload struct<sku:string,description:string,meta_data:{kv},categories:array<bigint>>, sku string, description string, meta {meta}, cats array<struct<id:bigint>>",
+    ).withColumn("cur", FU.current_meta(F.col("meta")))
+    changes = FU.payload_changes(*(F.col(c) for c in ("payload", "sku", "description", "meta", "cur", "cats")))
+    assert [tuple(c) for c in row.select(changes.alias("c")).first().c] == [("meta_data.changed", "x", "y"), ("meta_data.absent", None, "n")]
