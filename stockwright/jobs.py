@@ -416,8 +416,8 @@ def assign_categories(spark: SparkSession, root: str, keep_existing: bool = Fals
     """Category id list each validated row's update carries."""
     from .plans import full as FU
 
-    inp = _inputs(spark, root)
-    return FU.assign_categories(inp, S.matched_frame(inp), keep_existing).select("file_key", "row_index", "categories")
+    inp = S.sync_inputs(Tables(spark, root), columns=FD.CATEGORY_COLUMNS)
+    return FU.assign_categories(inp, keep_existing=keep_existing).select("file_key", "row_index", "categories")
 
 
 # ------------------------------------------------------------ reports

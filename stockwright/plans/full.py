@@ -53,7 +53,11 @@ def with_categories(inp: SyncInputs, frame: DataFrame, keep_existing: bool = Fal
 
 def assign_categories(inp: SyncInputs, frame: DataFrame | None = None, keep_existing: bool = False) -> DataFrame:
     """Validated rows whose vendor category resolves, with the category id list of their update."""
-    frame = frame if frame is not None and "p_categories" in frame.columns else matched_frame(inp, CARRY)
+    if frame is None or (keep_existing and "p_categories" not in frame.columns):
+        frame = matched_frame(inp, ["categories"] if keep_existing else [])
+    # Kept with the few columns it needs, because the texts and the rows both read it.
+    own = ["p_categories"] if keep_existing else []
+    frame = cut_lineage(frame.select("file_key", "row_index", "product_id", "identity_ok", vendor_category(frame).alias("vendor_category"), *own))
     # Ids come from the paths of all rows, as the category creation itself does,
     # so a row's chain does not depend on which other rows validated.
     f, _ = with_categories(inp, frame, keep_existing)

@@ -335,3 +335,12 @@ def test_changes_of_a_payload_against_its_product(spark):
     ).withColumn("cur", FU.current_meta(F.col("meta")))
     changes = FU.payload_changes(*(F.col(c) for c in ("payload", "sku", "description", "meta", "cur", "cats")))
     assert [tuple(c) for c in row.select(changes.alias("c")).first().c] == [("meta_data.changed", "x", "y"), ("meta_data.absent", None, "n")]
+
+
+def test_assigning_categories_reads_the_feed_once(spark, tables):
+    from stockwright.plans import full as FU
+    from stockwright.plans import sync as S
+    from stockwright.sources.tables import Tables
+
+    found = FU.assign_categories(S.sync_inputs(Tables(spark, tables)))
+    assert "feed_records" not in str(found.inputFiles()) and found.count() > 0
