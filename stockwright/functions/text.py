@@ -85,8 +85,8 @@ def manufacturer_key(c: Column | str) -> Column:
     commas share a key.
     """
     k = squeeze_ws(F.lower(col(c)), " ")
-    k = F.regexp_replace(k, r"[.,]", "")
-    return trim_ws(k)
+    # Spaces are the only white space left.
+    return F.trim(F.translate(k, ".,", ""))
 
 
 # -------------------------------------------------------------- catalog text
@@ -108,8 +108,8 @@ PLAIN_TEXT = r"^[!-%'-;=-~]++(?: [!-%'-;=-~]++)*+\z"
 
 
 def _normalize_marked_text(raw: Column) -> Column:
-    stripped = trim_ws(F.when(raw.contains("<"), F.regexp_replace(raw, r"<[^>]*>", "")).otherwise(raw))
-    t = F.when(stripped != "", stripped).otherwise(trim_ws(raw))
+    stripped = trim_ws(F.regexp_replace(raw, r"<[^>]*>", ""))
+    t = F.when(raw.contains("<") & (stripped != ""), stripped).otherwise(trim_ws(raw))
     # Replacements in this order: mis-encoded registered sign, degree,
     # no-break space, ampersand, less-than, greater-than.
     for old, new in (
@@ -121,7 +121,8 @@ def _normalize_marked_text(raw: Column) -> Column:
         ("&gt;", ">"),
     ):
         t = F.replace(t, F.lit(old), F.lit(new))
-    return trim_ws(squeeze_ws(t, " "))
+    # Spaces are the only white space left.
+    return F.trim(squeeze_ws(t, " "))
 
 
 # ---------------------------------------------------------------- categories

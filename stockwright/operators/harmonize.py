@@ -7,12 +7,14 @@ lookups) runs once per element rather than once per reference.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dictionaries import CREATE_ALIASES, CREATE_PLACEHOLDERS, UPDATE_ALIASES, UPDATE_FIELDS
 from ..functions.text import create_key, create_key_from_ingest, ingest_key, trim_ws, update_key, update_key_from_ingest
-from ..session import bounded_broadcast, computed_once, cut_lineage
+from ..session import bounded_broadcast, computed_once, count_bound, cut_lineage
 from ..sources.feed import KEY_FIELDS, blank_record, field_source
 from .categories import attr
 
@@ -61,6 +63,23 @@ def rename_keys(rows: DataFrame, clean, aliases: dict[str, str]) -> DataFrame:
     return rekey(rekey(rows, clean), lambda k: _aliased(k, aliases))
 
 
+def rewrite_keys(rows: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``rewrite(rows)``, worked out once for each distinct list of keys in ``attrs`` instead of once per row.
+
+    The rows of a file share their keys. ``rewrite`` must choose keys and
+    entries by the keys alone. ``rows`` are read twice, so they should be
+    materialised.
+    """
+    keyed = rows.withColumn("_key_list", F.col("attrs")["key"])
+    lists = keyed.select("_key_list").where(F.col("_key_list").isNotNull()).distinct()
+    # In place of its value, each entry has its position, which tells afterwards where to take the value from.
+    positions = F.transform("_key_list", lambda k, i: F.struct(k.alias("key"), i.alias("value")))
+    found = cut_lineage(rewrite(lists.withColumn("attrs", positions)).select("_key_list", F.col("attrs").alias("_found")))
+    out = keyed.join(bounded_broadcast(found, count_bound(found)), "_key_list", "left")
+    attrs = F.transform("_found", lambda e: F.struct(e["key"].alias("key"), F.get(F.col("attrs"), e["value"])["value"].alias("value")))
+    return computed_once(out.select(*[attrs.alias(c) if c == "attrs" else F.col(c) for c in rows.columns]), "attrs")
+
+
 def set_key_fields(rows: DataFrame) -> DataFrame:
     """Attrs whose key fields are those of the row, as its file's column mapping found them.
 
@@ -73,15 +92,23 @@ def set_key_fields(rows: DataFrame) -> DataFrame:
     return rows.withColumn("attrs", F.concat(others, F.filter(F.array(*own), lambda e: e["value"].isNotNull())))
 
 
-def clean_create_rows(rows: DataFrame, aliases: dict[str, str] = CREATE_ALIASES) -> DataFrame:
-    """Attrs for product creation: key fields as mapped, create-dialect keys, create aliases, values trimmed, placeholders blanked."""
-    r = rename_keys(set_key_fields(rows), create_key_from_ingest, aliases)
+def clean_create_rows(rows: DataFrame, aliases: dict[str, str] = CREATE_ALIASES, materialised: bool = False) -> DataFrame:
+    """Attrs for product creation: key fields as mapped, create-dialect keys, create aliases, values trimmed, placeholders blanked.
+
+    Keys of ``materialised`` rows are cleaned by :func:`rewrite_keys`.
+    """
+
+    def rename(r: DataFrame) -> DataFrame:
+        return merge_keys(rename_keys(r, create_key_from_ingest, aliases))
+
+    r = set_key_fields(rows)
+    r = rewrite_keys(r, rename) if materialised else rename(r)
     trimmed = F.transform("attrs", lambda e: F.struct(e["key"].alias("key"), trim_ws(e["value"]).alias("value")))
     blanked = F.transform(
         trimmed,
         lambda e: F.struct(e["key"].alias("key"), F.when(e["value"].isin(CREATE_PLACEHOLDERS), F.lit("")).otherwise(e["value"]).alias("value")),
     )
-    return computed_once(merge_keys(r).withColumn("attrs", blanked), "attrs")
+    return computed_once(r.withColumn("attrs", blanked), "attrs")
 
 
 def reject_invalid_rows(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ snapshot of a table as a DataFrame and the caller writes it to a new folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -237,15 +239,23 @@ def upsert_meta_entries(meta: Column, entries: Column) -> Column:
     """
     m = F.coalesce(meta, F.array().cast("array<struct<id:bigint,key:string,value:string>>"))
     given = F.coalesce(entries, F.array().cast("array<struct<key:string,value:string>>"))
-    entries = F.when(
-        entries.isNotNull(),
-        F.filter(given, lambda e, i: ~F.exists(F.slice(given, i + 2, F.size(given)), lambda later: later["key"] == e["key"])),
-    )
-    new = F.map_from_entries(F.coalesce(entries, F.array().cast("array<struct<key:string,value:string>>")))
-    replaced = F.transform(m, lambda e: F.when(F.map_contains_key(new, e["key"]), e.withField("value", F.try_element_at(new, e["key"]))).otherwise(e))
-    fresh = F.filter(F.coalesce(entries, F.array().cast("array<struct<key:string,value:string>>")), lambda p: ~F.exists(m, lambda e: e["key"] == p["key"]))
-    appended = F.transform(fresh, lambda p: F.struct(F.lit(None).cast("bigint").alias("id"), p["key"].alias("key"), p["value"].alias("value")))
-    return F.when(entries.isNull(), meta).otherwise(F.concat(replaced, appended))
+    # Searched only where a key repeats: an entry is the last of its key if it comes first from behind.
+    last = _once(F.reverse(given["key"]), lambda back: F.filter(given, lambda e, i: F.array_position(back, e["key"]) == F.size(back) - i))
+    last = F.when(F.size(F.array_distinct(given["key"])) == F.size(given), given).otherwise(last)
+
+    def upserted(both: Column) -> Column:
+        new, kept = both["new"], both["last"]
+        replaced = F.transform(m, lambda e: F.when(F.map_contains_key(new, e["key"]), e.withField("value", F.try_element_at(new, e["key"]))).otherwise(e))
+        fresh = F.filter(kept, lambda p: ~F.array_contains(both["keys"], p["key"]))
+        return F.concat(replaced, F.transform(fresh, lambda p: F.struct(F.lit(None).cast("bigint").alias("id"), p["key"].alias("key"), p["value"].alias("value"))))
+
+    both = _once(last, lambda kept: F.struct(kept.alias("last"), F.map_from_entries(kept).alias("new"), m["key"].alias("keys")))
+    return F.when(entries.isNull(), meta).otherwise(_once(both, upserted))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` reads it, also for each entry of an array."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def apply_full_updates(products: DataFrame, changed: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from ..functions.dictionaries import DEFAULT_BUCKET_MARKER, DEFAULT_MIRROR_MARKE
 from ..functions.text import nonempty, normalize_text
 from ..operators import payloads as P
 from ..operators.categories import ensure_categories, read_taxonomy_candidates, resolve_category_taxonomy, vendor_category
-from ..operators.harmonize import apply_update_aliases, set_key_fields
+from ..operators.harmonize import apply_update_aliases, rewrite_keys, set_key_fields
 from ..session import bounded_broadcast, checkpoint_frame, computed_once, count_bound, cut_lineage, path_join
 from ..sources.sinks import write_missing, write_snapshot
 from .sync import FULL, OUTCOME_COLUMNS, SyncInputs, matched_frame, missing_rows, note
@@ -138,7 +138,7 @@ def full_frame(inp: SyncInputs, keep_existing: bool = False, mirror: str = DEFAU
     # Only rows with a validated product get a payload, and only rows without a
     # product are saved as they were read.
     m = m.withColumn("feed_attrs", F.when(F.col("product_id").isNull(), F.col("attrs"))).withColumn("attrs", F.when(F.col("identity_ok"), F.col("attrs")))
-    m = cut_lineage(apply_update_aliases(set_key_fields(m)))
+    m = rewrite_keys(cut_lineage(set_key_fields(m)), apply_update_aliases)
     m, grown = with_categories(inp, m, keep_existing)
     m = m.withColumn("_am", P.attr_map("attrs")).withColumn("_cur", current_meta(F.col("p_meta_data")))
     payload = P.full_update_payload(F.col("attrs"), F.col("_am"), F.col("product_id"), F.col("part_number"), F.col("manufacturer"), mirror)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from stockwright.operators.fuzzy import best_label
 from stockwright.operators.ids import global_rank, rank_within
 from stockwright.sources import feed as FD
 
+from .conftest import rows_of_spark
+
 
 def one(spark, col, value, schema="v string"):
     return spark.createDataFrame([(value,)], schema).select(col.alias("out")).first()["out"]
@@ -344,3 +348,37 @@ def test_assigning_categories_reads_the_feed_once(spark, tables):
 
     found = FU.assign_categories(S.sync_inputs(Tables(spark, tables)))
     assert "feed_records" not in str(found.inputFiles()) and found.count() > 0
+
+
+def test_keys_are_rewritten_once_per_distinct_list(spark):
+    from stockwright.operators.harmonize import clean_create_rows, rewrite_keys
+
+    lists = (["Part-No", "part_no", "part no"], ["qty"], ["qty", None], [], None)
+    rows = spark.createDataFrame(
+        [(i, f"P{i}", None, "Acme", keys and [(k, f" {k}{i} ") for k in keys if k]) for i in range(20) for keys in lists],
+        "row_index int, part_number string, category string, manufacturer string, attrs array<struct<key:string,value:string>>",
+    )
+    seen = []
+
+    def reversed_keys(r):
+        seen.append(r.count())
+        return r.withColumn("attrs", F.reverse("attrs"))
+
+    assert rows_of_spark(rewrite_keys(rows, reversed_keys)) == rows_of_spark(rows.withColumn("attrs", F.reverse("attrs")))
+    assert seen == [3]
+    assert rows_of_spark(clean_create_rows(rows, materialised=True)) == rows_of_spark(clean_create_rows(rows))
+
+
+def test_meta_entries_are_matched_without_searching_them_for_each_other(spark):
+    from stockwright.operators.merge import upsert_meta_entries
+
+    # An entry per search of all entries would take minutes here.
+    n = 60_000
+    row = spark.range(1).select(
+        F.expr("array(named_struct('id', 7L, 'key', 'k5', 'value', 'old'))").alias("meta"),
+        F.transform(F.sequence(F.lit(1), F.lit(n)), lambda i: F.struct(F.concat(F.lit("k"), i).alias("key"), i.cast("string").alias("value"))).alias("entries"),
+    )
+    start = time.monotonic()
+    merged = row.repartition(1).select(upsert_meta_entries(F.col("meta"), F.col("entries")).alias("m")).first().m
+    assert time.monotonic() - start < 60
+    assert (merged[0].id, merged[0].value, merged[1].key, merged[-1].key, len(merged)) == (7, "5", "k1", f"k{n}", n)
