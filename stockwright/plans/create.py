@@ -59,7 +59,7 @@ def resolved_categories(inp: SyncInputs, texts: DataFrame) -> tuple[DataFrame, D
 
 def plan_creates(inp: SyncInputs, missing: DataFrame) -> CreatePlan:
     """Create payloads, inserted products, rejects, grown tree and grown maker list for ``missing`` rows."""
-    rows = clean_create_rows(missing.select("file_key", "row_index", "part_number", "manufacturer", "category", "attrs"))
+    rows = clean_create_rows(missing.select("file_key", "row_index", "part_number", "manufacturer", "category", "attrs"), materialised=True)
     attrs, amap = F.col("attrs"), F.col("_am")
     rows = rows.withColumn("_am", P.attr_map(attrs))
     rows = rows.withColumn("_mfr_raw", F.coalesce(P.get(amap, "manufacturer"), F.lit("")))
