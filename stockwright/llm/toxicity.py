@@ -11,7 +11,7 @@ the most likely toxic token decides the document's score.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -150,15 +150,33 @@ def fit_field(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUM
     labelled document every token is as likely toxic as not.
     """
     docs = docs.select("doc_id", "text")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = pa.Table.from_batches(batches)
+        if not sample.num_rows:
+            return
+        tokens = tokenize(sample.column("text").combine_chunks())
+        tags = derive_tags(tokens, sample.column("toxic").to_numpy())
+        # Most features occur nowhere in the sample, and their weights stay 0.
+        used, own = np.unique(tokens.features, return_inverse=True)
+        field = ChainField(np.zeros(len(used) + 1), np.zeros((2, 2)))
+        field.fit(replace(tokens, features=own.reshape(tokens.features.shape)), tags)
+        row = [x.tobytes() for x in (used, field.weights, field.steps)]
+        yield pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in row], ["used", "weights", "steps"])
+
     chosen = [labels.filter(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_documents) for t in (0, 1)]
     # A few thousand ids at most.
-    sample = [docs.join(F.broadcast(ids.select("doc_id", "toxic")), "doc_id").select("text", "toxic").toPandas() for ids in chosen]
-    texts = pa.array([x for part in sample for x in part["text"]], pa.string())
-    toxic = np.array([x for part in sample for x in part["toxic"]], np.int64)
+    parts = [docs.join(F.broadcast(ids.select("doc_id", "toxic")), "doc_id") for ids in chosen]
+    sample = parts[0].unionByName(parts[1]).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("long"))
+    # The sample is small enough for one task, which spares the driver its memory. Sorted, so that every run learns the same.
+    sample = sample.repartition(1).sortWithinPartitions("toxic", "doc_id", "text")
+    learned = sample.mapInArrow(fit, "used binary, weights binary, steps binary").first()
     field = ChainField(np.zeros((1 << FEATURE_BITS) + 1), np.zeros((2, 2)))
-    if len(texts):
-        tokens = tokenize(texts)
-        field.fit(tokens, derive_tags(tokens, toxic))
+    if learned:
+        weights = np.frombuffer(learned["weights"])
+        field.weights[np.frombuffer(learned["used"], np.int64)] = weights[:-1]
+        field.weights[-1] = weights[-1]
+        field.steps[:] = np.frombuffer(learned["steps"]).reshape(2, 2)
     return field
 
 

@@ -10,6 +10,7 @@ import os
 import random
 import re
 import string
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -360,3 +361,15 @@ def test_copies_of_many_lines_are_cut(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = {r.doc_id: r.text for r in line_runs.drop_repeated_lines(docs, spark).collect()}
     assert kept == {0: rows[0][1], 2: "own line\n", 3: rows[3][1]}
+
+
+def test_the_toxicity_field_is_learned_outside_the_driver(spark):
+    # Made-up texts.
+    data = spark.range(300).selectExpr("id AS doc_id", "concat('word', id % 7, if(id % 2 = 0, ' nasty stuff', ' kind stuff')) AS text", "cast(id % 2 = 0 AS int) AS toxic")
+    tracemalloc.start()
+    field = toxicity.fit_field(data, data.select("doc_id", "toxic"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * field.weights.nbytes
+    scores = {r.text.split()[1]: r.toxic_score for r in toxicity.tag_toxicity(data, field).collect()}
+    assert scores["nasty"] > 0.5 > scores["kind"]
