@@ -34,23 +34,44 @@ MIN_COUNT = 10
 MIN_DIVERGENCE = 0.01  # nats
 
 SLICE_BYTES = 4 << 20
-BUCKET_TOKENS = 1 << 20
+BUCKET_TOKENS = 4 << 20
 
 _END = np.uint64(0)  # stands for the end of a text, and for what lies before its first word
-_ROOT, _NEXT, _GAIN, _KINDS = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5))
+_ROOT, _NEXT = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))
+_STATE = np.uint64(1)
+_UNIT = 2.0**32  # fractions are sent as whole numbers of 1 / _UNIT, which take half the room
 
 MEASURES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 Question = tuple[np.ndarray, np.ndarray]
+Part = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def _ask(*parts: Question) -> Generator[Question, np.ndarray, list[np.ndarray]]:
-    """Ask for the sums of all values under each key; the answers are aligned with the keys of each part."""
-    keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    if not len(keys):
-        return [v for _, v in parts]
-    totals = yield keys, np.bincount(at, np.concatenate([v for _, v in parts]), len(keys))
-    return np.split(totals[at], np.cumsum([len(k) for k, _ in parts])[:-1])
+def _settle(keys: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """What is told of the summed values under each key.
+
+    Runs have even keys and get their sums. States have odd ones and get only
+    how much the shorter states count beside them: the number of different
+    words that follow, or 0 if the state is dropped.
+    """
+    gains, kinds = sums
+    weights = np.where(gains >= MIN_DIVERGENCE * _UNIT, np.rint(kinds / _UNIT), 0)
+    return np.where(keys & _STATE > 0, [weights, np.zeros(len(keys))], sums)
+
+
+def _ask(*parts: Part) -> Generator[Question, np.ndarray, list[np.ndarray]]:
+    """Sums over all slices of two values under each key, for parts of keys, first values, second values and ``sent``.
+
+    No key repeats. Where ``sent`` is false, this slice alone has values.
+    """
+    keys, sent = (np.concatenate([part[k] for part in parts]) for k in (0, 3))
+    values = np.concatenate([np.array(part[1:3], float) for part in parts], axis=1)
+    order = np.flatnonzero(sent)
+    order = order[np.argsort(keys[order], kind="stable")]
+    answers = yield keys[order], values[:, order]
+    values = _settle(keys, values)
+    values[:, order] = answers
+    return np.split(values, np.cumsum([len(part[0]) for part in parts])[:-1], axis=1)
 
 
 def score_slice(
@@ -60,60 +81,54 @@ def score_slice(
 
     ``tokens`` are indices into the hashes ``words``; each text ends with the
     end token and has ``lengths`` tokens. ``learn`` tells which texts to learn
-    from. Yields questions and returns the columns of ``MEASURES``.
+    from. Yields ``depth + 2`` questions and returns the columns of ``MEASURES``.
+
+    Runs are counted from short to long, and so are the slices that hold them.
+    A run is in no other slice if one of its parts is in no other, and what
+    follows a rare run is not needed. So most runs need not be asked for.
+    States are asked for one question after the runs that follow them.
     """
     n = len(tokens)
     stream = np.concatenate(([np.flatnonzero(words == _END)[0]], tokens))
     room = np.concatenate(([0], np.arange(1, n + 1) - np.repeat(np.cumsum(lengths) - lengths, lengths)))
     learned = np.concatenate(([0.0], np.repeat(learn.astype(float), lengths)))
-    spelled = mix(words + _NEXT)
-
-    def longer(runs: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Hashes of the runs that end before each place, with the place's word added."""
-        return mix(runs[at - 1] * _NEXT + words[stream[at]])
-
-    # runs[k] and counts[k]: the k words up to each place, and how often the training texts hold them.
-    root = np.array([_ROOT])
-    first = np.arange(1, n + 1)
-    runs = [None, spelled[stream], np.zeros(n + 1, np.uint64)]
-    runs[2][first] = longer(runs[1], first)
-    total, own, pairs = yield from _ask(
-        (root, np.array([learned.sum()])), (spelled, np.bincount(stream, learned, len(words))), (runs[2][first], learned[first])
-    )
-    counts = [np.full(n + 1, total[0]), own[stream], np.concatenate(([0.0], pairs))]
-    levels = []
+
+    # The runs of k words, which of them ends at each place, and how often the training texts hold it.
+    runs, at, own = mix(words + _NEXT) << _STATE, stream, np.bincount(stream, learned, len(words))
+    root, one = np.array([_ROOT << _STATE]), np.ones(1)
+    (count, holders), (total, _) = yield from _ask((runs, own, np.ones(len(runs)), runs == runs), (root, own.sum(keepdims=True), one, one > 0))
+    shared, here, shorter = holders > 1, count[at], np.full(n + 1, total[0])
+    single, seen = here[1:], own > 0
+    states = (root | _STATE, one * _UNIT, np.rint((own[seen] / count[seen]).sum(keepdims=True) * _UNIT), one > 0)
+    levels, weights = [], []
     for k in range(1, depth + 1):
-        at = first[(room[first] >= k) & (counts[k][first - 1] >= MIN_COUNT)]
-        state, size, after = runs[k][at - 1], counts[k][at - 1], counts[k + 1][at]
-        known = learned[at] > 0
-        gain, kind = np.zeros(len(at)), np.zeros(len(at))
-        shorter = counts[k][at[known]] / counts[k - 1][at[known] - 1]
-        gain[known] = np.log(after[known] / size[known] / shorter) / size[known]
-        kind[known] = 1 / after[known]
-        parts = [(mix(state + _GAIN), gain), (mix(state + _KINDS), kind)]
-        if k == 1:
-            seen = np.flatnonzero(learned)
-            parts.append((mix(root + _KINDS), np.array([(1 / counts[1][seen]).sum()])))
-        if k < depth:
-            grown = first[(room[first] > k) & (counts[k + 1][first - 1] >= MIN_COUNT)]
-            runs.append(np.zeros(n + 1, np.uint64))
-            runs[-1][grown] = longer(runs[k + 1], grown)
-            parts.append((runs[-1][grown], learned[grown]))
-        gains, kinds, *rest = yield from _ask(*parts)
-        if k == 1:
-            distinct = round(rest.pop(0)[0])
-        if k < depth:
-            counts.append(np.zeros(n + 1))
-            counts[-1][grown] = rest[0]
-        kept = gains >= MIN_DIVERGENCE
-        levels.append((at[kept], after[kept], size[kept], kinds[kept]))
-    p = (counts[1] + 0.5) / (total[0] + 0.5 * (distinct + 1))
+        place = np.flatnonzero((room[1:] >= k) & (here[:-1] >= MIN_COUNT)) + 1
+        state = at[place - 1]
+        longer, which = np.unique(mix(runs[state] * _NEXT + words[stream[place]]) << _STATE, return_inverse=True)
+        sent = np.zeros(len(longer), bool)
+        sent[which] = shared[state] & shared[at[place]]
+        (grown, holders), found = yield from _ask((longer, np.bincount(which, learned[place], len(longer)), np.ones(len(longer)), sent), states)
+        weights.append(found[0])
+        after, size = grown[which], count[state]
+        levels.append((place, state, after, size))
+        known = learned[place] > 0
+        gain = np.log(after[known] / size[known] / (here[place[known]] / shorter[place[known] - 1])) / size[known]
+        gains, kinds = (np.rint(np.bincount(state[known], v, len(runs)) * _UNIT) for v in (gain, 1 / after[known]))
+        states = (runs | _STATE, gains, kinds, shared & (count >= MIN_COUNT))
+        runs, count, shared = longer, grown, holders > 1
+        at, here, shorter = np.zeros(n + 1, np.int64), np.zeros(n + 1), here
+        at[place], here[place] = which, after
+    (last,) = yield from _ask(states)
+    weights.append(last[0])
+    p = (single + 0.5) / (total[0] + 0.5 * (weights[0][0] + 1))
     starts = np.cumsum(lengths) - lengths
-    base = np.add.reduceat(np.log10(p[1:]), starts)
-    for at, after, size, kinds in levels:
-        p[at] = (after + kinds * p[at]) / (size + kinds)
-    known = np.add.reduceat((counts[1][1:] > 0).astype(np.int64), starts)
-    return [lengths, known, np.full(len(lengths), round(total[0])), base, np.add.reduceat(np.log10(p[1:]), starts)]
+    base = np.add.reduceat(np.log10(p), starts)
+    for (place, state, after, size), weight in zip(levels, weights[1:]):
+        kept = weight[state] > 0
+        place, more = place[kept] - 1, weight[state[kept]]
+        p[place] = (after[kept] + more * p[place]) / (size[kept] + more)
+    known = np.add.reduceat((single > 0).astype(np.int64), starts)
+    return [lengths, known, np.full(len(lengths), round(total[0])), base, np.add.reduceat(np.log10(p), starts)]
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -130,7 +145,7 @@ def _unpack(data: bytes, dtype: type, n: int) -> np.ndarray:
 def _slices(docs: DataFrame) -> DataFrame:
     """One row per slice: ids of its texts, whether to learn from them, their lengths, words and tokens."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"slice long, doc_id array<{id_type}>, held_out array<boolean>, lengths array<long>, words binary, tokens binary"
+    schema = f"slice long, doc_id array<{id_type}>, held_out array<boolean>, lengths array<long>, n long, words binary, tokens binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -144,30 +159,30 @@ def _slices(docs: DataFrame) -> DataFrame:
             frequent = np.argsort(-counts, kind="stable")  # small numbers for frequent words compress well
             rank = np.empty(len(words), np.uint32)
             rank[frequent] = np.arange(len(words))
-            row = [number, part.column("doc_id").to_pylist(), part.column("held_out").to_pylist(), per_text + 1, words[frequent].tobytes(), _pack(rank[tokens])]
-            types = [pa.int64(), pa.list_(part.schema.field("doc_id").type), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], ["slice", "doc_id", "held_out", "lengths", "words", "tokens"])
+            row = [number, part.column("doc_id").to_pylist(), part.column("held_out").to_pylist(), per_text + 1, len(words), _pack(np.diff(words[frequent], prepend=np.uint64(0))), _pack(rank[tokens])]
+            types = [pa.int64(), pa.list_(part.schema.field("doc_id").type), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], ["slice", "doc_id", "held_out", "lengths", "n", "words", "tokens"])
             number += 1
 
     return docs.select("doc_id", "text", "held_out").mapInArrow(cut, schema)
 
 
-def _replay(rows: pa.Table, depth: int) -> tuple[dict, Question | None, list[np.ndarray] | None]:
-    """A slice, and its next question after the answers so far or, if it has none left, its measures."""
+def _replay(rows: pa.Table, depth: int, steps: int) -> tuple[dict, Question | list[np.ndarray]]:
+    """A slice, and its next question after ``steps`` answers or, if it has none left, its measures."""
     table = rows.to_pylist()
     own = next(r for r in table if r["tokens"] is not None)
     answers = sorted((r for r in table if r["tokens"] is None), key=lambda r: (r["step"], r["bucket"]))
     lengths = np.array(own["lengths"])
-    talk = score_slice(
-        np.frombuffer(own["words"], np.uint64), _unpack(own["tokens"], np.uint32, int(lengths.sum())), lengths, ~np.array(own["held_out"], bool), depth
-    )
+    words = np.cumsum(_unpack(own["words"], np.uint64, own["n"]), dtype=np.uint64)
+    talk = score_slice(words, _unpack(own["tokens"], np.uint32, int(lengths.sum())), lengths, ~np.array(own["held_out"], bool), depth)
     question = next(talk)
     try:
-        for step in range(answers[-1]["step"] + 1 if answers else 0):
-            question = talk.send(np.concatenate([_unpack(r["totals"], np.float64, r["n"]) for r in answers if r["step"] == step]))
+        for step in range(steps):
+            parts = [_unpack(r["totals"], np.int64, 2 * r["n"]).reshape(2, -1) for r in answers if r["step"] == step]
+            question = talk.send(np.concatenate([np.zeros((2, 0)), *parts], axis=1))
     except StopIteration as end:
-        return own, None, end.value
-    return own, question, None
+        return own, end.value
+    return own, question
 
 
 def score_texts(docs: DataFrame, folder: str, depth: int = DEPTH) -> DataFrame:
@@ -185,16 +200,15 @@ def score_texts(docs: DataFrame, folder: str, depth: int = DEPTH) -> DataFrame:
     buckets = size // BUCKET_TOKENS + 1
 
     def ask(rows: pa.Table) -> pa.Table:
-        own, question, _ = _replay(rows, depth)
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-        columns = ["slice", "bucket", "n", "keys", "totals"]
-        if question is None:  # no run of this length is frequent, so no longer one is
-            return pa.table([pa.array([], t) for t in types], columns)
-        keys, values = question
+        own, (keys, values) = _replay(rows, depth, step)
         bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-        cuts = np.concatenate(([0], np.flatnonzero(np.diff(bucket)) + 1, [len(keys)]))
-        parts = [(own["slice"], int(bucket[a]), int(b - a), _pack(np.diff(keys[a:b], prepend=np.uint64(0))), _pack(values[a:b])) for a, b in zip(cuts[:-1], cuts[1:])]
-        return pa.table([pa.array(x, t) for x, t in zip(zip(*parts), types)], columns)
+        cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=buckets))
+        parts = [
+            (own["slice"], int(bucket[a]), int(b - a), _pack(np.diff(keys[a:b], prepend=np.uint64(0))), _pack(values[:, a:b].astype(np.int64).ravel()))
+            for a, b in zip(cuts[:-1], cuts[1:])
+        ]
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+        return pa.table([pa.array([p[k] for p in parts], t) for k, t in enumerate(types)], ["slice", "bucket", "n", "keys", "totals"])
 
     def ask_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,13 +218,14 @@ def score_texts(docs: DataFrame, folder: str, depth: int = DEPTH) -> DataFrame:
     def add_up(rows: pa.Table) -> pa.Table:
         sizes = rows.column("n").to_numpy()
         keys = np.concatenate([np.cumsum(_unpack(x.as_buffer(), np.uint64, n), dtype=np.uint64) for x, n in zip(rows.column("keys"), sizes)])
-        values = np.concatenate([_unpack(x.as_buffer(), np.float64, n) for x, n in zip(rows.column("totals"), sizes)])
+        values = np.concatenate([_unpack(x.as_buffer(), np.int64, 2 * n).reshape(2, n) for x, n in zip(rows.column("totals"), sizes)], axis=1)
         distinct, at = np.unique(keys, return_inverse=True)
-        totals = np.split(np.bincount(at, values, len(distinct))[at], np.cumsum(sizes)[:-1])
-        return rows.drop(["keys", "totals"]).append_column("totals", pa.array([_pack(x) for x in totals], pa.binary()))
+        sums = np.array([np.bincount(at, v, len(distinct)) for v in values])
+        totals = np.split(_settle(distinct, sums)[:, at], np.cumsum(sizes)[:-1], axis=1)
+        return rows.drop(["keys", "totals"]).append_column("totals", pa.array([_pack(x.astype(np.int64).ravel()) for x in totals], pa.binary()))
 
     def measure(rows: pa.Table) -> pa.Table:
-        own, _, measures = _replay(rows, depth)
+        own, measures = _replay(rows, depth, depth + 2)
         ids = pa.array(own["doc_id"], rows.schema.field("doc_id").type.value_type)
         return pa.table([ids, pa.array(own["held_out"]), *map(pa.array, measures)], names)
 
@@ -219,7 +234,7 @@ def score_texts(docs: DataFrame, folder: str, depth: int = DEPTH) -> DataFrame:
     result = f"doc_id {id_type}, held_out boolean, {MEASURES}"
     names = [part.split()[0] for part in result.split(", ")]
     rows = slices
-    for step in range(depth + 1):
+    for step in range(depth + 2):
         questions = slices.mapInArrow(ask_first, asked) if step == 0 else rows.groupBy("slice").applyInArrow(ask, asked)
         answers = stored(questions.groupBy("bucket").applyInArrow(add_up, answered), f"{folder}/sums-{step}")
         rows = rows.unionByName(answers.withColumn("step", F.lit(step)), allowMissingColumns=True)

@@ -330,6 +330,13 @@ def test_suffix_tree_equals_plain_counting(spark, monkeypatch, tmp_path, depth):
         assert row[5:] == pytest.approx(wanted[5:], abs=1e-9)
 
 
+def test_suffix_tree_does_not_send_runs_of_words_that_one_slice_holds(spark, tmp_path):
+    docs = spark.createDataFrame([(i, " ".join(f"common w{i}x{j}" for j in range(40)), i % 5 == 1) for i in range(50)], "doc_id long, text string, held_out boolean")
+    suffix_tree.score_texts(docs.repartition(4), str(tmp_path / "tree")).collect()
+    sent = spark.read.option("recursiveFileLookup", True).parquet(*[str(f) for f in (tmp_path / "tree").glob("sums-*")])
+    assert sent.agg(F.sum("n")).first()[0] < 2100  # 2,000 words of one text each, and 4,000 pairs with them
+
+
 def test_suffix_tree_without_training_texts(spark, tmp_path):
     docs = spark.createDataFrame([(None, "a b", True), (1, None, True)], "doc_id long, text string, held_out boolean")
     found = suffix_tree.score_texts(docs, str(tmp_path / "untrained")).collect()
