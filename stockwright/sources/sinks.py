@@ -83,7 +83,8 @@ def read_saved_missing(spark: SparkSession, root: str) -> DataFrame:
     """All saved rows; none if nothing was saved yet."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        return spark.createDataFrame([], SAVED_MISSING)
+        # The limit tells the optimiser that there are no rows, so it leaves out joins with them.
+        return spark.createDataFrame([], SAVED_MISSING).limit(0)
     return spark.read.schema(SAVED_MISSING).parquet(root).where(F.col("row_index").isNotNull())
 
 

@@ -190,6 +190,14 @@ MISSING = (
 )
 
 
+def test_the_first_save_is_not_compared_with_earlier_ones(spark, tmp_path):
+    from stockwright.sources import sinks
+
+    saved = sinks.read_saved_missing(spark, str(tmp_path / "new"))
+    joined = saved.join(spark.range(3).selectExpr("string(id) AS clean_file_key"), "clean_file_key", "left_semi")
+    assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_saved_missing_rows_are_replaced_per_file(spark, tmp_path):
     from stockwright.sources import sinks
 
