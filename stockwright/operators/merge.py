@@ -160,23 +160,27 @@ def insert_products(catalog: DataFrame, creates: DataFrame) -> tuple[DataFrame,
     A SKU is taken if the catalog holds it or an earlier create (lowest
     ``(file_key, row_index)``) uses it. Returns ``(inserted, rejected)``;
     inserted rows carry their new ``id``. An empty SKU is never taken.
+
+    SKUs are checked and ids given without the payloads, which join them
+    when the results are read. ``creates`` must give its rows in the same
+    order each time, as a materialised frame does.
     """
+    numbered = creates.withColumn("_row", F.monotonically_increasing_id())
+    keys = numbered.select("_row", "file_key", "row_index", "sku")
     taken = catalog.where(F.col("sku").isNotNull() & (F.col("sku") != "")).select("sku").distinct()
-    named = creates.where(F.col("sku") != "")
+    named = keys.where(F.col("sku") != "")
     first = named.groupBy("sku").agg(F.min(F.struct("file_key", "row_index")).alias("_f"))
-    c = creates.join(first, "sku", "left")
+    c = keys.join(first, "sku", "left")
     is_first = (F.col("file_key") == F.col("_f.file_key")) & (F.col("row_index") == F.col("_f.row_index"))
     c = c.withColumn("_first", F.coalesce(is_first, F.lit(True))).drop("_f")
     in_catalog = c.join(taken.withColumn("_taken", F.lit(True)), "sku", "left")
     ok = ~F.coalesce(F.col("_taken"), F.lit(False)) & F.col("_first")
-    accepted = in_catalog.where(ok).drop("_taken", "_first")
-    rejected = in_catalog.where(~ok).withColumn(
-        "reason", F.when(F.coalesce(F.col("_taken"), F.lit(False)), F.lit("sku_taken")).otherwise(F.lit("sku_repeated"))
-    ).drop("_taken", "_first")
+    reason = F.when(F.coalesce(F.col("_taken"), F.lit(False)), F.lit("sku_taken")).otherwise(F.lit("sku_repeated"))
+    refused = in_catalog.where(~ok).select("_row", reason.alias("reason"))
     top = catalog.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    ranked = global_rank(accepted, ["file_key", "row_index"])
-    inserted = ranked.withColumn("id", (F.col("rank") + top).cast("long")).drop("rank")
-    return inserted, rejected
+    ranked = global_rank(in_catalog.where(ok).select("_row", "file_key", "row_index"), ["file_key", "row_index"])
+    ids = ranked.select("_row", (F.col("rank") + top).cast("long").alias("id"))
+    return numbered.join(ids, "_row").drop("_row"), numbered.join(refused, "_row").drop("_row")
 
 
 # Reference SQL (DuckDB, tables as views by name) used by the tests.

@@ -190,6 +190,20 @@ MISSING = (
 )
 
 
+def test_new_products_are_ranked_without_their_payloads(spark, monkeypatch):
+    from stockwright.operators import merge
+
+    ranked = []
+    monkeypatch.setattr(merge, "global_rank", lambda df, cols: ranked.append(df.columns) or global_rank(df, cols))
+    catalog = spark.createDataFrame([(7, "old"), (5, None)], "id bigint, sku string")
+    rows = [("a", 1, "new", "p1"), ("a", 2, "old", "p2"), ("a", 3, "new", "p3"), ("a", 4, "", "p4"), ("b", 1, "", "p5"), ("b", 1, "", "p5")]
+    creates = spark.createDataFrame(rows, "file_key string, row_index bigint, sku string, payload string")
+    inserted, rejected = merge.insert_products(catalog, creates)
+    assert sorted((r.id, r.payload) for r in inserted.collect()) == [(8, "p1"), (9, "p4"), (10, "p5"), (11, "p5")]
+    assert sorted((r.payload, r.reason) for r in rejected.collect()) == [("p2", "sku_taken"), ("p3", "sku_repeated")]
+    assert "payload" not in ranked[0]
+
+
 def test_the_first_save_is_not_compared_with_earlier_ones(spark, tmp_path):
     from stockwright.sources import sinks
 
