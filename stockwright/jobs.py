resume_sync: read the feed's row keys once instead of in every step

Symptom: resume_sync read the feed records again for each step that only asks which rows there are: totals, pending rows, batches, completion and the logged outcomes.
Evidence: With 760,522 feed records the run read 14.4 million rows over 122 stages; each of these steps began with its own scans of the records and headers. Completion also worked out the progress of all files twice.
Fix: File keys and row indexes are kept once and all these steps read them; progress, one row per file, is kept as well. Only the sync of the rows left out still reads whole records.
Effect: at 1 GB of input CPU 2106 -> 2078 s, shuffle 3.97 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 8.02 -> 3.66 GB, longest task 71 -> 87 s, peak JVM execution memory of a task 308 -> 308 MB; at 6 GB of input CPU 8566 -> 7908 s, shuffle 24.76 -> 24.76 GB, spill 0.00 -> 0.00 GB, read 48.07 -> 22.01 GB, longest task 180 -> 171 s, peak JVM execution memory of a task 688 -> 688 MB; with hot keys, at 1 GB of input CPU 2196 -> 2044 s, shuffle 3.97 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 8.02 -> 3.66 GB, longest task 86 -> 94 s, peak JVM execution memory of a task 308 -> 308 MB.

@@ -845,19 +845,23 @@ def resume_sync(spark: SparkSession, root: str) -> DataFrame:
 
     inp = _inputs(spark, root)
     t, rows, log = inp.tables, inp.feed.rows, _log(inp.tables)
-    totals = FD.feed_row_counts(rows)
-    pending = cut_lineage(R.pending_rows(rows, R.file_completion(R.file_progress(log, totals)), log, 2 * t.manifest_bound))
+    # Kept, because all steps but the sync itself only ask which rows there are, and each would read the feed again.
+    keys = cut_lineage(rows.select("file_key", "row_index"))
+    totals = FD.feed_row_counts(keys)
+    # Progress, one row per file, is kept because completion reads it twice.
+    progress = cut_lineage(R.file_progress(log, totals))
+    pending = cut_lineage(R.pending_rows(keys, R.file_completion(progress), log, 2 * t.manifest_bound))
     left_out = rows.join(pending, ["file_key", "row_index"], "left_semi").select(rows.columns)
     folder = new_run_dir(spark, "resume_sync")
     run = S.run_quantity_sync(replace(inp, feed=replace(inp.feed, rows=left_out)), folder)
 
-    batches = R.assign_batches(rows).select("file_key", "row_index", "batch_start")
+    batches = R.assign_batches(keys).select("file_key", "row_index", "batch_start")
     sinks.write_snapshot(D.log_outcomes(log, run.outcomes.join(batches, ["file_key", "row_index"])), path_join(folder, "row_status_log"))
-    completion = R.file_completion(R.file_progress(spark.read.parquet(path_join(folder, "row_status_log")), totals))
-    sinks.write_snapshot(G.merge_manifest(t["feed_manifest"], t["feed_records"], completion, t.manifest_bound), path_join(folder, "feed_manifest"))
+    progress = cut_lineage(R.file_progress(spark.read.parquet(path_join(folder, "row_status_log")), totals))
+    sinks.write_snapshot(G.merge_manifest(t["feed_manifest"], t["feed_records"], R.file_completion(progress), t.manifest_bound), path_join(folder, "feed_manifest"))
 
     last = F.max_by(F.struct("status", "product_id"), F.struct("attempt", "recorded_at", "event_id")).alias("e")
-    logged = log.groupBy("file_key", "row_index").agg(last).join(rows.select("file_key", "row_index"), ["file_key", "row_index"], "left_semi")
+    logged = log.groupBy("file_key", "row_index").agg(last).join(keys, ["file_key", "row_index"], "left_semi")
     new = run.outcomes.select("file_key", "row_index", "status", "product_id", F.lit(True).alias("resumed"))
     return logged.select("file_key", "row_index", "e.*", F.lit(False).alias("resumed")).unionByName(new)
 

@@ -17,7 +17,7 @@ from stockwright.plans import delivery as D
 from stockwright.plans import sync as S
 from stockwright.sources.tables import TABLE_NAMES, Tables
 
-from .conftest import tables_dir
+from .conftest import rows_of_spark, tables_dir
 
 
 def test_ensure_categories_rerun_creates_nothing(spark, tables):
@@ -144,3 +144,19 @@ def test_apply_full_updates_upserts_meta_and_replaces_fields(spark):
     assert [(m["key"], m["value"]) for m in two["meta_data"]] == [("series", "C")]
     three = got[3]
     assert (three["sku"], [(m["key"], m["value"]) for m in three["meta_data"]], three["date_modified"]) == ("s3", [("series", "B")], None)
+
+
+def test_resumed_sync_gives_its_outcomes_without_reading_the_feed_again(spark, tables):
+    out = jobs.resume_sync(spark, tables)
+    assert not [f for f in out.inputFiles() if "feed_records" in f]
+
+
+def test_resumed_sync_takes_odd_logs(spark, tables, tmp_path):
+    # Made up for the test: every event comes twice, and some name rows that no feed has.
+    for name in os.listdir(tables):
+        if name != "row_status_log.parquet":
+            os.symlink(os.path.join(tables, name), tmp_path / name)
+    log = spark.read.parquet(f"{tables}/row_status_log.parquet")
+    unknown = log.limit(3).withColumn("row_index", F.lit(-5).cast("long"))
+    log.unionByName(log).unionByName(unknown).write.parquet(str(tmp_path / "row_status_log.parquet"))
+    assert rows_of_spark(jobs.resume_sync(spark, str(tmp_path))) == rows_of_spark(jobs.resume_sync(spark, tables))
