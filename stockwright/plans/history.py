@@ -54,7 +54,8 @@ def master_list(inp: SyncInputs) -> DataFrame:
     """One current value per part and field: that of the newest row which has the field, empty cells included."""
     rows = inp.feed.rows.where(trim_ws("part_number") != "")
     cells = with_part_keys(apply_update_aliases(rows), inp).select("part_key", "maker_key", "file_key", "row_index", "uploaded_at", F.inline("attrs"))
-    newest = cells.groupBy("part_key", "maker_key", F.col("key").alias("field")).agg(F.max_by(F.struct("value", "file_key", "row_index"), F.struct(*NEWEST)).alias("e"))
+    # The value comes last, where it decides nothing: what names the newest row is then sorted and sent once per cell.
+    newest = cells.groupBy("part_key", "maker_key", F.col("key").alias("field")).agg(F.max(F.struct(*NEWEST, "value")).alias("e"))
     return newest.select("part_key", "maker_key", "field", "e.value", "e.file_key", "e.row_index")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from stockwright.functions.text import meta_value
 from stockwright.operators import categories as C
 from stockwright.operators.merge import apply_quantity_updates
 from stockwright.plans import delivery as D
+from stockwright.plans import history as HI
 from stockwright.plans import sync as S
 from stockwright.sources.tables import TABLE_NAMES, Tables
 
@@ -160,3 +162,17 @@ def test_resumed_sync_takes_odd_logs(spark, tables, tmp_path):
     unknown = log.limit(3).withColumn("row_index", F.lit(-5).cast("long"))
     log.unionByName(log).unionByName(unknown).write.parquet(str(tmp_path / "row_status_log.parquet"))
     assert rows_of_spark(jobs.resume_sync(spark, str(tmp_path))) == rows_of_spark(jobs.resume_sync(spark, tables))
+
+
+def test_master_list_takes_each_field_from_its_newest_row_and_sends_the_file_once(spark, tables):
+    inp = S.sync_inputs(Tables(spark, tables), statuses=HI.OFFERED)
+    files = spark.sql("SELECT * FROM VALUES ('z.csv', TIMESTAMP'2024-01-01'), ('a.csv', TIMESTAMP'2024-01-02') AS t(file_key, uploaded_at)")
+    old, new = [("volts", "9"), ("watts", "1"), ("amps", "3")], [("volts", None), ("watts", "")]
+    # Made up for the test: the newest row comes twice, one manufacturer is missing and one part number is blank.
+    found = [("z.csv", 7, "P1", None, None, old), ("a.csv", 1, " p1 ", None, None, new), ("a.csv", 1, " p1 ", None, None, new), ("a.csv", 0, "p1", None, None, old), ("a.csv", 2, " ", None, "x", old)]
+    rows = spark.createDataFrame(found, "file_key string, row_index bigint, part_number string, category string, manufacturer string, attrs array<struct<key:string,value:string>>")
+    out = HI.master_list(replace(inp, tables=inp.tables.replaced(feed_manifest=files), feed=replace(inp.feed, rows=rows)))
+    want = {("p1", None, "volts", None, "a.csv", 1): 1, ("p1", None, "watts", "", "a.csv", 1): 1, ("p1", None, "amps", "3", "a.csv", 0): 1}
+    assert rows_of_spark(out) == want
+    by_field = [line for line in out._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [part_key" in line]
+    assert [line.count("file_key#") for line in by_field] == [1]
