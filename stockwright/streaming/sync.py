@@ -45,7 +45,8 @@ def _new_rows(spark: SparkSession, tables: Tables, state: str, manifest_rows: in
     touched = batch.select("file_key").distinct()
     manifest = tables["feed_manifest"]
     latest = _latest_entries(manifest.join(bounded_broadcast(touched, manifest_rows), "file_key", "left_semi"))
-    ready = latest.where(F.col("status") == READY)
+    # Kept, because each step of reading the feed asks for these few files, and each would read all records that arrived.
+    ready = cut_lineage(latest.where(F.col("status") == READY))
     if ready.isEmpty():
         return None
     done = read_before(spark, state, "outcomes", batch_id, OUTCOME_SCHEMA).select("file_key", "row_index")

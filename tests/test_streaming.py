@@ -14,7 +14,7 @@ from stockwright.sources import feed as FD
 from stockwright.sources import sinks
 from stockwright.sources.tables import TABLE_NAMES, Tables
 from stockwright.streaming.progress import STREAM_COMPLETIONS_SQL, STREAM_PROGRESS_SQL, stream_completions, stream_progress
-from stockwright.streaming.sync import stream_full_sync, stream_quantity_sync
+from stockwright.streaming.sync import _new_rows, stream_full_sync, stream_quantity_sync
 
 from .conftest import duck_rows, rows_of_spark, tables_dir
 
@@ -135,3 +135,11 @@ def test_files_that_arrived_together_are_taken_in_one_batch(spark, tables, tmp_p
     spark.read.parquet(f"{tables}/{table}.parquet").repartition(4).write.parquet(str(root / f"{table}.parquet"))
     stream(spark, str(root), str(tmp_path / "state"), str(tmp_path / "checkpoint"))
     assert [b for b in os.listdir(tmp_path / "state" / output) if b.startswith("batch_id=")] == ["batch_id=0"]
+
+
+def test_a_batch_reads_what_arrived_once_to_find_its_ready_files(spark, tables, tmp_path):
+    t = Tables(spark, tables)
+    inp = _new_rows(spark, t, str(tmp_path), t.manifest_bound, t["feed_records"].select("file_key"), 0)
+    assert inp.feed.manifest.inputFiles() == []
+    ready = t["feed_manifest"].where("status = 'ready'").join(t["feed_records"], "file_key", "left_semi")
+    assert rows_of_spark(inp.feed.manifest.select("file_key")) == rows_of_spark(ready.select("file_key"))
